@@ -1,0 +1,22 @@
+"""Shorthand for aggregates that several reports share."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The name of each measure's total.
+TOTALS = {"turnover": "turnover_sum", "revenue": "gmp_sum", "games": "games_played_sum"}
+
+
+def named(**sql: str) -> list[Column]:
+    """One column per keyword, from its SQL."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in sql.items()]
+
+
+def measure_totals() -> list[Column]:
+    """The exact sums of the three measures. They skip nulls and are null if all values are."""
+    return named(**{total: f"sum({measure})" for total, measure in TOTALS.items()})
+
+
+def totals_of_totals() -> list[Column]:
+    """The same three columns, summed again over a coarser grain."""
+    return named(**{total: f"sum({total})" for total in TOTALS})
