@@ -37,12 +37,13 @@ def _alone(pattern: str) -> str:
     return rf"\A[ \t\r\n]*+(?:{pattern})[ \t\r\n]*+\z"
 
 
+# Nearly every value has this shape, which is quick to recognise.
+_PLAIN_NUMBER = r"\A-?\d++\.?\d*+\z"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_PLAIN_NUMBER = _alone(_MANTISSA)
 _ANY_NUMBER = _alone(rf"{_MANTISSA}(?:[eE][+-]?\d++)?")
 # Spark's cast chokes on exponents of many digits, so these never reach it: the number is either too
 # large for any type or it vanishes, as zero does to any power.
-_CASTABLE_NUMBER = _alone(rf"{_MANTISSA}[eE][+-]?0*\d{{1,4}}")
+_CASTABLE_NUMBER = _alone(rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?")
 _VANISHING_NUMBER = _alone(r"[+-]?(?=\.?\d)(?:0*+\.?0*+[eE][+-]?\d++|\d{0,9000}+(?:\.\d*+)?[eE]-0*+\d{5,}+)")
 
 

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from floorledger.jobs import staging
 from floorledger.jobs.marts import MARTS, ChecksFailed
-from floorledger.jobs.quality import Gates
+from floorledger.jobs.quality import Gates, check_changed_parts
 from floorledger.operators.checks import ERROR, PASS, WARN, Check, offending_rows, run_checks
 from floorledger.schema import TEXT, WHOLE, struct_of
 from floorledger.session import local_table, side_by_side
-from floorledger.sources.table import Table
+from floorledger.sources.table import Version
 from floorledger.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -99,30 +99,26 @@ class BuildReport:
         return local_table(spark, self.steps, struct_of(**STEP_TYPES))
 
 
-def build(
-    warehouse: Warehouse, gates: Gates = Gates(), full_refresh: bool = False, incremental_marts: bool = False
-) -> BuildReport:
-    """Build once from the raw table as it stands. Check ``ok`` on the result, or call ``raise_on_error``.
+def build(warehouse: Warehouse, gates: Gates = Gates(), full_refresh: bool = False, incremental: bool = False) -> BuildReport:
+    """Build once from the raw table as it stands now. Check ``ok`` on the result, or call ``raise_on_error``.
 
-    Staging takes only the raw rows written since it last advanced, unless ``full_refresh``. The marts
-    are rebuilt, or with ``incremental_marts`` adjusted by what changed, which suits a long history.
+    Staging takes only the raw rows written since it last advanced, unless ``full_refresh``. With
+    ``incremental`` the checks read only the months that changed and the marts are adjusted rather than
+    rebuilt. The outcome is the same, but the cost no longer grows with the length of the history.
     A build that is stopped at any point can simply be run again.
     """
-    run = _Build(warehouse)
-    change = None
+    run = _Build(warehouse, incremental)
+    raw, change = warehouse.raw.current(), None
 
     def stage_rows() -> None:
         nonlocal change
-        if full_refresh:
-            staging.full_refresh(warehouse)
-        else:
-            change = staging.merge_pending(warehouse)
+        change = (staging.full_refresh if full_refresh else staging.merge_pending)(warehouse, raw=raw)
 
-    run.check({"raw": (warehouse.raw, gates.raw)})
+    run.check({"raw": (raw, gates.raw)})
     run.write({"staging": stage_rows})
-    run.check({"staging": (warehouse.staging, gates.staging)})
-    run.write({mart.name: partial(mart.refresh, warehouse, change if incremental_marts else None) for mart in MARTS})
-    run.check({mart.name: (warehouse.table(mart.spec), mart.checks) for mart in MARTS})
+    run.check({"staging": (warehouse.staging.current(), gates.staging)})
+    run.write({mart.name: partial(mart.refresh, warehouse, change if incremental else None) for mart in MARTS})
+    run.check({mart.name: (warehouse.table(mart.spec).current(), mart.checks) for mart in MARTS})
 
     log.log(logging.INFO if run.report.ok else logging.ERROR, "Build finished: %s", run.report.tally)
     return run.report
@@ -131,15 +127,17 @@ def build(
 class _Build:
     """Runs the tables of a stage side by side, or records them as skipped once a stage has failed."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, incremental: bool):
+        self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.incremental = incremental
         self.report = BuildReport()
 
-    def check(self, suites: dict[str, tuple[Table, Sequence[Check]]]) -> None:
+    def check(self, suites: dict[str, tuple[Version, Sequence[Check]]]) -> None:
         if self.report.ok:
             results = side_by_side(self.spark, [partial(self._check, name, *suite) for name, suite in suites.items()])
         else:
-            results = [[Step(name, check.name, check.column) for check in suite[1]] for name, suite in suites.items()]
+            results = [[Step(name, one.name, one.column) for one in checks] for name, (_, checks) in suites.items()]
         self.report.steps += [step for steps in results for step in steps]
 
     def write(self, models: dict[str, Callable[[], object]]) -> None:
@@ -148,12 +146,14 @@ class _Build:
         else:
             self.report.steps += [Step(name, MODEL) for name in models]
 
-    def _check(self, name: str, table: Table, checks: Sequence[Check]) -> list[Step]:
-        rows = table.read()
-        results = run_checks(rows, checks).collect()
-        if failed := {(result.check_name, result.column_name) for result in results if result.failures}:
-            self.report.failed_checks[name] = (rows, [one for one in checks if (one.name, one.column) in failed])
-        return [Step(name, result.check_name, result.column_name, result.failures, result.status) for result in results]
+    def _check(self, name: str, version: Version, checks: Sequence[Check]) -> list[Step]:
+        rows = version.rows()
+        counts = check_changed_parts(self.warehouse, name, version, checks) if self.incremental else run_checks(rows, checks)
+        found = {(row.check_name, row.column_name, row.severity): (row.failures, row.status) for row in counts.collect()}
+        steps = [Step(name, one.name, one.column, *found[one.name, one.column, one.severity]) for one in checks]
+        if failed := [check for check, step in zip(checks, steps) if step.failures]:
+            self.report.failed_checks[name] = (rows, failed)
+        return steps
 
     @staticmethod
     def _write(name: str, model: Callable[[], object]) -> Step:

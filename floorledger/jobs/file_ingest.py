@@ -90,8 +90,7 @@ def validate_files(
             }
         )
     )
-    run_name = run_name or uuid.uuid4().hex
-    verdicts = warehouse.table(FILE_LOG).put(run_name, verdicts).rows([run_name])
+    verdicts = warehouse.table(FILE_LOG).put(run_name or uuid.uuid4().hex, verdicts)
     accepted = deliveries.without_rejected(records.select(*order, *BUSINESS_COLUMNS), verdicts, "file_id")
     return Ingest(verdicts, accepted, order, warehouse.raw.read() if warehouse.raw.exists() else None)
 
@@ -102,7 +101,7 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, run_name: str | None =
     So files may be loaded in any order, again, or by several writers at once, and the table is the same.
     """
     ingest = validate_files(warehouse, files, run_name=run_name)
-    raw_table.upsert_newest(warehouse, ingest.rows)
+    raw_table.upsert(warehouse, ingest.rows, newest_wins=True)
     return ingest
 
 

@@ -1,8 +1,9 @@
-"""The standard checks of each layer, and suites that users declare as data. Nothing here changes a table."""
+"""The standard checks of each layer, and suites that users declare as data. No check changes what it checks."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,13 +15,17 @@ from floorledger.operators.checks import (
     WARN,
     Check,
     accepted_range,
+    by_kind,
     not_null,
     run_checks,
     unique,
     valid_date,
+    with_status,
 )
 from floorledger.schema import MAX_PLAUSIBLE_GAMES, REQUIRED_VALUES, TEXT, WHOLE, struct_of
 from floorledger.session import local_table
+from floorledger.sources.table import Version
+from floorledger.sources.warehouse import TableSpec, Warehouse
 
 # Rules become expressions of one plan, so their number has to stay that of a configuration.
 MAX_DECLARED_RULES = 1_000
@@ -36,6 +41,9 @@ PLAUSIBLE_GAMES = accepted_range("games_played_sum", maximum=MAX_PLAUSIBLE_GAMES
 RAW_CHECKS = (*FILLED, REAL_DATE)
 STAGING_CHECKS = (*FILLED, *NOT_NEGATIVE, PLAUSIBLE_GAMES)
 
+_LABELS = ("check_name", "column_name", "severity")
+_COUNTS_SCHEMA = struct_of(**dict.fromkeys(("part", "folder", "suite", *_LABELS), TEXT), failures=WHOLE)
+
 
 @dataclass(frozen=True)
 class Gates:
@@ -56,6 +64,31 @@ def check_layers(
     return reduce(DataFrame.union, reports)
 
 
+def check_changed_parts(warehouse: Warehouse, name: str, version: Version, checks: Sequence[Check]) -> DataFrame:
+    """What ``run_checks`` gives for the whole of a stored table, reading only the months not counted before.
+
+    A folder never changes once it is published, and the failures of row checks add up over folders. So
+    each folder's counts are kept in an audit table for as long as the suite stays the same. Table checks
+    still see every row.
+    """
+    row_checks, table_checks = by_kind(checks)
+    if not row_checks or len(version.folders) < 2:
+        return run_checks(version.rows(), checks)
+
+    ledger = warehouse.table(TableSpec("audit", f"{name}_check_counts", _COUNTS_SCHEMA))
+    suite = sha256(repr(row_checks).encode()).hexdigest()
+    still_true = ledger.read().where((F.col("suite") == suite) & F.col("folder").isin(*version.folders.values()))
+    counted = {row.part for row in still_true.select("part").distinct().collect()}
+    fresh = [
+        run_checks(version.rows([part]), row_checks).select(*map(F.lit, (part, folder, suite)), *_LABELS, "failures")
+        for part, folder in version.folders.items()
+        if part not in counted
+    ]
+    counts = ledger.replace(reduce(DataFrame.union, fresh, still_true)).rows()
+    totals = with_status(counts.groupBy(*_LABELS).agg(F.sum("failures").alias("failures")))
+    return totals.union(run_checks(version.rows(), table_checks)) if table_checks else totals
+
+
 def run_declared_rules(table: DataFrame, rules: DataFrame) -> DataFrame:
     """Apply rules to a table: one row per ``rule_id``, with its ``failures`` and ``status``.
 

@@ -26,8 +26,7 @@ def purge_invalid_dates(warehouse: Warehouse) -> DataFrame:
     """
     base = warehouse.raw.current()
     candidates, invalid = base.rows([UNDATED]), safe_cast("bus_date").isNull()
-    entry = f"raw-{base.number}"
-    purged = warehouse.table(PURGED).put(entry, candidates.where(invalid)).rows([entry])
+    purged = warehouse.table(PURGED).put(f"raw-{base.number}", candidates.where(invalid))
     if not purged.isEmpty():
         warehouse.raw.rewrite(base, [UNDATED], candidates.where(~invalid))
     return purged
@@ -40,8 +39,7 @@ def quarantine(warehouse: Warehouse) -> DataFrame:
     # Generated rather than selected, or the filters below would be pushed down and type each value again.
     judged = with_faults(base.rows()).selectExpr("*", f"explode(array(concat_ws(',', {reasons}))) AS reasons")
     blocking = judged.where("reasons != ''").withColumn("reasons", F.split("reasons", ","))
-    entry = f"raw-{base.number}"
-    quarantined = warehouse.table(QUARANTINE).put(entry, blocking).rows([entry])
+    quarantined = warehouse.table(QUARANTINE).put(f"raw-{base.number}", blocking)
     if not quarantined.isEmpty():
         warehouse.raw.rewrite(base, base.folders, judged.where("reasons = ''"))
     return quarantined

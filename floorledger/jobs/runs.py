@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from floorledger.operators.deliveries import LOADED, key_verdicts
 from floorledger.schema import DELIVERY, TEXT, WHOLE, struct_of
 from floorledger.session import local_table, side_by_side
 from floorledger.sources.scratch import materialize
-from floorledger.sources.warehouse import RAW_MONTH, TableSpec, Warehouse
+from floorledger.sources.table import Version
+from floorledger.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -77,20 +79,28 @@ def run_loads(
         warehouse.spark,
         [lambda: materialize(load_rows, "load_id"), lambda: _queue(load_rows, loads, unfinished)],
     )
-
-    outcomes = []
+    already_in_raw = warehouse.raw.current().notes.get(_LAST_LOAD)
+    upserts = {
+        load.load_id: partial(_draft_upsert, by_load, load)
+        for load in queue
+        if load.status == LOADED and load.load_id != already_in_raw
+    }
+
+    def draft_next() -> Version | None:
+        following = next(iter(upserts.values()), None)
+        return following and following(warehouse.raw.current())
+
+    outcomes, draft = [], None
     for load in queue:
-        outcome, report = load.status, None
-        if load.status == LOADED:
-            if warehouse.raw.current().notes.get(_LAST_LOAD) != load.load_id:
-                rows = by_load.where(f"load_id = {load.load_id}").withColumnRenamed("load_id", DELIVERY)
-                raw_table.upsert_now(warehouse, rows, load.loaded_at, load.months or (), **{_LAST_LOAD: load.load_id})
+        if load.load_id in upserts:
+            warehouse.raw.publish_retrying(upserts.pop(load.load_id), first=draft)
+            draft = None
             if stop_before_build(load.load_id):
                 break
-            report = builder(warehouse)
-            outcome = PUBLISHED if report.ok else BLOCKED
-        outcomes.append(LoadOutcome(load.load_id, outcome, load.csv_rows, report))
-        _record(warehouse, outcomes[-1])
+        # The next upsert is written during this build, and published only once this load is finished.
+        steps = [partial(_finish, warehouse, load, builder), lambda ready=draft: ready or draft_next()]
+        outcome, draft = side_by_side(warehouse.spark, steps)
+        outcomes.append(outcome)
     return outcomes
 
 
@@ -100,8 +110,8 @@ def build_history(warehouse: Warehouse) -> DataFrame:
 
 
 def _queue(load_rows: DataFrame, loads: DataFrame | None, unfinished: str) -> list[Row]:
-    """The verdict, size and business months of every load that is still to run, from one pass over the rows."""
-    verdicts = key_verdicts(load_rows, "load_id", F.expr(f"collect_set({RAW_MONTH}) AS months"))
+    """The verdict on every load that is still to run, from one pass over the rows."""
+    verdicts = key_verdicts(load_rows, "load_id")
     if loads is None:
         verdicts = verdicts.withColumn("loaded_at", F.lit(None))
     else:
@@ -112,9 +122,18 @@ def _queue(load_rows: DataFrame, loads: DataFrame | None, unfinished: str) -> li
     return queue
 
 
-def _record(warehouse: Warehouse, load: LoadOutcome) -> None:
-    log.log(logging.INFO if load.ok else logging.ERROR, "Load %s: %s", load.load_id, load.outcome)
-    steps = load.report.steps if load.report else [(None,) * len(STEP_TYPES)]
-    rows = [(load.load_id, load.outcome, load.csv_rows, *step) for step in steps]
-    entry = local_table(warehouse.spark, rows, RUN_LOG.schema).coalesce(1)
-    warehouse.table(RUN_LOG).put(f"load-{load.load_id}", entry, **{_LAST_LOAD: load.load_id})
+def _draft_upsert(by_load: DataFrame, load: Row, base: Version) -> Version:
+    rows = by_load.where(f"load_id = {load.load_id}").withColumnRenamed("load_id", DELIVERY)
+    return raw_table.draft_stamped(base, rows, load.loaded_at, **{_LAST_LOAD: load.load_id})
+
+
+def _finish(warehouse: Warehouse, load: Row, builder: Builder) -> LoadOutcome:
+    """Build if the load was accepted, and enter it in the run log."""
+    outcome, report, steps = load.status, None, [(None,) * len(STEP_TYPES)]
+    if load.status == LOADED:
+        report = builder(warehouse)
+        outcome, steps = PUBLISHED if report.ok else BLOCKED, report.steps
+    entry = local_table(warehouse.spark, [(load.load_id, outcome, load.csv_rows, *step) for step in steps], RUN_LOG.schema)
+    warehouse.table(RUN_LOG).put(f"load-{load.load_id}", entry.coalesce(1), **{_LAST_LOAD: load.load_id})
+    log.log(logging.INFO if outcome == PUBLISHED else logging.ERROR, "Load %s: %s", load.load_id, outcome)
+    return LoadOutcome(load.load_id, outcome, load.csv_rows, report)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from floorledger.functions.casts import TYPED_SQL, moment, strict_cast
 from floorledger.functions.faults import is_untypable
-from floorledger.jobs.stamps import NEVER, extent_of, high_water_mark, mark_note, stamped_after
+from floorledger.jobs.stamps import Extent, extent_of, high_water_mark, mark_note, stamped_after
 from floorledger.operators.merge import Merge, newest_by_key, replace_by_key
 from floorledger.schema import KEY, STAMP
 from floorledger.session import side_by_side
@@ -43,16 +43,16 @@ def typed(raw_rows: DataFrame) -> DataFrame:
     return raw_rows.withColumns({name: strict_cast(name) for name in TYPED_SQL})
 
 
-def full_refresh(warehouse: Warehouse, set_aside: bool = False) -> Version:
-    """Replace staging with the whole raw table, typed."""
-    rows = warehouse.raw.current().rows()
+def full_refresh(warehouse: Warehouse, set_aside: bool = False, raw: Version | None = None) -> None:
+    """Replace staging with the whole raw table, typed. ``raw`` pins the version to read."""
+    rows = (raw or warehouse.raw.current()).rows()
     if set_aside:
         warehouse.table(SET_ASIDE).replace(rows.where(is_untypable()))
         rows = rows.where(~is_untypable())
-    return warehouse.staging.replace(typed(rows))
+    warehouse.staging.replace(typed(rows))
 
 
-def merge_pending(warehouse: Warehouse, set_aside: bool = False) -> StagingChange | None:
+def merge_pending(warehouse: Warehouse, set_aside: bool = False, raw: Version | None = None) -> StagingChange | None:
     """Stage the raw rows stamped after staging's high-water mark; ``None`` if that changes nothing.
 
     They replace all staged rows of the same typed key. Among themselves they all stay, so two spellings
@@ -60,26 +60,12 @@ def merge_pending(warehouse: Warehouse, set_aside: bool = False) -> StagingChang
     """
     base = warehouse.staging.current()
     mark = high_water_mark(base)
-    pending = stamped_after(warehouse.raw.current().rows(), mark)
-    if set_aside:
-        delta, untypable = split_typable(pending)
-        side_table = warehouse.table(SET_ASIDE)
-        # Rows beyond the mark are judged anew on every run, so only the older ones are carried over.
-        earlier = side_table.current().rows().where(F.col(STAMP) <= moment(mark))
-        extent, _ = side_by_side(
-            warehouse.spark,
-            [lambda: extent_of(delta, STAGED_MONTH), lambda: side_table.replace(earlier.unionByName(untypable))],
-        )
-        months, latest = extent.months, extent.latest
-    else:
-        summary = pending.agg(F.expr(f"collect_set({RAW_MONTH})"), F.max(STAMP), F.count_if(is_untypable()))
-        months, latest, failures = summary.first()
-        if failures:
-            raise UntypableRows(f"{failures} of the raw rows to be staged cannot be typed.")
-        delta = typed(pending)
-    if base.number and not months:
+    pending = stamped_after((raw or warehouse.raw.current()).rows(), mark)
+    delta, extent = _set_aside_and_type(warehouse, pending, mark) if set_aside else _type_all(pending)
+    if base.number and not extent.months:
         return None
-    return _publish(base, months, replace_by_key(base.rows(months), delta, KEY), max(mark, latest or NEVER))
+    merge = replace_by_key(base.rows(extent.months), delta, KEY)
+    return _publish(base, extent.months, merge, max(mark, extent.latest))
 
 
 def merge_newest(warehouse: Warehouse, rows: DataFrame, **notes: Any) -> StagingChange:
@@ -102,6 +88,26 @@ def split_typable(raw_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return both.where("NOT untypable").drop("untypable", "text"), both.where("untypable").select("text.*")
 
 
+def _type_all(pending: DataFrame) -> tuple[DataFrame, Extent]:
+    """Bad text is looked for while the batch is measured, which is cheaper than failing halfway through a write."""
+    extent = extent_of(pending, RAW_MONTH, is_untypable())
+    if extent.faulty_rows:
+        raise UntypableRows(f"{extent.faulty_rows} of the raw rows to be staged cannot be typed.")
+    return typed(pending), extent
+
+
+def _set_aside_and_type(warehouse: Warehouse, pending: DataFrame, mark: datetime) -> tuple[DataFrame, Extent]:
+    delta, untypable = split_typable(pending)
+    side_table = warehouse.table(SET_ASIDE)
+    # Rows beyond the mark are judged anew on every run, so only the older ones are carried over.
+    earlier = side_table.current().rows().where(F.col(STAMP) <= moment(mark))
+    extent, _ = side_by_side(
+        warehouse.spark,
+        [lambda: extent_of(delta, STAGED_MONTH), lambda: side_table.replace(earlier.unionByName(untypable))],
+    )
+    return delta, extent
+
+
 def _publish(base: Version, months: frozenset[str], merge: Merge, mark: datetime, **notes: Any) -> StagingChange:
     after = base.table.rewrite(base, months, merge.result, **mark_note(mark), **notes)
     return StagingChange(base, after, merge)

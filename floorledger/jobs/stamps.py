@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from floorledger.functions.casts import moment
 from floorledger.schema import STAMP
-from floorledger.sources.table import Version
+from floorledger.sources.table import Version, part_name
 
 # The high-water mark of a table without rows.
 NEVER = datetime(1900, 1, 1)
@@ -18,11 +18,12 @@ _MARK = "high_water_mark"
 
 @dataclass(frozen=True)
 class Extent:
-    """The business months that a batch touches, and its first and last stamp."""
+    """The business months that a batch touches, its first and last stamp, and how many of its rows are faulty."""
 
     months: frozenset[str]
     earliest: datetime
     latest: datetime
+    faulty_rows: int
 
     @property
     def may_outdate(self) -> Column:
@@ -30,10 +31,14 @@ class Extent:
         return F.col(STAMP) >= moment(self.earliest)
 
 
-def extent_of(rows: DataFrame, month_sql: str) -> Extent:
-    """Measure a batch. What is collected is bounded by the calendar, not by the rows."""
-    months, earliest, latest = rows.selectExpr(f"collect_set({month_sql})", f"min({STAMP})", f"max({STAMP})").first()
-    return Extent(frozenset(months), earliest or NEVER, latest or NEVER)
+def extent_of(rows: DataFrame, month_sql: str, is_faulty: Column | None = None) -> Extent:
+    """Measure a batch. One row per month is collected, which the calendar bounds."""
+    faulty = F.count_if(F.lit(False) if is_faulty is None else is_faulty)
+    months = rows.groupBy(F.expr(month_sql)).agg(F.min(STAMP), F.max(STAMP), faulty).collect()
+    if not months:
+        return Extent(frozenset(), NEVER, NEVER, 0)
+    starts, earliest, latest, faulty_rows = zip(*months)
+    return Extent(frozenset(map(part_name, starts)), min(earliest), max(latest), sum(faulty_rows))
 
 
 def latest_stamp(rows: DataFrame) -> datetime:

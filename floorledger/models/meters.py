@@ -57,13 +57,14 @@ def propose_games_played(staged: DataFrame, learn_before: date) -> DataFrame:
     )
 
 
-def anomaly_scores(staged: DataFrame, min_examples: int = 30) -> DataFrame:
-    """Score every machine-day by how badly its meters fit each other; ``audit_rank`` 1 is the worst.
+def anomaly_scores(staged: DataFrame, min_examples: int = 30, audit_from: float = 4.0) -> DataFrame:
+    """Score every machine-day by how badly its meters fit each other, and rank those worth an audit.
 
     The score is the distance of games and revenue from what the turnover predicts, in the game's own usual
     deviations, and ``suspect_meter`` names the one that is further off. Medians and quartiles keep the faults
     from shaping what counts as usual. A game with fewer than ``min_examples`` rows is held against all
-    games. A missing value adds nothing to the score.
+    games. A missing value adds nothing to the score. Scores from ``audit_from`` up get an ``audit_rank``, 1 for the
+    worst; the rest are within ordinary play and have none.
     """
     examples = staged.where(f"turnover_sum > 0 AND {_TRUSTED} AND gmp_sum IS NOT NULL")
     quartiles = "percentile_approx({}, array(0.25, 0.5, 0.75), 1000)"
@@ -113,4 +114,6 @@ def anomaly_scores(staged: DataFrame, min_examples: int = 30) -> DataFrame:
             "CASE WHEN games_off > revenue_off THEN 'games' WHEN revenue_off > 0 THEN 'revenue' END AS suspect_meter",
         )
     )
-    return with_running_total(scored, "audit_rank", F.lit(1), [F.desc("anomaly_score"), *KEY])
+    suspect = F.col("anomaly_score") >= audit_from
+    ranked = with_running_total(scored.where(suspect), "audit_rank", F.lit(1), [F.desc("anomaly_score"), *KEY])
+    return ranked.unionByName(scored.where(~suspect), allowMissingColumns=True)

@@ -85,7 +85,7 @@ def unique(*columns: str, severity: str = ERROR) -> TableCheck:
 
 def offending_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check and offender: ``check_name``, ``column_name``, ``severity``, then the offender."""
-    row_checks, table_checks = _by_kind(checks)
+    row_checks, table_checks = by_kind(checks)
     found = [check.offenders(table).selectExpr(*_labels(check), "*") for check in table_checks]
     if row_checks:
         hits = ", ".join(f"IF({check.fails}, struct({', '.join(_labels(check))}), NULL)" for check in row_checks)
@@ -96,17 +96,23 @@ def offending_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``check_name``, ``column_name``, ``severity``, ``failures`` and ``status``."""
-    row_checks, table_checks = _by_kind(checks)
+    row_checks, table_checks = by_kind(checks)
     counts = [check.offenders(table).selectExpr(*_labels(check), "count(*) AS failures") for check in table_checks]
     if row_checks:
         results = [f"struct({', '.join(_labels(check))}, count_if({check.fails}) AS failures)" for check in row_checks]
         counts.append(table.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)"))
-    return reduce(DataFrame.union, counts).selectExpr("*", f"IF(failures = 0, '{PASS}', severity) AS status")
+    return with_status(reduce(DataFrame.union, counts))
 
 
-def _by_kind(checks: Sequence[Check]) -> tuple[list[RowCheck], list[TableCheck]]:
-    if not checks:
-        raise ValueError("Give at least one check.")
+def with_status(counts: DataFrame) -> DataFrame:
+    """Add each check's ``status``: ``pass`` without failures, or else its severity."""
+    return counts.selectExpr("*", f"IF(failures = 0, '{PASS}', severity) AS status")
+
+
+def by_kind(checks: Sequence[Check]) -> tuple[list[RowCheck], list[TableCheck]]:
+    """Split a suite into its row checks and its table checks."""
+    if not checks or len({(check.name, check.column, check.severity) for check in checks}) < len(checks):
+        raise ValueError("A suite needs at least one check, and no two with the same name, column and severity.")
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
     return row_checks, [check for check in checks if not isinstance(check, RowCheck)]
 

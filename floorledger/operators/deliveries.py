@@ -7,7 +7,7 @@ one task. ``delivery`` names the whole-number column that tells deliveries apart
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from floorledger.operators.running import with_running_total
@@ -32,14 +32,14 @@ def key_violations(rows: DataFrame, delivery: str) -> DataFrame:
     )
 
 
-def key_verdicts(rows: DataFrame, delivery: str, *over_keys: Column) -> DataFrame:
-    """Per delivery with rows: its ``csv_rows`` and ``status``, and any further aggregates of its key columns."""
+def key_verdicts(rows: DataFrame, delivery: str) -> DataFrame:
+    """Per delivery with rows: its ``csv_rows`` and ``status``."""
     status = (
         f"CASE WHEN bool_or({_HAS_NULL_KEY}) THEN '{NULL_KEY}' "
         f"WHEN max(row_count) > 1 THEN '{REPEATED_KEY}' ELSE '{LOADED}' END AS status"
     )
     counts = _key_counts(rows, delivery)
-    return counts.groupBy(delivery).agg(F.expr("sum(row_count) AS csv_rows"), F.expr(status), *over_keys)
+    return counts.groupBy(delivery).agg(F.expr("sum(row_count) AS csv_rows"), F.expr(status))
 
 
 def without_rejected(rows: DataFrame, verdicts: DataFrame, delivery: str) -> DataFrame:
@@ -94,7 +94,7 @@ def _key_counts(rows: DataFrame, delivery: str) -> DataFrame:
     return rows.groupBy(delivery, *KEY).agg(F.expr("count(*) AS row_count"))
 
 
-def _by_key(rows: DataFrame):
+def _by_key(rows: DataFrame) -> GroupedData:
     """Group by the key, led by its hash: aggregates over text sort their input, and keys share long prefixes."""
     return rows.groupBy(F.xxhash64(*KEY).alias("_key_hash"), *KEY)
 

@@ -32,10 +32,13 @@ class Merge:
         return self.stored.join(self.incoming_keys, self.displaces, "left_anti").unionByName(self.added)
 
 
-def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Merge:
-    """Remove every stored row whose key comes in, and add all incoming rows. Null keys match nothing."""
-    keys = incoming.selectExpr(*_as_other(key)).distinct()
-    return Merge(stored, incoming, keys, _matches(key))
+def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str], unique_keys: bool = False) -> Merge:
+    """Remove every stored row whose key comes in, and add all incoming rows. Null keys match nothing.
+
+    Saying that the incoming rows have ``unique_keys`` saves an aggregation.
+    """
+    keys = incoming.selectExpr(*_as_other(key))
+    return Merge(stored, incoming, keys if unique_keys else keys.distinct(), _matches(key))
 
 
 def newest_by_key(

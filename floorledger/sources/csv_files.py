@@ -1,7 +1,7 @@
 """Reading dropped CSV files as text, each by its own header.
 
 The functions take a DataFrame with one row per file: its ``content``, and any columns that identify
-it, which are carried along. Nothing is shuffled and no type is inferred.
+it, which are carried along. No type is inferred.
 """
 
 from collections.abc import Sequence
@@ -52,7 +52,7 @@ def scan(files: DataFrame, missing_values: Sequence[str] = MISSING_VALUE_TOKENS)
     """
     identity = _identity(files)
     # Rows are cut short here rather than filtered: a filter would be pushed down and parse headers again.
-    split = _with_problem(files).select(
+    split = _with_problem(_on_all_cores(files)).select(
         *identity,
         "problem",
         F.array(*[F.array_position("names", name).cast("int") - 1 for name in BUSINESS_COLUMNS]).alias("places"),
@@ -94,6 +94,12 @@ def _identity(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "content"]
 
 
+def _on_all_cores(files: DataFrame) -> DataFrame:
+    """Parsing is slow per stored byte. An input too small to occupy the cores is cheap to deal out first."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id") if 2 * files.rdd.getNumPartitions() <= cores else files
+
+
 def _required_names() -> Column:
     return F.lit(list(BUSINESS_COLUMNS))
 

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorledger.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,7 +18,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/floorledger-{context.applicationId}/{label}-{uuid.uuid4().hex}"

@@ -3,7 +3,7 @@
 Overwriting Parquet in place destroys the old rows before the new ones exist. So Spark always writes to
 a fresh folder, and a write is published by adding a numbered manifest that lists the table's folders::
 
-    <table>/data/<write id>/part=2024-03/*.parquet
+    <table>/data/<write id>/part=2024-03-01/*.parquet
     <table>/versions/7/manifest.json
 
 Readers follow the highest manifest and never see a failed or unfinished write. Large tables are split
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -30,6 +30,11 @@ from floorledger.sources.filesystem import FileSystem
 _UNSPLIT = "*"
 
 
+def part_name(value: object) -> str:
+    """The name of the part for a value of a table's ``part_sql``, as Spark spells it in a folder name."""
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+
 class ConcurrentWrite(Exception):
     """Another writer published first. The table is intact; redo the change on its new version."""
 
@@ -77,39 +82,62 @@ class Table:
 
         The files are only ever read. The first change writes the table out in its own layout.
         """
-        return self._publish(self.current(), {_UNSPLIT: FileSystem(self.spark, path).absolute(path)}, {})
+        folders = {_UNSPLIT: FileSystem(self.spark, path).absolute(path)}
+        return self.publish(Version(self, self.current().number + 1, folders))
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Publish ``rows`` as the whole table, with ``notes`` in place of all earlier ones."""
-        base = self.current()
-        return self._publish(base, self._write(rows), notes)
+        return self.publish(Version(self, self.current().number + 1, self._write(rows), notes))
 
-    def rewrite(self, base: Version, parts: Collection[str], rows: DataFrame, **notes: Any) -> Version:
-        """Publish ``rows`` in place of ``base.rows(parts)``, leaving the files of other parts alone.
+    def draft(self, base: Version, parts: Collection[str], rows: DataFrame, **notes: Any) -> Version:
+        """Write, but do not publish, the version that has ``rows`` in place of ``base.rows(parts)``.
 
-        ``notes`` are published in the same step as the rows, so they can record progress exactly.
+        The files of other parts are left alone. ``notes`` become visible in the same step as the rows,
+        so they can record progress exactly.
         """
         replaced = base.folders_of(parts)
         untouched = {part: folder for part, folder in base.folders.items() if part not in replaced}
         written = self._write(rows)
         if strays := written.keys() & untouched.keys():
             raise ValueError(f"Rows for {sorted(strays)} lie outside the parts being rewritten.")
-        return self._publish(base, {**untouched, **written}, {**base.notes, **notes})
+        return Version(self, base.number + 1, untouched | written, base.notes | notes)
+
+    def publish(self, draft: Version) -> Version:
+        """Claim the draft's number by renaming a folder, which only one writer can win."""
+        writer = f"draft-{uuid.uuid4().hex}"
+        manifest = json.dumps({"writer": writer, "folders": draft.folders, "notes": draft.notes}, indent=1)
+        self._files.create_text(self._manifest_path(writer), manifest)
+        self._files.rename(f"{self.path}/versions/{writer}", f"{self.path}/versions/{draft.number}")
+        if self._files.read_text(self._manifest_path(draft.number)) != manifest:
+            raise ConcurrentWrite(f"Version {draft.number} of {self.path} was published by another writer.")
+        self._last_seen = draft
+        return draft
+
+    def publish_retrying(self, make_draft: Callable[[Version], Version], first: Version | None = None) -> Version:
+        """Publish ``first`` or a draft made from the current version, and make it anew after each lost race.
+
+        A lost race means that another writer finished, so the writers as a whole always advance.
+        """
+        while True:
+            try:
+                return self.publish(first or make_draft(self.current()))
+            except ConcurrentWrite:
+                first = None
+
+    def rewrite(self, base: Version, parts: Collection[str], rows: DataFrame, **notes: Any) -> Version:
+        """Make a :meth:`draft` and publish it."""
+        return self.publish(self.draft(base, parts, rows, **notes))
 
     def compact(self) -> Version:
         """Write the same rows afresh in the table's own layout, which splits an adopted table into its parts."""
         base = self.current()
         return self.rewrite(base, base.folders, base.rows())
 
-    def put(self, part: str, rows: DataFrame, **notes: Any) -> Version:
-        """Add rows to a log-like table under a name. Putting a name again replaces it, so retries are safe."""
-        folder = self._write(rows)[_UNSPLIT]
-        while True:
-            base = self.current()
-            try:
-                return self._publish(base, {**base.folders, part: folder}, {**base.notes, **notes})
-            except ConcurrentWrite:
-                continue
+    def put(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Add rows to a log and return them as stored. Putting a name again replaces it, so retries are safe."""
+        entry = Version(self, folders={name: self._write(rows)[_UNSPLIT]})
+        self.publish_retrying(lambda base: Version(self, base.number + 1, base.folders | entry.folders, base.notes | notes))
+        return entry.rows()
 
     def superseded_folders(self) -> list[str]:
         """The table's own data folders that the current version does not use. Ask while nothing writes."""
@@ -131,24 +159,13 @@ class Table:
         names = [name for name in self._files.names(folder) if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 
-    def _publish(self, base: Version, folders: dict[str, str], notes: dict[str, Any]) -> Version:
-        """Claim the number after ``base`` by renaming a folder, which only one writer can win."""
-        draft, number = f"draft-{uuid.uuid4().hex}", base.number + 1
-        manifest = json.dumps({"writer": draft, "folders": folders, "notes": notes}, indent=1)
-        self._files.create_text(self._manifest_path(draft), manifest)
-        self._files.rename(f"{self.path}/versions/{draft}", f"{self.path}/versions/{number}")
-        if self._files.read_text(self._manifest_path(number)) != manifest:
-            raise ConcurrentWrite(f"Version {number} of {self.path} was published by another writer.")
-        self._last_seen = version = Version(self, number, folders, notes)
-        return version
-
     def _manifest_path(self, version: int | str) -> str:
         return f"{self.path}/versions/{version}/manifest.json"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table: the folder of each part, and the notes that came with it."""
+    """One state of a table: the folder of each part, and the notes that came with it."""
 
     table: Table
     number: int = 0

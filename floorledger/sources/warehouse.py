@@ -7,15 +7,15 @@ from pyspark.sql.types import StructType
 
 from floorledger.functions.casts import TYPED_SQL
 from floorledger.schema import DELIVERY, RAW_TYPES, STAGED_TYPES, WHOLE, struct_of
-from floorledger.sources.table import Table
+from floorledger.sources.table import Table, part_name
 
 # The part of the raw table that holds the rows with an invalid date.
-UNDATED = "undated"
+UNDATED = part_name(None)
 
 
 def month_sql(date: str) -> str:
-    """SQL for the part, such as ``2024-03``, that holds the rows of a date."""
-    return f"coalesce(left(CAST({date} AS STRING), 7), '{UNDATED}')"
+    """SQL for the first day of a date's month, which names the part that holds its rows."""
+    return f"trunc({date}, 'month')"
 
 
 # The date belongs to the key, so a row never moves between months.
