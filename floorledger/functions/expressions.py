@@ -1,4 +1,4 @@
-"""Shorthand for aggregates that several reports share."""
+"""Shorthand for writing columns in SQL, and the aggregates that several reports share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def named(**sql: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in sql.items()]
 
 
+def sql_string(text: str) -> str:
+    """Text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def measure_totals() -> list[Column]:
     """The exact sums of the three measures. They skip nulls and are null if all values are."""
     return named(**{total: f"sum({measure})" for total, measure in TOTALS.items()})

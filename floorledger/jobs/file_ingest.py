@@ -26,7 +26,9 @@ from floorledger.sources.warehouse import TableSpec, Warehouse
 
 # Every file ever offered, with its status: loaded, or the reason why it was rejected.
 FILE_LOG = TableSpec(
-    "audit", "file_log", struct_of(file_id=WHOLE, file_name=TEXT, arrived_at=MOMENT, status=TEXT, csv_rows=WHOLE)
+    "audit",
+    "file_log",
+    struct_of(file_id=WHOLE, file_name=TEXT, arrived_at=MOMENT, status=TEXT, missing_columns=TEXT, csv_rows=WHOLE),
 )
 UNREADABLE_FILES = TableSpec("audit", "unreadable_files", struct_of(file_id=WHOLE, file_name=TEXT, problem=TEXT))
 
@@ -79,9 +81,10 @@ def validate_files(
     """
     scanned = materialize(csv_files.scan(files, missing_values))
     records = csv_files.records_of(scanned)
+    # A large file comes in pieces. If they differ, the least problem by name is the one that takes precedence.
     readability = scanned.where("record_no = 0").groupBy("file_id", "file_name", "arrived_at")
     verdicts = (
-        readability.agg(F.expr("min(problem) AS problem"))
+        readability.agg(F.expr("min(problem) AS problem"), F.expr("max(missing_columns) AS missing_columns"))
         .join(deliveries.key_verdicts(records, "file_id"), "file_id", "left")
         .withColumns(
             {

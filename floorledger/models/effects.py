@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorledger.functions.aggregates import named
+from floorledger.functions.expressions import named
 from floorledger.sources.scratch import materialize
 
 MAX_STEPS = 1_000

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from floorledger.functions.aggregates import named
+from floorledger.functions.expressions import named
 from floorledger.reports.venues import venue_days
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorledger.functions.aggregates import TOTALS, measure_totals, named
+from floorledger.functions.expressions import TOTALS, measure_totals, named
 from floorledger.functions.names import folded
 from floorledger.operators.running import with_running_total
 from floorledger.schema import KEY, MAX_PLAUSIBLE_GAMES

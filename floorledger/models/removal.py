@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from floorledger.functions.aggregates import named
+from floorledger.functions.expressions import named
 from floorledger.schema import MACHINE
 from floorledger.sources.scratch import materialize
 
@@ -54,6 +54,8 @@ def _snapshots(staged: DataFrame, as_of: date, periods: int = 4) -> DataFrame:
         *named(turnover="sum(turnover_sum)", readings="count(turnover_sum)", days_ago="min(days_ago)")
     )
     so_far = "FILTER (WHERE slot >= period)"
+    # Slot -1 is the future, which must not label the examples.
+    last_seen = "min(days_ago) FILTER (WHERE slot >= 0 OR period = 0)"
     return (
         slots.selectExpr("*", f"explode(sequence(0, {periods - 1})) AS period")
         .groupBy(*MACHINE, "period")
@@ -62,7 +64,7 @@ def _snapshots(staged: DataFrame, as_of: date, periods: int = 4) -> DataFrame:
                 turnover=f"sum(turnover) {so_far}",
                 readings=f"sum(readings) {so_far}",
                 days_ago=f"min(days_ago) {so_far}",
-                removed=f"min(days_ago) >= (period - 1) * {PERIOD_DAYS} + {PRESENCE_DAYS}",
+                removed=f"{last_seen} >= (period - 1) * {PERIOD_DAYS} + {PRESENCE_DAYS}",
             )
         )
     )

@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from floorledger.functions.aggregates import named
+from floorledger.functions.expressions import named
 from floorledger.session import side_by_side
 from floorledger.sources.scratch import materialize
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorledger.functions.casts import date_sql
+from floorledger.functions.expressions import sql_string
 
 PASS = "pass"
 WARN = "warn"
@@ -119,8 +120,4 @@ def by_kind(checks: Sequence[Check]) -> tuple[list[RowCheck], list[TableCheck]]:
 
 def _labels(check: Check) -> list[str]:
     labels = {"check_name": check.name, "column_name": check.column, "severity": check.severity}
-    return [f"{_quoted(text)} AS {name}" for name, text in labels.items()]
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return [f"{sql_string(text)} AS {name}" for name, text in labels.items()]

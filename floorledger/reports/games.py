@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorledger.functions.aggregates import named
+from floorledger.functions.expressions import named
 from floorledger.functions.names import folded
 from floorledger.operators.components import connected_components
 from floorledger.sources.scratch import materialize

@@ -7,7 +7,7 @@ every window below by the number of loads.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from floorledger.functions.aggregates import named
+from floorledger.functions.expressions import named
 from floorledger.functions.casts import decimal_sql, safe_cast
 from floorledger.functions.faults import is_untypable
 from floorledger.schema import BUSINESS_COLUMNS, CORRECTABLE, KEY, MACHINE, TEXT_TYPES, WHOLE, struct_of

@@ -7,7 +7,7 @@ After that a machine's rows are bounded by the calendar.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorledger.functions.aggregates import named
+from floorledger.functions.expressions import named
 from floorledger.schema import KEY, MACHINE
 from floorledger.sources.scratch import materialize
 

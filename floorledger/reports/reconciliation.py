@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorledger.functions.aggregates import TOTALS, named
+from floorledger.functions.expressions import TOTALS, named
 from floorledger.functions.casts import TYPED_SQL, moment
 from floorledger.functions.faults import is_untypable
 from floorledger.jobs.marts import MARTS

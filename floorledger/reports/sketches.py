@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from floorledger.functions.aggregates import named
+from floorledger.functions.expressions import named
 from floorledger.schema import BUSINESS_COLUMNS, DATE, MACHINE, MEASURES, MONEY, struct_of
 from floorledger.sources.scratch import materialize
 from floorledger.sources.warehouse import TableSpec

@@ -7,7 +7,7 @@ alone, and the windows over a venue see one row per calendar day.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorledger.functions.aggregates import TOTALS, measure_totals, named, totals_of_totals
+from floorledger.functions.expressions import TOTALS, measure_totals, named, totals_of_totals
 from floorledger.schema import MACHINE, MAX_PLAUSIBLE_GAMES, STAMP
 
 ROLLUP_LEVELS = {

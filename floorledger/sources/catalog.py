@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from floorledger.functions.expressions import sql_string
 from floorledger.sources.warehouse import TableSpec, Warehouse
 
 
@@ -40,5 +41,6 @@ def publish_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame)
 
 def _qualified(warehouse: Warehouse, layer: str, name: str) -> str:
     namespace = warehouse.namespace(layer)
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{warehouse.root}/{namespace}'")
+    location = sql_string(f"{warehouse.root}/{namespace}")
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {location}")
     return f"`{namespace}`.`{name}`"

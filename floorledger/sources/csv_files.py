@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 
 from floorledger.functions import csv_text
 from floorledger.functions.csv_text import MISSING_VALUE_TOKENS
+from floorledger.functions.expressions import sql_string
 from floorledger.schema import BUSINESS_COLUMNS
 
 MALFORMED = "malformed"
 MISSING_COLUMNS = "missing_columns"
 
+_VERDICT = ("problem", "missing_columns")
+
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Per file, the required names that its header lacks and the others that it has. Case matters."""
-    missing = F.array_except(_required_names(), "names")
-    extra = F.filter("names", lambda name: ~name.isin(*BUSINESS_COLUMNS))
-    return _with_names(files).select(
+    return _with_names(files).selectExpr(
         *_identity(files),
-        (F.size(missing) == 0).alias("header_ok"),
-        F.array_join(missing, ",").alias("missing_columns"),
-        F.array_join(extra, ",").alias("extra_columns"),
+        "missing_columns = '' AS header_ok",
+        "missing_columns",
+        f"array_join(filter(names, name -> name NOT IN {_sql_list(BUSINESS_COLUMNS)}), ',') AS extra_columns",
     )
 
 
@@ -46,32 +47,33 @@ def header_spellings(files: DataFrame) -> DataFrame:
 def scan(files: DataFrame, missing_values: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
     """One pass over the files that yields both their records and the verdict on each.
 
-    Every file gives a row with ``record_no`` 0, whose ``problem`` says why it cannot be read, or is
-    null. Readable files also give their records, numbered from 1, as the eight business columns.
+    Every file gives a row with ``record_no`` 0, whose ``problem`` and ``missing_columns`` say why it cannot
+    be read, if so. Readable files also give their records, numbered from 1, as the eight business columns.
     ``missing_values`` become null; a field that a short record lacks counts as empty.
     """
-    identity = _identity(files)
+    per_file = [*_identity(files), *_VERDICT]
+    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in BUSINESS_COLUMNS)
     # Rows are cut short here rather than filtered: a filter would be pushed down and parse headers again.
     split = _with_problem(_on_all_cores(files)).select(
-        *identity,
-        "problem",
-        F.array(*[F.array_position("names", name).cast("int") - 1 for name in BUSINESS_COLUMNS]).alias("places"),
+        *per_file,
+        F.expr(f"array({places}) AS places"),
         F.when(F.isnull("problem"), csv_text.records(F.col("content"))).otherwise(F.array(F.lit(""))).alias("records"),
     )
-    numbered = split.select(*identity, "problem", "places", F.posexplode_outer("records").alias("record_no", "record"))
+    numbered = split.select(*per_file, "places", F.posexplode_outer("records").alias("record_no", "record"))
     texts = numbered.withColumn("fields", csv_text.fields(F.col("record"))).selectExpr(
-        *identity,
-        "problem",
+        *per_file,
         "CAST(record_no AS BIGINT) AS record_no",
         *[f"coalesce(get(fields, places[{place}]), '') AS {name}" for place, name in enumerate(BUSINESS_COLUMNS)],
     )
-    tokens = [F.lit(token) for token in missing_values]
-    return texts.withColumns({name: F.when(~F.col(name).isin(tokens), F.col(name)) for name in BUSINESS_COLUMNS})
+    if not missing_values:
+        return texts
+    tokens = _sql_list(missing_values)
+    return texts.withColumns({name: F.expr(f"IF({name} IN {tokens}, NULL, {name})") for name in BUSINESS_COLUMNS})
 
 
 def records_of(scanned: DataFrame) -> DataFrame:
     """The data records in the result of :func:`scan`."""
-    return scanned.where("record_no > 0").drop("problem")
+    return scanned.where("record_no > 0").drop(*_VERDICT)
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
@@ -100,16 +102,17 @@ def _on_all_cores(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "file_id") if 2 * files.rdd.getNumPartitions() <= cores else files
 
 
-def _required_names() -> Column:
-    return F.lit(list(BUSINESS_COLUMNS))
+def _sql_list(texts: Sequence[str]) -> str:
+    return f"({', '.join(map(sql_string, texts))})"
 
 
 def _with_names(files: DataFrame) -> DataFrame:
+    missing = f"array_join(array_except(array{_sql_list(BUSINESS_COLUMNS)}, names), ',') AS missing_columns"
     headed = files.withColumn("header", csv_text.first_record(F.col("content")))
-    return headed.withColumn("names", csv_text.header_names(F.col("header")))
+    return headed.withColumn("names", csv_text.header_names(F.col("header"))).selectExpr("*", missing)
 
 
 def _with_problem(files: DataFrame) -> DataFrame:
     malformed = ~csv_text.is_well_formed(F.col("content"), F.size("names"))
-    incomplete = F.size(F.array_except(_required_names(), "names")) > 0
-    return _with_names(files).withColumn("problem", F.when(malformed, MALFORMED).when(incomplete, MISSING_COLUMNS))
+    problem = F.when(malformed, MALFORMED).when(F.col("missing_columns") != "", MISSING_COLUMNS)
+    return _with_names(files).withColumn("problem", problem)

@@ -84,7 +84,7 @@ def _pieces(spark: SparkSession, paths: list[str], lines_per_piece: int) -> Data
         .agg(F.expr("min(piece) AS header_piece"), F.expr("min_by(first_record, piece) AS header"))
     )
     return pieces.join(materialize(headers), "file_name", "left").selectExpr(
-        *_FILE, r"IF(piece > header_piece, concat(header, '\n', content), content) AS content"
+        *_FILE, r"IF(piece != header_piece, concat(header, '\n', content), content) AS content"
     )
 
 

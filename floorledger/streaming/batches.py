@@ -1,39 +1,45 @@
 """Running a stream into warehouse tables, with each micro-batch taking effect exactly once."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from floorledger.sources.filesystem import FileSystem
 from floorledger.sources.table import Table
 from floorledger.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. After a crash Spark hands over the last one again, with the same number and rows."""
+    """A micro-batch. After a crash Spark hands over the last one again, with the same number and rows.
+
+    Numbers start again when a stream's saved progress is lost; ``progress_id`` then changes.
+    """
 
     stream: str
+    progress_id: str
     number: int
     rows: DataFrame
 
     @property
     def name(self) -> str:
         """A name for what the batch adds to a log, the same each time it is tried."""
-        return f"{self.stream}-{self.number}"
+        return f"{self.stream}-{self.progress_id}-{self.number}"
 
     @property
-    def note(self) -> dict[str, int]:
+    def note(self) -> dict[str, list]:
         """The note to publish together with the batch's effect on a table."""
-        return {f"{self.stream}_batch": self.number}
+        return {f"{self.stream}_batch": [self.progress_id, self.number]}
 
     def is_in(self, table: Table) -> bool:
         """Whether the table was already published with :attr:`note`."""
-        applied = table.current().notes.get(f"{self.stream}_batch", -1)
-        if applied > self.number:
-            raise RuntimeError(f"{table.path} is ahead of the saved progress of stream {self.stream}.")
-        return applied == self.number
+        progress_id, number = table.current().notes.get(f"{self.stream}_batch", (self.progress_id, -1))
+        if progress_id != self.progress_id:
+            raise RuntimeError(f"Stream {self.stream} lost its saved progress and would add to {table.path} again.")
+        return number >= self.number
 
 
 def start_stream(
@@ -50,10 +56,19 @@ def start_stream(
     what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    progress_id = _progress_id(warehouse, name)
     return (
-        rows.writeStream.foreachBatch(lambda batch_rows, number: handle(Batch(name, number, batch_rows)))
+        rows.writeStream.foreachBatch(lambda batch_rows, number: handle(Batch(name, progress_id, number, batch_rows)))
         .option("checkpointLocation", warehouse.checkpoint_path(name))
         .outputMode(output_mode)
         .trigger(**trigger)
         .start()
     )
+
+
+def _progress_id(warehouse: Warehouse, name: str) -> str:
+    path = f"{warehouse.checkpoint_path(name)}/progress_id"
+    files = FileSystem(warehouse.spark, path)
+    if not files.exists(path):
+        files.create_text(path, uuid.uuid4().hex)
+    return files.read_text(path)

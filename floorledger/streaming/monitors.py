@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from floorledger.functions.aggregates import measure_totals, named, totals_of_totals
+from floorledger.functions.expressions import measure_totals, named, totals_of_totals
 from floorledger.functions.faults import with_faults
 from floorledger.operators.checks import ERROR, PASS, WARN
 from floorledger.schema import DATE, MONEY_TOTAL, TEXT, WHOLE, struct_of
