@@ -17,18 +17,23 @@ from floorledger.jobs.marts import MARTS
 from floorledger.operators.checks import ERROR
 from floorledger.session import get_session, local_table
 from floorledger.sources import catalog
+from floorledger.sources.scratch import scratch_scope
 from floorledger.sources.warehouse import RAW, STAGING, Namespaces, Warehouse
 from floorledger.streaming.ingest import watch_drop_folder
 
 SHOWN_ROWS = 50
 
+_AUDIT = (file_ingest.FILE_LOG, runs.RUN_LOG, OFFENDING_ROWS, staging.SET_ASIDE, repair.PURGED, repair.QUARANTINE)
+_TABLES = (RAW, STAGING, *(mart.spec for mart in MARTS), *_AUDIT)
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit code."""
     options = _parser().parse_args(argv)
     warehouse = Warehouse(spark or get_session(), options.warehouse, Namespaces(raw=options.raw_namespace))
     try:
-        return 0 if options.command(warehouse, options) else 1
+        with scratch_scope(warehouse.spark):
+            return 0 if options.command(warehouse, options) else 1
     except FileNotFoundError as error:
         print(error, file=sys.stderr)
         return 1
@@ -88,13 +93,20 @@ def _quarantine(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Show the result of a query on tables such as marts.daily_summary."""
     register_sql_functions(warehouse.spark)
-    audit = (file_ingest.FILE_LOG, runs.RUN_LOG, OFFENDING_ROWS, staging.SET_ASIDE, repair.PURGED, repair.QUARANTINE)
-    for spec in (RAW, STAGING, *(mart.spec for mart in MARTS), *audit):
+    for spec in _TABLES:
         catalog.register(warehouse, spec)
     warehouse.spark.sql(options.query).show(SHOWN_ROWS, truncate=False)
     return True
 
 
+def _superseded(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
+    """List the data folders that no current table uses, for a retention job to remove."""
+    for spec in _TABLES:
+        for folder in warehouse.table(spec).superseded_folders():
+            print(folder)
+    return True
+
+
 def _load(warehouse: Warehouse, path: str) -> file_ingest.Ingest:
     ingest = file_ingest.ingest_csv(warehouse, path)
     ingest.report().orderBy(*ingest.order).drop("file_id", "arrived_at").show(SHOWN_ROWS, truncate=False)
@@ -118,6 +130,7 @@ _COMMANDS = {
     "purge": (_purge, []),
     "quarantine": (_quarantine, []),
     "sql": (_sql, ["query"]),
+    "superseded": (_superseded, []),
 }
 
 

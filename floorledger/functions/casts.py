@@ -19,6 +19,7 @@ from floorledger.schema import MONEY
 # The spellings of a business date that venues send.
 DATE_FORMATS = ("yyyy-M-d", "yyyy/M/d", "yyyyMMdd", "M/d/yyyy", "d-MMM-yyyy", "MMM d, yyyy")
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 _FORMAT_LETTERS = {
     "yyyy": r"((?!0000)\d{4})",
@@ -28,7 +29,6 @@ _FORMAT_LETTERS = {
     "dd": r"(\d\d)",
     "d": r"(\d\d?)",
 }
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _TIME_OF_DAY = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?)?"
 
 
@@ -65,7 +65,7 @@ def date_sql(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
     numbers = ", ".join(f"'{name}', '{number}'" for number, name in enumerate(MONTH_NAMES, 1))
     named_month = f"try_element_at(map('', '', {numbers}), lower(regexp_extract({text}, '[A-Za-z]{{3}}', 0)))"
     return (
-        f"try_cast(CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text} WHEN {text} RLIKE r'{spelling}' "
+        f"try_cast(CASE WHEN {text} RLIKE r'{ISO_DATE}' THEN {text} WHEN {text} RLIKE r'{spelling}' "
         f"THEN regexp_replace({text}, r'{spelling}', concat('{year}-', {named_month}, '{month}-{day}')) END AS DATE)"
     )
 

@@ -104,7 +104,7 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, run_name: str | None =
     So files may be loaded in any order, again, or by several writers at once, and the table is the same.
     """
     ingest = validate_files(warehouse, files, run_name=run_name)
-    raw_table.upsert(warehouse, ingest.rows, newest_wins=True)
+    raw_table.upsert_newest(warehouse, ingest.rows)
     return ingest
 
 
@@ -134,5 +134,5 @@ def ingest_now(
 ) -> Ingest:
     """Load files as :func:`ingest_csv` does; among files that arrived together, the last name wins."""
     ingest = validate_files(warehouse, files, BY_ARRIVAL_AND_NAME, missing_values, run_name)
-    raw_table.upsert_now(warehouse, materialize(ingest.rows))
+    raw_table.upsert_now(warehouse, ingest.rows)
     return ingest

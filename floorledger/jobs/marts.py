@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from floorledger.jobs.staging import StagingChange
 from floorledger.operators.checks import ERROR, Check, not_null, run_checks, unique
+from floorledger.operators.merge import Merge
 from floorledger.operators.totals import Totals
 from floorledger.schema import FLAG
 from floorledger.session import side_by_side
@@ -57,15 +58,23 @@ class Mart:
         If the mart stands just before ``change``, only the groups that it touches are adjusted. If it
         lags further, after blocked builds or a crash, it is rebuilt.
         """
-        table = warehouse.table(self.spec)
-        mart, target = table.current(), warehouse.staging.current().number
+        mart, target = warehouse.table(self.spec).current(), warehouse.staging.current().number
         built_from = mart.notes.get(_BUILT_FROM)
         if built_from == target:
             return mart
-        if change is None or (change.before.number, change.after.number) != (built_from, target):
+        if change is None or not built_from == change.base.number == target - 1:
             return self.rebuild(warehouse)
-        rows = self.totals.apply(mart.rows(), change.merge).withColumnRenamed("touched", _REFRESHED)
-        return table.replace(rows, **{_BUILT_FROM: target})
+        return self.adjust(warehouse, change.merge, target)
+
+    def adjust(self, warehouse: Warehouse, merge: Merge, staging_version: int | None = None) -> Version:
+        """Change only the groups that a merge into staging touches, and delete those left without rows.
+
+        ``staging_version`` is the version that holds the merge. Without one, the next refresh rebuilds.
+        """
+        table = warehouse.table(self.spec)
+        mart = table.current()
+        rows = self.totals.apply(mart.rows(), merge).withColumnRenamed("touched", _REFRESHED)
+        return table.rewrite(mart, mart.folders, rows, **{_BUILT_FROM: staging_version})
 
     def publish(self, warehouse: Warehouse) -> DataFrame:
         """Rebuild and check this mart alone, and return it."""

@@ -31,12 +31,19 @@ class UntypableRows(ValueError):
 
 @dataclass(frozen=True)
 class StagingChange:
-    """How one version of staging became the next, for the marts to follow."""
+    """A merge into the version ``base`` of staging, whose high-water mark is ``mark``. The marts can follow it."""
 
-    before: Version
-    after: Version
+    base: Version
+    mark: datetime
+    extent: Extent
     merge: Merge
 
+    def publish(self, **notes: Any) -> "StagingChange":
+        """Write the months that the merge touches, as the version after ``base``."""
+        notes |= mark_note(max(self.mark, self.extent.latest))
+        self.base.table.rewrite(self.base, self.extent.months, self.merge.result, **notes)
+        return self
+
 
 def typed(raw_rows: DataFrame) -> DataFrame:
     """Give the date and the measures their types. Nothing is trimmed, dropped or deduplicated."""
@@ -53,27 +60,30 @@ def full_refresh(warehouse: Warehouse, set_aside: bool = False, raw: Version | N
 
 
 def merge_pending(warehouse: Warehouse, set_aside: bool = False, raw: Version | None = None) -> StagingChange | None:
-    """Stage the raw rows stamped after staging's high-water mark; ``None`` if that changes nothing.
+    """Publish the :func:`pending_change`; ``None`` if there is none. Without a staging table, this builds it in full."""
+    change = pending_change(warehouse, set_aside, raw)
+    return change.publish() if change.extent.months or not change.base.number else None
+
+
+def pending_change(warehouse: Warehouse, set_aside: bool = False, raw: Version | None = None) -> StagingChange:
+    """What the raw rows stamped after staging's high-water mark will do to it.
 
     They replace all staged rows of the same typed key. Among themselves they all stay, so two spellings
-    of a date that are staged together give two rows. Without a staging table, this builds it in full.
+    of a date that are staged together give two rows.
     """
     base = warehouse.staging.current()
     mark = high_water_mark(base)
     pending = stamped_after((raw or warehouse.raw.current()).rows(), mark)
     delta, extent = _set_aside_and_type(warehouse, pending, mark) if set_aside else _type_all(pending)
-    if base.number and not extent.months:
-        return None
-    merge = replace_by_key(base.rows(extent.months), delta, KEY)
-    return _publish(base, extent.months, merge, max(mark, extent.latest))
+    return StagingChange(base, mark, extent, replace_by_key(base.rows(extent.months), delta, KEY))
 
 
 def merge_newest(warehouse: Warehouse, rows: DataFrame, **notes: Any) -> StagingChange:
     """Merge typed rows that may come in any order: per key, the rows with the latest stamp are kept."""
     base = warehouse.staging.current()
-    extent, mark = extent_of(rows, STAGED_MONTH), high_water_mark(base)
+    extent = extent_of(rows, STAGED_MONTH)
     merge = newest_by_key(base.rows(extent.months), rows, KEY, STAMP, keep_ties=True, rivals=extent.may_outdate)
-    return _publish(base, extent.months, merge, max(mark, extent.latest), **notes)
+    return StagingChange(base, high_water_mark(base), extent, merge).publish(**notes)
 
 
 def split_typable(raw_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,8 +116,3 @@ def _set_aside_and_type(warehouse: Warehouse, pending: DataFrame, mark: datetime
         [lambda: extent_of(delta, STAGED_MONTH), lambda: side_table.replace(earlier.unionByName(untypable))],
     )
     return delta, extent
-
-
-def _publish(base: Version, months: frozenset[str], merge: Merge, mark: datetime, **notes: Any) -> StagingChange:
-    after = base.table.rewrite(base, months, merge.result, **mark_note(mark), **notes)
-    return StagingChange(base, after, merge)

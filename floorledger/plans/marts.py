@@ -7,6 +7,7 @@ from floorledger.jobs import marts, staging
 from floorledger.jobs.marts import DAILY_SUMMARY, EGM_REVENUE_BY_VENUE, VENUE_TURNOVER, Mart
 from floorledger.plans.workspace import new_warehouse
 from floorledger.reports import reconciliation
+from floorledger.session import side_by_side
 
 
 def venue_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,10 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refreshed(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
+    """Store the mart of the staged rows, then adjust it by the pending raw rows."""
     warehouse = new_warehouse(spark, raw_from=data_dir, staging_from=data_dir)
-    mart.rebuild(warehouse)
-    mart.refresh(warehouse, staging.merge_pending(warehouse, set_aside=True))
+    _, change = side_by_side(
+        spark, [lambda: mart.rebuild(warehouse), lambda: staging.pending_change(warehouse, set_aside=True)]
+    )
+    mart.adjust(warehouse, change.merge)
     return mart.read_with_flags(warehouse)

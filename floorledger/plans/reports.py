@@ -11,6 +11,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return venues.reporting_gaps(_staged(spark, data_dir))
 
 
+def partial_venue_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a venue reported only some of its machines, which understates the marts unnoticed."""
+    return venues.partial_days(_staged(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after the business day rows get their last write, which tells when totals settle."""
     return venues.late_arrivals(_staged(spark, data_dir))

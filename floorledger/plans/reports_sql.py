@@ -20,6 +20,14 @@ SELECT venue_code, min(bus_date) AS gap_start, max(bus_date) AS gap_end, count(*
     bool_or(bus_date = last_day) AS still_open
 FROM missing GROUP BY venue_code, run"""
 
+PARTIAL_DAYS = f"""
+SELECT venue_code, bus_date, count(*) AS machines_expected, machines_reported
+FROM (SELECT venue_code, bus_date, count(DISTINCT [egm_description, fp]) AS machines_reported
+    FROM egm_staged GROUP BY ALL)
+JOIN (SELECT {MACHINE}, min(bus_date) AS first_day, max(bus_date) AS last_day FROM egm_staged GROUP BY ALL)
+    USING (venue_code)
+WHERE bus_date BETWEEN first_day AND last_day GROUP BY ALL HAVING count(*) > machines_reported"""
+
 LATE_ARRIVALS = """
 SELECT *, sum(row_count) OVER (ORDER BY lag_days) / (SELECT count(*) FROM egm_staged) AS settled_share
 FROM (SELECT (ingested_at::DATE - bus_date)::INT AS lag_days, count(*) AS row_count,

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from floorledger.functions.expressions import named
-from floorledger.functions.casts import decimal_sql, safe_cast
-from floorledger.functions.faults import is_untypable
-from floorledger.schema import BUSINESS_COLUMNS, CORRECTABLE, KEY, MACHINE, TEXT_TYPES, WHOLE, struct_of
+from floorledger.functions.casts import ISO_DATE, decimal_sql, safe_cast
+from floorledger.functions.faults import unreadable_sql
+from floorledger.schema import BUSINESS_COLUMNS, CORRECTABLE, KEY, MEASURES, TEXT_TYPES, WHOLE, struct_of
+from floorledger.sources.scratch import materialize
 from floorledger.sources.warehouse import TableSpec
 
 VERSION_HISTORY = TableSpec(
@@ -71,12 +72,13 @@ def full_refresh_drift(accepted: DataFrame) -> DataFrame:
 
     A date that is resent in a new spelling replaces the staged row, but is a new key to the raw table.
     """
-    typable = accepted.where(~is_untypable()).select(
-        "load_id",
-        F.col("bus_date").alias("spelling"),
-        safe_cast("bus_date").alias("bus_date"),
-        *MACHINE,
-        safe_cast("turnover_sum").alias("turnover"),
+    dated = accepted.withColumns({"spelling": F.col("bus_date"), "bus_date": safe_cast("bus_date")})
+    # Of two spellings, at least one is not the ISO one. Few keys have such a row, and only they are typed.
+    respelled = materialize(dated.where(~F.col("spelling").rlike(ISO_DATE)).select(*KEY).distinct())
+    typable = (
+        materialize(dated.join(respelled, list(KEY), "left_semi"))
+        .where(f"NOT ({' OR '.join(map(unreadable_sql, MEASURES))})")
+        .withColumn("turnover", safe_cast("turnover_sum"))
     )
     in_raw = typable.groupBy(F.xxhash64(*KEY), *KEY, "spelling").agg(
         *named(load_id="max(load_id)", turnover="max_by(turnover, load_id)")

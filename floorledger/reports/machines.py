@@ -7,6 +7,7 @@ After that a machine's rows are bounded by the calendar.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorledger.functions.day_bits import BLOCK, DAY_BIT, days_in
 from floorledger.functions.expressions import named
 from floorledger.schema import KEY, MACHINE
 from floorledger.sources.scratch import materialize
@@ -16,8 +17,11 @@ POSITION = ("venue_code", "fp")
 
 def performance_index(staged: DataFrame) -> DataFrame:
     """Each machine's hold, its revenue per active day, and that against the average of its venue."""
-    totals = named(days_active="count(DISTINCT bus_date)", turnover="sum(turnover_sum)", revenue="sum(gmp_sum)")
-    machines = materialize(staged.groupBy(*MACHINE).agg(*totals))
+    blocks = staged.groupBy(*MACHINE, *named(block=BLOCK)).agg(
+        *named(days=f"bit_or({DAY_BIT})", turnover="sum(turnover_sum)", revenue="sum(gmp_sum)")
+    )
+    totals = named(days_active="sum(bit_count(days))", turnover="sum(turnover)", revenue="sum(revenue)")
+    machines = materialize(blocks.groupBy(*MACHINE).agg(*totals))
     venues = machines.groupBy("venue_code").agg(*named(venue_average="double(sum(revenue)) / sum(days_active)"))
     return machines.join(venues, "venue_code").selectExpr(
         *machines.columns,
@@ -29,9 +33,9 @@ def performance_index(staged: DataFrame) -> DataFrame:
 
 def idle_streaks(staged: DataFrame, min_days: int = 3) -> DataFrame:
     """Runs of consecutive days on which a machine reported a turnover, and it was zero."""
-    idle_days = (
-        staged.where("turnover_sum IS NOT NULL").groupBy(*KEY).agg(*named(idle="bool_and(turnover_sum = 0)")).where("idle")
-    )
+    idle = f"bit_or(IF(turnover_sum = 0, {DAY_BIT}, 0)) & ~bit_or(IF(turnover_sum != 0, {DAY_BIT}, 0))"
+    blocks = staged.groupBy(*MACHINE, *named(block=BLOCK)).agg(*named(idle=idle)).where("idle != 0")
+    idle_days = blocks.selectExpr(*MACHINE, f"explode({days_in('block', 'idle')}) AS bus_date")
     # Consecutive days are the same distance from their place in the machine's list of idle days.
     streak = F.unix_date("bus_date") - F.row_number().over(Window.partitionBy(*MACHINE).orderBy("bus_date"))
     return (
@@ -70,10 +74,7 @@ def game_spells(staged: DataFrame) -> DataFrame:
 
     On a day with several games, the one with the greatest turnover counts, and then the first by name.
     """
-    game_days = staged.groupBy(*KEY).agg(*named(turnover="sum(turnover_sum)"))
-    days = game_days.groupBy(F.xxhash64(*POSITION, "bus_date"), *POSITION, "bus_date").agg(
-        *named(egm_description="min(struct(turnover IS NULL, -turnover, egm_description)).egm_description")
-    )
+    days = _game_of_each_day(staged)
     in_time = Window.partitionBy(*POSITION).orderBy("bus_date")
     swaps_so_far = F.count_if(F.expr("NOT egm_description <=> game_before")).over(in_time)
     spells = (
@@ -86,3 +87,24 @@ def game_spells(staged: DataFrame) -> DataFrame:
     return spells.select(
         *POSITION, "first_date", "last_date", "egm_description", "days_reported", previous_game.alias("previous_game")
     )
+
+
+def _game_of_each_day(staged: DataFrame) -> DataFrame:
+    """One row per position and day. Turnover is only summed in the few blocks of days in which games overlap."""
+    place = [*POSITION, "block"]
+    rows = staged.selectExpr("*", f"{BLOCK} AS block")
+    presence = materialize(rows.groupBy(*place, "egm_description").agg(*named(days=f"bit_or({DAY_BIT})")))
+    overlap = named(shared_days="sum(bit_count(days)) > bit_count(bit_or(days))")
+    contested = materialize(presence.groupBy(place).agg(*overlap).where("shared_days").select(place))
+
+    alone = presence.join(contested, place, "left_anti").selectExpr(
+        *POSITION, f"explode({days_in('block', 'days')}) AS bus_date", "egm_description"
+    )
+    winners = (
+        rows.join(contested, place, "left_semi")
+        .groupBy(*KEY)
+        .agg(*named(turnover="sum(turnover_sum)"))
+        .groupBy(*POSITION, "bus_date")
+        .agg(*named(egm_description="min(struct(turnover IS NULL, -turnover, egm_description)).egm_description"))
+    )
+    return alone.unionByName(winners)

@@ -7,6 +7,7 @@ alone, and the windows over a venue see one row per calendar day.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorledger.functions.day_bits import BLOCK, DAY_BIT, days_in
 from floorledger.functions.expressions import TOTALS, measure_totals, named, totals_of_totals
 from floorledger.schema import MACHINE, MAX_PLAUSIBLE_GAMES, STAMP
 
@@ -66,6 +67,28 @@ def reporting_gaps(staged: DataFrame) -> DataFrame:
     )
 
 
+def partial_days(staged: DataFrame) -> DataFrame:
+    """Days on which a venue reported, but for fewer machines than stood on its floor.
+
+    A machine is expected from its first reported day to its last. Such days pass every check and
+    count as active, yet understate the totals. Counting arrivals and departures spares listing the absent.
+    """
+    blocks = staged.groupBy(*MACHINE, *named(block=BLOCK)).agg(
+        *named(days=f"bit_or({DAY_BIT})", first_day="min(bus_date)", last_day="max(bus_date)")
+    )
+    of_machine = Window.partitionBy(*MACHINE)
+    days = (
+        blocks.withColumns({"first_day": F.min("first_day").over(of_machine), "last_day": F.max("last_day").over(of_machine)})
+        .selectExpr("*", f"explode({days_in('block', 'days')}) AS bus_date")
+        .groupBy("venue_code", "bus_date")
+        .agg(*named(machines_reported="count(*)", came="count_if(bus_date = first_day)", went="count_if(bus_date = last_day)"))
+    )
+    staying = F.sum(F.expr("came - went")).over(Window.partitionBy("venue_code").orderBy("bus_date"))
+    return days.select(
+        "venue_code", "bus_date", (staying + F.col("went")).alias("machines_expected"), "machines_reported"
+    ).where("machines_reported < machines_expected")
+
+
 def late_arrivals(staged: DataFrame) -> DataFrame:
     """Rows by the days between their business day and their last write, with the share settled by then."""
     lags = staged.groupBy(*named(lag_days=f"datediff(date({STAMP}), bus_date)")).agg(

@@ -1,7 +1,8 @@
-"""Starting a Spark session, and a few conveniences for working with one."""
+"""Starting a Spark session, and two conveniences for working with one."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -32,11 +33,6 @@ def get_session(overrides: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("floorledger").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in this one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark actions at the same time and return their results in order.
 
@@ -44,7 +40,8 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     """
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
-        return [future.result() for future in [pool.submit(action) for action in inheriting]]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
+        return [future.result() for future in futures]
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The few file operations that publishing a table needs, on any file system Spark can reach."""
+"""The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +44,15 @@ class FileSystem:
     def rename(self, source: str, target: str) -> None:
         """Rename a folder. If the target is a folder already, its own entries are left alone."""
         self._hadoop.rename(self._path(source), self._path(target))
+
+    @contextmanager
+    def temporary_folder(self, path: str) -> Iterator[None]:
+        """Create a folder for the length of a block. It must be new, so only the block's own files are removed."""
+        folder = self._path(path)
+        if self._hadoop.exists(folder):
+            raise FileExistsError(path)
+        self._hadoop.mkdirs(folder)
+        try:
+            yield
+        finally:
+            self._hadoop.delete(folder, True)

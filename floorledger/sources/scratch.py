@@ -5,20 +5,25 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorledger.session import is_local
+from floorledger.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path of its own in the cluster's shared folder, grouped by application for easy housekeeping."""
+    """A new path in the cluster's shared folder, grouped by application for easy housekeeping."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not is_local(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/floorledger-{context.applicationId}/{label}-{uuid.uuid4().hex}"
@@ -30,11 +35,27 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     This cuts the lineage, outlives any executor, lets later steps prune columns, and tells the
     optimizer the true size, so that it broadcasts the result only when it really is small.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    scope = _scope_folder.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(rows.sparkSession, "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new folder for what it materializes, and remove that folder when the block ends.
+
+    Use it around work whose results are all published, so that a long-lived application leaves no trail.
+    """
+    own_folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(own_folder)
+    try:
+        with FileSystem(spark, own_folder).temporary_folder(own_folder):
+            yield
+    finally:
+        _scope_folder.reset(outer)
+
+
 @functools.cache
 def _single_machine_folder() -> str:
     folder = tempfile.mkdtemp(prefix="floorledger-")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from floorledger.sources.filesystem import FileSystem
+from floorledger.sources.scratch import scratch_scope
 from floorledger.sources.table import Table
 from floorledger.sources.warehouse import Warehouse
 
@@ -57,8 +58,13 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress_id = _progress_id(warehouse, name)
+
+    def run_batch(batch_rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(Batch(name, progress_id, number, batch_rows))
+
     return (
-        rows.writeStream.foreachBatch(lambda batch_rows, number: handle(Batch(name, progress_id, number, batch_rows)))
+        rows.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", warehouse.checkpoint_path(name))
         .outputMode(output_mode)
         .trigger(**trigger)

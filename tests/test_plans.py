@@ -84,6 +84,7 @@ STATED = {
     tables.materialize_view: tables_sql.VENUE_DAY_TOTALS,
     tables.jdbc_round_trip: tables_sql.DELIVERED_ROWS,
     reports.reporting_gaps: reports_sql.REPORTING_GAPS,
+    reports.partial_venue_days: reports_sql.PARTIAL_DAYS,
     reports.late_arrivals: reports_sql.LATE_ARRIVALS,
     reports.outlier_impact: reports_sql.OUTLIER_IMPACT,
     reports.revenue_rollup: reports_sql.REVENUE_ROLLUP,

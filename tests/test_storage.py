@@ -2,11 +2,12 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from floorledger.schema import TEXT, WHOLE, struct_of
-from floorledger.session import local_table
+from floorledger.session import local_table, side_by_side
 from floorledger.sources import catalog, jdbc, scratch
 from floorledger.sources.jdbc import Database
 from floorledger.sources.table import ConcurrentWrite, Table, Version
@@ -103,6 +104,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(name.startswith(shared) for name in scratch.materialize(spark.range(9)).inputFiles())
 
 
+def test_a_scope_removes_what_it_materialized_and_nothing_else(spark):
+    outside = scratch.materialize(spark.range(9)).inputFiles()
+    with scratch.scratch_scope(spark):
+        (inside,) = side_by_side(spark, [lambda: scratch.materialize(spark.range(9)).inputFiles()])
+    assert [Path(urlparse(names[0]).path).exists() for names in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_gets_no_machine_local_stand_ins(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
