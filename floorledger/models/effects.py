@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorledger.functions.expressions import named
+from floorledger.operators.skew import as_lookup
 from floorledger.sources.scratch import materialize
 
 MAX_STEPS = 1_000
@@ -39,7 +40,8 @@ def venue_game_effects(staged: DataFrame, penalty: float = 2.0, tolerance: float
 
 def _venue_fit(pairs: DataFrame, target: str, penalty: float) -> DataFrame:
     """The venue effects that best explain ``target``: its mean per venue, shrunk by the penalty."""
-    return pairs.groupBy("venue").agg(*named(pair_count="count(*)", effect=f"sum({target}) / (count(*) + {penalty}D)"))
+    fit = named(pair_count="count(*)", effect=f"sum({target}) / (count(*) + {penalty}D)")
+    return as_lookup(pairs.groupBy("venue").agg(*fit))
 
 
 def _game_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:

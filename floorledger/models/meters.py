@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from floorledger.functions.expressions import TOTALS, measure_totals, named
 from floorledger.functions.names import folded
 from floorledger.operators.running import with_running_total
+from floorledger.operators.skew import as_lookup
 from floorledger.schema import KEY, MAX_PLAUSIBLE_GAMES
 from floorledger.sources.scratch import materialize
 
@@ -40,7 +41,7 @@ def propose_games_played(staged: DataFrame, learn_before: date) -> DataFrame:
     pooled = "try_divide(sum(total), sum(examples))"
     overall = games.selectExpr(pooled).first()[0] or 0.0
     rates = materialize(
-        games.join(games.groupBy("form").agg(*named(of_form=pooled)), "form").selectExpr(
+        games.join(as_lookup(games.groupBy("form").agg(*named(of_form=pooled))), "form").selectExpr(
             "egm_description", f"exp(coalesce(try_divide(total, examples), of_form, {overall}D)) AS rate"
         )
     )

@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from floorledger.functions.expressions import named
+from floorledger.operators.skew import as_lookup
 from floorledger.schema import MACHINE
 from floorledger.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ def removal_risk(staged: DataFrame, as_of: date) -> DataFrame:
     )
     present = materialize(
         snapshots.where(f"days_ago - period * {PERIOD_DAYS} < {PRESENCE_DAYS}")
-        .join(venues, ["venue_code", "period"])
+        .join(as_lookup(venues), ["venue_code", "period"])
         .select(*MACHINE, "period", "removed", *named(**_FEATURES))
     )
     intercept, weights = _fit(present.where("period > 0"))

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorledger.operators.skew import as_lookup
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -38,7 +40,7 @@ def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str], u
     Saying that the incoming rows have ``unique_keys`` saves an aggregation.
     """
     keys = incoming.selectExpr(*_as_other(key))
-    return Merge(stored, incoming, keys if unique_keys else keys.distinct(), _matches(key))
+    return Merge(stored, incoming, keys if unique_keys else as_lookup(keys.distinct()), _matches(key))
 
 
 def newest_by_key(
@@ -50,11 +52,11 @@ def newest_by_key(
     tie all stay. Without, ``incoming`` has one row per key and wins a tie, so a replay is harmless.
     ``rivals`` is a cheap condition that holds for any stored row that could be newer than an incoming one.
     """
-    newest = incoming.groupBy(*map(F.expr, _as_other(key))).agg(F.expr(f"max({recency}) AS _newest"))
+    newest = as_lookup(incoming.groupBy(*map(F.expr, _as_other(key))).agg(F.expr(f"max({recency}) AS _newest")))
     newer = stored.where(rivals).join(newest, _matches(key, f"{recency} > _newest"), "left_semi")
     if keep_ties:
         incoming = incoming.join(newest, _matches(key, f"{recency} = _newest"), "left_semi")
-    added = incoming.join(newer.selectExpr(*_as_other(key)).distinct(), _matches(key), "left_anti")
+    added = incoming.join(as_lookup(newer.selectExpr(*_as_other(key)).distinct()), _matches(key), "left_anti")
     return Merge(stored, added, newest, _matches(key, f"{recency} {'<' if keep_ties else '<='} _newest"))
 
 

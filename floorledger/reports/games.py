@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from floorledger.functions.expressions import named
 from floorledger.functions.names import folded
 from floorledger.operators.components import connected_components
+from floorledger.operators.skew import as_lookup, shuffle_partitions
 from floorledger.sources.scratch import materialize
 
 _GAME_IN_VENUE = ["venue_code", "egm_description"]
@@ -37,7 +38,7 @@ def manufacturer_conflicts(staged: DataFrame) -> DataFrame:
         .agg(*named(makers="count(*)", main="min(struct(-row_count, manufacturer)).manufacturer"))
         .where("makers > 1")
     )
-    return makers.join(contested, _GAME_IN_VENUE).selectExpr(*makers.columns, "manufacturer = main AS is_main")
+    return makers.join(as_lookup(contested), _GAME_IN_VENUE).selectExpr(*makers.columns, "manufacturer = main AS is_main")
 
 
 def name_groups(staged: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def name_groups(staged: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         *named(canonical_name="min(struct(-row_count, egm_description)).egm_description", group_size="count(*)")
     )
-    return members.join(groups, "component").drop("component")
+    return members.join(as_lookup(groups), "component").drop("component")
 
 
 def _one_edit_links(forms: DataFrame) -> DataFrame:
@@ -67,14 +68,14 @@ def _one_edit_links(forms: DataFrame) -> DataFrame:
     to the first form of the pattern. The work is linear in the number of forms, however alike they are.
     """
     pattern = _digest("concat(at, ':', left(form, at), substr(form, at + 1 + width))")
-    spread = forms.repartition(int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+    spread = forms.repartition(shuffle_partitions(forms), "node")
     filed = materialize(
         spread.selectExpr("*", "explode(sequence(0, length(form))) AS at")
         .selectExpr("*", "explode(IF(at < length(form), array(0, 1), array(0))) AS width")
         .selectExpr("node", f"{pattern} AS pattern")
     )
     shared = filed.groupBy("pattern").agg(*named(first="min(node)", forms="count(*)")).where("forms > 1")
-    return filed.join(shared, "pattern").select("node", "first")
+    return filed.join(as_lookup(shared), "pattern").select("node", "first")
 
 
 def _digest(text: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from floorledger.functions.day_bits import BLOCK, DAY_BIT, days_in
 from floorledger.functions.expressions import named
+from floorledger.operators.skew import as_lookup
 from floorledger.schema import KEY, MACHINE
 from floorledger.sources.scratch import materialize
 
@@ -23,7 +24,7 @@ def performance_index(staged: DataFrame) -> DataFrame:
     totals = named(days_active="sum(bit_count(days))", turnover="sum(turnover)", revenue="sum(revenue)")
     machines = materialize(blocks.groupBy(*MACHINE).agg(*totals))
     venues = machines.groupBy("venue_code").agg(*named(venue_average="double(sum(revenue)) / sum(days_active)"))
-    return machines.join(venues, "venue_code").selectExpr(
+    return machines.join(as_lookup(venues), "venue_code").selectExpr(
         *machines.columns,
         "try_divide(double(revenue), double(turnover)) AS hold_rate",
         "double(revenue) / days_active AS revenue_per_day",

@@ -40,6 +40,19 @@ def test_a_small_batch_is_merged_without_a_shuffle_and_a_large_one_without_a_bro
     assert nodes(replace_by_key(raw, raw, KEY, unique_keys=True).result, "BroadcastExchange") == 0
 
 
+def test_a_merge_splits_the_partition_of_a_much_repeated_stored_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    stored = session.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS name", "xxhash64(id) AS amount")
+    merged = replace_by_key(stored, session.range(5_000).selectExpr("id DIV 2 AS name", "0L AS amount"), ["name"]).result
+
+    merged.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(merged)
+
+
 def test_limits_apply_before_rows_are_brought_together(spark, sample_dir):
     assert nodes(tables.table_preview(spark, sample_dir), "TakeOrderedAndProject") == 1
     assert nodes(reports.top_games_by_venue(spark, sample_dir), "WindowGroupLimit") == 2
