@@ -99,7 +99,9 @@ class BuildReport:
         return local_table(spark, self.steps, struct_of(**STEP_TYPES))
 
 
-def build(warehouse: Warehouse, gates: Gates = Gates(), full_refresh: bool = False, incremental: bool = False) -> BuildReport:
+def build(
+    warehouse: Warehouse, gates: Gates = Gates(), full_refresh: bool = False, incremental: bool = False
+) -> BuildReport:
     """Build once from the raw table as it stands now. Check ``ok`` on the result, or call ``raise_on_error``.
 
     Staging takes only the raw rows written since it last advanced, unless ``full_refresh``. With
@@ -108,11 +110,15 @@ def build(warehouse: Warehouse, gates: Gates = Gates(), full_refresh: bool = Fal
     A build that is stopped at any point can simply be run again.
     """
     run = _Build(warehouse, incremental)
+    # Pinned, so that a load published meanwhile is not staged unchecked.
     raw, change = warehouse.raw.current(), None
 
     def stage_rows() -> None:
         nonlocal change
-        change = (staging.full_refresh if full_refresh else staging.merge_pending)(warehouse, raw=raw)
+        if full_refresh:
+            staging.full_refresh(warehouse, raw=raw)
+        else:
+            change = staging.merge_pending(warehouse, raw=raw)
 
     run.check({"raw": (raw, gates.raw)})
     run.write({"staging": stage_rows})
@@ -148,8 +154,11 @@ class _Build:
 
     def _check(self, name: str, version: Version, checks: Sequence[Check]) -> list[Step]:
         rows = version.rows()
-        counts = check_changed_parts(self.warehouse, name, version, checks) if self.incremental else run_checks(rows, checks)
-        found = {(row.check_name, row.column_name, row.severity): (row.failures, row.status) for row in counts.collect()}
+        if self.incremental:
+            results = check_changed_parts(self.warehouse, name, version, checks).collect()
+        else:
+            results = run_checks(rows, checks).collect()
+        found = {(row.check_name, row.column_name, row.severity): (row.failures, row.status) for row in results}
         steps = [Step(name, one.name, one.column, *found[one.name, one.column, one.severity]) for one in checks]
         if failed := [check for check, step in zip(checks, steps) if step.failures]:
             self.report.failed_checks[name] = (rows, failed)

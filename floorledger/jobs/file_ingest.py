@@ -102,6 +102,8 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, run_name: str | None =
     """Load files, stamping rows with their arrival. The latest arrival wins, whenever it is loaded.
 
     So files may be loaded in any order, again, or by several writers at once, and the table is the same.
+    But a build does not go back for a file that arrived before ones it has staged; where that can
+    happen, use :func:`ingest_now`.
     """
     ingest = validate_files(warehouse, files, run_name=run_name)
     raw_table.upsert_newest(warehouse, ingest.rows)

@@ -1,6 +1,7 @@
 """The recurring run: ingest a delivery, then build."""
 
 import logging
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,7 @@ from floorledger.operators.deliveries import LOADED, key_verdicts
 from floorledger.schema import DELIVERY, TEXT, WHOLE, struct_of
 from floorledger.session import local_table, side_by_side
 from floorledger.sources.scratch import materialize
-from floorledger.sources.table import Version
+from floorledger.sources.table import Table, Version
 from floorledger.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -79,27 +80,11 @@ def run_loads(
         warehouse.spark,
         [lambda: materialize(load_rows, "load_id"), lambda: _queue(load_rows, loads, unfinished)],
     )
-    already_in_raw = warehouse.raw.current().notes.get(_LAST_LOAD)
-    upserts = {
-        load.load_id: partial(_draft_upsert, by_load, load)
-        for load in queue
-        if load.status == LOADED and load.load_id != already_in_raw
-    }
-
-    def draft_next() -> Version | None:
-        following = next(iter(upserts.values()), None)
-        return following and following(warehouse.raw.current())
-
-    outcomes, draft = [], None
+    upserts, outcomes = _Upserts(warehouse.raw, by_load, queue), []
     for load in queue:
-        if load.load_id in upserts:
-            warehouse.raw.publish_retrying(upserts.pop(load.load_id), first=draft)
-            draft = None
-            if stop_before_build(load.load_id):
-                break
-        # The next upsert is written during this build, and published only once this load is finished.
-        steps = [partial(_finish, warehouse, load, builder), lambda ready=draft: ready or draft_next()]
-        outcome, draft = side_by_side(warehouse.spark, steps)
+        if upserts.publish(load.load_id) and stop_before_build(load.load_id):
+            break
+        outcome, _ = side_by_side(warehouse.spark, [partial(_finish, warehouse, load, builder), upserts.write_ahead])
         outcomes.append(outcome)
     return outcomes
 
@@ -122,9 +107,37 @@ def _queue(load_rows: DataFrame, loads: DataFrame | None, unfinished: str) -> li
     return queue
 
 
-def _draft_upsert(by_load: DataFrame, load: Row, base: Version) -> Version:
-    rows = by_load.where(f"load_id = {load.load_id}").withColumnRenamed("load_id", DELIVERY)
-    return raw_table.draft_stamped(base, rows, load.loaded_at, **{_LAST_LOAD: load.load_id})
+class _Upserts:
+    """The accepted loads that raw does not hold yet, in order.
+
+    The next one is written while the current one builds, but published only in its turn. So raw is never
+    more than one load ahead of the run log, and a restart knows exactly where it stands.
+    """
+
+    def __init__(self, raw: Table, by_load: DataFrame, queue: list[Row]):
+        in_raw = raw.current().notes.get(_LAST_LOAD)
+        self._raw = raw
+        self._by_load = by_load
+        self._waiting = deque(load for load in queue if load.status == LOADED and load.load_id != in_raw)
+        self._draft: Version | None = None
+
+    def write_ahead(self) -> None:
+        if self._waiting and not self._draft:
+            self._draft = self._draft_next(self._raw.current())
+
+    def publish(self, load_id: int) -> bool:
+        """Put the load into raw if it is the next one waiting, and tell whether it was."""
+        if not self._waiting or self._waiting[0].load_id != load_id:
+            return False
+        self._raw.publish_retrying(self._draft_next, first=self._draft)
+        self._waiting.popleft()
+        self._draft = None
+        return True
+
+    def _draft_next(self, base: Version) -> Version:
+        load = self._waiting[0]
+        rows = self._by_load.where(f"load_id = {load.load_id}").withColumnRenamed("load_id", DELIVERY)
+        return raw_table.draft_stamped(base, rows, load.loaded_at, **{_LAST_LOAD: load.load_id})
 
 
 def _finish(warehouse: Warehouse, load: Row, builder: Builder) -> LoadOutcome:
@@ -133,7 +146,8 @@ def _finish(warehouse: Warehouse, load: Row, builder: Builder) -> LoadOutcome:
     if load.status == LOADED:
         report = builder(warehouse)
         outcome, steps = PUBLISHED if report.ok else BLOCKED, report.steps
-    entry = local_table(warehouse.spark, [(load.load_id, outcome, load.csv_rows, *step) for step in steps], RUN_LOG.schema)
-    warehouse.table(RUN_LOG).put(f"load-{load.load_id}", entry.coalesce(1), **{_LAST_LOAD: load.load_id})
+    rows = [(load.load_id, outcome, load.csv_rows, *step) for step in steps]
+    entry = local_table(warehouse.spark, rows, RUN_LOG.schema).coalesce(1)
+    warehouse.table(RUN_LOG).put(f"load-{load.load_id}", entry, **{_LAST_LOAD: load.load_id})
     log.log(logging.INFO if outcome == PUBLISHED else logging.ERROR, "Load %s: %s", load.load_id, outcome)
     return LoadOutcome(load.load_id, outcome, load.csv_rows, report)

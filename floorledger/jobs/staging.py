@@ -15,7 +15,7 @@ from floorledger.functions.casts import TYPED_SQL, moment, strict_cast
 from floorledger.functions.faults import is_untypable
 from floorledger.jobs.stamps import Extent, extent_of, high_water_mark, mark_note, stamped_after
 from floorledger.operators.merge import Merge, newest_by_key, replace_by_key
-from floorledger.schema import KEY, STAMP
+from floorledger.schema import KEY, MEASURES, STAMP
 from floorledger.session import side_by_side
 from floorledger.sources.scratch import materialize
 from floorledger.sources.table import Version
@@ -60,7 +60,7 @@ def full_refresh(warehouse: Warehouse, set_aside: bool = False, raw: Version | N
 
 
 def merge_pending(warehouse: Warehouse, set_aside: bool = False, raw: Version | None = None) -> StagingChange | None:
-    """Publish the :func:`pending_change`; ``None`` if there is none. Without a staging table, this builds it in full."""
+    """Publish the :func:`pending_change`; ``None`` if there is none. The first call builds staging in full."""
     change = pending_change(warehouse, set_aside, raw)
     return change.publish() if change.extent.months or not change.base.number else None
 
@@ -92,9 +92,9 @@ def split_typable(raw_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[f"{TYPED_SQL.get(name, name)} AS {name}" for name in RAW.schema.names],
         f"struct({', '.join(RAW.schema.names)}) AS text",
     )
-    lost = [f"{name} IS NULL AND text.{name} IS NOT NULL" for name in TYPED_SQL]
-    untypable = " OR ".join(["bus_date IS NULL", *lost])
-    both = materialize(both.withColumns({"untypable": F.expr(untypable), "text": F.expr(f"IF({untypable}, text, NULL)")}))
+    unreadable = [f"{name} IS NULL AND text.{name} IS NOT NULL" for name in MEASURES]
+    flagged = both.withColumn("untypable", F.expr(" OR ".join(["bus_date IS NULL", *unreadable])))
+    both = materialize(flagged.withColumn("text", F.expr("IF(untypable, text, NULL)")))
     return both.where("NOT untypable").drop("untypable", "text"), both.where("untypable").select("text.*")
 
 

@@ -67,45 +67,16 @@ def anomaly_scores(staged: DataFrame, min_examples: int = 30, audit_from: float
     games. A missing value adds nothing to the score. Scores from ``audit_from`` up get an ``audit_rank``, 1 for the
     worst; the rest are within ordinary play and have none.
     """
-    examples = staged.where(f"turnover_sum > 0 AND {_TRUSTED} AND gmp_sum IS NOT NULL")
-    quartiles = "percentile_approx({}, array(0.25, 0.5, 0.75), 1000)"
-    games = materialize(
-        examples.groupBy("egm_description")
-        .agg(
-            *named(
-                examples="count(*)",
-                rates=quartiles.format(_LOG_RATE),
-                holds=quartiles.format("double(gmp_sum) / double(turnover_sum)"),
-            )
-        )
-        .selectExpr(
-            "egm_description",
-            f"examples >= {min_examples} AS known",
-            "rates[1] AS rate",
-            f"(rates[2] - rates[0]) / {_NORMAL_IQR} AS rate_spread",
-            "holds[1] AS hold",
-            f"(holds[2] - holds[0]) / {_NORMAL_IQR} AS hold_spread",
-        )
-    )
-    norms = ("rate", "rate_spread", "hold", "hold_spread")
-    typical = "coalesce(percentile_approx({0}, 0.5) FILTER (WHERE known), percentile_approx({0}, 0.5), 0) AS {0}"
-    typical_game = games.selectExpr(*map(typical.format, norms)).first().asDict()
-
-    def signed_log(value: str) -> str:
-        return f"signum({value}) * log1p(abs(double({value})))"
-
+    machine_days = _with_game_norms(staged.groupBy(*KEY).agg(*measure_totals()), _game_norms(staged), min_examples)
+    games_gap = f"abs({_signed_log('games')} - {_signed_log('expected_games')})"
+    hold_gap = "abs(revenue - expected_revenue) / greatest(abs(turnover), 1)"
     scored = materialize(
-        staged.groupBy(*KEY)
-        .agg(*measure_totals())
-        .join(games.where("known"), "egm_description", "left")
-        .fillna(typical_game)
-        .selectExpr("*", "turnover * exp(rate) AS expected_games", "turnover * hold AS expected_revenue")
+        machine_days.select("*", *named(expected_games="turnover * exp(rate)", expected_revenue="turnover * hold"))
         .selectExpr(
             "*",
-            f"abs({signed_log('games')} - {signed_log('expected_games')}) / greatest(rate_spread, {_MIN_SPREAD}) AS games_off",
-            f"abs(revenue - expected_revenue) / greatest(abs(turnover), 1) / greatest(hold_spread, {_MIN_SPREAD}) AS revenue_off",
+            f"coalesce({games_gap} / greatest(rate_spread, {_MIN_SPREAD}), 0) AS games_off",
+            f"coalesce({hold_gap} / greatest(hold_spread, {_MIN_SPREAD}), 0) AS revenue_off",
         )
-        .fillna(0.0, ["games_off", "revenue_off"])
         .selectExpr(
             *KEY,
             *TOTALS,
@@ -118,3 +89,36 @@ def anomaly_scores(staged: DataFrame, min_examples: int = 30, audit_from: float
     suspect = F.col("anomaly_score") >= audit_from
     ranked = with_running_total(scored.where(suspect), "audit_rank", F.lit(1), [F.desc("anomaly_score"), *KEY])
     return ranked.unionByName(scored.where(~suspect), allowMissingColumns=True)
+
+
+def _game_norms(staged: DataFrame) -> DataFrame:
+    """Per game, the centre and spread of its log rate of games and of its hold."""
+    ratios = {"rate": _LOG_RATE, "hold": "double(gmp_sum) / double(turnover_sum)"}
+    quartiles = {name: f"percentile_approx({ratio}, array(0.25, 0.5, 0.75), 1000)" for name, ratio in ratios.items()}
+    return materialize(
+        staged.where(f"turnover_sum > 0 AND {_TRUSTED} AND gmp_sum IS NOT NULL")
+        .groupBy("egm_description")
+        .agg(*named(examples="count(*)", **quartiles))
+        .selectExpr(
+            "egm_description",
+            "examples",
+            *[f"({name}[2] - {name}[0]) / {_NORMAL_IQR} AS {name}_spread" for name in ratios],
+            *[f"{name}[1] AS {name}" for name in ratios],
+        )
+    )
+
+
+def _with_game_norms(rows: DataFrame, norms: DataFrame, min_examples: int) -> DataFrame:
+    """Give each row its game's norms, or the median game's if its own has too few examples."""
+    known = f"examples >= {min_examples}"
+    medians = [
+        f"coalesce(percentile_approx({name}, 0.5) FILTER (WHERE {known}), percentile_approx({name}, 0.5), 0) AS {name}"
+        for name in ("rate", "rate_spread", "hold", "hold_spread")
+    ]
+    median_game = norms.selectExpr(*medians).first().asDict()
+    return rows.join(norms.where(known), "egm_description", "left").fillna(median_game)
+
+
+def _signed_log(value: str) -> str:
+    """SQL for a logarithm that also takes the zero and negative readings of a faulty meter."""
+    return f"signum({value}) * log1p(abs(double({value})))"

@@ -51,11 +51,13 @@ def removal_risk(staged: DataFrame, as_of: date) -> DataFrame:
 def _snapshots(staged: DataFrame, as_of: date, periods: int = 4) -> DataFrame:
     """Per machine and period (0 ends just before ``as_of``): its record up to then, and what became of it."""
     aged = staged.selectExpr("*", f"datediff(DATE '{as_of}', bus_date) - 1 AS days_ago")
-    slots = aged.groupBy(*MACHINE, *named(slot=f"least(greatest(floor(days_ago / {PERIOD_DAYS}), -1), {periods - 1})")).agg(
+    # A row's slot is its period. The oldest takes all earlier rows too, and -1 takes the future.
+    slot = f"least(greatest(floor(days_ago / {PERIOD_DAYS}), -1), {periods - 1})"
+    slots = aged.groupBy(*MACHINE, *named(slot=slot)).agg(
         *named(turnover="sum(turnover_sum)", readings="count(turnover_sum)", days_ago="min(days_ago)")
     )
     so_far = "FILTER (WHERE slot >= period)"
-    # Slot -1 is the future, which must not label the examples.
+    # The future must not label the examples.
     last_seen = "min(days_ago) FILTER (WHERE slot >= 0 OR period = 0)"
     return (
         slots.selectExpr("*", f"explode(sequence(0, {periods - 1})) AS period")

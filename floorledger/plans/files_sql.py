@@ -85,7 +85,8 @@ FILE_REPORT = f"""{_PARSED}, firsts AS (
 SELECT file_id, status, csv_rows, inserted, CASE WHEN status = 'loaded' THEN csv_rows - inserted ELSE 0 END AS updated,
     (sum(inserted) OVER (ORDER BY arrived_at, file_id))::BIGINT AS total_in_table
 FROM (SELECT *, (SELECT count(*) FROM firsts WHERE firsts.file_id = verdicts.file_id) AS inserted,
-    CASE WHEN problem IS NULL THEN (SELECT count(*) FROM records WHERE records.file_id = verdicts.file_id) END AS csv_rows
+    CASE WHEN problem IS NULL
+        THEN (SELECT count(*) FROM records WHERE records.file_id = verdicts.file_id) END AS csv_rows
     FROM verdicts)"""
 
 VENUE_MART_FROM_FILES = f"""{_PARSED}, checked AS {judged("raw")}, staged AS (

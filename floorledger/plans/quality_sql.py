@@ -16,10 +16,10 @@ from floorledger.plans.shared_sql import (
 
 _TYPED_AS = {"bus_date": "day", "turnover_sum": "turnover", "gmp_sum": "revenue", "games_played_sum": "games"}
 _CHECK_COUNTS = [
-    *(f"SELECT 'raw', '{name}', '{column}', {count(fails)} FROM raw" for name, column, fails in RAW_CHECKS),
-    *(f"SELECT 'staging', '{name}', '{column}', {count(fails)} FROM egm_staged" for name, column, fails in STAGING_CHECKS),
-    *(f"SELECT '{mart}', '{name}', '{column}', 0" for mart, name, column in MART_CHECKS),
-]
+    f"SELECT '{layer}', '{name}', '{column}', {count(fails)} FROM {table}"
+    for layer, table, checks in (("raw", "raw", RAW_CHECKS), ("staging", "egm_staged", STAGING_CHECKS))
+    for name, column, fails in checks
+] + [f"SELECT '{mart}', '{name}', '{column}', 0" for mart, name, column in MART_CHECKS]
 
 
 def _rule_cases(column: str) -> str:
@@ -48,7 +48,8 @@ ROWS_LACKING_A_VALUE = " UNION ALL ".join(
 REPEATED_KEYS = f"SELECT {KEY}, count(*) AS row_count FROM egm_staged GROUP BY ALL HAVING count(*) > 1"
 
 NEGATIVE_ROWS = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, * FROM egm_staged WHERE {name} < 0" for name in ("turnover_sum", "games_played_sum")
+    f"SELECT '{name}' AS column_name, * FROM egm_staged WHERE {name} < 0"
+    for name in ("turnover_sum", "games_played_sum")
 )
 
 OUTLIER_ROWS = "SELECT *, 'warn' AS severity FROM egm_staged WHERE games_played_sum > 1000000"

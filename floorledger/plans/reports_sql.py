@@ -106,7 +106,8 @@ FROM (SELECT venue_code, egm_description, manufacturer, sum(gmp_sum) AS total_re
 WHERE total_revenue IS NOT NULL QUALIFY revenue_rank <= 5"""
 
 MAKER_CONFLICTS = """
-SELECT *, row_number() OVER (PARTITION BY venue_code, egm_description ORDER BY row_count DESC, manufacturer) = 1 AS is_main
+SELECT *,
+    row_number() OVER (PARTITION BY venue_code, egm_description ORDER BY row_count DESC, manufacturer) = 1 AS is_main
 FROM (SELECT venue_code, egm_description, manufacturer, count(*) AS row_count, min(bus_date) AS first_date,
     max(bus_date) AS last_date FROM egm_staged WHERE manufacturer IS NOT NULL GROUP BY ALL)
 QUALIFY count(*) OVER (PARTITION BY venue_code, egm_description) > 1"""
@@ -122,7 +123,8 @@ WITH RECURSIVE names AS MATERIALIZED (
     ON length(a.form) - length(b.form) BETWEEN -1 AND 1 WHERE levenshtein(a.form, b.form) <= 4
 ), links AS MATERIALIZED (
     FROM near WHERE list_bool_or(list_transform(range(length(one) + 1), lambda i: left(one, i) = left(other, i)
-        AND (substr(one, i + 2) IN (substr(other, i + 1), substr(other, i + 2)) OR substr(one, i + 1) = substr(other, i + 2))))
+        AND (substr(one, i + 2) IN (substr(other, i + 1), substr(other, i + 2))
+            OR substr(one, i + 1) = substr(other, i + 2))))
 ), reach(form, other) AS (
     SELECT form, form FROM names UNION SELECT form, links.other FROM reach JOIN links ON reach.other = links.one
 )

@@ -1,6 +1,6 @@
 """What the staging queries return, in DuckDB's SQL."""
 
-from floorledger.plans.shared_sql import DELTA, KEY, MARK, MERGED, TYPED_RAW, count, date_of, judged
+from floorledger.plans.shared_sql import DELTA, KEY, MACHINE, MARK, MERGED, TYPED_RAW, count, date_of, judged
 
 
 def _typed_values(column: str, typed: str) -> str:
@@ -47,7 +47,7 @@ FROM (
     UNION ALL SELECT *, 'added' FROM delta)
 GROUP BY 1"""
 
-_SAME_KEY = "s.bus_date = r.day AND s.venue_code = r.venue_code AND s.egm_description = r.egm_description AND s.fp = r.fp"
+_SAME_KEY = " AND ".join(["s.bus_date = r.day", *(f"s.{name} = r.{name}" for name in MACHINE.split(", "))])
 
 UNSTAGED_ROWS = f"""
 SELECT * FROM (

@@ -33,12 +33,12 @@ def manufacturer_conflicts(staged: DataFrame) -> DataFrame:
         .groupBy(*_GAME_IN_VENUE, "manufacturer")
         .agg(*named(row_count="count(*)", first_date="min(bus_date)", last_date="max(bus_date)"))
     )
-    contested = (
+    contested = as_lookup(
         makers.groupBy(_GAME_IN_VENUE)
         .agg(*named(makers="count(*)", main="min(struct(-row_count, manufacturer)).manufacturer"))
         .where("makers > 1")
     )
-    return makers.join(as_lookup(contested), _GAME_IN_VENUE).selectExpr(*makers.columns, "manufacturer = main AS is_main")
+    return makers.join(contested, _GAME_IN_VENUE).selectExpr(*makers.columns, "manufacturer = main AS is_main")
 
 
 def name_groups(staged: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ def name_groups(staged: DataFrame) -> DataFrame:
     Two names are linked if, once folded, they are at most one edit apart; a group is a chain of links.
     """
     counts = staged.groupBy("egm_description").agg(*named(row_count="count(*)"))
-    names = materialize(counts.withColumn("form", folded("egm_description")).withColumn("node", F.expr(_digest("form"))))
+    forms = counts.withColumn("form", folded("egm_description"))
+    names = materialize(forms.withColumn("node", F.expr(_digest("form"))))
     components = connected_components(_one_edit_links(names.select("node", "form").distinct()))
     members = materialize(
         names.join(components, "node", "left").selectExpr(

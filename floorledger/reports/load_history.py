@@ -54,15 +54,16 @@ def change_summary(accepted: DataFrame) -> DataFrame:
 def restatements(accepted: DataFrame) -> DataFrame:
     """Per load and business day, how far its resent rows moved the day's money. Unreadable amounts count as 0."""
 
-    def change(measure: str) -> str:
-        return f"sum(coalesce({decimal_sql(measure)}, 0) - coalesce({decimal_sql(f'previous.{measure}')}, 0))"
-
+    changes = {
+        name: f"sum(coalesce({decimal_sql(measure)}, 0) - coalesce({decimal_sql(f'previous.{measure}')}, 0))"
+        for name, measure in (("turnover_change", "turnover_sum"), ("revenue_change", "gmp_sum"))
+    }
     return (
         _with_previous(accepted, ("turnover_sum", "gmp_sum"))
         .where("previous IS NOT NULL")
         .withColumn("bus_date", safe_cast("bus_date"))
         .groupBy("load_id", "bus_date")
-        .agg(*named(rows_resent="count(bus_date)", turnover_change=change("turnover_sum"), revenue_change=change("gmp_sum")))
+        .agg(*named(rows_resent="count(bus_date)", **changes))
         .where("rows_resent > 0")
     )
 
@@ -83,7 +84,9 @@ def full_refresh_drift(accepted: DataFrame) -> DataFrame:
     in_raw = typable.groupBy(F.xxhash64(*KEY), *KEY, "spelling").agg(
         *named(load_id="max(load_id)", turnover="max_by(turnover, load_id)")
     )
-    per_load = in_raw.groupBy(*KEY, "load_id").agg(*named(incremental_rows="count(*)", incremental_turnover="sum(turnover)"))
+    per_load = in_raw.groupBy(*KEY, "load_id").agg(
+        *named(incremental_rows="count(*)", incremental_turnover="sum(turnover)")
+    )
     of_key = Window.partitionBy(*KEY)
     return (
         per_load.withColumns(

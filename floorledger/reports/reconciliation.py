@@ -1,11 +1,11 @@
 """Holding the layers against each other."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorledger.functions.expressions import TOTALS, named
+from floorledger.functions.expressions import named
 from floorledger.functions.casts import TYPED_SQL, moment
 from floorledger.functions.faults import is_untypable
 from floorledger.jobs.marts import MARTS
@@ -24,9 +24,9 @@ from floorledger.schema import (
     WHOLE,
     struct_of,
 )
-from floorledger.session import local_table
+from floorledger.session import local_table, side_by_side
 from floorledger.sources.scratch import materialize
-from floorledger.sources.warehouse import Warehouse
+from floorledger.sources.warehouse import STAGED_MONTH, Warehouse
 
 
 def pending_rows(raw: DataFrame, staged: DataFrame) -> DataFrame:
@@ -63,25 +63,24 @@ def unstaged_rows(raw: DataFrame, staged: DataFrame) -> DataFrame:
     evidence = matches.selectExpr("raw_row", "untypable", f"{agrees} AS agrees").union(
         behind.selectExpr("raw_row", "untypable", "NULL")
     )
-    problem = "CASE WHEN untypable THEN 'untypable' WHEN agrees IS NULL THEN 'missing' WHEN NOT agrees THEN 'differs' END"
+    problem = "CASE WHEN untypable THEN 'untypable' WHEN agrees IS NULL THEN 'missing' ELSE 'differs' END"
     return (
         evidence.groupBy("raw_row", "untypable")
         .agg(*named(agrees="bool_or(agrees)"))
+        .where("untypable OR agrees IS NOT TRUE")
         .selectExpr("raw_row.*", f"{problem} AS problem")
-        .where("problem IS NOT NULL")
     )
 
 
 def merge_by_month(before: DataFrame, change: StagingChange | None, after: DataFrame) -> DataFrame:
     """Per business month, the staged rows before a merge, those it removed and added, and what is stored after."""
-    sides = {"rows_before": before, "rows_after": after}
-    if change:
-        sides |= {"rows_removed": change.merge.removed, "rows_added": change.merge.added}
+    removed, added = (change.merge.removed, change.merge.added) if change else (before.limit(0), before.limit(0))
+    sides = {"rows_before": before, "rows_removed": removed, "rows_added": added, "rows_after": after}
     tagged = [
-        rows.selectExpr("trunc(bus_date, 'month')", f"'{side}'", "turnover_sum" if side == "rows_after" else "NULL")
+        rows.selectExpr(STAGED_MONTH, f"'{side}'", "turnover_sum" if rows is after else "NULL")
         for side, rows in sides.items()
     ]
-    counts = {side: f"count_if(side = '{side}')" for side in ("rows_before", "rows_removed", "rows_added", "rows_after")}
+    counts = {side: f"count_if(side = '{side}')" for side in sides}
     return (
         reduce(DataFrame.union, tagged)
         .toDF("month_start", "side", "turnover")
@@ -93,19 +92,21 @@ def merge_by_month(before: DataFrame, change: StagingChange | None, after: DataF
 
 def mart_totals(warehouse: Warehouse) -> DataFrame:
     """The grand totals of staging and of each stored mart, and whether each ``agrees`` with staging."""
-    tables = {"staging": (warehouse.staging.read(), dict(zip(MEASURES, MEASURES)))}
-    for mart in MARTS:
-        tables[mart.name] = (mart.read(warehouse), {source: name for name, source in mart.totals.sums.items()})
-
-    sums = [
-        rows.selectExpr(f"'{name}'", "count(*)", *[f"sum({held[m]})" if m in held else "NULL" for m in MEASURES])
-        for name, (rows, held) in tables.items()
-    ]
-    found = {name: (count, dict(zip(MEASURES, totals))) for name, count, *totals in reduce(DataFrame.union, sums).collect()}
-    expected = found["staging"][1]
+    staging = partial(_grand_totals, warehouse.staging.read(), dict(zip(MEASURES, MEASURES)))
+    marts = {mart.name: partial(_grand_totals, mart.read(warehouse), mart.totals.sums) for mart in MARTS}
+    found = dict(zip(["staging", *marts], side_by_side(warehouse.spark, [staging, *marts.values()])))
+    _, expected = found["staging"]
     report = [
-        (name, count, *totals.values(), all(totals[measure] == expected[measure] for measure in tables[name][1]))
-        for name, (count, totals) in found.items()
+        (name, row_count, *map(totals.get, MEASURES), totals.items() <= expected.items())
+        for name, (row_count, totals) in found.items()
     ]
-    total_types = dict(zip(TOTALS, (MONEY_TOTAL, MONEY_TOTAL, WHOLE)))
-    return local_table(warehouse.spark, report, struct_of(table_name=TEXT, row_count=WHOLE, **total_types, agrees=FLAG))
+    schema = struct_of(
+        table_name=TEXT, row_count=WHOLE, turnover=MONEY_TOTAL, revenue=MONEY_TOTAL, games=WHOLE, agrees=FLAG
+    )
+    return local_table(warehouse.spark, report, schema)
+
+
+def _grand_totals(table: DataFrame, measures: dict[str, str]) -> tuple[int, dict]:
+    """A table's row count and its total of each measure. ``measures`` maps its columns to what they hold."""
+    row_count, *totals = table.selectExpr("count(*)", *[f"sum({column})" for column in measures]).first()
+    return row_count, dict(zip(measures.values(), totals))

@@ -77,11 +77,11 @@ def partial_days(staged: DataFrame) -> DataFrame:
         *named(days=f"bit_or({DAY_BIT})", first_day="min(bus_date)", last_day="max(bus_date)")
     )
     of_machine = Window.partitionBy(*MACHINE)
-    days = (
-        blocks.withColumns({"first_day": F.min("first_day").over(of_machine), "last_day": F.max("last_day").over(of_machine)})
-        .selectExpr("*", f"explode({days_in('block', 'days')}) AS bus_date")
-        .groupBy("venue_code", "bus_date")
-        .agg(*named(machines_reported="count(*)", came="count_if(bus_date = first_day)", went="count_if(bus_date = last_day)"))
+    span = {"first_day": F.min("first_day").over(of_machine), "last_day": F.max("last_day").over(of_machine)}
+    machine_days = blocks.withColumns(span).selectExpr("*", f"explode({days_in('block', 'days')}) AS bus_date")
+    days = machine_days.groupBy("venue_code", "bus_date").agg(
+        F.count("*").alias("machines_reported"),
+        *named(came="count_if(bus_date = first_day)", went="count_if(bus_date = last_day)"),
     )
     staying = F.sum(F.expr("came - went")).over(Window.partitionBy("venue_code").orderBy("bus_date"))
     return days.select(

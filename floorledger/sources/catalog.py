@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from floorledger.functions.expressions import sql_string
+from floorledger.sources.table import Table
 from floorledger.sources.warehouse import TableSpec, Warehouse
 
 
@@ -25,11 +26,7 @@ def register(warehouse: Warehouse, spec: TableSpec) -> str:
 
     Readers of the name move from one whole version to the next when it is registered again.
     """
-    table = warehouse.table(spec)
-    columns = ", ".join(table.visible_columns)
-    scans = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in table.current().folders.values()]
-    nulls = [f"CAST(NULL AS {spec.schema[name].dataType.simpleString()}) AS {name}" for name in table.visible_columns]
-    return create_view(warehouse, spec.layer, spec.name, " UNION ALL ".join(scans) or f"SELECT {', '.join(nulls)} LIMIT 0")
+    return create_view(warehouse, spec.layer, spec.name, _scan_sql(warehouse.table(spec)))
 
 
 def publish_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame) -> str:
@@ -39,6 +36,16 @@ def publish_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame)
     return register(warehouse, spec)
 
 
+def _scan_sql(table: Table) -> str:
+    folders, columns = list(table.current().folders.values()), table.visible_columns
+    if not folders:
+        nulls = [f"CAST(NULL AS {table.schema[name].dataType.simpleString()}) AS `{name}`" for name in columns]
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
+    alternatives = ",".join(folder.removeprefix(f"{table.path}/") for folder in folders)
+    glob = folders[0] if len(folders) == 1 else f"{table.path}/{{{alternatives}}}"
+    return f"SELECT {', '.join(f'`{name}`' for name in columns)} FROM parquet.`{glob}`"
+
+
 def _qualified(warehouse: Warehouse, layer: str, name: str) -> str:
     namespace = warehouse.namespace(layer)
     location = sql_string(f"{warehouse.root}/{namespace}")

@@ -22,7 +22,7 @@ LINES_PER_PIECE = 20_000
 _FILE = ("file_name", "arrived_at")
 _FILE_SQL = (
     "_metadata.file_path AS file_name",
-    "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01') AS arrived_at",
+    "TIMESTAMP_NTZ '1970-01-01' + unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND AS arrived_at",
 )
 _CHUNK = ["file_name", "block", "chunk"]
 

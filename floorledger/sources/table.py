@@ -136,7 +136,9 @@ class Table:
     def put(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add rows to a log and return them as stored. Putting a name again replaces it, so retries are safe."""
         entry = Version(self, folders={name: self._write(rows)[_UNSPLIT]})
-        self.publish_retrying(lambda base: Version(self, base.number + 1, base.folders | entry.folders, base.notes | notes))
+        self.publish_retrying(
+            lambda base: Version(self, base.number + 1, base.folders | entry.folders, base.notes | notes)
+        )
         return entry.rows()
 
     def superseded_folders(self) -> list[str]:

@@ -54,4 +54,8 @@ def run_load_stream(
 
     A batch may hold any number of them. If it is repeated, the run log tells which are finished.
     """
-    return start_stream(warehouse, "loads", load_rows, lambda batch: run_loads(warehouse, batch.rows, builder=builder), every)
+
+    def run_each(batch: Batch) -> None:
+        run_loads(warehouse, batch.rows, builder=builder)
+
+    return start_stream(warehouse, "loads", load_rows, run_each, every)

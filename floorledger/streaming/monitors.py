@@ -20,7 +20,9 @@ _ERROR_COUNTS = {
 }
 _COUNTS = {"row_count": "count(*)", **_ERROR_COUNTS, "outlier_rows": "count_if(outlier)"}
 
-LOAD_QUALITY = TableSpec("audit", "load_quality", struct_of(load_id=WHOLE, **dict.fromkeys(_COUNTS, WHOLE), status=TEXT))
+LOAD_QUALITY = TableSpec(
+    "audit", "load_quality", struct_of(load_id=WHOLE, **dict.fromkeys(_COUNTS, WHOLE), status=TEXT)
+)
 
 VENUE_WEEKLY = TableSpec(
     "marts",

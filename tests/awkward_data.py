@@ -14,7 +14,8 @@ from floorledger.sources.datasets import SCHEMAS
 from tests.by_hand import key_of
 
 VENUES = ("V1", "v1", "V1 ", "007")
-GAMES = ("Comet", "comet ", "Comets", 'Gold, "Deluxe"', "Two\r\nlines", "Caf\u00e9", "Cafe\u0301", "\U0001f3b2", "\uff21")
+UNICODE_GAMES = ("Caf\u00e9", "Cafe\u0301", "\U0001f3b2", "\uff21")
+GAMES = ("Comet", "comet ", "Comets", 'Gold, "Deluxe"', "Two\r\nlines", *UNICODE_GAMES)
 MAKERS = ("Acme", "Borealis", "acme")
 POSITIONS = ("1", "01")
 LAST_STAGED = datetime(2024, 4, 1, 3, 0, 0, 1)

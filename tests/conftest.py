@@ -9,6 +9,9 @@ from floorledger.session import get_session
 from floorledger.sources.warehouse import Warehouse
 from tests import awkward_data
 
+# The jobs here are too short to gain from the optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # The jobs here are too short to gain from the optimising compiler.
-            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),

@@ -61,7 +61,7 @@ def test_garbled_dates_are_read_as_by_hand(spark):
 
 
 def test_counts_are_rounded_once_and_away_from_zero(spark):
-    expected = {"12.0": 12, "12.4999996": 12, "12.5": 13, "-12.5": -13, "-0.4": 0, "1e3": 1000, "4294247914": 4294247914}
+    expected = {"12.0": 12, "12.4999996": 12, "12.5": 13, "-12.5": -13, "-0.4": 0, "1e3": 1000, f"{2**32}": 2**32}
     expected |= {"12.4" + "9" * 50: 12, f"{2**63 - 1}.4": 2**63 - 1, f"{2**63 - 1}.5": None, f"{-(2**63)}": -(2**63)}
     assert convert(spark, casts.whole_number_sql("text"), expected) == expected
 
@@ -90,5 +90,5 @@ def test_strict_cast_keeps_null_and_fails_on_bad_text(spark, column):
 
 def test_conversions_are_callable_by_name_from_sql(spark):
     casts.register_sql_functions(spark)
-    row = spark.sql("SELECT safe_cast_to_date('Jan 5, 2025'), safe_cast_to_money('x'), safe_cast_to_count('7.5')").first()
-    assert tuple(row) == (date(2025, 1, 5), None, 8)
+    query = "SELECT safe_cast_to_date('Jan 5, 2025'), safe_cast_to_money('x'), safe_cast_to_count('7.5')"
+    assert tuple(spark.sql(query).first()) == (date(2025, 1, 5), None, 8)

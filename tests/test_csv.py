@@ -13,7 +13,8 @@ from floorledger.sources.drop_folder import read_drop, read_files
 from tests import by_hand
 from tests.support import HEADER, bag, drop
 
-SCRAPS = ["a", "NA", " ", "\t", "\\", ",", ",", '"', '""', '"x"', '"p\nq"', "\n", "\n", "\r", "\r\n", "\u2028", "\ufeff"]
+LINE_ENDS = ["\n", "\n", "\r", "\r\n"]
+SCRAPS = ["a", "NA", " ", "\t", "\\", ",", ",", '"', '""', '"x"', '"p\nq"', *LINE_ENDS, "\u2028", "\ufeff"]
 
 
 def noise(seed: int, count: int, longest: int) -> list[str]:
@@ -46,7 +47,8 @@ def test_very_long_fields_and_files_do_not_exhaust_the_stack(spark):
 
 def test_missing_value_tokens_match_exactly_and_can_be_chosen(spark):
     files = as_files(spark, [HEADER + '"NA", NA,na,None,-,007'])
-    usual, chosen = (csv_files.records_of(scan).first()[2:] for scan in (csv_files.scan(files), csv_files.scan(files, ["-"])))
+    usual = csv_files.records_of(csv_files.scan(files)).first()[2:]
+    chosen = csv_files.records_of(csv_files.scan(files, missing_values=["-"])).first()[2:]
     assert usual == (None, " NA", "na", None, "-", "007", None, None)
     assert chosen == ("NA", " NA", "na", "None", None, "007", "", "")
 

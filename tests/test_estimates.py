@@ -19,6 +19,7 @@ from floorledger.schema import BUSINESS_COLUMNS, MACHINE, MEASURES
 from floorledger.sources.datasets import read_dataset
 from tests.support import bag, duck, frame
 
+PLAYED = "(FROM egm_staged WHERE turnover_sum > 0)"
 TRUSTED = "coalesce(games_played_sum BETWEEN 1 AND 1000000, false)"
 
 
@@ -42,8 +43,8 @@ def with_other_figures_from(staged, first_day: date):
 def test_profile(spark, data_dir):
     profile = {row.column_name: row for row in estimates.approx_raw_profile(spark, data_dir).collect()}
     for name in BUSINESS_COLUMNS:
-        sql = f"SELECT count(*), count(*) - count({name}), min(length({name})), max(length({name})), count(DISTINCT {name})"
-        ((*exact, distinct),) = duck(data_dir, f"{sql} FROM egm_raw").fetchall()
+        figures = f"count(*), count(*) - count({name}), min(length({name})), max(length({name}))"
+        ((*exact, distinct),) = duck(data_dir, f"SELECT {figures}, count(DISTINCT {name}) FROM egm_raw").fetchall()
         assert list(profile[name][1:5]) == exact and is_near(profile[name].distinct_estimate, distinct)
 
 
@@ -59,10 +60,11 @@ def test_active_machines(spark, data_dir):
 
 
 def test_quantiles(spark, data_dir):
+    sql = "SELECT manufacturer, list({0}) FROM egm_staged WHERE {0} IS NOT NULL GROUP BY 1"
     values = {
         (maker, name): sorted(held)
         for name in MEASURES
-        for maker, held in duck(data_dir, f"SELECT manufacturer, list({name}) FROM egm_staged WHERE {name} IS NOT NULL GROUP BY 1").fetchall()
+        for maker, held in duck(data_dir, sql.format(name)).fetchall()
     }
     found = estimates.approx_measure_quantiles(spark, data_dir).collect()
 
@@ -80,7 +82,7 @@ def test_quantiles_of_values_too_precise_for_a_double_are_values_that_occur(spar
 
 
 def test_effects_are_the_exact_minimum(spark, data_dir):
-    sql = "SELECT venue_code, egm_description, avg(ln(turnover_sum)) FROM egm_staged WHERE turnover_sum > 0 GROUP BY ALL"
+    sql = f"SELECT venue_code, egm_description, avg(ln(turnover_sum)) FROM {PLAYED} GROUP BY ALL"
     pairs = duck(data_dir, sql).fetchall()
     names = sorted({("venue", venue) for venue, _, _ in pairs} | {("game", game) for _, game, _ in pairs})
     design, levels = np.zeros((len(pairs), len(names))), np.array([level for _, _, level in pairs])
@@ -96,7 +98,7 @@ def test_effects_are_the_exact_minimum(spark, data_dir):
 
 def test_segments_are_about_as_tight_as_the_best_of_many_starts(spark, data_dir):
     week = ", ".join(f"sum(IF(isodow(bus_date) = {day}, turnover_sum, 0))" for day in range(1, 8))
-    weeks = dict(duck(data_dir, f"SELECT venue_code, [{week}] FROM egm_staged WHERE turnover_sum > 0 GROUP BY 1").fetchall())
+    weeks = dict(duck(data_dir, f"SELECT venue_code, [{week}] FROM {PLAYED} GROUP BY 1").fetchall())
     found = estimates.venue_segments(spark, data_dir).collect()
     assert bag(row[:2] for row in found) == bag((venue, days.index(max(days)) + 1) for venue, days in weeks.items())
     assert {row.segment for row in found} <= {1, 2, 3, 4}
@@ -104,7 +106,8 @@ def test_segments_are_about_as_tight_as_the_best_of_many_starts(spark, data_dir)
     shares = np.array([[float(day / sum(weeks[row.venue_code])) for day in weeks[row.venue_code]] for row in found])
 
     def cost(labels):
-        return sum(((shares[labels == label] - shares[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
+        members = [shares[labels == label] for label in set(labels)]
+        return sum(((segment - segment.mean(axis=0)) ** 2).sum() for segment in members)
 
     def local_optimum(dice):
         centres = shares[dice.choice(len(shares), 4)]
@@ -141,15 +144,20 @@ def test_forecast_beats_weekday_means_without_seeing_the_future(spark, large_sam
         FROM (SELECT venue_code, bus_date, sum(turnover_sum) AS turnover FROM egm_staged GROUP BY ALL)
         WHERE bus_date < '{FORECAST_START}' GROUP BY 1"""
     means = dict(duck(large_sample_dir, sql).fetchall())
-    known = [(float(actual), ours, means[venue, day.isoweekday()]) for venue, day, actual, ours in found if actual is not None]
+    known = [
+        (float(actual), ours, means[venue, day.isoweekday()])
+        for venue, day, actual, ours in found
+        if actual is not None
+    ]
 
     assert sum(abs(actual - ours) for actual, ours, _ in known) < sum(abs(actual - mean) for actual, _, mean in known)
-    assert [row.forecast_turnover for row in blind] == pytest.approx([row.forecast_turnover for row in found], rel=1e-12)
+    assert [ours for *_, ours in blind] == pytest.approx([ours for *_, ours in found], rel=1e-12)
 
 
 def test_games_are_proposed_for_every_row_that_is_not_learned_from(spark, data_dir):
     sql = f"""
-        SELECT bus_date, venue_code, egm_description, fp, turnover_sum, games_played_sum, IF({TRUSTED}, 'holdout', 'repair')
+        SELECT bus_date, venue_code, egm_description, fp, turnover_sum, games_played_sum,
+            IF({TRUSTED}, 'holdout', 'repair')
         FROM egm_staged WHERE turnover_sum > 0 AND NOT ({TRUSTED} AND bus_date < '{HOLDOUT_START}')"""
     found = estimates.games_played_repair(spark, data_dir).collect()
     assert bag(row[:7] for row in found) == bag(duck(data_dir, sql).fetchall())

@@ -34,7 +34,8 @@ def test_the_newest_rows_win_in_any_order_of_batches(rows, keep_ties):
     for batches in permutations([[("a", 1), ("b", 5)], [("a", 2)], [("a", 2), ("b", 4)]]):
         stored = []
         for batch in batches:
-            stored = newest_by_key(rows(stored), rows(batch), ["name"], "amount", keep_ties, F.lit(True)).result.collect()
+            merge = newest_by_key(rows(stored), rows(batch), ["name"], "amount", keep_ties, F.lit(True))
+            stored = merge.result.collect()
         assert bag(stored) == bag([("a", 2)] * (1 + keep_ties) + [("b", 5)])
 
 
@@ -67,7 +68,8 @@ def test_many_rejected_deliveries_are_joined_away_with_the_same_result(spark, aw
     load_rows = read_dataset(spark, awkward_dir, "egm_load_rows")
     filtered = bag(deliveries.accepted_rows(load_rows, "load_id"))
     monkeypatch.setattr(deliveries, "MAX_LISTED_IDS", 1)
-    assert bag(deliveries.accepted_rows(load_rows, "load_id")) == filtered == bag(load_rows.where("load_id NOT IN (0, 5)"))
+    assert bag(deliveries.accepted_rows(load_rows, "load_id")) == filtered
+    assert filtered == bag(load_rows.where("load_id NOT IN (0, 5)"))
 
 
 def test_unique_counts_repeated_values_and_ignores_nulls(rows):

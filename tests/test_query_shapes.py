@@ -16,7 +16,8 @@ def nodes(rows, name: str) -> int:
 
 
 def test_the_high_water_mark_reaches_the_scan(spark, sample_dir):
-    assert re.search(r"PushedFilters: .*GreaterThan\(ingested_at", plan_of(staging.incremental_delta(spark, sample_dir)))
+    pending = staging.incremental_delta(spark, sample_dir)
+    assert re.search(r"PushedFilters: .*GreaterThan\(ingested_at", plan_of(pending))
 
 
 def test_the_bounds_of_a_check_reach_the_scan(spark, sample_dir):
@@ -47,7 +48,8 @@ def test_a_merge_splits_the_partition_of_a_much_repeated_stored_key(spark):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     stored = session.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS name", "xxhash64(id) AS amount")
-    merged = replace_by_key(stored, session.range(5_000).selectExpr("id DIV 2 AS name", "0L AS amount"), ["name"]).result
+    incoming = session.range(5_000).selectExpr("id DIV 2 AS name", "0L AS amount")
+    merged = replace_by_key(stored, incoming, ["name"]).result
 
     merged.collect()
     assert "SortMergeJoin(skew=true)" in plan_of(merged)

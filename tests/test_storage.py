@@ -39,7 +39,7 @@ def test_a_table_that_was_never_written_reads_as_empty(spark, tmp_path):
 
 
 def test_a_failed_write_changes_nothing(spark, table):
-    failing = spark.range(0, 100, numPartitions=4).selectExpr("'a' AS shelf", "IF(id < 99, id, raise_error('x')) AS amount")
+    failing = spark.range(100).selectExpr("'a' AS shelf", "IF(id < 99, id, raise_error('x')) AS amount")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.replace(failing)
     assert bag(reopened(table).read()) == bag([("a", 1), ("b", 2)])
