@@ -16,7 +16,7 @@ from floorledger.jobs.build import OFFENDING_ROWS, build, tally
 from floorledger.jobs.marts import MARTS
 from floorledger.operators.checks import ERROR
 from floorledger.session import get_session, local_table
-from floorledger.sources import catalog
+from floorledger.sources import catalog, jdbc
 from floorledger.sources.scratch import scratch_scope
 from floorledger.sources.warehouse import RAW, STAGING, Namespaces, Warehouse
 from floorledger.streaming.ingest import watch_drop_folder
@@ -99,6 +99,17 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return True
 
 
+def _export(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
+    """Copy the published marts to the relational database that the environment names."""
+    database = jdbc.Database.from_environment()
+    if database is None:
+        print(f"Set {jdbc.ENVIRONMENT['url']}.", file=sys.stderr)
+        return False
+    for mart in MARTS:
+        database.replace_table(mart.name, mart.read(warehouse))
+    return True
+
+
 def _superseded(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
     """List the data folders that no current table uses, for a retention job to remove."""
     for spec in _TABLES:
@@ -130,6 +141,7 @@ _COMMANDS = {
     "purge": (_purge, []),
     "quarantine": (_quarantine, []),
     "sql": (_sql, ["query"]),
+    "export": (_export, []),
     "superseded": (_superseded, []),
 }
 

@@ -3,7 +3,10 @@
 Each stream saves its progress in its warehouse; started there again, it takes up only what is new.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from floorledger.jobs.marts import DAILY_SUMMARY
 from floorledger.plans.workspace import new_warehouse
@@ -15,28 +18,28 @@ from floorledger.streaming import ingest, monitors, staging
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table, with each row's file, kept current as CSV files arrive."""
     warehouse = new_warehouse(spark)
-    ingest.ingest_file_stream(warehouse, stream_dataset(spark, data_dir, "egm_csv_files")).awaitTermination()
+    _catch_up(ingest.ingest_file_stream, warehouse, stream_dataset(spark, data_dir, "egm_csv_files"))
     return warehouse.raw.current().rows().selectExpr(*STAMPED_COLUMNS, f"{DELIVERY} AS file_id")
 
 
 def stream_load_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart as last published, when each arriving load is ingested and built unattended."""
     warehouse = new_warehouse(spark)
-    ingest.run_load_stream(warehouse, stream_dataset(spark, data_dir, "egm_load_rows")).awaitTermination()
+    _catch_up(ingest.run_load_stream, warehouse, stream_dataset(spark, data_dir, "egm_load_rows"))
     return DAILY_SUMMARY.read(warehouse)
 
 
 def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging with the newest version of each machine-day, typed as raw rows are written."""
     warehouse = new_warehouse(spark)
-    staging.stage_stream(warehouse, stream_dataset(spark, data_dir, "egm_raw")).awaitTermination()
+    _catch_up(staging.stage_stream, warehouse, stream_dataset(spark, data_dir, "egm_raw"))
     return warehouse.staging.read()
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart of ``egm_staged``, kept live as raw rows arrive and correct days of any age."""
     warehouse = new_warehouse(spark, staging_from=data_dir)
-    staging.stage_stream(warehouse, stream_dataset(spark, data_dir, "egm_raw"), [DAILY_SUMMARY]).awaitTermination()
+    _catch_up(staging.stage_stream, warehouse, stream_dataset(spark, data_dir, "egm_raw"), [DAILY_SUMMARY])
     DAILY_SUMMARY.refresh(warehouse)
     return DAILY_SUMMARY.read(warehouse)
 
@@ -44,12 +47,18 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_venue_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals per venue, added up as staged rows arrive, however late."""
     warehouse = new_warehouse(spark)
-    monitors.total_venue_weeks(warehouse, stream_dataset(spark, data_dir, "egm_staged")).awaitTermination()
+    _catch_up(monitors.total_venue_weeks, warehouse, stream_dataset(spark, data_dir, "egm_staged"))
     return warehouse.table(monitors.VENUE_WEEKLY).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of each load, counted while its rows arrive."""
     warehouse = new_warehouse(spark)
-    monitors.monitor_load_quality(warehouse, stream_dataset(spark, data_dir, "egm_load_rows")).awaitTermination()
+    _catch_up(monitors.monitor_load_quality, warehouse, stream_dataset(spark, data_dir, "egm_load_rows"))
     return warehouse.table(monitors.LOAD_QUALITY).read()
+
+
+def _catch_up(job: Callable[..., StreamingQuery], *arguments: object) -> None:
+    """Work off the backlog, then restart from the saved progress for whatever arrived in the meantime."""
+    for _ in range(2):
+        job(*arguments).awaitTermination()

@@ -41,9 +41,8 @@ def _scan_sql(table: Table) -> str:
     if not folders:
         nulls = [f"CAST(NULL AS {table.schema[name].dataType.simpleString()}) AS `{name}`" for name in columns]
         return f"SELECT {', '.join(nulls)} LIMIT 0"
-    alternatives = ",".join(folder.removeprefix(f"{table.path}/") for folder in folders)
-    glob = folders[0] if len(folders) == 1 else f"{table.path}/{{{alternatives}}}"
-    return f"SELECT {', '.join(f'`{name}`' for name in columns)} FROM parquet.`{glob}`"
+    names = ", ".join(f"`{name}`" for name in columns)
+    return " UNION ALL ".join(f"SELECT {names} FROM parquet.`{folder}`" for folder in folders)
 
 
 def _qualified(warehouse: Warehouse, layer: str, name: str) -> str:

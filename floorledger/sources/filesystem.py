@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -46,13 +47,11 @@ class FileSystem:
         self._hadoop.rename(self._path(source), self._path(target))
 
     @contextmanager
-    def temporary_folder(self, path: str) -> Iterator[None]:
-        """Create a folder for the length of a block. It must be new, so only the block's own files are removed."""
-        folder = self._path(path)
-        if self._hadoop.exists(folder):
-            raise FileExistsError(path)
-        self._hadoop.mkdirs(folder)
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new name under ``parent``, and remove that folder when the block ends."""
+        own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._hadoop.mkdirs(self._path(own_folder))
         try:
-            yield
+            yield own_folder
         finally:
-            self._hadoop.delete(folder, True)
+            self._hadoop.delete(self._path(own_folder), True)

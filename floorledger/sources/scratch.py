@@ -19,14 +19,8 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the cluster's shared folder, grouped by application for easy housekeeping."""
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        shared = _single_machine_folder()
-    return f"{shared.rstrip('/')}/floorledger-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    """A new path in the cluster's shared folder."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -35,8 +29,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     This cuts the lineage, outlives any executor, lets later steps prune columns, and tells the
     optimizer the true size, so that it broadcasts the result only when it really is small.
     """
-    scope = _scope_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(rows.sparkSession, "rows")
+    path = scratch_path(rows.sparkSession, "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -47,13 +40,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Use it around work whose results are all published, so that a long-lived application leaves no trail.
     """
-    own_folder = scratch_path(spark, "scope")
-    outer = _scope_folder.set(own_folder)
-    try:
-        with FileSystem(spark, own_folder).temporary_folder(own_folder):
+    parent = _application_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        outer = _scope_folder.set(folder)
+        try:
             yield
-    finally:
-        _scope_folder.reset(outer)
+        finally:
+            _scope_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        shared = _single_machine_folder()
+    return f"{shared.rstrip('/')}/floorledger-{context.applicationId}"
 
 
 @functools.cache

@@ -58,6 +58,7 @@ class Table:
     def current(self) -> Version:
         """The latest published version; number 0 and empty if there is none yet."""
         version = self._last_seen
+        # Numbers have no gaps, so doubling and halving a step finds the last without listing them all.
         number, step = version.number, 1
         while step:
             if self._files.exists(self._manifest_path(number + step)):
@@ -65,8 +66,7 @@ class Table:
             else:
                 step //= 2
         if number != version.number:
-            manifest = json.loads(self._files.read_text(self._manifest_path(number)))
-            self._last_seen = version = Version(self, number, manifest["folders"], manifest["notes"])
+            self._last_seen = version = self._load(number)
         return version
 
     def exists(self) -> bool:
@@ -105,7 +105,8 @@ class Table:
     def publish(self, draft: Version) -> Version:
         """Claim the draft's number by renaming a folder, which only one writer can win."""
         writer = f"draft-{uuid.uuid4().hex}"
-        manifest = json.dumps({"writer": writer, "folders": draft.folders, "notes": draft.notes}, indent=1)
+        folders = {part: folder.removeprefix(f"{self.path}/") for part, folder in draft.folders.items()}
+        manifest = json.dumps({"writer": writer, "folders": folders, "notes": draft.notes}, indent=1)
         self._files.create_text(self._manifest_path(writer), manifest)
         self._files.rename(f"{self.path}/versions/{writer}", f"{self.path}/versions/{draft.number}")
         if self._files.read_text(self._manifest_path(draft.number)) != manifest:
@@ -161,6 +162,15 @@ class Table:
         names = [name for name in self._files.names(folder) if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 
+    def _load(self, number: int) -> Version:
+        """Manifests name the table's own folders relative to it, so that it can be moved, and adopted ones in full."""
+        manifest = json.loads(self._files.read_text(self._manifest_path(number)))
+        folders = {
+            part: f"{self.path}/{folder}" if folder.startswith("data/") else folder
+            for part, folder in manifest["folders"].items()
+        }
+        return Version(self, number, folders, manifest["notes"])
+
     def _manifest_path(self, version: int | str) -> str:
         return f"{self.path}/versions/{version}/manifest.json"
 

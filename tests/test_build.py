@@ -178,6 +178,18 @@ def test_an_incremental_build_does_not_read_untouched_staged_months(warehouse, d
     assert bag(VENUE_TURNOVER.read(warehouse)) == bag([("V1", 3, 2000002, 3)])
 
 
+def test_a_merge_that_crashed_is_redone_and_leaves_untouched_months_alone(built, deliver):
+    before, rows_before = built.staging.current(), bag(built.staging.read())
+    deliver(built, NEW_ROW)
+    with crash_before_publishing(built.staging), pytest.raises(Crash):
+        staging.merge_pending(built)
+    assert bag(built.staging.read()) == rows_before
+
+    staging.merge_pending(built)
+    assert (bag(built.staging.read()) - rows_before).total() == 1
+    assert dict(before.folders.items() & built.staging.current().folders.items()).keys() == {"2024-12-01"}
+
+
 def test_purging_unblocks_the_build_without_rewriting_dated_rows(built, deliver):
     before, folders = bag(built.raw.read()), built.raw.current().folders
     deliver(built, "2025-02-30,V1,Comet,Acme,01,1,1,1")

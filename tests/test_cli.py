@@ -1,9 +1,12 @@
 """The command line and its exit codes."""
 
+from decimal import Decimal
+
 import pytest
 
 from floorledger.cli import main
-from tests.support import FIRST_DELIVERY, HEADER, drop
+from floorledger.sources.jdbc import ENVIRONMENT, Database
+from tests.support import FIRST_DELIVERY, HEADER, bag, drop
 
 
 @pytest.fixture
@@ -31,6 +34,18 @@ def test_a_missing_or_rejected_file_exits_with_one_and_starts_no_build(command,
     assert not warehouse.staging.exists()
 
 
+def test_the_marts_are_exported_to_the_database_that_the_environment_names(spark, command, tmp_path, monkeypatch):
+    monkeypatch.delenv(ENVIRONMENT["url"], raising=False)
+    assert command("export") == 1
+
+    monkeypatch.setenv(ENVIRONMENT["url"], "jdbc:derby:memory:export_test;create=true")
+    assert command("run", "--csv", drop(tmp_path, "first.csv", FIRST_DELIVERY)) == 0
+    assert command("export") == 0
+    assert bag(Database.from_environment().read_table(spark, "venue_turnover")) == bag(
+        [("V1", Decimal("350.50"), 313, 2), ("V2", Decimal("310.25"), 4295247914, 3), ("V3", None, None, 1)]
+    )
+
+
 def test_the_raw_namespace_is_the_callers_choice(command, tmp_path):
     drop(tmp_path / "drop", "first.csv", FIRST_DELIVERY)
     assert command("--raw-namespace", "landing", "watch", "--folder", tmp_path / "drop") == 0

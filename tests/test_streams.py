@@ -1,7 +1,8 @@
 """The streams give the same result however their input is ordered, cut into batches, restarted and repeated."""
 
 import random
-import shutil
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,10 +15,10 @@ from floorledger.plans import builds_sql, files_sql, streams_sql
 from floorledger.plans.shared_sql import judged
 from floorledger.sources.datasets import dataset_path, stream_dataset
 from floorledger.sources.warehouse import Warehouse
-from floorledger.streaming import ingest, monitors
+from floorledger.streaming import batches, ingest, monitors
 from floorledger.streaming.staging import stage_stream
 from tests import awkward_data
-from tests.support import FIRST_DELIVERY, HEADER, SECOND_DELIVERY, bag, crash_before_publishing, drop, duck
+from tests.support import FIRST_DELIVERY, HEADER, SECOND_DELIVERY, Crash, bag, crash_before_publishing, drop, duck
 
 
 @pytest.fixture
@@ -31,11 +32,11 @@ def arrivals(spark, tmp_path, awkward_dir):
 
     def arrive(table: str, batch_of=None):
         rows, dice = duck(awkward_dir, f"FROM {table}").fetchall(), random.Random(7)
-        batches = [batch_of(row) if batch_of else dice.randrange(3) for row in rows]
+        numbers = [batch_of(row) if batch_of else dice.randrange(3) for row in rows]
         folder = tmp_path / f"{table}.parquet"
         folder.mkdir()
         for number in range(3):
-            share = [row for row, batch in zip(rows, batches) if batch == number]
+            share = [row for row, batch in zip(rows, numbers) if batch == number]
             awkward_data.write_rows(folder / f"{number}.parquet", table, share)
             yield stream_dataset(spark, tmp_path, table)
 
@@ -43,16 +44,20 @@ def arrivals(spark, tmp_path, awkward_dir):
 
 
 @pytest.fixture
-def run_with_restarts(spark, warehouse, tmp_path):
-    """Starts a job anew for each arrival. The second batch is left unconfirmed, so Spark repeats it."""
+def run_with_restarts(spark, warehouse):
+    """Starts a job anew for each arrival. It crashes once its second batch has taken effect, so Spark repeats that."""
+
+    @contextmanager
+    def crash_at_the_end(_spark):
+        yield
+        raise Crash
 
     def run(job, streams):
         for number, stream in enumerate(streams):
-            job(Warehouse(spark, warehouse.root), stream).awaitTermination()
             if number == 1:
-                (commits,) = (tmp_path / "warehouse" / "checkpoints").glob("*/commits")
-                for name in ("1", ".1.crc"):
-                    (commits / name).unlink()
+                with patch.object(batches, "scratch_scope", crash_at_the_end), pytest.raises(StreamingQueryException):
+                    job(warehouse, stream).awaitTermination()
+            job(Warehouse(spark, warehouse.root), stream).awaitTermination()
 
     return run
 
@@ -101,10 +106,10 @@ def test_quality_monitor(warehouse, arrivals, run_with_restarts, expected):
     assert bag(warehouse.table(monitors.LOAD_QUALITY).read()) == expected(streams_sql.LOAD_FAULTS)
 
 
-def test_a_stream_that_lost_its_progress_refuses_to_count_again(warehouse, arrivals):
+def test_a_stream_that_lost_its_progress_refuses_to_count_again(warehouse, arrivals, tmp_path, monkeypatch):
     streams = arrivals("egm_staged")
     monitors.total_venue_weeks(warehouse, next(streams)).awaitTermination()
-    shutil.rmtree(warehouse.checkpoint_path("venue_weekly"))
+    monkeypatch.setattr(warehouse, "checkpoint_path", lambda stream: str(tmp_path / "no progress here"))
     with pytest.raises(StreamingQueryException, match="saved progress"):
         monitors.total_venue_weeks(warehouse, next(streams)).awaitTermination()
 
