@@ -7,7 +7,7 @@ tables keep their contents; a warning stops nothing.
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from floorledger.jobs import staging
 from floorledger.jobs.marts import MARTS, ChecksFailed
 from floorledger.jobs.quality import Gates, check_changed_parts
-from floorledger.operators.checks import ERROR, PASS, WARN, Check, offending_rows, run_checks
+from floorledger.operators.checks import ERROR, LABELS, PASS, WARN, Check, offending_rows, run_checks
 from floorledger.schema import TEXT, WHOLE, struct_of
 from floorledger.session import local_table, side_by_side
 from floorledger.sources.table import Version
@@ -61,10 +61,10 @@ def tally(statuses: Iterable[str]) -> dict[str, int]:
 
 @dataclass
 class BuildReport:
-    """Every step of a build, and for each table with failed checks, its rows and those checks."""
+    """Every step of a build, and for each table with failed checks, the version checked and those checks."""
 
     steps: list[Step] = field(default_factory=list)
-    failed_checks: dict[str, tuple[DataFrame, list[Check]]] = field(default_factory=dict)
+    failed_checks: dict[str, tuple[Version, list[Check]]] = field(default_factory=dict)
 
     @property
     def ok(self) -> bool:
@@ -83,15 +83,20 @@ class BuildReport:
 
     def offending_rows(self, table_name: str) -> DataFrame:
         """The rows behind a table's warnings and errors, as they were when the table was checked."""
-        return offending_rows(*self.failed_checks[table_name])
+        version, checks = self.failed_checks[table_name]
+        return offending_rows(version.rows(), checks)
 
-    def save_offending_rows(self, warehouse: Warehouse) -> None:
-        """Replace the audit table of offending rows with this build's, for whoever has to fix them."""
+    def save_offending_rows(self, warehouse: Warehouse, severities: Collection[str] = (ERROR,)) -> None:
+        """Replace the audit table of offending rows with this build's, for whoever has to fix them.
+
+        Warnings are left out by default: they never go away, so every build would search all history for them.
+        """
         rows = local_table(warehouse.spark, [], OFFENDING_ROWS.schema)
-        for name in self.failed_checks:
-            found = self.offending_rows(name)
-            labels, values = found.columns[:3], found.columns[3:]
-            rows = rows.union(found.select(F.lit(name), *labels, F.to_json(F.struct(*values))))
+        for name, (version, checks) in self.failed_checks.items():
+            if chosen := [check for check in checks if check.severity in severities]:
+                found = offending_rows(version.rows(), chosen)
+                values = F.to_json(F.struct(*found.drop(*LABELS).columns))
+                rows = rows.union(found.select(F.lit(name), *LABELS, values))
         warehouse.table(OFFENDING_ROWS).replace(rows)
 
     def to_dataframe(self, spark: SparkSession) -> DataFrame:
@@ -153,15 +158,14 @@ class _Build:
             self.report.steps += [Step(name, MODEL) for name in models]
 
     def _check(self, name: str, version: Version, checks: Sequence[Check]) -> list[Step]:
-        rows = version.rows()
         if self.incremental:
             results = check_changed_parts(self.warehouse, name, version, checks).collect()
         else:
-            results = run_checks(rows, checks).collect()
+            results = run_checks(version.rows(), checks).collect()
         found = {(row.check_name, row.column_name, row.severity): (row.failures, row.status) for row in results}
         steps = [Step(name, one.name, one.column, *found[one.name, one.column, one.severity]) for one in checks]
         if failed := [check for check, step in zip(checks, steps) if step.failures]:
-            self.report.failed_checks[name] = (rows, failed)
+            self.report.failed_checks[name] = (version, failed)
         return steps
 
     @staticmethod

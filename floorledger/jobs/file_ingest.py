@@ -22,7 +22,8 @@ from floorledger.session import side_by_side
 from floorledger.sources import csv_files
 from floorledger.sources.drop_folder import read_drop
 from floorledger.sources.scratch import materialize
-from floorledger.sources.warehouse import TableSpec, Warehouse
+from floorledger.sources.table import Version, parts_of
+from floorledger.sources.warehouse import RAW_MONTH, TableSpec, Warehouse
 
 # Every file ever offered, with its status: loaded, or the reason why it was rejected.
 FILE_LOG = TableSpec(
@@ -43,7 +44,7 @@ class Ingest:
     verdicts: DataFrame
     accepted: DataFrame
     order: Sequence[str]
-    table_before: DataFrame | None
+    raw_before: Version
 
     @property
     def rejected(self) -> DataFrame:
@@ -58,7 +59,10 @@ class Ingest:
 
     def report(self) -> DataFrame:
         """The verdicts, with the rows that each file inserted and updated and the table's size after it."""
-        return deliveries.upsert_statistics(self.verdicts, self.accepted, self.order, self.table_before)
+        raw, months, rows_before = self.raw_before, (), 0
+        if raw.folders:
+            months, rows_before = parts_of(self.accepted, RAW_MONTH), raw.rows().count()
+        return deliveries.upsert_statistics(self.verdicts, self.accepted, self.order, raw.rows(months), rows_before)
 
 
 def read_records(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def validate_files(
     )
     verdicts = warehouse.table(FILE_LOG).put(run_name or uuid.uuid4().hex, verdicts)
     accepted = deliveries.without_rejected(records.select(*order, *BUSINESS_COLUMNS), verdicts, "file_id")
-    return Ingest(verdicts, accepted, order, warehouse.raw.read() if warehouse.raw.exists() else None)
+    return Ingest(verdicts, accepted, order, warehouse.raw.current())
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, run_name: str | None = None) -> Ingest:

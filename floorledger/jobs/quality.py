@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StructType
 from floorledger.jobs.marts import MARTS
 from floorledger.operators.checks import (
     ERROR,
+    LABELS,
     WARN,
     Check,
     accepted_range,
@@ -41,8 +42,7 @@ PLAUSIBLE_GAMES = accepted_range("games_played_sum", maximum=MAX_PLAUSIBLE_GAMES
 RAW_CHECKS = (*FILLED, REAL_DATE)
 STAGING_CHECKS = (*FILLED, *NOT_NEGATIVE, PLAUSIBLE_GAMES)
 
-_LABELS = ("check_name", "column_name", "severity")
-_COUNTS_SCHEMA = struct_of(**dict.fromkeys(("part", "folder", "suite", *_LABELS), TEXT), failures=WHOLE)
+_COUNTS_SCHEMA = struct_of(**dict.fromkeys(("part", "folder", "suite", *LABELS), TEXT), failures=WHOLE)
 
 
 @dataclass(frozen=True)
@@ -80,12 +80,12 @@ def check_changed_parts(warehouse: Warehouse, name: str, version: Version, check
     still_true = ledger.read().where((F.col("suite") == suite) & F.col("folder").isin(*version.folders.values()))
     counted = {row.part for row in still_true.select("part").distinct().collect()}
     fresh = [
-        run_checks(version.rows([part]), row_checks).select(*map(F.lit, (part, folder, suite)), *_LABELS, "failures")
+        run_checks(version.rows([part]), row_checks).select(*map(F.lit, (part, folder, suite)), *LABELS, "failures")
         for part, folder in version.folders.items()
         if part not in counted
     ]
     counts = ledger.replace(reduce(DataFrame.union, fresh, still_true)).rows()
-    totals = with_status(counts.groupBy(*_LABELS).agg(F.sum("failures").alias("failures")))
+    totals = with_status(counts.groupBy(*LABELS).agg(F.sum("failures").alias("failures")))
     return totals.union(run_checks(version.rows(), table_checks)) if table_checks else totals
 
 

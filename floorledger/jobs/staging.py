@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from floorledger.functions.casts import TYPED_SQL, moment, strict_cast
 from floorledger.functions.faults import is_untypable
-from floorledger.jobs.stamps import Extent, extent_of, high_water_mark, mark_note, stamped_after
+from floorledger.jobs.stamps import Extent, extent_of, high_water_mark, mark_notes, written_after
 from floorledger.operators.merge import Merge, newest_by_key, replace_by_key
 from floorledger.schema import KEY, MEASURES, STAMP
 from floorledger.session import side_by_side
@@ -40,7 +40,7 @@ class StagingChange:
 
     def publish(self, **notes: Any) -> "StagingChange":
         """Write the months that the merge touches, as the version after ``base``."""
-        notes |= mark_note(max(self.mark, self.extent.latest))
+        notes |= mark_notes(self.base, self.mark, self.extent)
         self.base.table.rewrite(self.base, self.extent.months, self.merge.result, **notes)
         return self
 
@@ -73,7 +73,7 @@ def pending_change(warehouse: Warehouse, set_aside: bool = False, raw: Version |
     """
     base = warehouse.staging.current()
     mark = high_water_mark(base)
-    pending = stamped_after((raw or warehouse.raw.current()).rows(), mark)
+    pending = written_after(raw or warehouse.raw.current(), mark)
     delta, extent = _set_aside_and_type(warehouse, pending, mark) if set_aside else _type_all(pending)
     return StagingChange(base, mark, extent, replace_by_key(base.rows(extent.months), delta, KEY))
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from floorledger.sources.table import Version, part_name
 NEVER = datetime(1900, 1, 1)
 
 _MARK = "high_water_mark"
+_MARK_BY_MONTH = "high_water_mark_by_month"
 
 
 @dataclass(frozen=True)
@@ -58,9 +60,17 @@ def high_water_mark(version: Version) -> datetime:
     return latest_stamp(version.rows()) if version.folders else NEVER
 
 
-def mark_note(mark: datetime) -> dict[str, str]:
-    """The note that every partial write of stamped rows must publish with them."""
-    return {_MARK: mark.isoformat()}
+def mark_notes(base: Version, mark: datetime, batch: Extent) -> dict[str, Any]:
+    """The notes that must be published with every merge of a batch into ``base``, whose high-water mark is ``mark``."""
+    latest = max(mark, batch.latest).isoformat()
+    return {_MARK: latest, _MARK_BY_MONTH: base.notes.get(_MARK_BY_MONTH, {}) | dict.fromkeys(batch.months, latest)}
+
+
+def written_after(version: Version, mark: datetime) -> DataFrame:
+    """A stored table's rows stamped after ``mark``. Months known to hold none are not opened."""
+    noted = {month: datetime.fromisoformat(latest) for month, latest in version.notes.get(_MARK_BY_MONTH, {}).items()}
+    months = [month for month in version.folders if month not in noted or noted[month] > mark]
+    return stamped_after(version.rows(months), mark)
 
 
 def next_stamp(version: Version, wanted: datetime | None = None) -> datetime:

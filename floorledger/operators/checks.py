@@ -20,6 +20,9 @@ PASS = "pass"
 WARN = "warn"
 ERROR = "error"
 
+# The columns that tell checks apart in a result.
+LABELS = ("check_name", "column_name", "severity")
+
 
 @dataclass(frozen=True)
 class RowCheck:
@@ -119,5 +122,4 @@ def by_kind(checks: Sequence[Check]) -> tuple[list[RowCheck], list[TableCheck]]:
 
 
 def _labels(check: Check) -> list[str]:
-    labels = {"check_name": check.name, "column_name": check.column, "severity": check.severity}
-    return [f"{sql_string(text)} AS {name}" for name, text in labels.items()]
+    return [f"{sql_string(text)} AS {name}" for name, text in zip(LABELS, (check.name, check.column, check.severity))]

@@ -67,22 +67,22 @@ def last_per_key(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def upsert_statistics(
-    verdicts: DataFrame, accepted: DataFrame, order: Sequence[str], existing: DataFrame | None = None
+    verdicts: DataFrame, accepted: DataFrame, order: Sequence[str], stored: DataFrame, rows_before: int
 ) -> DataFrame:
     """Add ``inserted``, ``updated`` and ``total_in_table`` to each delivery's verdict.
 
-    ``order`` lists the columns that order deliveries, the id last. ``accepted`` are the rows of the
-    loaded ones and ``existing`` is the table that they go into, one row per key. A key is inserted
-    by the first delivery that holds it; every other row is an update, changed or not.
+    ``order`` lists the columns that order deliveries, the id last, and ``accepted`` are the rows of the
+    loaded ones. They go into a table of ``rows_before`` rows, one per key; ``stored`` holds at least those
+    that they could match. A new key is inserted by the first delivery that holds it, and every other
+    row is an update, changed or not.
     """
     delivery = order[-1]
     firsts = _by_key(accepted).agg(F.expr(f"min_by({delivery}, {_position(order)}) AS {delivery}"))
-    rows_before = 0
-    if existing is not None:
-        firsts = firsts.join(existing, list(KEY), "left_anti")
-        rows_before = existing.count()
+    # Counting the known keys, unlike anti-joining them away, lets a small delivery be the side that is broadcast.
+    known = firsts.join(stored.select(*KEY), list(KEY))
+    votes = firsts.selectExpr(delivery, "1 AS new").union(known.selectExpr(delivery, "-1"))
     counted = (
-        verdicts.join(firsts.groupBy(delivery).agg(F.expr("count(*) AS inserted")), delivery, "left")
+        verdicts.join(votes.groupBy(delivery).agg(F.expr("sum(new) AS inserted")), delivery, "left")
         .fillna(0, "inserted")
         .withColumn("updated", F.expr(f"IF(status = '{LOADED}', csv_rows - inserted, 0)"))
     )

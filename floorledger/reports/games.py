@@ -10,6 +10,7 @@ from floorledger.operators.skew import as_lookup, shuffle_partitions
 from floorledger.sources.scratch import materialize
 
 _GAME_IN_VENUE = ["venue_code", "egm_description"]
+_STRETCH = 64
 
 
 def top_games(staged: DataFrame, count: int = 5) -> DataFrame:
@@ -68,17 +69,29 @@ def _one_edit_links(forms: DataFrame) -> DataFrame:
     Two forms share a pattern exactly if one edit turns one into the other, so it suffices to link each
     to the first form of the pattern. The work is linear in the number of forms, however alike they are.
     """
-    pattern = _digest("concat(at, ':', left(form, at), substr(form, at + 1 + width))")
-    spread = forms.repartition(shuffle_partitions(forms), "node")
-    filed = materialize(
-        spread.selectExpr("*", "explode(sequence(0, length(form))) AS at")
-        .selectExpr("*", "explode(IF(at < length(form), array(0, 1), array(0))) AS width")
-        .selectExpr("node", f"{pattern} AS pattern")
-    )
+    filed = materialize(_wildcard_patterns(forms.repartition(shuffle_partitions(forms), "node")))
     shared = filed.groupBy("pattern").agg(*named(first="min(node)", forms="count(*)")).where("forms > 1")
     return filed.join(as_lookup(shared), "pattern").select("node", "first")
 
 
+def _wildcard_patterns(forms: DataFrame) -> DataFrame:
+    """A digest of each form's patterns. The wildcard covers ``width`` characters of the form: one, or none.
+
+    A pattern is digested as the short stretch around its wildcard plus a digest of the rest, which the whole
+    stretch shares. Otherwise a long name would be read in full for each of its characters.
+    """
+    rest = _digest(f"concat(start, ':', left(form, start), substr(form, start + {_STRETCH} + width))")
+    pattern = _digest("concat(hex(rest), at, ':', left(stretch, at), substr(stretch, at + 1 + width))")
+    return (
+        forms.selectExpr("*", "explode(array(0, 1)) AS width")
+        .where("width <= length(form)")
+        .selectExpr("*", f"explode(sequence(0, length(form) - width, {_STRETCH})) AS start")
+        .selectExpr("node", "width", f"substr(form, start + 1, {_STRETCH} - 1 + width) AS stretch", f"{rest} AS rest")
+        .selectExpr("*", "explode(sequence(0, length(stretch) - width)) AS at")
+        .selectExpr("node", f"{pattern} AS pattern")
+    )
+
+
 def _digest(text: str) -> str:
     """SQL for a short stand-in for text of any length: 128 bits of SHA-256, too many to collide."""
     return f"unhex(left(sha2({text}, 256), 32))"

@@ -35,6 +35,11 @@ def part_name(value: object) -> str:
     return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
 
 
+def parts_of(rows: DataFrame, part_sql: str) -> list[str]:
+    """The parts that rows belong to. For months, the calendar bounds what is collected."""
+    return [part_name(value) for (value,) in rows.selectExpr(part_sql).distinct().collect()]
+
+
 class ConcurrentWrite(Exception):
     """Another writer published first. The table is intact; redo the change on its new version."""
 

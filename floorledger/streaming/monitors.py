@@ -8,7 +8,7 @@ from floorledger.functions.faults import with_faults
 from floorledger.operators.checks import ERROR, PASS, WARN
 from floorledger.schema import DATE, MONEY_TOTAL, TEXT, WHOLE, struct_of
 from floorledger.sources.scratch import materialize
-from floorledger.sources.table import part_name
+from floorledger.sources.table import parts_of
 from floorledger.sources.warehouse import TableSpec, Warehouse, month_sql
 from floorledger.streaming.batches import Batch, start_stream
 
@@ -71,8 +71,7 @@ def total_venue_weeks(warehouse: Warehouse, staged_rows: DataFrame, every: str |
             .groupBy(*week)
             .agg(*measure_totals(), *named(row_count="count(*)", _weekdays="bit_or(shiftleft(1L, weekday(bus_date)))"))
         )
-        base = table.current()
-        months = [part_name(month) for (month,) in arrived.selectExpr(VENUE_WEEKLY.part_sql).distinct().collect()]
+        base, months = table.current(), parts_of(arrived, VENUE_WEEKLY.part_sql)
         totals = (
             base.rows(months)
             .drop("days_active")

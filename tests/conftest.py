@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = get_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "3",

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime
+from decimal import Decimal
 from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
@@ -47,6 +49,11 @@ def frame(spark, table: str, rows):
     return local_table(spark, list(rows), SCHEMAS[table])
 
 
+def staged_row(day=date(2024, 1, 1), game="Comet", turnover=100, revenue=10, played=50) -> tuple:
+    """A staged row of one machine position."""
+    return day, "V1", game, "Acme", "1", Decimal(turnover), Decimal(revenue), played, datetime(2024, 4, 1)
+
+
 def drop(folder: Path, name: str, text: str) -> str:
     """Write a file and return its path."""
     folder.mkdir(exist_ok=True)

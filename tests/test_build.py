@@ -165,12 +165,12 @@ def test_incremental_builds_agree_with_full_ones(spark, built, deliver, tmp_path
         assert published(twin) == published(built)
 
 
-def test_an_incremental_build_does_not_read_untouched_staged_months(warehouse, deliver, tmp_path):
+def test_an_incremental_build_does_not_read_untouched_months(warehouse, deliver, tmp_path):
     build_incrementally = partial(build, warehouse, incremental=True)
     deliver(warehouse, "2024-11-01,V1,Comet,Acme,01,1,1,2000000\n" + NEW_ROW)
     build_incrementally()
     # Corrupted on purpose: any read of November would fail.
-    for path in (tmp_path / "warehouse" / "staging").glob("*/data/*/part=2024-11-01/*.parquet"):
+    for path in (tmp_path / "warehouse").glob("*/machine_days/data/*/part=2024-11-01/*.parquet"):
         path.write_bytes(b"not parquet")
 
     deliver(warehouse, NEW_ROW.replace("01-09", "01-10"))

@@ -3,8 +3,7 @@
 import math
 import random
 from bisect import bisect_left, bisect_right
-from datetime import date, datetime, timedelta
-from decimal import Decimal
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 from floorledger.models import forecast, meters, removal
 from floorledger.plans import estimates
 from floorledger.plans.estimates import FORECAST_START, HOLDOUT_START
-from floorledger.reports import games, sketches
+from floorledger.reports import sketches
 from floorledger.schema import BUSINESS_COLUMNS, MACHINE, MEASURES
 from floorledger.sources.datasets import read_dataset
-from tests.support import bag, duck, frame
+from tests.support import bag, duck, frame, staged_row
 
 PLAYED = "(FROM egm_staged WHERE turnover_sum > 0)"
 TRUSTED = "coalesce(games_played_sum BETWEEN 1 AND 1000000, false)"
@@ -28,10 +27,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def staged_row(day=date(2024, 1, 1), game="Comet", turnover=100, revenue=10, played=50) -> tuple:
-    return day, "V1", game, "Acme", "1", Decimal(turnover), Decimal(revenue), played, datetime(2024, 4, 1)
-
-
 def is_near(estimate: int, truth: int) -> bool:
     return abs(estimate - truth) <= max(2, 0.05 * truth)
 
@@ -228,17 +223,3 @@ def test_meter_faults_within_the_fixed_bounds_rank_first(spark):
     assert bag(audited.select("bus_date", "egm_description", "suspect_meter")) == bag(
         [(date(2024, 1, 1), "Reef", "games"), (date(2024, 1, 1), "Comet", "revenue")]
     )
-
-
-def test_name_groups_equal_those_from_comparing_every_pair(spark):
-    dice, letters = random.Random(3), "abcd\U0001f3b2"
-    names = {"".join(dice.choices(letters, k=dice.choice([0, 1, 4, 5, 5, 6]))) for _ in range(500)}
-    names |= {"x" * 700 + tail for tail in ("", "y", "yz", "ab" * 3)}
-    groups = {name: frozenset([name]) for name in names}
-    for name in names:
-        cuts = [(name[:place], name[place + width :]) for place in range(len(name) + 1) for width in (0, 1)]
-        for other in names & {left + letter + right for left, right in cuts for letter in ["", *letters, *"xyz"]}:
-            groups |= dict.fromkeys(groups[name] | groups[other], groups[name] | groups[other])
-
-    found = games.name_groups(frame(spark, "egm_staged", [staged_row(game=name) for name in names]))
-    assert bag(found) == bag((name, 1, min(group), len(group)) for name, group in groups.items())

@@ -1,5 +1,8 @@
 """Every query with an exact result, against its statement in SQL: on realistic, awkward and empty tables."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from floorledger.plans import (
@@ -22,6 +25,7 @@ from floorledger.plans import (
     tables,
     tables_sql,
 )
+from tests import awkward_data, by_hand
 from tests.support import bag, duck, plan_of
 
 STATED = {
@@ -110,13 +114,48 @@ def comparable(rows) -> list[tuple]:
     return [tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row) for row in rows]
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """Runs the selected queries a few at a time, which is quicker and shows that they can share a session."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result, result.collect()
+
+    selected = {item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec")}
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in STATED if query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, data):
-    data_dir = request.getfixturevalue(data)
-    result, expected = query(spark, data_dir), duck(data_dir, STATED[query])
+def test_query_matches_its_sql(results, data_dir, query):
+    (result, rows), expected = results[query].result(), duck(data_dir, STATED[query])
 
     assert result.columns == [column[0] for column in expected.description]
     arrange = list if query in ORDERED else bag
-    assert arrange(comparable(result.collect())) == arrange(comparable(expected.fetchall()))
-    assert not any(node in plan_of(result) for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin"))
+    assert arrange(comparable(rows)) == arrange(comparable(expected.fetchall()))
+    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan_of(result))
+
+
+@pytest.mark.parametrize(("stages_to_pass", "skipped"), [(1, 17), (2, 9), (5, 0)])
+def test_a_build_onto_existing_staging_matches_its_sql_however_far_it_gets(spark, tmp_path, stages_to_pass, skipped):
+    def is_sound(row):
+        return row[3] and (row[5] or 0) >= 0 and (row[7] or 0) >= 0
+
+    given = awkward_data.tables(seed=3)
+    raw, staged = [row for row in given["egm_raw"] if row[3] and by_hand.read_date(row[0])], given["egm_staged"]
+    if stages_to_pass > 1:
+        raw = list(filter(by_hand.type_row, raw))
+    if stages_to_pass > 2:
+        raw, staged = [row for row in raw if is_sound(by_hand.type_row(row))], list(filter(is_sound, staged))
+    data_dir = awkward_data.write(tmp_path, {"egm_raw": raw, "egm_staged": staged})
+
+    report = builds.gated_build(spark, data_dir)
+    assert report.where("status = 'skip'").count() == skipped
+    assert bag(report) == bag(duck(data_dir, builds_sql.BUILD_REPORT).fetchall())
