@@ -9,8 +9,7 @@ from floorledger.session import get_session
 from floorledger.sources.warehouse import Warehouse
 from tests import awkward_data
 
-# The jobs here are too short to gain from the optimising compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -21,8 +20,12 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "3",
+            # Thousands of tiny jobs run here; these spare each some bookkeeping.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             # Far from UTC, and its calendar skips 30 December 2011: no result may depend on the zone.

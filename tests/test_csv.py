@@ -42,7 +42,7 @@ def test_very_long_fields_and_files_do_not_exhaust_the_stack(spark):
     name = 'a "quoted",\nname ' * 50_000
     content = HEADER + '1,2,"' + name.replace('"', '""') + '"\n' + "1,2,3\n\n" * 100_000
     records = csv_files.records_of(csv_files.scan(as_files(spark, [content])))
-    assert tuple(records.selectExpr("count(*)", "max(egm_description)").first()) == (100_001, name)
+    assert bag(records.groupBy("egm_description").count()) == bag([(name, 1), ("3", 100_000)])
 
 
 def test_missing_value_tokens_match_exactly_and_can_be_chosen(spark):
