@@ -4,6 +4,7 @@ Exits with 1 if a file is missing or rejected or if a check or model has an erro
 """
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 from functools import partial
@@ -30,6 +31,8 @@ _TABLES = (RAW, STAGING, *(mart.spec for mart in MARTS), *_AUDIT)
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit code."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("floorledger").setLevel(logging.INFO)
     warehouse = Warehouse(spark or get_session(), options.warehouse, Namespaces(raw=options.raw_namespace))
     try:
         with scratch_scope(warehouse.spark):
@@ -110,11 +113,18 @@ def _export(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
     return True
 
 
+def _compact(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
+    """Rewrite raw, staging and the logs in few, large files. Run it while nothing else writes."""
+    for spec in (RAW, STAGING, file_ingest.FILE_LOG, runs.RUN_LOG):
+        if warehouse.table(spec).exists():
+            warehouse.table(spec).compact()
+    return True
+
+
 def _superseded(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
     """List the data folders that no current table uses, for a retention job to remove."""
-    for spec in _TABLES:
-        for folder in warehouse.table(spec).superseded_folders():
-            print(folder)
+    for folder in warehouse.superseded_folders():
+        print(folder)
     return True
 
 
@@ -142,6 +152,7 @@ _COMMANDS = {
     "quarantine": (_quarantine, []),
     "sql": (_sql, ["query"]),
     "export": (_export, []),
+    "compact": (_compact, []),
     "superseded": (_superseded, []),
 }
 

@@ -56,7 +56,7 @@ def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_scoped_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staging by business month, merge the new raw rows into it, and tell what happened to each month."""
     warehouse = new_warehouse(spark, raw_from=data_dir, staging_from=data_dir)
-    before = warehouse.staging.compact().rows()
+    before = warehouse.staging.replace(warehouse.staging.current().rows()).rows()
     change = staging.merge_pending(warehouse, set_aside=True)
     return reconciliation.merge_by_month(before, change, warehouse.staging.read())
 

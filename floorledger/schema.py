@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+# The columns that every delivery must have, in the order in which they are stored.
 BUSINESS_COLUMNS = (
     "bus_date",
     "venue_code",
@@ -33,6 +34,7 @@ MEASURES = ("turnover_sum", "gmp_sum", "games_played_sum")
 REQUIRED_VALUES = tuple(name for name in BUSINESS_COLUMNS if name not in MEASURES)
 CORRECTABLE = tuple(name for name in BUSINESS_COLUMNS if name not in KEY)
 
+# When a row was last written, and by which file or load.
 STAMP = "ingested_at"
 DELIVERY = "_delivery_id"
 STAMPED_COLUMNS = (*BUSINESS_COLUMNS, STAMP)

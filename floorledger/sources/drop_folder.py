@@ -67,7 +67,8 @@ def read_files(
 
 def _pieces(spark: SparkSession, paths: list[str], lines_per_piece: int) -> DataFrame:
     """Read files as chunks of lines, and hand the lines that finish a record to the chunk that began it."""
-    lines = (
+    # Stored, because blocks and line numbers depend on how a scan is split, and that changes with the executors.
+    lines = materialize(
         spark.read.text(paths, lineSep="\n")
         .selectExpr(*_FILE_SQL, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS line", "value")
         .withColumn("chunk", F.expr(f"line DIV {lines_per_piece}"))

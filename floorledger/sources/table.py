@@ -135,9 +135,17 @@ class Table:
         return self.publish(self.draft(base, parts, rows, **notes))
 
     def compact(self) -> Version:
-        """Write the same rows afresh in the table's own layout, which splits an adopted table into its parts."""
+        """Write the same rows afresh in few, evenly sized files.
+
+        A backfill leaves a small file per task in every month, and a log a folder per entry. Ordinary
+        writes spare themselves the shuffle that prevents this; Spark splits a large month across tasks.
+        """
         base = self.current()
-        return self.rewrite(base, base.folders, base.rows())
+        if self._part_sql is None:
+            rows = base.rows().hint("rebalance")
+        else:
+            rows = base.rows().withColumn("part", F.expr(self._part_sql)).hint("rebalance", "part")
+        return self.rewrite(base, base.folders, rows)
 
     def put(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add rows to a log and return them as stored. Putting a name again replaces it, so retries are safe."""
@@ -150,7 +158,9 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The table's own data folders that the current version does not use. Ask while nothing writes."""
         data = f"{self.path}/data"
-        writes = [f"{data}/{name}" for name in self._files.names(data)] if self._files.exists(data) else []
+        if not (self.exists() and self._files.exists(data)):
+            return []
+        writes = [f"{data}/{name}" for name in self._files.names(data)]
         folders = {folder for write in writes for folder in self._parts_in(write).values() or [write]}
         return sorted(folders - set(self.current().folders.values()))
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from floorledger.functions.casts import TYPED_SQL
 from floorledger.schema import DELIVERY, RAW_TYPES, STAGED_TYPES, WHOLE, struct_of
+from floorledger.sources.filesystem import FileSystem
 from floorledger.sources.table import Table, part_name
 
 # The part of the raw table that holds the rows with an invalid date.
@@ -85,6 +86,13 @@ class Warehouse:
             self._tables[path] = Table(self.spark, path, spec.schema, spec.part_sql)
         return self._tables[path]
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders, of every table there is, that no current version uses. Ask while nothing writes."""
+        files = FileSystem(self.spark, self.root)
+        namespaces = [f"{self.root}/{name}" for name in set(astuple(self.namespaces))]
+        paths = [f"{folder}/{name}" for folder in namespaces if files.exists(folder) for name in files.names(folder)]
+        return sorted(folder for path in paths for folder in Table(self.spark, path, StructType()).superseded_folders())
+
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream saves its progress: beside the tables, so that the two are kept or lost together."""
         return f"{self.root}/checkpoints/{stream}"

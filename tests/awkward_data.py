@@ -18,6 +18,7 @@ UNICODE_GAMES = ("Caf\u00e9", "Cafe\u0301", "\U0001f3b2", "\uff21")
 GAMES = ("Comet", "comet ", "Comets", 'Gold, "Deluxe"', "Two\r\nlines", *UNICODE_GAMES)
 MAKERS = ("Acme", "Borealis", "acme")
 POSITIONS = ("1", "01")
+WIDEST = Decimal("9999999999999999999999.999999")
 LAST_STAGED = datetime(2024, 4, 1, 3, 0, 0, 1)
 
 _SPELLINGS = ("%Y-%m-%d", "%Y-%m-%d", "%Y/%m/%d", "%Y%m%d", "%m/%d/%Y", "%d-%b-%Y", " %b %d, %Y 23:59\t")
@@ -79,6 +80,10 @@ def _staged(dice: random.Random) -> list[tuple]:
     rows.append((date(2024, 3, 31), "only nulls", "Reef", None, "1", None, None, None, LAST_STAGED))
     rows.append((date(2024, 3, 31), "V9", "Reef", "Acme", "1", 5, 1, 2, LAST_STAGED))
     rows.append((date(2024, 3, 30), "V8", "Reef", "Acme", "1", 5, 1, 2, LAST_STAGED))
+    # An idle streak across the epoch, the earliest year, and amounts as wide as their type.
+    old_days = [date(1969, 12, 29) + timedelta(offset) for offset in range(6)] + [date(1, 3, 1), date(1582, 10, 10)]
+    rows += [(day, "old", "Reef", "Acme", "1", 0, 0, 0, LAST_STAGED) for day in old_days]
+    rows += [(date(2024, 3, 1), "rich", game, "Acme", "1", WIDEST, WIDEST, 2**60, LAST_STAGED) for game in "aab"]
     # One key holds a third of the rows.
     return rows + [rows[0]] * (len(rows) // 2)
 
@@ -90,6 +95,8 @@ def _raw(dice: random.Random) -> list[tuple]:
         ("2024-03-31", "V9", "Reef", "Borealis", "1", None, None, None, stamps[-1]),
         # Agrees with its staged row, in other spellings.
         ("3/30/2024", "V8", "Reef", "Acme", "1", "5.0", "1e0", "1.5", stamps[0]),
+        ("3/1/0001", "old", "Reef", "Acme", "1", "1", "1", "1", stamps[-1]),
+        ("1-Mar-2024", "rich", "a", "Acme", "1", f"-{WIDEST}", "0.000001", f"{2**60}.5", stamps[-1]),
         # The newest row of all cannot be typed.
         ("2024-04-01", "V7", "Reef", "Acme", "1", "tbc", "1", "1", datetime(2024, 5, 1)),
     ]
@@ -154,7 +161,7 @@ def _rules() -> list[tuple]:
         ("gmp_sum", "unique", None, None, "warn"),
         ("gmp_sum", "accepted_range", None, None, None),
         ("gmp_sum", "accepted_range", Decimal("-0.125"), Decimal("0.000001"), None),
-        ("games_played_sum", "accepted_range", Decimal("40.5"), Decimal("9999999999999999999999.999999"), None),
+        ("games_played_sum", "accepted_range", Decimal("40.5"), WIDEST, None),
         ("turnover_sum", "accepted_range", 100, 0, None),
     ]
     return [(number, *rule) for number, rule in enumerate(rules)]

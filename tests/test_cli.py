@@ -14,7 +14,7 @@ def command(spark, warehouse):
     return lambda *words: main(["--warehouse", warehouse.root, *map(str, words)], spark)
 
 
-def test_a_warning_exits_with_zero_and_an_error_with_one_until_it_is_repaired(command, tmp_path, capsys):
+def test_a_warning_exits_with_zero_and_an_error_with_one_until_it_is_repaired(command, warehouse, tmp_path, capsys):
     assert command("run", "--csv", drop(tmp_path, "first.csv", FIRST_DELIVERY)) == 0
     assert "{'pass': 23, 'warn': 1, 'error': 0, 'skip': 0}" in capsys.readouterr().out
 
@@ -22,9 +22,14 @@ def test_a_warning_exits_with_zero_and_an_error_with_one_until_it_is_repaired(co
     assert command("ingest", "--csv", drop(tmp_path, "faulty.csv", faulty)) == 0
     assert [command(name) for name in ("check", "purge", "build", "quarantine", "check")] == [1, 0, 1, 0, 0]
 
+    assert [command(name) for name in ("compact", "build")] == [0, 0]
     assert command("sql", "SELECT total_turnover FROM marts.venue_turnover WHERE venue_code = 'V1'") == 0
     assert "350.500000" in capsys.readouterr().out
 
+    assert command("superseded") == 0
+    listed = set(capsys.readouterr().out.splitlines())
+    assert listed and listed.isdisjoint(warehouse.raw.current().folders.values())
+
 
 def test_a_missing_or_rejected_file_exits_with_one_and_starts_no_build(command, warehouse, tmp_path, capsys):
     assert command("run", "--csv", tmp_path / "absent.csv") == 1

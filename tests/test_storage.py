@@ -92,6 +92,14 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path, rows
     assert {path: path.read_bytes() for path in source.iterdir()} == files
 
 
+def test_compacting_merges_small_files_and_keeps_rows_and_notes(spark, table):
+    table.replace(spark.range(0, 40, numPartitions=10).selectExpr("string(id % 2) AS shelf", "id AS amount"), note="x")
+    before = table.read()
+    assert table.compact().notes == {"note": "x"}
+    assert (len(before.inputFiles()), len(table.read().inputFiles())) == (20, 2)
+    assert bag(table.read()) == bag(before)
+
+
 def test_putting_a_log_entry_again_replaces_it(spark, tmp_path, rows):
     log = Table(spark, str(tmp_path / "log"), SCHEMA)
     for name, amount in [("x", 1), ("y", 2), ("x", 3)]:
