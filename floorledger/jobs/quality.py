@@ -1,5 +1,6 @@
 """The standard checks of each layer, and suites that users declare as data. No check changes what it checks."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from floorledger.functions.expressions import sql_string
 from floorledger.jobs.marts import MARTS
 from floorledger.operators.checks import (
     ERROR,
@@ -17,6 +19,7 @@ from floorledger.operators.checks import (
     Check,
     accepted_range,
     by_kind,
+    count_failures,
     not_null,
     run_checks,
     unique,
@@ -42,7 +45,9 @@ PLAUSIBLE_GAMES = accepted_range("games_played_sum", maximum=MAX_PLAUSIBLE_GAMES
 RAW_CHECKS = (*FILLED, REAL_DATE)
 STAGING_CHECKS = (*FILLED, *NOT_NEGATIVE, PLAUSIBLE_GAMES)
 
-_COUNTS_SCHEMA = struct_of(**dict.fromkeys(("part", "folder", "suite", *LABELS), TEXT), failures=WHOLE)
+_COUNTS_SCHEMA = struct_of(**dict.fromkeys(("folder", "suite", *LABELS), TEXT), failures=WHOLE)
+# The write and the part, which tell a folder from all others of its table.
+_FOLDER_NAME = "[^/]+/[^/]+"
 
 
 @dataclass(frozen=True)
@@ -77,14 +82,14 @@ def check_changed_parts(warehouse: Warehouse, name: str, version: Version, check
 
     ledger = warehouse.table(TableSpec("audit", f"{name}_check_counts", _COUNTS_SCHEMA))
     suite = sha256(repr(row_checks).encode()).hexdigest()
-    still_true = ledger.read().where((F.col("suite") == suite) & F.col("folder").isin(*version.folders.values()))
-    counted = {row.part for row in still_true.select("part").distinct().collect()}
-    fresh = [
-        run_checks(version.rows([part]), row_checks).select(*map(F.lit, (part, folder, suite)), *LABELS, "failures")
-        for part, folder in version.folders.items()
-        if part not in counted
-    ]
-    counts = ledger.replace(reduce(DataFrame.union, fresh, still_true)).rows()
+    parts = {re.search(f"({_FOLDER_NAME})$", folder)[1]: part for part, folder in version.folders.items()}
+    counts = ledger.read().where(f"suite = '{suite}' AND folder IN ({', '.join(map(sql_string, parts))})")
+    counted = set(counts.selectExpr("collect_set(folder)").first()[0])
+    if uncounted := [part for folder, part in parts.items() if folder not in counted]:
+        per_file = count_failures(version.rows(uncounted).select("*", "_metadata.file_path"), row_checks, "file_path")
+        folder = F.regexp_extract("file_path", f"({_FOLDER_NAME})/[^/]+$", 1)
+        fresh = per_file.groupBy(folder, F.lit(suite), *LABELS).agg(F.sum("failures"))
+        counts = ledger.replace(counts.union(fresh).coalesce(1)).rows()
     totals = with_status(counts.groupBy(*LABELS).agg(F.sum("failures").alias("failures")))
     return totals.union(run_checks(version.rows(), table_checks)) if table_checks else totals
 

@@ -63,7 +63,9 @@ def high_water_mark(version: Version) -> datetime:
 def mark_notes(base: Version, mark: datetime, batch: Extent) -> dict[str, Any]:
     """The notes that must be published with every merge of a batch into ``base``, whose high-water mark is ``mark``."""
     latest = max(mark, batch.latest).isoformat()
-    return {_MARK: latest, _MARK_BY_MONTH: base.notes.get(_MARK_BY_MONTH, {}) | dict.fromkeys(batch.months, latest)}
+    # A month's mark need only be no earlier than its rows, so the table's will do where none was noted.
+    by_month = dict.fromkeys(base.folders, mark.isoformat()) | base.notes.get(_MARK_BY_MONTH, {})
+    return {_MARK: latest, _MARK_BY_MONTH: by_month | dict.fromkeys(batch.months, latest)}
 
 
 def written_after(version: Version, mark: datetime) -> DataFrame:

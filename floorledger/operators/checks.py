@@ -103,11 +103,17 @@ def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     row_checks, table_checks = by_kind(checks)
     counts = [check.offenders(table).selectExpr(*_labels(check), "count(*) AS failures") for check in table_checks]
     if row_checks:
-        results = [f"struct({', '.join(_labels(check))}, count_if({check.fails}) AS failures)" for check in row_checks]
-        counts.append(table.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)"))
+        counts.append(count_failures(table, row_checks))
     return with_status(reduce(DataFrame.union, counts))
 
 
+def count_failures(table: DataFrame, checks: Sequence[RowCheck], *by: str) -> DataFrame:
+    """The ``failures`` of each row check, from one scan: over the whole table, or per group of the columns ``by``."""
+    results = [f"struct({', '.join(_labels(check))}, count_if({check.fails}) AS failures)" for check in checks]
+    counted = table.groupBy(*by).agg(F.expr(f"array({', '.join(results)}) AS results"))
+    return counted.selectExpr(*by, "inline(results)")
+
+
 def with_status(counts: DataFrame) -> DataFrame:
     """Add each check's ``status``: ``pass`` without failures, or else its severity."""
     return counts.selectExpr("*", f"IF(failures = 0, '{PASS}', severity) AS status")

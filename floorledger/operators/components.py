@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         move = materialize(_first_neighbours(edges, seed=len(moves)))
         moves.append(move)
-        edges = materialize(_contract(edges, move))
+        edges = materialize(_follow_move(edges, move))
 
     labels = edges.selectExpr("a AS node", "b AS component")
     for move in reversed(moves):
@@ -36,6 +36,6 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr("min(offer).node AS target"))
 
 
-def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
+def _follow_move(edges: DataFrame, move: DataFrame) -> DataFrame:
     moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
     return moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a != b").distinct()

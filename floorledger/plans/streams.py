@@ -14,17 +14,21 @@ from floorledger.schema import DELIVERY, STAMPED_COLUMNS
 from floorledger.sources.datasets import stream_dataset
 from floorledger.streaming import ingest, monitors, staging
 
+# A larger backlog is worked off in several micro-batches, so that a failure repeats only one of them.
+MAX_BATCH_BYTES = 256 * 1024**3
+
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table, with each row's file, kept current as CSV files arrive."""
     warehouse = new_warehouse(spark)
-    _catch_up(ingest.ingest_file_stream, warehouse, stream_dataset(spark, data_dir, "egm_csv_files"))
+    _catch_up(ingest.ingest_file_stream, warehouse, _paced(spark, data_dir, "egm_csv_files"))
     return warehouse.raw.current().rows().selectExpr(*STAMPED_COLUMNS, f"{DELIVERY} AS file_id")
 
 
 def stream_load_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart as last published, when each arriving load is ingested and built unattended."""
     warehouse = new_warehouse(spark)
+    # Not paced: a load may span several files, and must not be cut between batches.
     _catch_up(ingest.run_load_stream, warehouse, stream_dataset(spark, data_dir, "egm_load_rows"))
     return DAILY_SUMMARY.read(warehouse)
 
@@ -32,14 +36,14 @@ def stream_load_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging with the newest version of each machine-day, typed as raw rows are written."""
     warehouse = new_warehouse(spark)
-    _catch_up(staging.stage_stream, warehouse, stream_dataset(spark, data_dir, "egm_raw"))
+    _catch_up(staging.stage_stream, warehouse, _paced(spark, data_dir, "egm_raw"))
     return warehouse.staging.read()
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart of ``egm_staged``, kept live as raw rows arrive and correct days of any age."""
     warehouse = new_warehouse(spark, staging_from=data_dir)
-    _catch_up(staging.stage_stream, warehouse, stream_dataset(spark, data_dir, "egm_raw"), [DAILY_SUMMARY])
+    _catch_up(staging.stage_stream, warehouse, _paced(spark, data_dir, "egm_raw"), [DAILY_SUMMARY])
     DAILY_SUMMARY.refresh(warehouse)
     return DAILY_SUMMARY.read(warehouse)
 
@@ -47,17 +51,21 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_venue_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals per venue, added up as staged rows arrive, however late."""
     warehouse = new_warehouse(spark)
-    _catch_up(monitors.total_venue_weeks, warehouse, stream_dataset(spark, data_dir, "egm_staged"))
+    _catch_up(monitors.total_venue_weeks, warehouse, _paced(spark, data_dir, "egm_staged"))
     return warehouse.table(monitors.VENUE_WEEKLY).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of each load, counted while its rows arrive."""
     warehouse = new_warehouse(spark)
-    _catch_up(monitors.monitor_load_quality, warehouse, stream_dataset(spark, data_dir, "egm_load_rows"))
+    _catch_up(monitors.monitor_load_quality, warehouse, _paced(spark, data_dir, "egm_load_rows"))
     return warehouse.table(monitors.LOAD_QUALITY).read()
 
 
+def _paced(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_dataset(spark, data_dir, name, maxBytesPerTrigger=MAX_BATCH_BYTES)
+
+
 def _catch_up(job: Callable[..., StreamingQuery], *arguments: object) -> None:
     """Work off the backlog, then restart from the saved progress for whatever arrived in the meantime."""
     for _ in range(2):

@@ -38,8 +38,8 @@ def profile(raw: DataFrame, columns: Sequence[str] = BUSINESS_COLUMNS) -> DataFr
 
 def daily_machine_sketches(staged: DataFrame) -> DataFrame:
     """Per day, a sketch of the machines that took bets."""
-    sketch = f"hll_sketch_agg(xxhash64({', '.join(MACHINE)}), {REGISTER_BITS})"
-    return staged.where("turnover_sum > 0").groupBy("bus_date").agg(*named(machines=sketch))
+    active = staged.where("turnover_sum > 0").select("bus_date", F.xxhash64(*MACHINE).alias("machine"))
+    return active.groupBy("bus_date").agg(F.hll_sketch_agg("machine", REGISTER_BITS).alias("machines"))
 
 
 def active_machines(sketches: DataFrame, days: int = 28) -> DataFrame:

@@ -178,6 +178,13 @@ def test_an_incremental_build_does_not_read_untouched_months(warehouse, deliver,
     assert bag(VENUE_TURNOVER.read(warehouse)) == bag([("V1", 3, 2000002, 3)])
 
 
+def test_pending_rows_are_sought_only_in_the_months_written_since_even_after_a_restore(built, deliver):
+    built.raw.replace(built.raw.current().rows())
+    deliver(built, NEW_ROW)
+    pending = staging.pending_change(built).merge.added
+    assert pending.count() == 1 and all("part=2025-01-01" in name for name in pending.inputFiles())
+
+
 def test_a_merge_that_crashed_is_redone_and_leaves_untouched_months_alone(built, deliver):
     before, rows_before = built.staging.current(), bag(built.staging.read())
     deliver(built, NEW_ROW)

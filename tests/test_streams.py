@@ -12,6 +12,7 @@ from floorledger.jobs.marts import DAILY_SUMMARY, MARTS, VENUE_TURNOVER
 from floorledger.jobs.runs import RUN_LOG
 from floorledger.jobs.staging import SET_ASIDE
 from floorledger.plans import builds_sql, files_sql, streams_sql
+from floorledger.plans import streams as ready_made
 from floorledger.plans.shared_sql import judged
 from floorledger.sources.datasets import dataset_path, stream_dataset
 from floorledger.sources.warehouse import Warehouse
@@ -106,6 +107,14 @@ def test_quality_monitor(warehouse, arrivals, run_with_restarts, expected):
     assert bag(warehouse.table(monitors.LOAD_QUALITY).read()) == expected(streams_sql.LOAD_FAULTS)
 
 
+def test_a_large_backlog_is_worked_off_in_several_batches(spark, arrivals, expected, tmp_path, monkeypatch):
+    list(arrivals("egm_raw"))
+    monkeypatch.setattr(ready_made, "MAX_BATCH_BYTES", 1)
+    with patch.object(batches, "Batch", wraps=batches.Batch) as batch:
+        assert bag(ready_made.stream_staging(spark, str(tmp_path))) == expected(streams_sql.NEWEST_STAGED_ROWS)
+    assert batch.call_count == 3
+
+
 def test_a_stream_that_lost_its_progress_refuses_to_count_again(warehouse, arrivals, tmp_path, monkeypatch):
     streams = arrivals("egm_staged")
     monitors.total_venue_weeks(warehouse, next(streams)).awaitTermination()
