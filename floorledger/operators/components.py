@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size and shape."""
+"""Connected components of a graph of any size and shape, by randomised contraction (Bögeholz et al., 2020)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -17,7 +17,7 @@ def create_view(warehouse: Warehouse, layer: str, name: str, query: str) -> str:
 def create_appendable_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame) -> str:
     """Store rows as a new plain Parquet table that can be appended to, and return its full name."""
     table = _qualified(warehouse, layer, name)
-    rows.write.saveAsTable(table, format="parquet", path=f"{warehouse.root}/{warehouse.namespace(layer)}/{name}")
+    rows.write.saveAsTable(table, format="parquet", path=f"{warehouse.folder(layer)}/{name}")
     return table
 
 
@@ -47,6 +47,5 @@ def _scan_sql(table: Table) -> str:
 
 def _qualified(warehouse: Warehouse, layer: str, name: str) -> str:
     namespace = warehouse.namespace(layer)
-    location = sql_string(f"{warehouse.root}/{namespace}")
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {location}")
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {sql_string(warehouse.folder(layer))}")
     return f"`{namespace}`.`{name}`"

@@ -1,6 +1,6 @@
 """The stored tables of one installation: a folder per namespace, and in it a folder per table."""
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, fields
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -33,6 +33,10 @@ class Namespaces:
     marts: str = "marts"
     audit: str = "audit"
 
+    def __post_init__(self) -> None:
+        if self.raw == self.staging:
+            raise ValueError("Raw and staging need different namespaces, because their tables have the same name.")
+
     @classmethod
     def prefixed(cls, prefix: str) -> "Namespaces":
         """The usual names behind a prefix, such as ``analytics_marts``."""
@@ -63,6 +67,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.namespaces = namespaces
+        self._files = FileSystem(spark, self.root)
         self._tables: dict[str, Table] = {}
 
     @property
@@ -79,18 +84,21 @@ class Warehouse:
         """The name that this warehouse gives a layer."""
         return getattr(self.namespaces, layer)
 
+    def folder(self, layer: str) -> str:
+        """The absolute path of a layer's namespace."""
+        return self._files.absolute(f"{self.root}/{self.namespace(layer)}")
+
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes. Each job declares the tables that it owns."""
-        path = f"{self.root}/{self.namespace(spec.layer)}/{spec.name}"
+        path = f"{self.folder(spec.layer)}/{spec.name}"
         if path not in self._tables or self._tables[path].schema != spec.schema:
             self._tables[path] = Table(self.spark, path, spec.schema, spec.part_sql)
         return self._tables[path]
 
     def superseded_folders(self) -> list[str]:
         """The data folders, of every table there is, that no current version uses. Ask while nothing writes."""
-        files = FileSystem(self.spark, self.root)
-        namespaces = [f"{self.root}/{name}" for name in set(astuple(self.namespaces))]
-        paths = [f"{folder}/{name}" for folder in namespaces if files.exists(folder) for name in files.names(folder)]
+        namespaces = filter(self._files.exists, {self.folder(layer.name) for layer in fields(Namespaces)})
+        paths = [f"{folder}/{name}" for folder in namespaces for name in self._files.names(folder)]
         return sorted(folder for path in paths for folder in Table(self.spark, path, StructType()).superseded_folders())
 
     def checkpoint_path(self, stream: str) -> str:

@@ -139,6 +139,11 @@ def test_tables_are_named_in_the_callers_namespace(spark, tmp_path, rows):
     assert bag(spark.table("board.stock")) == bag([(2,)])
 
 
+def test_raw_cannot_be_given_the_namespace_of_staging():
+    with pytest.raises(ValueError, match="different namespaces"):
+        Namespaces(raw="staging")
+
+
 def test_a_database_table_is_replaced_and_keeps_text_exactly(spark, rows, monkeypatch):
     monkeypatch.setenv(jdbc.ENVIRONMENT["url"], "jdbc:derby:memory:storage_test;create=true")
     database = Database.from_environment()
