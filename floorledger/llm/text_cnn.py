@@ -103,22 +103,30 @@ def train_cnn(
     network: TextCnn, texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, random: np.random.Generator
 ) -> None:
     """Train in place, drawing both classes equally often: Adam for the dense weights, plain steps for embeddings."""
-    optimizer = Adam(network.dense_weights, rate=0.02, steps=steps)
+    optimizer = Adam(network.dense_weights, rate=0.05, steps=steps)
     odds = 1 / np.bincount(labels)[labels]
     for _ in range(steps if len(texts) else 0):
         drawn = random.choice(len(texts), _TEXTS_PER_STEP, p=odds / odds.sum())
         dense, winners, sparse = zip(*(network.gradients(network.rows(texts[n]), int(labels[n])) for n in drawn))
         optimizer.step([np.mean(gradients, axis=0) for gradients in zip(*dense)])
-        np.subtract.at(network.embeddings, np.stack(winners, axis=1), 0.01 / _TEXTS_PER_STEP * np.stack(sparse))
+        np.subtract.at(network.embeddings, np.stack(winners, axis=1), 0.05 / _TEXTS_PER_STEP * np.stack(sparse))
         network.embeddings[-1] = 0
 
 
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shared buckets, each with a cautious estimate (Wilson, z = 3) of the positive share of its texts."""
+    """The shared buckets, and by how much more often than usual the texts that hold each are positive.
+
+    Among many rare words, some are in positive texts only by chance. So the excess counts only as far as its
+    log-likelihood ratio stands out from what that many buckets would show anyway.
+    """
     distinct = [np.unique(text) for text in texts]
     nothing = np.empty(0, np.uint32)
     buckets, seen = np.unique(np.concatenate([nothing, *distinct]), return_counts=True)
     in_positives = np.concatenate([nothing, *(found for found, label in zip(distinct, labels) if label)])
     hits = np.bincount(buckets.searchsorted(in_positives), minlength=len(buckets))
-    lower = (hits + 4.5 - 3 * np.sqrt(hits * (seen - hits) / seen + 2.25)) / (seen + 9)
-    return buckets[seen > 1], lower[seen > 1]
+    buckets, seen, hits = buckets[seen > 1], seen[seen > 1], hits[seen > 1]
+
+    usual = (hits.sum() + 1) / (seen.sum() + 2)
+    share = (hits + 0.1 * usual) / (seen + 0.1)
+    log_ratio = hits * np.log(share / usual) + (seen - hits) * np.log((1 - share) / (1 - usual))
+    return buckets, np.maximum(share - usual, 0) * sigmoid(log_ratio - np.log1p(len(buckets)))

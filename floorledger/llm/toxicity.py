@@ -1,7 +1,9 @@
 """Scoring whole texts for toxicity with a convolutional network and a threshold for each language."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,14 @@ _PROFILE_BUCKETS = 1 << 14
 _CALIBRATE_ONE_IN = 5
 
 
+class Example(NamedTuple):
+    """A labelled text, as its hashed words."""
+
+    hashed: np.ndarray
+    toxic: bool
+    lang: str | None
+
+
 @dataclass(frozen=True)
 class StemProfiles:
     """How often each language uses each stem. It tells from the text alone which threshold applies."""
@@ -24,11 +34,11 @@ class StemProfiles:
     log_shares: np.ndarray
 
     @classmethod
-    def counted(cls, texts: Sequence[np.ndarray], given: Sequence[str | None]) -> "StemProfiles":
+    def counted(cls, examples: Sequence[Example]) -> "StemProfiles":
         """Count the stems of the texts whose language is given."""
-        languages = sorted(set(given) - {None})
+        languages = sorted({example.lang for example in examples} - {None})
         counts = np.full((_PROFILE_BUCKETS, len(languages)), 0.1)
-        for hashed, language in zip(texts, given):
+        for hashed, _, language in examples:
             if language is not None:
                 np.add.at(counts[:, languages.index(language)], hashed[1] % _PROFILE_BUCKETS, 1)
         return cls(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
@@ -63,31 +73,30 @@ def fit_toxicity_model(
     max_bytes: int = 24 << 20,
     widths: Sequence[int] = (1, 2, 3),
     size: int = 8,
-    steps: int = 300,
+    steps: int = 200,
     seed: int = 1,
 ) -> ToxicityModel:
     """Train on a sample of at most ``max_rows`` rows and ``max_bytes`` of text.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). The ``lang`` of ``docs`` only teaches the model to recognise
-    languages, and may be null. Near copies within the sample count once. One text in five is kept from the network
-    and sets the thresholds. Rows without an id, a text or a label are left out; if that is all of them, every text
-    gets the same low score.
+    languages, and may be null. Near copies within the sample count once. One text in five takes no part in the gradient
+    steps and sets the thresholds instead. Rows without an id, a text or a label are left out; if that is all of
+    them, every text gets the same low score.
     """
     judged = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).where("toxic IS NOT NULL")
     sample = training_sample(docs.select("doc_id", "text", "lang"), judged, max_rows, max_bytes)
     examples = list(_without_copies(sample))
-    profiles = StemProfiles.counted([hashed for hashed, _, _ in examples], [lang for _, _, lang in examples])
-    held_back = examples[_CALIBRATE_ONE_IN - 1 :: _CALIBRATE_ONE_IN]
-    del examples[_CALIBRATE_ONE_IN - 1 :: _CALIBRATE_ONE_IN]
+    profiles = StemProfiles.counted(examples)
+    texts, classes = [example.hashed for example in examples], np.array([example.toxic for example in examples], int)
+    learned = np.flatnonzero(np.arange(len(examples)) % _CALIBRATE_ONE_IN)
 
     random = np.random.default_rng(seed)
-    texts, classes = [hashed for hashed, _, _ in examples], np.array([toxic for _, toxic, _ in examples], np.intp)
     network = untrained_cnn(texts, classes, widths, size, random)
-    train_cnn(network, texts, classes, steps, random)
+    train_cnn(network, [texts[place] for place in learned], classes[learned], steps, random)
 
-    outcomes: dict[str | None, list[tuple[float, bool]]] = {}
-    for hashed, toxic, _ in held_back:
-        outcomes.setdefault(profiles.guess(hashed), []).append((network.logit(hashed), toxic))
+    outcomes = defaultdict(list)
+    for example in examples[::_CALIBRATE_ONE_IN]:
+        outcomes[profiles.guess(example.hashed)].append((network.logit(example.hashed), example.toxic))
     thresholds = {language: calibrated_threshold(*np.array(pairs).T) for language, pairs in outcomes.items()}
     return ToxicityModel(network, profiles, thresholds)
 
@@ -110,16 +119,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def calibrated_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The shift of the logits that makes the labels likeliest, drawn towards 0 where there are few examples."""
-    low, high = -20.0, 20.0
-    for _ in range(40):
-        middle = (low + high) / 2
-        too_many = (sigmoid(logits - middle) - labels).sum() > 0.25 * middle
-        low, high = (middle, high) if too_many else (low, middle)
-    return low
+    """The threshold with the fewest errors, counted softly so that it keeps its distance from both classes.
+
+    A slight pull towards 0 decides where the examples do not.
+    """
+    tried = np.linspace(-10, 10, 201)
+    errors = sigmoid((tried[:, None] - logits) * (2 * labels - 1) * 2).sum(axis=1)
+    return float(tried[np.argmin(errors + 0.1 * tried**2)])
 
 
-def _without_copies(sample: Sequence[Row]) -> Iterator[tuple[np.ndarray, bool, str | None]]:
+def _without_copies(sample: Sequence[Row]) -> Iterator[Example]:
     """Skip a text if most of a sketch of its word trigrams was seen under the same label.
 
     Otherwise every rare word of a much copied toxic text would look like an insult.
@@ -130,5 +139,5 @@ def _without_copies(sample: Sequence[Row]) -> Iterator[tuple[np.ndarray, bool, s
         trigrams = (hashed[0, :-2] * np.uint32(0x9E3779B1) + hashed[0, 1:-1]) * np.uint32(0x9E3779B1) + hashed[0, 2:]
         sketch = {(row.toxic, trigram) for trigram in np.unique(trigrams)[:16].tolist()}
         if 2 * len(sketch & seen) <= len(sketch):
-            yield hashed, row.toxic, row.lang
+            yield Example(hashed, row.toxic, row.lang)
         seen |= sketch
