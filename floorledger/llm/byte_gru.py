@@ -10,18 +10,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from floorledger.llm.training import sigmoid
-
 PADDING = 256
 _CODES = PADDING + 1
 
 
 def cut_into_windows(texts: Sequence[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of the texts as padded windows (W, P), and the number of the text that each window belongs to."""
+    """All bytes of the texts, A to Z in lower case, as padded windows (W, P), and the text that each belongs to."""
     counts = np.array([-(-len(text) // length) for text in texts], np.int64)
     codes = np.full(counts.sum() * length, PADDING, np.int16)
     for text, start in zip(texts, (np.cumsum(counts) - counts) * length):
-        codes[start : start + len(text)] = np.frombuffer(text, np.uint8)
+        codes[start : start + len(text)] = np.frombuffer(text.lower(), np.uint8)
     return codes.reshape(-1, length), np.repeat(np.arange(len(texts)), counts)
 
 
@@ -91,10 +89,13 @@ class ByteGru:
         """For each step, the new state and what backpropagation needs of the gates, each (D, W, H)."""
         state = np.zeros((*rows.shape[1:], self.inputs.shape[2]), self.inputs.dtype)
         for row in rows:
-            given, recalled = self.inputs.take(row, axis=1), state @ self.recurrent
-            update, reset = sigmoid(given[:2] + recalled[:2])
-            # This is tanh, which NumPy computes at half the speed.
-            candidate = 2 * sigmoid(2 * (given[2] + reset * recalled[2])) - 1
+            gates, recalled = self.inputs.take(row, axis=1), state @ self.recurrent
+            update, reset, candidate = gates
+            gates[:2] += recalled[:2]
+            _squash(gates[:2], 1)
+            candidate += reset * recalled[2]
+            _squash(candidate, 2)
+            candidate -= 1
             state = state + update * (candidate - state)
             yield state, update, reset, candidate, recalled[2]
 
@@ -110,6 +111,15 @@ class ByteGru:
         return sums.reshape(gates, hidden, size).swapaxes(1, 2).astype(self.inputs.dtype)
 
 
+def _squash(values: np.ndarray, scale: int) -> None:
+    """Set values to ``scale * sigmoid(scale * values)``. For 2 that is tanh + 1, at twice the speed of NumPy's."""
+    values *= -scale
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(scale, values, out=values)
+
+
 def _in_both_directions(windows: np.ndarray) -> np.ndarray:
     """The rows of the input weights that each step reads (P, D, W)."""
     return np.ascontiguousarray(np.stack([windows.T, windows.T[::-1] + _CODES], axis=1), np.intp)

@@ -14,7 +14,7 @@ from floorledger.llm.training import Adam, training_sample
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 512
 _WINDOWS_PER_STEP = 48
 _PREDICTION = "lang_pred string, score double, agreement double"
 
@@ -50,7 +50,7 @@ def fit_language_model(
     labelled: DataFrame,
     max_rows: int = 4_000,
     max_bytes: int = 16 << 20,
-    hidden: int = 12,
+    hidden: int = 8,
     steps: int = 150,
     seed: int = 1,
 ) -> LanguageModel:
