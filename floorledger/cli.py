@@ -7,25 +7,27 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from floorledger.functions.casts import register_sql_functions
-from floorledger.jobs import file_ingest, quality, repair, runs, staging
+from floorledger.functions.casts import Typing, register_sql_functions
+from floorledger.functions.expressions import sql_string
+from floorledger.jobs import file_ingest, quality, repair, runs, staging, watch
 from floorledger.jobs.build import OFFENDING_ROWS, build, tally
 from floorledger.jobs.marts import MARTS
 from floorledger.operators.checks import ERROR
 from floorledger.session import get_session, local_table
-from floorledger.sources import catalog, jdbc
+from floorledger.sources import jdbc
 from floorledger.sources.scratch import scratch_scope
 from floorledger.sources.warehouse import RAW, STAGING, Namespaces, Warehouse
-from floorledger.streaming.ingest import watch_drop_folder
 
 SHOWN_ROWS = 50
 
-_AUDIT = (file_ingest.FILE_LOG, runs.RUN_LOG, OFFENDING_ROWS, staging.SET_ASIDE, repair.PURGED, repair.QUARANTINE)
-_TABLES = (RAW, STAGING, *(mart.spec for mart in MARTS), *_AUDIT)
+_LOGS = (file_ingest.FILE_LOG, runs.RUN_LOG, watch.WATCH_LOG)
+_SIDE_TABLES = (OFFENDING_ROWS, runs.LATE_ROWS, staging.SET_ASIDE, repair.PURGED, repair.QUARANTINE)
+_TABLES = (RAW, STAGING, *(mart.spec for mart in MARTS), *_LOGS, *_SIDE_TABLES)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -49,7 +51,8 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Check raw, update staging, check it, and publish the marts."""
-    report = build(warehouse, full_refresh=options.full_refresh, incremental=options.incremental)
+    typing = _typing(warehouse, options)
+    report = build(warehouse, full_refresh=options.full_refresh, incremental=not options.rescan, typing=typing)
     report.save_offending_rows(warehouse)
     report.to_dataframe(warehouse.spark).show(len(report.steps), truncate=False)
     print(report.tally)
@@ -65,9 +68,15 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Ingest and build whatever is new in a drop folder."""
-    builder = partial(build, incremental=options.incremental)
-    watch_drop_folder(warehouse, options.folder, options.every, builder).awaitTermination()
-    return True
+    builder = partial(build, typing=_typing(warehouse, options))
+    if options.every:
+        (every,) = warehouse.spark.sql(f"SELECT INTERVAL {sql_string(options.every)}").first()
+        file_runs = watch.watch(warehouse, options.folder, every, builder)
+    else:
+        file_runs = [watch.catch_up(warehouse, options.folder, builder)]
+    for run in file_runs:
+        print(f"{run.files_loaded} files loaded, {run.files_rejected} rejected; build: {run.report.tally}")
+    return run.ok
 
 
 def _check(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
@@ -86,36 +95,35 @@ def _purge(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
     return True
 
 
-def _quarantine(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
+def _quarantine(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Move all raw rows that block a build to audit.quarantine, and build from the rest."""
-    report = repair.quarantine_and_build(warehouse)
+    report = repair.quarantine_and_build(warehouse, _typing(warehouse, options))
     print(report.tally)
     return report.ok
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Show the result of a query on tables such as marts.daily_summary."""
-    register_sql_functions(warehouse.spark)
+    register_sql_functions(warehouse.spark, staging.typing_of(warehouse).date_formats)
     for spec in _TABLES:
-        catalog.register(warehouse, spec)
+        warehouse.register(spec)
     warehouse.spark.sql(options.query).show(SHOWN_ROWS, truncate=False)
     return True
 
 
 def _export(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
-    """Copy the published marts to the relational database that the environment names."""
+    """Copy the published marts, all or none, to the relational database that the environment names."""
     database = jdbc.Database.from_environment()
     if database is None:
         print(f"Set {jdbc.ENVIRONMENT['url']}.", file=sys.stderr)
         return False
-    for mart in MARTS:
-        database.replace_table(mart.name, mart.read(warehouse))
+    database.replace_tables({mart.name: mart.read(warehouse) for mart in MARTS})
     return True
 
 
 def _compact(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
     """Rewrite raw, staging and the logs in few, large files. Run it while nothing else writes."""
-    for spec in (RAW, STAGING, file_ingest.FILE_LOG, runs.RUN_LOG):
+    for spec in (RAW, STAGING, *_LOGS):
         if warehouse.table(spec).exists():
             warehouse.table(spec).compact()
     return True
@@ -128,6 +136,11 @@ def _superseded(warehouse: Warehouse, _options: argparse.Namespace) -> bool:
     return True
 
 
+def _typing(warehouse: Warehouse, options: argparse.Namespace) -> Typing:
+    given = {setting.name: getattr(options, setting.name) for setting in fields(Typing)}
+    return replace(staging.typing_of(warehouse), **{name: value for name, value in given.items() if value is not None})
+
+
 def _load(warehouse: Warehouse, path: str) -> file_ingest.Ingest:
     ingest = file_ingest.ingest_csv(warehouse, path)
     ingest.report().orderBy(*ingest.order).drop("file_id", "arrived_at").show(SHOWN_ROWS, truncate=False)
@@ -139,17 +152,21 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "the drop folder"},
     "--every": {"help": "keep watching at this interval, such as '5 minutes', instead of ending when caught up"},
     "--full-refresh": {"action": "store_true", "help": "stage the whole raw table again"},
-    "--incremental": {"action": "store_true", "help": "check only changed months and adjust the marts in place"},
+    "--rescan": {"action": "store_true", "help": "check and sum all months again, not only those that changed"},
+    "--date-formats": {"nargs": "+", "help": "the spellings of a business date, such as yyyy-M-d d/M/yyyy"},
+    "--money-precision": {"type": int, "help": "how many digits an amount of money may have"},
+    "--money-scale": {"type": int, "help": "how many of them follow the point"},
     "query": {"help": "Spark SQL"},
 }
+_TYPING_OPTIONS = ("--date-formats", "--money-precision", "--money-scale")
 _COMMANDS = {
     "ingest": (_ingest, ["--csv"]),
-    "build": (_build, ["--full-refresh", "--incremental"]),
-    "run": (_run, ["--csv", "--full-refresh", "--incremental"]),
-    "watch": (_watch, ["--folder", "--every", "--incremental"]),
+    "build": (_build, ["--full-refresh", "--rescan", *_TYPING_OPTIONS]),
+    "run": (_run, ["--csv", "--full-refresh", "--rescan", *_TYPING_OPTIONS]),
+    "watch": (_watch, ["--folder", "--every", *_TYPING_OPTIONS]),
     "check": (_check, []),
     "purge": (_purge, []),
-    "quarantine": (_quarantine, []),
+    "quarantine": (_quarantine, _TYPING_OPTIONS),
     "sql": (_sql, ["query"]),
     "export": (_export, []),
     "compact": (_compact, []),

@@ -8,7 +8,9 @@ of them depends on the session's time zone or locale.
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +66,9 @@ def date_sql(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
     )
     numbers = ", ".join(f"'{name}', '{number}'" for number, name in enumerate(MONTH_NAMES, 1))
     named_month = f"try_element_at(map('', '', {numbers}), lower(regexp_extract({text}, '[A-Za-z]{{3}}', 0)))"
+    shortcut = f"WHEN {text} RLIKE r'{ISO_DATE}' THEN {text}" if formats[0] in ("yyyy-M-d", "yyyy-MM-dd") else ""
     return (
-        f"try_cast(CASE WHEN {text} RLIKE r'{ISO_DATE}' THEN {text} WHEN {text} RLIKE r'{spelling}' "
+        f"try_cast(CASE {shortcut} WHEN {text} RLIKE r'{spelling}' "
         f"THEN regexp_replace({text}, r'{spelling}', concat('{year}-', {named_month}, '{month}-{day}')) END AS DATE)"
     )
 
@@ -84,24 +87,44 @@ def whole_number_sql(text: str) -> str:
     return f"try_cast({decimal_sql(text, DecimalType(19, 0))} AS BIGINT)"
 
 
-# For each column that staging types: SQL for its typed value, null where the text cannot be read.
-TYPED_SQL = {
-    "bus_date": date_sql("bus_date"),
-    "turnover_sum": decimal_sql("turnover_sum"),
-    "gmp_sum": decimal_sql("gmp_sum"),
-    "games_played_sum": whole_number_sql("games_played_sum"),
-}
+@dataclass(frozen=True)
+class Typing:
+    """How a build reads text: the spellings of a date, of which the first that fits counts, and the digits of money."""
+
+    date_formats: tuple[str, ...] = DATE_FORMATS
+    money_precision: int = MONEY.precision
+    money_scale: int = MONEY.scale
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "date_formats", tuple(self.date_formats))
+        if not (self.date_formats and 0 <= self.money_scale <= self.money_precision <= 38):
+            raise ValueError("Typing needs a date format, and 0 <= money_scale <= money_precision <= 38.")
+
+    @cached_property
+    def sql(self) -> dict[str, str]:
+        """For each column that staging types: SQL for its typed value, null where the text cannot be read."""
+        money = DecimalType(self.money_precision, self.money_scale)
+        return {
+            "bus_date": date_sql("bus_date", self.date_formats),
+            "turnover_sum": decimal_sql("turnover_sum", money),
+            "gmp_sum": decimal_sql("gmp_sum", money),
+            "games_played_sum": whole_number_sql("games_played_sum"),
+        }
+
+
+STANDARD_TYPING = Typing()
+TYPED_SQL = STANDARD_TYPING.sql
 
 
-def safe_cast(name: str) -> Column:
+def safe_cast(name: str, typing: Typing = STANDARD_TYPING) -> Column:
     """The typed value of the text column ``name``, or null if it cannot be read."""
-    return F.expr(TYPED_SQL[name])
+    return F.expr(typing.sql[name])
 
 
-def strict_cast(name: str) -> Column:
+def strict_cast(name: str, typing: Typing = STANDARD_TYPING) -> Column:
     """The typed value of the text column ``name``. Null stays null and unreadable text fails the job."""
     failure = f"raise_error(concat('cannot type {name}: ', {name}))"
-    return F.expr(f"CASE WHEN {name} IS NOT NULL THEN coalesce({TYPED_SQL[name]}, {failure}) END")
+    return F.expr(f"CASE WHEN {name} IS NOT NULL THEN coalesce({typing.sql[name]}, {failure}) END")
 
 
 def is_number_text(text: Column) -> Column:

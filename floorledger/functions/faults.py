@@ -6,7 +6,7 @@ Each value is judged on its own, so a row can have several faults. No condition
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorledger.functions.casts import TYPED_SQL
+from floorledger.functions.casts import STANDARD_TYPING, Typing
 from floorledger.schema import MAX_PLAUSIBLE_GAMES, MEASURES, REQUIRED_VALUES
 
 _FAULTS = {
@@ -22,18 +22,19 @@ _FAULTS = {
 BLOCKING_FAULTS = ("null_maker", "invalid_date", "unreadable_measure", "negative_measure")
 
 
-def with_faults(rows: DataFrame) -> DataFrame:
+def with_faults(rows: DataFrame, typing: Typing = STANDARD_TYPING) -> DataFrame:
     """Add one boolean column per fault, typing each value once."""
-    typed = rows.selectExpr("*", *[f"{sql} AS _typed_{name}" for name, sql in TYPED_SQL.items()])
+    typed = rows.selectExpr("*", *[f"{sql} AS _typed_{name}" for name, sql in typing.sql.items()])
     flags = [F.expr(condition).alias(fault) for fault, condition in _FAULTS.items()]
     return typed.select(*rows.columns, *flags)
 
 
-def unreadable_sql(name: str) -> str:
+def unreadable_sql(name: str, typing: Typing = STANDARD_TYPING) -> str:
     """SQL for whether the column holds text that cannot be typed. A null is not unreadable."""
-    return f"{name} IS NOT NULL AND {TYPED_SQL[name]} IS NULL"
+    return f"{name} IS NOT NULL AND {typing.sql[name]} IS NULL"
 
 
-def is_untypable() -> Column:
+def is_untypable(typing: Typing = STANDARD_TYPING) -> Column:
     """Whether the row has an invalid date or an unreadable measure, and so cannot be staged."""
-    return F.expr(" OR ".join([f"{TYPED_SQL['bus_date']} IS NULL", *map(unreadable_sql, MEASURES)]))
+    unreadable = [unreadable_sql(name, typing) for name in MEASURES]
+    return F.expr(" OR ".join([f"{typing.sql['bus_date']} IS NULL", *unreadable]))

@@ -1,8 +1,8 @@
 """The quality-gated build from raw through staging to the marts.
 
 It has five stages: raw checks, the staging model, staging checks, the mart models and mart checks. Each
-layer is checked whole, after it is written and before it is used. An error skips all later stages, whose
-tables keep their contents; a warning stops nothing.
+layer is checked whole, after it is written and before it is used. An error skips all that depends on it, and
+those tables keep their contents; a warning stops nothing. The marts do not depend on each other.
 """
 
 import logging
@@ -16,14 +16,16 @@ from pyspark.errors import ArithmeticException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorledger.functions.casts import Typing
 from floorledger.jobs import staging
-from floorledger.jobs.marts import MARTS, ChecksFailed
-from floorledger.jobs.quality import Gates, check_changed_parts
-from floorledger.operators.checks import ERROR, LABELS, PASS, WARN, Check, offending_rows, run_checks
+from floorledger.jobs.figures import FIGURE_TYPES, Figures, figures_of
+from floorledger.jobs.marts import MARTS, ChecksFailed, Mart
+from floorledger.jobs.quality import Failures, Gates, count_stored
+from floorledger.operators.checks import ERROR, LABELS, PASS, WARN, Check, offending_rows
 from floorledger.schema import TEXT, WHOLE, struct_of
 from floorledger.session import local_table, side_by_side
 from floorledger.sources.table import Version
-from floorledger.sources.warehouse import TableSpec, Warehouse
+from floorledger.sources.warehouse import RAW, STAGING, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,7 @@ SKIP = "skip"
 MODEL = "model"
 
 STEP_TYPES = {"table_name": TEXT, "step": TEXT, "column_name": TEXT, "failures": WHOLE, "status": TEXT}
+MEASURED_STEP_TYPES = STEP_TYPES | FIGURE_TYPES
 
 # The rows that failed a check in the build that was saved last, as JSON, since tables differ in shape.
 OFFENDING_ROWS = TableSpec(
@@ -61,10 +64,11 @@ def tally(statuses: Iterable[str]) -> dict[str, int]:
 
 @dataclass
 class BuildReport:
-    """Every step of a build, and for each table with failed checks, the version checked and those checks."""
+    """Every step of a build, and for each table with failed checks, the version checked and what they found."""
 
     steps: list[Step] = field(default_factory=list)
-    failed_checks: dict[str, tuple[Version, list[Check]]] = field(default_factory=dict)
+    failed_checks: dict[str, tuple[Version, list[Failures]]] = field(default_factory=dict)
+    figures: dict[str, Figures] = field(default_factory=dict)
 
     @property
     def ok(self) -> bool:
@@ -76,6 +80,12 @@ class BuildReport:
         """The number of steps by status."""
         return tally(step.status for step in self.steps)
 
+    @property
+    def measured_steps(self) -> list[tuple]:
+        """The steps, each followed by the figures of its table if it is a model that was measured."""
+        by_model = {(name, MODEL): figures for name, figures in self.figures.items()}
+        return [(*step, *by_model.get((step.table_name, step.step), Figures())) for step in self.steps]
+
     def raise_on_error(self) -> None:
         """Raise :class:`ChecksFailed` unless the build is :attr:`ok`."""
         if not self.ok:
@@ -83,8 +93,7 @@ class BuildReport:
 
     def offending_rows(self, table_name: str) -> DataFrame:
         """The rows behind a table's warnings and errors, as they were when the table was checked."""
-        version, checks = self.failed_checks[table_name]
-        return offending_rows(version.rows(), checks)
+        return _offenders(*self.failed_checks[table_name])
 
     def save_offending_rows(self, warehouse: Warehouse, severities: Collection[str] = (ERROR,)) -> None:
         """Replace the audit table of offending rows with this build's, for whoever has to fix them.
@@ -92,9 +101,9 @@ class BuildReport:
         Warnings are left out by default: they never go away, so every build would search all history for them.
         """
         rows = local_table(warehouse.spark, [], OFFENDING_ROWS.schema)
-        for name, (version, checks) in self.failed_checks.items():
-            if chosen := [check for check in checks if check.severity in severities]:
-                found = offending_rows(version.rows(), chosen)
+        for name, (version, failed) in self.failed_checks.items():
+            if chosen := [failures for failures in failed if failures.check.severity in severities]:
+                found = _offenders(version, chosen)
                 values = F.to_json(F.struct(*found.drop(*LABELS).columns))
                 rows = rows.union(found.select(F.lit(name), *LABELS, values))
         warehouse.table(OFFENDING_ROWS).replace(rows)
@@ -104,75 +113,109 @@ class BuildReport:
         return local_table(spark, self.steps, struct_of(**STEP_TYPES))
 
 
+Builder = Callable[[Warehouse], BuildReport]
+
+
+def bootstrap(warehouse: Warehouse) -> dict[str, str]:
+    """Give raw, staging and the marts their names in the catalog, empty if they were never written.
+
+    Every later write keeps the names current. They are returned by what a build report calls each table.
+    """
+    specs = {"raw": RAW, "staging": STAGING, **{mart.name: mart.spec for mart in MARTS}}
+    return {name: warehouse.register(spec) for name, spec in specs.items()}
+
+
 def build(
-    warehouse: Warehouse, gates: Gates = Gates(), full_refresh: bool = False, incremental: bool = False
+    warehouse: Warehouse,
+    gates: Gates = Gates(),
+    full_refresh: bool = False,
+    incremental: bool = True,
+    typing: Typing | None = None,
 ) -> BuildReport:
     """Build once from the raw table as it stands now. Check ``ok`` on the result, or call ``raise_on_error``.
 
-    Staging takes only the raw rows written since it last advanced, unless ``full_refresh``. With
-    ``incremental`` the checks read only the months that changed and the marts are adjusted rather than
-    rebuilt. The outcome is the same, but the cost no longer grows with the length of the history.
+    Staging takes only the raw rows written since it last advanced, unless ``full_refresh``. The checks read only
+    the months that changed, and the marts are adjusted by those, so the cost does not grow with the history.
+    Without ``incremental`` both read everything, with the same outcome.
+
+    ``typing`` sets the date formats and the precision of money for checks, staging and marts alike. The warehouse
+    keeps it for later builds, and changing it stages everything again.
     A build that is stopped at any point can simply be run again.
     """
     run = _Build(warehouse, incremental)
     # Pinned, so that a load published meanwhile is not staged unchecked.
-    raw, change = warehouse.raw.current(), None
-
-    def stage_rows() -> None:
-        nonlocal change
-        if full_refresh:
-            staging.full_refresh(warehouse, raw=raw)
-        else:
-            change = staging.merge_pending(warehouse, raw=raw)
+    raw, typing_so_far = warehouse.raw.current(), staging.typing_of(warehouse)
+    typing = typing or typing_so_far
 
-    run.check({"raw": (raw, gates.raw)})
-    run.write({"staging": stage_rows})
-    run.check({"staging": (warehouse.staging.current(), gates.staging)})
-    run.write({mart.name: partial(mart.refresh, warehouse, change if incremental else None) for mart in MARTS})
-    run.check({mart.name: (warehouse.table(mart.spec).current(), mart.checks) for mart in MARTS})
+    run.check("raw", raw, gates.following(typing).raw)
+    if full_refresh or typing != typing_so_far:
+        run.write("staging", partial(staging.full_refresh, warehouse, raw=raw, typing=typing))
+    else:
+        run.write("staging", partial(staging.merge_pending, warehouse, raw=raw))
+    run.check("staging", warehouse.staging.current(), gates.staging)
+    run.publish(MARTS)
 
     log.log(logging.INFO if run.report.ok else logging.ERROR, "Build finished: %s", run.report.tally)
     return run.report
 
 
+def measured_build(warehouse: Warehouse, builder: Builder = build) -> BuildReport:
+    """Build, and add to the report the size and turnover of every table whose model passed."""
+    report = builder(warehouse)
+    names = [step.table_name for step in report.steps if (step.step, step.status) == (MODEL, PASS)]
+    report.figures = figures_of(warehouse, names)
+    return report
+
+
+def _offenders(version: Version, failed: Sequence[Failures]) -> DataFrame:
+    parts = {part for failures in failed for part in failures.parts}
+    return offending_rows(version.rows(parts), [failures.check for failures in failed])
+
+
 class _Build:
-    """Runs the tables of a stage side by side, or records them as skipped once a stage has failed."""
+    """Runs a chain of steps, and records them as skipped once one has failed."""
 
-    def __init__(self, warehouse: Warehouse, incremental: bool):
+    def __init__(self, warehouse: Warehouse, incremental: bool, blocked: bool = False):
         self.warehouse = warehouse
-        self.spark = warehouse.spark
         self.incremental = incremental
         self.report = BuildReport()
+        self._blocked_upstream = blocked
 
-    def check(self, suites: dict[str, tuple[Version, Sequence[Check]]]) -> None:
-        if self.report.ok:
-            results = side_by_side(self.spark, [partial(self._check, name, *suite) for name, suite in suites.items()])
-        else:
-            results = [[Step(name, one.name, one.column) for one in checks] for name, (_, checks) in suites.items()]
-        self.report.steps += [step for steps in results for step in steps]
-
-    def write(self, models: dict[str, Callable[[], object]]) -> None:
-        if self.report.ok:
-            self.report.steps += side_by_side(self.spark, [partial(self._write, *model) for model in models.items()])
-        else:
-            self.report.steps += [Step(name, MODEL) for name in models]
-
-    def _check(self, name: str, version: Version, checks: Sequence[Check]) -> list[Step]:
-        if self.incremental:
-            results = check_changed_parts(self.warehouse, name, version, checks).collect()
-        else:
-            results = run_checks(version.rows(), checks).collect()
-        found = {(row.check_name, row.column_name, row.severity): (row.failures, row.status) for row in results}
-        steps = [Step(name, one.name, one.column, *found[one.name, one.column, one.severity]) for one in checks]
-        if failed := [check for check, step in zip(checks, steps) if step.failures]:
+    @property
+    def blocked(self) -> bool:
+        return self._blocked_upstream or not self.report.ok
+
+    def check(self, name: str, version: Version, checks: Sequence[Check]) -> None:
+        if self.blocked:
+            self.report.steps += [Step(name, check.name, check.column) for check in checks]
+            return
+        found = count_stored(self.warehouse, name, version, checks, self.incremental)
+        for check, count, _ in found:
+            self.report.steps.append(Step(name, check.name, check.column, count, check.severity if count else PASS))
+        if failed := [failures for failures in found if failures.total]:
             self.report.failed_checks[name] = (version, failed)
-        return steps
-
-    @staticmethod
-    def _write(name: str, model: Callable[[], object]) -> Step:
-        try:
-            model()
-        except _DATA_ERRORS as error:
-            log.error("Model %s failed: %s", name, error)
-            return Step(name, MODEL, status=ERROR)
-        return Step(name, MODEL, status=PASS)
+
+    def write(self, name: str, model: Callable[[], object]) -> None:
+        status = SKIP
+        if not self.blocked:
+            try:
+                model()
+                status = PASS
+            except _DATA_ERRORS as error:
+                log.error("Model %s failed: %s", name, error)
+                status = ERROR
+        self.report.steps.append(Step(name, MODEL, status=status))
+
+    def publish(self, marts: Sequence[Mart]) -> None:
+        """Write and check each mart in a chain of its own, side by side."""
+        reports = side_by_side(self.warehouse.spark, [partial(self._publish, mart) for mart in marts])
+        self.report.steps += [report.steps[0] for report in reports]
+        for report in reports:
+            self.report.steps += report.steps[1:]
+            self.report.failed_checks |= report.failed_checks
+
+    def _publish(self, mart: Mart) -> BuildReport:
+        chain = _Build(self.warehouse, incremental=False, blocked=self.blocked)
+        chain.write(mart.name, partial(mart.refresh if self.incremental else mart.rebuild, self.warehouse))
+        chain.check(mart.name, self.warehouse.table(mart.spec).current(), mart.checks)
+        return chain.report

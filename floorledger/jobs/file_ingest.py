@@ -6,8 +6,8 @@ loading them one by one in order of arrival would have.
 """
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,13 +23,16 @@ from floorledger.sources import csv_files
 from floorledger.sources.drop_folder import read_drop
 from floorledger.sources.scratch import materialize
 from floorledger.sources.table import Version, parts_of
-from floorledger.sources.warehouse import RAW_MONTH, TableSpec, Warehouse
+from floorledger.sources.warehouse import RAW, RAW_MONTH, TableSpec, Warehouse
+
+REJECTED = "rejected"
 
 # Every file ever offered, with its status: loaded, or the reason why it was rejected.
 FILE_LOG = TableSpec(
     "audit",
     "file_log",
     struct_of(file_id=WHOLE, file_name=TEXT, arrived_at=MOMENT, status=TEXT, missing_columns=TEXT, csv_rows=WHOLE),
+    f"IF(status = '{LOADED}', '{LOADED}', '{REJECTED}')",
 )
 UNREADABLE_FILES = TableSpec("audit", "unreadable_files", struct_of(file_id=WHOLE, file_name=TEXT, problem=TEXT))
 
@@ -57,6 +60,15 @@ class Ingest:
         last = deliveries.last_per_key(self.accepted, self.order)
         return last.withColumnsRenamed({"arrived_at": STAMP, "file_id": DELIVERY}).drop("file_name")
 
+    def only(self, condition: str) -> "Ingest":
+        """The files that meet a SQL condition on the columns that order them."""
+        return replace(self, verdicts=self.verdicts.where(condition), accepted=self.accepted.where(condition))
+
+    def file_counts(self) -> tuple[int, int]:
+        """How many files are accepted, and how many rejected."""
+        accepted, offered = self.verdicts.selectExpr(f"count_if(status = '{LOADED}')", "count(*)").first()
+        return accepted, offered - accepted
+
     def report(self) -> DataFrame:
         """The verdicts, with the rows that each file inserted and updated and the table's size after it."""
         raw, months, rows_before = self.raw_before, (), 0
@@ -67,8 +79,9 @@ class Ingest:
 
 def read_records(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """The files' records as text, loading nothing. Files that cannot be read are listed in an audit table."""
-    warehouse.table(UNREADABLE_FILES).replace(csv_files.unreadable_files(files))
-    return csv_files.records_of(csv_files.scan(files.select("file_id", "content")))
+    unreadable = warehouse.table(UNREADABLE_FILES).replace(csv_files.unreadable_files(files)).rows()
+    readable = deliveries.without_rejected(files, unreadable.withColumnRenamed("problem", "status"), "file_id")
+    return csv_files.records_of(csv_files.scan(csv_files.by_id(readable), judge=False))
 
 
 def validate_files(
@@ -76,19 +89,17 @@ def validate_files(
     files: DataFrame,
     order: Sequence[str] = BY_ARRIVAL,
     missing_values: Sequence[str] = MISSING_VALUE_TOKENS,
-    run_name: str | None = None,
 ) -> Ingest:
-    """Judge every file and enter it in the file log, under ``run_name``. The raw table is not changed.
+    """Judge every file. No table is changed.
 
-    A file's status is the first that applies of ``malformed``, ``missing_columns``, ``null_key``,
+    A file's status is the first that applies of ``hidden_name``, ``malformed``, ``missing_columns``, ``null_key``,
     ``repeated_key`` and ``loaded``.
     """
     scanned = materialize(csv_files.scan(files, missing_values))
     records = csv_files.records_of(scanned)
-    # A large file comes in pieces. If they differ, the least problem by name is the one that takes precedence.
-    readability = scanned.where("record_no = 0").groupBy("file_id", "file_name", "arrived_at")
-    verdicts = (
-        readability.agg(F.expr("min(problem) AS problem"), F.expr("max(missing_columns) AS missing_columns"))
+    verdicts = materialize(
+        scanned.where("record_no = 0")
+        .select("file_id", "file_name", "arrived_at", "problem", "missing_columns")
         .join(deliveries.key_verdicts(records, "file_id"), "file_id", "left")
         .withColumns(
             {
@@ -96,22 +107,45 @@ def validate_files(
                 "csv_rows": F.expr("IF(problem IS NULL, coalesce(csv_rows, 0), NULL)"),
             }
         )
+        .select(*FILE_LOG.schema.names)
     )
-    verdicts = warehouse.table(FILE_LOG).put(run_name or uuid.uuid4().hex, verdicts)
     accepted = deliveries.without_rejected(records.select(*order, *BUSINESS_COLUMNS), verdicts, "file_id")
     return Ingest(verdicts, accepted, order, warehouse.raw.current())
 
 
+def load_validated(
+    warehouse: Warehouse,
+    ingest: Ingest,
+    upsert: Callable[[Warehouse, DataFrame], Version] = raw_table.upsert_newest,
+    run_name: str | None = None,
+) -> Ingest:
+    """Upsert the accepted files, and enter all in the file log under ``run_name``.
+
+    Rejections are logged at once. A file is logged as loaded only when raw holds its rows.
+    """
+    file_log, run_name = warehouse.table(FILE_LOG), run_name or uuid.uuid4().hex
+    entries: dict[str, str] = {}
+
+    def enter(verdict: str) -> None:
+        if verdict in entries:
+            file_log.enter({f"{run_name}-{verdict}": entries[verdict]})
+
+    def log_rejections() -> None:
+        warehouse.register(RAW)
+        entries.update(file_log.write(ingest.verdicts, gather=False).folders)
+        enter(REJECTED)
+
+    side_by_side(warehouse.spark, [log_rejections, lambda: upsert(warehouse, ingest.rows)])
+    enter(LOADED)
+    return ingest
+
+
 def ingest_files(warehouse: Warehouse, files: DataFrame, run_name: str | None = None) -> Ingest:
     """Load files, stamping rows with their arrival. The latest arrival wins, whenever it is loaded.
 
     So files may be loaded in any order, again, or by several writers at once, and the table is the same.
-    But a build does not go back for a file that arrived before ones it has staged; where that can
-    happen, use :func:`ingest_now`.
     """
-    ingest = validate_files(warehouse, files, run_name=run_name)
-    raw_table.upsert_newest(warehouse, ingest.rows)
-    return ingest
+    return load_validated(warehouse, validate_files(warehouse, files), run_name=run_name)
 
 
 def ingest_concurrently(warehouse: Warehouse, files: DataFrame, writers: int) -> list[Ingest]:
@@ -126,19 +160,13 @@ def ingest_concurrently(warehouse: Warehouse, files: DataFrame, writers: int) ->
 def ingest_csv(warehouse: Warehouse, path: str, missing_values: Sequence[str] = MISSING_VALUE_TOKENS) -> Ingest:
     """Load the CSV file at ``path``, or all files of a folder or glob. A missing path is an error.
 
-    Rows are stamped with the time of the load, so they overwrite what is there and the next build
-    stages them. A rejected file does not stop the others; see :attr:`Ingest.rejected`.
+    Rows are stamped with the time of the load, so they overwrite what is there.
+    A rejected file does not stop the others; see :attr:`Ingest.rejected`.
     """
     return ingest_now(warehouse, read_drop(warehouse.spark, path), missing_values)
 
 
-def ingest_now(
-    warehouse: Warehouse,
-    files: DataFrame,
-    missing_values: Sequence[str] = MISSING_VALUE_TOKENS,
-    run_name: str | None = None,
-) -> Ingest:
+def ingest_now(warehouse: Warehouse, files: DataFrame, missing_values: Sequence[str] = MISSING_VALUE_TOKENS) -> Ingest:
     """Load files as :func:`ingest_csv` does; among files that arrived together, the last name wins."""
-    ingest = validate_files(warehouse, files, BY_ARRIVAL_AND_NAME, missing_values, run_name)
-    raw_table.upsert_now(warehouse, ingest.rows)
-    return ingest
+    ingest = validate_files(warehouse, files, BY_ARRIVAL_AND_NAME, missing_values)
+    return load_validated(warehouse, ingest, raw_table.upsert_now)

@@ -1,23 +1,24 @@
 """The three marts: what they hold, how they are checked, and how they are published."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorledger.jobs.staging import StagingChange
 from floorledger.operators.checks import ERROR, Check, not_null, run_checks, unique
-from floorledger.operators.merge import Merge
 from floorledger.operators.totals import Totals
-from floorledger.schema import FLAG
+from floorledger.schema import WHOLE
 from floorledger.session import side_by_side
-from floorledger.sources.table import Version
-from floorledger.sources.warehouse import TableSpec, Warehouse
+from floorledger.sources.scratch import materialize
+from floorledger.sources.table import Version, parts_of
+from floorledger.sources.warehouse import STAGED_MONTH, SUMMED_FOLDERS, TableSpec, Warehouse
 
-_BUILT_FROM = "staging_version"
-_REFRESHED = "_refreshed"
+# The marts that have no date are split by venue, so that a few venues' corrections leave the other files alone.
+VENUE_BUCKET = "pmod(xxhash64(venue_code), 8)"
+
+_ADJUSTED_IN = "_adjusted_in"
 
 
 class ChecksFailed(Exception):
@@ -26,16 +27,17 @@ class ChecksFailed(Exception):
 
 @dataclass(frozen=True)
 class Mart:
-    """A published summary of staging."""
+    """A published summary of staging, stored in the parts that ``part_sql`` names."""
 
     name: str
     totals: Totals
     checks: tuple[Check, ...]
+    part_sql: str
 
     @property
     def spec(self) -> TableSpec:
         """Its table, in the marts namespace."""
-        return TableSpec("marts", self.name, self.totals.schema.add(_REFRESHED, FLAG))
+        return TableSpec("marts", self.name, self.totals.schema.add(_ADJUSTED_IN, WHOLE), self.part_sql)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The mart as last published; no rows if it never was."""
@@ -43,38 +45,40 @@ class Mart:
 
     def read_with_flags(self, warehouse: Warehouse) -> DataFrame:
         """The same, with ``refreshed``: whether the last write adjusted the row. A rebuild adjusts none."""
-        table = warehouse.table(self.spec)
-        return table.current().rows().selectExpr(*table.visible_columns, f"{_REFRESHED} AS refreshed")
+        mart = warehouse.table(self.spec).current()
+        return mart.rows().selectExpr(*mart.table.visible_columns, f"{_ADJUSTED_IN} <=> {mart.number} AS refreshed")
 
     def rebuild(self, warehouse: Warehouse) -> Version:
         """Replace the mart with the totals of all of staging."""
         staging = warehouse.staging.current()
-        rows = self.totals.aggregate(staging.rows()).withColumn(_REFRESHED, F.lit(False))
-        return warehouse.table(self.spec).replace(rows, **{_BUILT_FROM: staging.number})
+        rows = self.totals.aggregate(staging.rows())
+        return warehouse.table(self.spec).replace(rows, gather=False, **{SUMMED_FOLDERS: staging.portable_folders})
 
-    def refresh(self, warehouse: Warehouse, change: StagingChange | None = None) -> Version:
-        """Bring the mart up to staging's current version by the cheapest way that is exact.
+    def refresh(self, warehouse: Warehouse) -> Version:
+        """Bring the mart up to staging, however many merges, blocked builds or crashes lie between them.
 
-        If the mart stands just before ``change``, only the groups that it touches are adjusted. If it
-        lags further, after blocked builds or a crash, it is rebuilt.
+        It is adjusted if any month of staging is as it was. If none is, a rebuild reads no more.
         """
-        mart, target = warehouse.table(self.spec).current(), warehouse.staging.current().number
-        built_from = mart.notes.get(_BUILT_FROM)
-        if built_from == target:
+        mart, staging = warehouse.table(self.spec).current(), warehouse.staging.current()
+        summed = self._summed(warehouse).folders
+        if mart.notes.get(SUMMED_FOLDERS) == staging.portable_folders:
             return mart
-        if change is None or not built_from == change.base.number == target - 1:
-            return self.rebuild(warehouse)
-        return self.adjust(warehouse, change.merge, target)
-
-    def adjust(self, warehouse: Warehouse, merge: Merge, staging_version: int | None = None) -> Version:
-        """Change only the groups that a merge into staging touches, and delete those left without rows.
-
-        ``staging_version`` is the version that holds the merge. Without one, the next refresh rebuilds.
-        """
-        table = warehouse.table(self.spec)
-        mart = table.current()
-        rows = self.totals.apply(mart.rows(), merge).withColumnRenamed("touched", _REFRESHED)
-        return table.rewrite(mart, mart.folders, rows, **{_BUILT_FROM: staging_version})
+        outdated = set(summed.values()) - set(staging.folders.values())
+        if len(outdated) < len(summed) and all(map(warehouse.staging.files.exists, outdated)):
+            return self.adjust(warehouse)
+        return self.rebuild(warehouse)
+
+    def adjust(self, warehouse: Warehouse) -> Version:
+        """Change only the groups that differ in the months of staging rewritten since, and only their parts."""
+        mart, now, then = warehouse.table(self.spec).current(), warehouse.staging.current(), self._summed(warehouse)
+        months = {month for month, _ in then.folders.items() ^ now.folders.items()}
+        if not months:
+            return mart
+        changes = materialize(self.totals.changes(then.rows(months), now.rows(months)))
+        parts = parts_of(changes, self.part_sql)
+        untouched, adjusted = self.totals.apply(mart.rows(parts), changes)
+        rows = untouched.unionByName(adjusted.withColumn(_ADJUSTED_IN, F.lit(mart.number + 1)))
+        return mart.table.rewrite(mart, parts, rows, gather=False, **{SUMMED_FOLDERS: now.portable_folders})
 
     def publish(self, warehouse: Warehouse) -> DataFrame:
         """Rebuild and check this mart alone, and return it."""
@@ -84,6 +88,11 @@ class Mart:
             raise ChecksFailed(f"{self.name}: {errors}")
         return mart
 
+    def _summed(self, warehouse: Warehouse) -> Version:
+        """Staging as the stored mart last saw it."""
+        noted = warehouse.table(self.spec).current().notes.get(SUMMED_FOLDERS, {})
+        return replace(warehouse.staging.current(), folders=warehouse.staging.located(noted))
+
 
 # Per venue over all history. A day with zero or null turnover still counts as active.
 VENUE_TURNOVER = Mart(
@@ -94,6 +103,7 @@ VENUE_TURNOVER = Mart(
         distinct_counts={"days_active": "bus_date"},
     ),
     (unique("venue_code"), not_null("venue_code")),
+    VENUE_BUCKET,
 )
 
 # Per venue, game and maker, across positions and dates. A game with two makers has two rows.
@@ -105,6 +115,7 @@ EGM_REVENUE_BY_VENUE = Mart(
         distinct_counts={},
     ),
     (not_null("venue_code"), not_null("egm_description")),
+    VENUE_BUCKET,
 )
 
 # Per business day across all venues. Days without rows are not filled in.
@@ -116,11 +127,12 @@ DAILY_SUMMARY = Mart(
         distinct_counts={"venues_reporting": "venue_code"},
     ),
     (unique("bus_date"), not_null("bus_date")),
+    STAGED_MONTH,
 )
 
 MARTS = (VENUE_TURNOVER, EGM_REVENUE_BY_VENUE, DAILY_SUMMARY)
 
 
-def refresh_all(warehouse: Warehouse, change: StagingChange | None = None, marts: Sequence[Mart] = MARTS) -> None:
+def refresh_all(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
     """Refresh several marts side by side, without gates."""
-    side_by_side(warehouse.spark, [partial(mart.refresh, warehouse, change) for mart in marts])
+    side_by_side(warehouse.spark, [partial(mart.refresh, warehouse) for mart in marts])

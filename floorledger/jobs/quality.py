@@ -1,38 +1,36 @@
 """The standard checks of each layer, and suites that users declare as data. No check changes what it checks."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from floorledger.functions.expressions import sql_string
+from floorledger.functions.casts import Typing
 from floorledger.jobs.marts import MARTS
+from floorledger.jobs.part_totals import totals_by_part
 from floorledger.operators.checks import (
     ERROR,
-    LABELS,
     WARN,
     Check,
     accepted_range,
     by_kind,
-    count_failures,
     not_null,
     run_checks,
     unique,
     valid_date,
-    with_status,
 )
+from floorledger.operators.paging import pages
 from floorledger.schema import MAX_PLAUSIBLE_GAMES, REQUIRED_VALUES, TEXT, WHOLE, struct_of
 from floorledger.session import local_table
 from floorledger.sources.table import Version
-from floorledger.sources.warehouse import TableSpec, Warehouse
+from floorledger.sources.warehouse import Warehouse
 
-# Rules become expressions of one plan, so their number has to stay that of a configuration.
-MAX_DECLARED_RULES = 1_000
+# Rules become expressions of one aggregate, which has to stay small enough to compile. More take further passes.
+RULES_PER_PASS = 500
 
 INVALID = "invalid"
 
@@ -45,9 +43,7 @@ PLAUSIBLE_GAMES = accepted_range("games_played_sum", maximum=MAX_PLAUSIBLE_GAMES
 RAW_CHECKS = (*FILLED, REAL_DATE)
 STAGING_CHECKS = (*FILLED, *NOT_NEGATIVE, PLAUSIBLE_GAMES)
 
-_COUNTS_SCHEMA = struct_of(**dict.fromkeys(("folder", "suite", *LABELS), TEXT), failures=WHOLE)
-# The write and the part, which tell a folder from all others of its table.
-_FOLDER_NAME = "[^/]+/[^/]+"
+_RULE_OUTCOMES = struct_of(rule_id=WHOLE, failures=WHOLE, status=TEXT)
 
 
 @dataclass(frozen=True)
@@ -57,59 +53,80 @@ class Gates:
     raw: Sequence[Check] = RAW_CHECKS
     staging: Sequence[Check] = STAGING_CHECKS
 
+    def following(self, typing: Typing) -> "Gates":
+        """The same gates, with the standard date check accepting exactly what ``typing`` reads."""
+        real_date = valid_date("bus_date", formats=typing.date_formats)
+        return replace(self, raw=[real_date if check == REAL_DATE else check for check in self.raw])
+
+
+class Failures(NamedTuple):
+    """How often a check fails on a stored table, and the parts in which to look for its offenders."""
+
+    check: Check
+    total: int
+    parts: Collection[str]
+
 
 def check_layers(
     raw: DataFrame, staged: DataFrame, marts: dict[str, DataFrame] | None = None, gates: Gates = Gates()
 ) -> DataFrame:
-    """Run every check of every layer, skipping none. Without ``marts``, they are derived from ``staged``."""
-    marts = marts or {mart.name: mart.totals.aggregate(staged) for mart in MARTS}
+    """Run every check of every layer, skipping none. Without ``marts``, their keys are derived from ``staged``."""
     suites = [("raw", raw, gates.raw), ("staging", staged, gates.staging)]
-    suites += [(mart.name, marts[mart.name], mart.checks) for mart in MARTS]
+    suites += [(mart.name, marts[mart.name], mart.checks) for mart in MARTS if marts]
     reports = [run_checks(rows, checks).selectExpr(f"'{name}' AS table_name", "*") for name, rows, checks in suites]
-    return reduce(DataFrame.union, reports)
+    return reduce(DataFrame.union, reports if marts else [*reports, _check_mart_keys(staged)])
 
 
-def check_changed_parts(warehouse: Warehouse, name: str, version: Version, checks: Sequence[Check]) -> DataFrame:
-    """What ``run_checks`` gives for the whole of a stored table, reading only the months not counted before.
+def count_stored(
+    warehouse: Warehouse, name: str, version: Version, checks: Sequence[Check], incremental: bool
+) -> list[Failures]:
+    """The failures of each check over the whole of a stored table.
 
-    A folder never changes once it is published, and the failures of row checks add up over folders. So
-    each folder's counts are kept in an audit table for as long as the suite stays the same. Table checks
-    still see every row.
+    With ``incremental``, row checks read only the months that they have not counted before. Other checks always
+    see every row.
     """
-    row_checks, table_checks = by_kind(checks)
-    if not row_checks or len(version.folders) < 2:
-        return run_checks(version.rows(), checks)
-
-    ledger = warehouse.table(TableSpec("audit", f"{name}_check_counts", _COUNTS_SCHEMA))
-    suite = sha256(repr(row_checks).encode()).hexdigest()
-    parts = {re.search(f"({_FOLDER_NAME})$", folder)[1]: part for part, folder in version.folders.items()}
-    counts = ledger.read().where(f"suite = '{suite}' AND folder IN ({', '.join(map(sql_string, parts))})")
-    counted = set(counts.selectExpr("collect_set(folder)").first()[0])
-    if uncounted := [part for folder, part in parts.items() if folder not in counted]:
-        per_file = count_failures(version.rows(uncounted).select("*", "_metadata.file_path"), row_checks, "file_path")
-        folder = F.regexp_extract("file_path", f"({_FOLDER_NAME})/[^/]+$", 1)
-        fresh = per_file.groupBy(folder, F.lit(suite), *LABELS).agg(F.sum("failures"))
-        counts = ledger.replace(counts.union(fresh).coalesce(1)).rows()
-    totals = with_status(counts.groupBy(*LABELS).agg(F.sum("failures").alias("failures")))
-    return totals.union(run_checks(version.rows(), table_checks)) if table_checks else totals
+    by_month, whole = by_kind(checks) if incremental else ([], list(checks))
+    found: dict[Check, Failures] = {}
+    if by_month:
+        counts = totals_by_part(warehouse, name, version, [f"count_if({check.fails})" for check in by_month])
+        for check, by_part in zip(by_month, counts):
+            found[check] = Failures(check, int(sum(by_part.values())), [part for part in by_part if by_part[part]])
+    if whole:
+        totals = {row[:3]: row.failures for row in run_checks(version.rows(), whole).collect()}
+        for check in whole:
+            found[check] = Failures(check, totals[check.name, check.column, check.severity], version.folders)
+    return [found[check] for check in checks]
 
 
 def run_declared_rules(table: DataFrame, rules: DataFrame) -> DataFrame:
-    """Apply rules to a table: one row per ``rule_id``, with its ``failures`` and ``status``.
+    """Apply any number of rules to a table: one row per ``rule_id``, with its ``failures`` and ``status``.
 
     A rule has a ``column_name``, a ``check_name`` (``not_null``, ``unique`` or ``accepted_range``), bounds
     ``min_value`` and ``max_value``, and a ``severity``. One that cannot apply is ``invalid`` and stops nothing.
     """
-    declared = rules.limit(MAX_DECLARED_RULES + 1).collect()
-    if len(declared) > MAX_DECLARED_RULES:
-        raise ValueError(f"A suite may have {MAX_DECLARED_RULES} rules; split this one.")
-    checks = {rule.rule_id: _check_for(rule, table.schema) for rule in declared}
-
-    invalid = [(rule_id, None, INVALID) for rule_id, check in checks.items() if check is None]
-    report = local_table(table.sparkSession, invalid, struct_of(rule_id=WHOLE, failures=WHOLE, status=TEXT))
-    if named := [replace(check, name=str(rule_id)) for rule_id, check in checks.items() if check is not None]:
-        report = report.union(run_checks(table, named).select(F.col("check_name").cast(WHOLE), "failures", "status"))
-    return report
+    reports = [local_table(table.sparkSession, [], _RULE_OUTCOMES)]
+    for page in pages(rules, "rule_id", RULES_PER_PASS):
+        checks = {rule.rule_id: _check_for(rule, table.schema) for rule in page}
+        invalid = [(rule_id, None, INVALID) for rule_id, check in checks.items() if check is None]
+        reports.append(local_table(table.sparkSession, invalid, _RULE_OUTCOMES))
+        if named := [replace(check, name=str(rule_id)) for rule_id, check in checks.items() if check is not None]:
+            reports.append(run_checks(table, named).select(F.col("check_name").cast(WHOLE), "failures", "status"))
+    return reduce(DataFrame.union, reports)
+
+
+def _check_mart_keys(staged: DataFrame) -> DataFrame:
+    """The marts' checks concern only their keys, and one aggregate yields the keys of all three."""
+    columns = list(dict.fromkeys(name for mart in MARTS for name in mart.totals.grain))
+    grains = [mart.totals.grain for mart in MARTS]
+    keys = staged.groupingSets(grains, *columns).agg(F.grouping_id().alias("left_out"))
+    checks = []
+    for mart in MARTS:
+        left_out = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in mart.totals.grain)
+        scoped = [check.within(f"left_out = {left_out}") for check in mart.checks]
+        checks += [replace(check, name=f"{mart.name} {check.name}") for check in scoped]
+    report = run_checks(keys, checks)
+    labels = ["split_part(check_name, ' ', 1) AS table_name", "split_part(check_name, ' ', 2) AS check_name"]
+    return report.selectExpr(*labels, *report.columns[1:])
 
 
 def _check_for(rule: Row, schema: StructType) -> Check | None:

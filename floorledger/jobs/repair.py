@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from floorledger.functions.casts import safe_cast
+from floorledger.functions.casts import STANDARD_TYPING, Typing, safe_cast
 from floorledger.functions.faults import BLOCKING_FAULTS, with_faults
 from floorledger.jobs.build import BuildReport, build
+from floorledger.jobs.staging import typing_of
 from floorledger.schema import DELIVERY, RAW_TYPES, TEXT, WHOLE, struct_of
 from floorledger.sources.warehouse import RAW, UNDATED, TableSpec, Warehouse
 
@@ -22,22 +23,24 @@ QUARANTINE = TableSpec("audit", "quarantine", struct_of(**RAW_TYPES, reasons=Arr
 def purge_invalid_dates(warehouse: Warehouse) -> DataFrame:
     """Move the raw rows with an invalid date to a side table, and return them.
 
-    They are stored in a part of their own, so the dated history is neither read nor rewritten.
+    Under the standard date formats they are a part of their own, so the dated history is neither read nor rewritten.
     """
-    base = warehouse.raw.current()
-    candidates, invalid = base.rows([UNDATED]), safe_cast("bus_date").isNull()
+    base, typing = warehouse.raw.current(), typing_of(warehouse)
+    parts = [UNDATED] if typing.date_formats == STANDARD_TYPING.date_formats else base.folders
+    candidates, invalid = base.rows(parts), safe_cast("bus_date", typing).isNull()
     purged = warehouse.table(PURGED).put(f"raw-{base.number}", candidates.where(invalid))
     if not purged.isEmpty():
-        warehouse.raw.rewrite(base, [UNDATED], candidates.where(~invalid))
+        warehouse.raw.rewrite(base, parts, candidates.where(~invalid))
     return purged
 
 
-def quarantine(warehouse: Warehouse) -> DataFrame:
+def quarantine(warehouse: Warehouse, typing: Typing | None = None) -> DataFrame:
     """Move every raw row that would block a build to a side table, and return them with their ``reasons``."""
     base = warehouse.raw.current()
+    faults = with_faults(base.rows(), typing or typing_of(warehouse))
     reasons = ", ".join(f"IF({fault}, '{fault}', NULL)" for fault in BLOCKING_FAULTS)
     # Generated rather than selected, or the filters below would be pushed down and type each value again.
-    judged = with_faults(base.rows()).selectExpr("*", f"explode(array(concat_ws(',', {reasons}))) AS reasons")
+    judged = faults.selectExpr("*", f"explode(array(concat_ws(',', {reasons}))) AS reasons")
     blocking = judged.where("reasons != ''").withColumn("reasons", F.split("reasons", ","))
     quarantined = warehouse.table(QUARANTINE).put(f"raw-{base.number}", blocking)
     if not quarantined.isEmpty():
@@ -45,7 +48,7 @@ def quarantine(warehouse: Warehouse) -> DataFrame:
     return quarantined
 
 
-def quarantine_and_build(warehouse: Warehouse) -> BuildReport:
+def quarantine_and_build(warehouse: Warehouse, typing: Typing | None = None) -> BuildReport:
     """Quarantine, then build with a fresh staging table, which may itself have held blocking rows."""
-    quarantine(warehouse)
-    return build(warehouse, full_refresh=True)
+    quarantine(warehouse, typing)
+    return build(warehouse, full_refresh=True, typing=typing)

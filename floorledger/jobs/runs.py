@@ -2,42 +2,47 @@
 
 import logging
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from floorledger.jobs import raw_table
-from floorledger.jobs.build import STEP_TYPES, BuildReport, build
+from floorledger.jobs.build import MEASURED_STEP_TYPES, Builder, BuildReport, build
 from floorledger.jobs.file_ingest import Ingest, ingest_csv, ingest_files
+from floorledger.jobs.raw_table import Upsert
 from floorledger.operators.deliveries import LOADED, key_verdicts
-from floorledger.schema import DELIVERY, TEXT, WHOLE, struct_of
+from floorledger.operators.paging import pages
+from floorledger.schema import DELIVERY, TEXT, TEXT_TYPES, WHOLE, struct_of
 from floorledger.session import local_table, side_by_side
 from floorledger.sources.scratch import materialize
-from floorledger.sources.table import Table, Version
-from floorledger.sources.warehouse import TableSpec, Warehouse
+from floorledger.sources.table import Table
+from floorledger.sources.warehouse import RAW, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
 PUBLISHED = "published"
 BLOCKED = "blocked"
+LATE = "late"
 
-# Each load has a build of its own, one after the other, so a backlog beyond this is a mistake.
-MAX_LOADS_PER_RUN = 100_000
+# The verdicts on this many loads are collected at once; a longer queue is worked off in pages.
+LOADS_PER_PAGE = 10_000
 
-# One row per finished load and build step. A rejected load has a single row without a step.
-RUN_LOG = TableSpec("audit", "run_log", struct_of(load_id=WHOLE, outcome=TEXT, csv_rows=WHOLE, **STEP_TYPES))
+# One row per finished load and build step. A load that started no build has a single row without a step.
+RUN_LOG = TableSpec(
+    "audit", "run_log", struct_of(load_id=WHOLE, outcome=TEXT, csv_rows=WHOLE, **MEASURED_STEP_TYPES, _digest=WHOLE)
+)
+# Rows that came after their load's turn, unchanged. Send them again as a new load to apply them.
+LATE_ROWS = TableSpec("audit", "late_rows", struct_of(load_id=WHOLE, **TEXT_TYPES))
 
 _LAST_LOAD = "last_load_id"
-
-Builder = Callable[[Warehouse], BuildReport]
+_LAST_UPSERT = "last_load_upserted"
 
 
 @dataclass(frozen=True)
 class LoadOutcome:
-    """What became of a load: ``published``, ``blocked`` by its build, or rejected for the reason given."""
+    """What became of a load: ``published``, ``blocked`` by its build, ``late``, or rejected for the reason given."""
 
     load_id: int
     outcome: str
@@ -63,7 +68,18 @@ def run_loads(
     builder: Builder = build,
     stop_before_build: Callable[[int], bool] = lambda load_id: False,
 ) -> list[LoadOutcome]:
-    """Take loads in ``load_id`` order: validate each, upsert it into raw, build, and log the outcome.
+    """Run :func:`each_load` to the end."""
+    return list(each_load(warehouse, load_rows, loads, builder, stop_before_build))
+
+
+def each_load(
+    warehouse: Warehouse,
+    load_rows: DataFrame,
+    loads: DataFrame | None = None,
+    builder: Builder = build,
+    stop_before_build: Callable[[int], bool] = lambda load_id: False,
+) -> Iterator[LoadOutcome]:
+    """Take loads in ``load_id`` order: validate each, upsert it into raw, build, log the outcome and yield it.
 
     ``loads`` lists the loads with their ``loaded_at``, those without rows too; by default they are the
     ones in ``load_rows``. A rejected load changes nothing and starts no build, and neither it nor a
@@ -71,40 +87,46 @@ def run_loads(
 
     Progress is published with the rows. So after a stop or a crash, calling this again skips the
     finished loads, builds one that had only reached raw, and ends as an uninterrupted run would.
+
+    Rows whose load has had its turn are skipped only if the run log knows exactly those rows. Otherwise they could
+    undo later corrections, so they go to ``LATE_ROWS`` and get the outcome ``late``.
     """
-    finished = warehouse.table(RUN_LOG).current().notes.get(_LAST_LOAD)
-    unfinished = "true" if finished is None else f"load_id > {finished}"
-    load_rows = load_rows.where(unfinished)
-    # Stored by load, so that each upsert reads only its own rows and knows how large they are.
+    warehouse.register(RAW)
+    # Stored by load, so that each upsert reads only its own rows.
     by_load, queue = side_by_side(
         warehouse.spark,
-        [lambda: materialize(load_rows, "load_id"), lambda: _queue(load_rows, loads, unfinished)],
+        [
+            lambda: materialize(warehouse.raw.with_part(load_rows), "load_id"),
+            lambda: materialize(_queue(warehouse, load_rows, loads)),
+        ],
     )
-    upserts, outcomes = _Upserts(warehouse.raw, by_load, queue), []
-    for load in queue:
-        if upserts.publish(load.load_id) and stop_before_build(load.load_id):
-            break
-        outcome, _ = side_by_side(warehouse.spark, [partial(_finish, warehouse, load, builder), upserts.write_ahead])
-        outcomes.append(outcome)
-    return outcomes
+    for page in pages(queue, "load_id", LOADS_PER_PAGE):
+        upserts = _Upserts(warehouse.raw, by_load, page)
+        for load in page:
+            if upserts.publish(load.load_id) and stop_before_build(load.load_id):
+                return
+            finish = partial(_finish, warehouse, load, by_load, builder)
+            yield side_by_side(warehouse.spark, [finish, upserts.write_ahead])[0]
 
 
 def build_history(warehouse: Warehouse) -> DataFrame:
-    """The report of every build that a load has started."""
-    return warehouse.table(RUN_LOG).read().where("step IS NOT NULL").select("load_id", *STEP_TYPES)
+    """The report of every build that a load has started, with the figures of those that were measured."""
+    return warehouse.table(RUN_LOG).read().where("step IS NOT NULL").select("load_id", *MEASURED_STEP_TYPES)
 
 
-def _queue(load_rows: DataFrame, loads: DataFrame | None, unfinished: str) -> list[Row]:
-    """The verdict on every load that is still to run, from one pass over the rows."""
-    verdicts = key_verdicts(load_rows, "load_id")
+def _queue(warehouse: Warehouse, load_rows: DataFrame, loads: DataFrame | None) -> DataFrame:
+    """The verdict on every load that the run log does not know, from one pass over the rows."""
+    verdicts = key_verdicts(load_rows, "load_id", with_digest=True)
     if loads is None:
-        verdicts = verdicts.withColumn("loaded_at", F.lit(None))
+        verdicts = verdicts.withColumn("loaded_at", F.expr("CAST(NULL AS TIMESTAMP_NTZ)"))
     else:
-        verdicts = loads.where(unfinished).join(verdicts, "load_id", "left").fillna({"status": LOADED, "csv_rows": 0})
-    queue = verdicts.orderBy("load_id").limit(MAX_LOADS_PER_RUN + 1).collect()
-    if len(queue) > MAX_LOADS_PER_RUN:
-        raise ValueError(f"More than {MAX_LOADS_PER_RUN} loads are waiting; backfill them with upsert_loads.")
-    return queue
+        verdicts = loads.join(verdicts, "load_id", "left").fillna({"status": LOADED, "csv_rows": 0, "digest": 0})
+    run_log = warehouse.table(RUN_LOG).current()
+    if (finished := run_log.notes.get(_LAST_LOAD)) is None:
+        return verdicts
+    logged = run_log.rows().selectExpr("load_id", "csv_rows", "_digest AS digest")
+    unknown = verdicts.join(logged, logged.columns, "left_anti").where(f"load_id > {finished} OR csv_rows > 0")
+    return unknown.withColumn("status", F.expr(f"IF(load_id > {finished}, status, '{LATE}')"))
 
 
 class _Upserts:
@@ -115,39 +137,47 @@ class _Upserts:
     """
 
     def __init__(self, raw: Table, by_load: DataFrame, queue: list[Row]):
-        in_raw = raw.current().notes.get(_LAST_LOAD)
         self._raw = raw
         self._by_load = by_load
-        self._waiting = deque(load for load in queue if load.status == LOADED and load.load_id != in_raw)
-        self._draft: Version | None = None
+        self._waiting = deque(load for load in queue if load.status == LOADED)
+        if self._waiting and raw.current().notes.get(_LAST_UPSERT) == _entry_name(self._waiting[0]):
+            self._waiting.popleft()
+        self._next: Upsert | None = None
 
     def write_ahead(self) -> None:
-        if self._waiting and not self._draft:
-            self._draft = self._draft_next(self._raw.current())
+        if self._waiting and not self._next:
+            load = self._waiting[0]
+            rows = self._by_load.where(f"load_id = {load.load_id}").withColumnRenamed("load_id", DELIVERY)
+            self._next = Upsert.stamped_now(self._raw, rows, load.loaded_at, **{_LAST_UPSERT: _entry_name(load)})
+            self._next.draft(self._raw.current())
 
     def publish(self, load_id: int) -> bool:
         """Put the load into raw if it is the next one waiting, and tell whether it was."""
         if not self._waiting or self._waiting[0].load_id != load_id:
             return False
-        self._raw.publish_retrying(self._draft_next, first=self._draft)
+        self.write_ahead()
+        self._next.publish()
         self._waiting.popleft()
-        self._draft = None
+        self._next = None
         return True
 
-    def _draft_next(self, base: Version) -> Version:
-        load = self._waiting[0]
-        rows = self._by_load.where(f"load_id = {load.load_id}").withColumnRenamed("load_id", DELIVERY)
-        return raw_table.draft_stamped(base, rows, load.loaded_at, **{_LAST_LOAD: load.load_id})
+
+def _entry_name(load: Row) -> str:
+    return f"load-{load.load_id}-{load.csv_rows}-{load.digest}"
 
 
-def _finish(warehouse: Warehouse, load: Row, builder: Builder) -> LoadOutcome:
-    """Build if the load was accepted, and enter it in the run log."""
-    outcome, report, steps = load.status, None, [(None,) * len(STEP_TYPES)]
+def _finish(warehouse: Warehouse, load: Row, by_load: DataFrame, builder: Builder) -> LoadOutcome:
+    """Build if the load was accepted, keep its rows if it is late, and enter it in the run log."""
+    outcome, report, steps = load.status, None, [(None,) * len(MEASURED_STEP_TYPES)]
+    progress = {_LAST_LOAD: load.load_id}
     if load.status == LOADED:
         report = builder(warehouse)
-        outcome, steps = PUBLISHED if report.ok else BLOCKED, report.steps
-    rows = [(load.load_id, outcome, load.csv_rows, *step) for step in steps]
+        outcome, steps = PUBLISHED if report.ok else BLOCKED, report.measured_steps
+    elif load.status == LATE:
+        warehouse.table(LATE_ROWS).put(_entry_name(load), by_load.where(f"load_id = {load.load_id}"))
+        progress = {}
+    rows = [(load.load_id, outcome, load.csv_rows, *step, load.digest) for step in steps]
     entry = local_table(warehouse.spark, rows, RUN_LOG.schema).coalesce(1)
-    warehouse.table(RUN_LOG).put(f"load-{load.load_id}", entry, **{_LAST_LOAD: load.load_id})
+    warehouse.table(RUN_LOG).put(_entry_name(load), entry, **progress)
     log.log(logging.INFO if outcome == PUBLISHED else logging.ERROR, "Load %s: %s", load.load_id, outcome)
     return LoadOutcome(load.load_id, outcome, load.csv_rows, report)

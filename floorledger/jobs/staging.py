@@ -4,26 +4,30 @@ Typing is strict: one value that cannot be read fails the step and staging keeps
 ``set_aside``, such rows go to a side table instead and the rest are staged.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, field
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorledger.functions.casts import TYPED_SQL, moment, strict_cast
+from floorledger.functions.casts import STANDARD_TYPING, Typing, strict_cast
 from floorledger.functions.faults import is_untypable
-from floorledger.jobs.stamps import Extent, extent_of, high_water_mark, mark_notes, written_after
+from floorledger.jobs.extents import Extent, draft_merge, extent_of
+from floorledger.jobs.progress import Pending, pending_in, progress_note
 from floorledger.operators.merge import Merge, newest_by_key, replace_by_key
 from floorledger.schema import KEY, MEASURES, STAMP
 from floorledger.session import side_by_side
 from floorledger.sources.scratch import materialize
 from floorledger.sources.table import Version
-from floorledger.sources.warehouse import RAW, RAW_MONTH, STAGED_MONTH, TableSpec, Warehouse
+from floorledger.sources.warehouse import RAW, STAGED_MONTH, STAGING, TableSpec, Warehouse, month_sql
 
 # Raw rows that could not be typed, unchanged.
 SET_ASIDE = TableSpec("audit", "set_aside", RAW.schema)
 
+_TYPING = "typing"
+
 
 class UntypableRows(ValueError):
     """Raw rows that are due to be staged hold an invalid date or an unreadable measure."""
@@ -31,86 +35,102 @@ class UntypableRows(ValueError):
 
 @dataclass(frozen=True)
 class StagingChange:
-    """A merge into the version ``base`` of staging, whose high-water mark is ``mark``. The marts can follow it."""
+    """A merge into the version ``base`` of staging, and the notes to publish with it."""
 
     base: Version
-    mark: datetime
     extent: Extent
     merge: Merge
+    notes: dict[str, Any] = field(default_factory=dict)
 
-    def publish(self, **notes: Any) -> "StagingChange":
+    def publish(self) -> "StagingChange":
         """Write the months that the merge touches, as the version after ``base``."""
-        notes |= mark_notes(self.base, self.mark, self.extent)
-        self.base.table.rewrite(self.base, self.extent.months, self.merge.result, **notes)
+        self.base.table.publish(draft_merge(self.base, self.extent.months, self.merge, **self.notes))
         return self
 
 
-def typed(raw_rows: DataFrame) -> DataFrame:
+def typing_of(warehouse: Warehouse) -> Typing:
+    """The settings of staging's last full refresh, which all merges since have followed."""
+    return Typing(*warehouse.staging.current().notes.get(_TYPING, ()))
+
+
+def typed(raw_rows: DataFrame, typing: Typing = STANDARD_TYPING) -> DataFrame:
     """Give the date and the measures their types. Nothing is trimmed, dropped or deduplicated."""
-    return raw_rows.withColumns({name: strict_cast(name) for name in TYPED_SQL})
+    return raw_rows.select(*STAGING.schema.names).withColumns({name: strict_cast(name, typing) for name in typing.sql})
 
 
-def full_refresh(warehouse: Warehouse, set_aside: bool = False, raw: Version | None = None) -> None:
+def full_refresh(
+    warehouse: Warehouse, set_aside: bool = False, raw: Version | None = None, typing: Typing | None = None
+) -> None:
     """Replace staging with the whole raw table, typed. ``raw`` pins the version to read."""
-    rows = (raw or warehouse.raw.current()).rows()
+    raw, typing = raw or warehouse.raw.current(), typing or typing_of(warehouse)
+    replace_staging = partial(warehouse.staging.replace, **progress_note(raw), **{_TYPING: astuple(typing)})
     if set_aside:
-        warehouse.table(SET_ASIDE).replace(rows.where(is_untypable()))
-        rows = rows.where(~is_untypable())
-    warehouse.staging.replace(typed(rows))
+        rows, untypable = split_typable(raw.rows(), typing)
+        keep_aside = partial(warehouse.table(SET_ASIDE).replace, untypable)
+        side_by_side(warehouse.spark, [keep_aside, partial(replace_staging, rows)])
+    else:
+        replace_staging(typed(raw.rows(), typing))
 
 
-def merge_pending(warehouse: Warehouse, set_aside: bool = False, raw: Version | None = None) -> StagingChange | None:
+def merge_pending(
+    warehouse: Warehouse, set_aside: bool = False, raw: Version | None = None, mark_if_empty: datetime | None = None
+) -> StagingChange | None:
     """Publish the :func:`pending_change`; ``None`` if there is none. The first call builds staging in full."""
-    change = pending_change(warehouse, set_aside, raw)
-    return change.publish() if change.extent.months or not change.base.number else None
+    change = pending_change(warehouse, set_aside, raw, mark_if_empty)
+    if change.extent.months:
+        return change.publish()
+    if not change.notes.items() <= change.base.notes.items():
+        warehouse.staging.publish(change.base.followed_by({}, **change.notes))
+    return None
 
 
-def pending_change(warehouse: Warehouse, set_aside: bool = False, raw: Version | None = None) -> StagingChange:
-    """What the raw rows stamped after staging's high-water mark will do to it.
+def pending_change(
+    warehouse: Warehouse, set_aside: bool = False, raw: Version | None = None, mark_if_empty: datetime | None = None
+) -> StagingChange:
+    """What the raw rows written since staging last advanced will do to it.
 
     They replace all staged rows of the same typed key. Among themselves they all stay, so two spellings
     of a date that are staged together give two rows.
     """
-    base = warehouse.staging.current()
-    mark = high_water_mark(base)
-    pending = written_after(raw or warehouse.raw.current(), mark)
-    delta, extent = _set_aside_and_type(warehouse, pending, mark) if set_aside else _type_all(pending)
-    return StagingChange(base, mark, extent, replace_by_key(base.rows(extent.months), delta, KEY))
+    base, typing = warehouse.staging.current(), typing_of(warehouse)
+    pending = pending_in(raw or warehouse.raw.current(), base, mark_if_empty)
+    delta, extent = _set_aside_and_type(warehouse, pending, typing) if set_aside else _type_all(pending.rows, typing)
+    merge = replace_by_key(base.rows(extent.months), delta, KEY, small=extent.is_small)
+    return StagingChange(base, extent, merge, progress_note(pending.raw))
 
 
 def merge_newest(warehouse: Warehouse, rows: DataFrame, **notes: Any) -> StagingChange:
     """Merge typed rows that may come in any order: per key, the rows with the latest stamp are kept."""
     base = warehouse.staging.current()
     extent = extent_of(rows, STAGED_MONTH)
-    merge = newest_by_key(base.rows(extent.months), rows, KEY, STAMP, keep_ties=True, rivals=extent.may_outdate)
-    return StagingChange(base, high_water_mark(base), extent, merge).publish(**notes)
+    stored = base.rows(extent.months)
+    merge = newest_by_key(stored, rows, KEY, STAMP, keep_ties=True, rivals=extent.may_outdate, small=extent.is_small)
+    return StagingChange(base, extent, merge, notes).publish()
 
 
-def split_typable(raw_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_typable(raw_rows: DataFrame, typing: Typing = STANDARD_TYPING) -> tuple[DataFrame, DataFrame]:
     """The rows that can be typed, typed, and the others as they are. Each value is parsed only once."""
-    both = raw_rows.selectExpr(
-        *[f"{TYPED_SQL.get(name, name)} AS {name}" for name in RAW.schema.names],
-        f"struct({', '.join(RAW.schema.names)}) AS text",
-    )
+    columns = [name for name in STAGING.schema.names if name in raw_rows.columns]
+    both = raw_rows.selectExpr(*[f"{typing.sql.get(name, name)} AS {name}" for name in columns], "struct(*) AS text")
     unreadable = [f"{name} IS NULL AND text.{name} IS NOT NULL" for name in MEASURES]
     flagged = both.withColumn("untypable", F.expr(" OR ".join(["bus_date IS NULL", *unreadable])))
     both = materialize(flagged.withColumn("text", F.expr("IF(untypable, text, NULL)")))
     return both.where("NOT untypable").drop("untypable", "text"), both.where("untypable").select("text.*")
 
 
-def _type_all(pending: DataFrame) -> tuple[DataFrame, Extent]:
+def _type_all(pending: DataFrame, typing: Typing) -> tuple[DataFrame, Extent]:
     """Bad text is looked for while the batch is measured, which is cheaper than failing halfway through a write."""
-    extent = extent_of(pending, RAW_MONTH, is_untypable())
+    extent = extent_of(pending, month_sql(typing.sql["bus_date"]), is_untypable(typing))
     if extent.faulty_rows:
         raise UntypableRows(f"{extent.faulty_rows} of the raw rows to be staged cannot be typed.")
-    return typed(pending), extent
+    return typed(pending, typing), extent
 
 
-def _set_aside_and_type(warehouse: Warehouse, pending: DataFrame, mark: datetime) -> tuple[DataFrame, Extent]:
-    delta, untypable = split_typable(pending)
+def _set_aside_and_type(warehouse: Warehouse, pending: Pending, typing: Typing) -> tuple[DataFrame, Extent]:
+    delta, untypable = split_typable(pending.rows, typing)
     side_table = warehouse.table(SET_ASIDE)
-    # Rows beyond the mark are judged anew on every run, so only the older ones are carried over.
-    earlier = side_table.current().rows().where(F.col(STAMP) <= moment(mark))
+    # A merge that stopped before it was published has set aside some of the same rows already.
+    earlier = pending.excluded_from(side_table.current().rows())
     extent, _ = side_by_side(
         warehouse.spark,
         [lambda: extent_of(delta, STAGED_MONTH), lambda: side_table.replace(earlier.unionByName(untypable))],

@@ -1,84 +1,44 @@
-"""Load stamps, which drive every incremental step, and the extent of a batch."""
+"""Load stamps: when each row was last written."""
 
-from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorledger.functions.casts import moment
 from floorledger.schema import STAMP
-from floorledger.sources.table import Version, part_name
+from floorledger.sources.table import Version
 
-# The high-water mark of a table without rows.
+# The high-water mark that is reported for a table without rows.
 NEVER = datetime(1900, 1, 1)
 
 _MARK = "high_water_mark"
-_MARK_BY_MONTH = "high_water_mark_by_month"
 
 
-@dataclass(frozen=True)
-class Extent:
-    """The business months that a batch touches, its first and last stamp, and how many of its rows are faulty."""
+def latest_stamp(rows: DataFrame) -> datetime | None:
+    """The latest stamp among the rows; ``None`` if there are none."""
+    return rows.selectExpr(f"max({STAMP})").first()[0]
 
-    months: frozenset[str]
-    earliest: datetime
-    latest: datetime
-    faulty_rows: int
 
-    @property
-    def may_outdate(self) -> Column:
-        """Holds for the stored rows that could be newer than one of the batch: none, if batches come in order."""
-        return F.col(STAMP) >= moment(self.earliest)
+def stamped_after(rows: DataFrame, mark: datetime | None) -> DataFrame:
+    """The rows written strictly after ``mark``, if any. As a literal, the mark lets Parquet skip older row groups."""
+    return rows if mark is None else rows.where(F.col(STAMP) > moment(mark))
 
 
-def extent_of(rows: DataFrame, month_sql: str, is_faulty: Column | None = None) -> Extent:
-    """Measure a batch. One row per month is collected, which the calendar bounds."""
-    faulty = F.count_if(F.lit(False) if is_faulty is None else is_faulty)
-    months = rows.groupBy(F.expr(month_sql)).agg(F.min(STAMP), F.max(STAMP), faulty).collect()
-    if not months:
-        return Extent(frozenset(), NEVER, NEVER, 0)
-    starts, earliest, latest, faulty_rows = zip(*months)
-    return Extent(frozenset(map(part_name, starts)), min(earliest), max(latest), sum(faulty_rows))
-
-
-def latest_stamp(rows: DataFrame) -> datetime:
-    """The latest stamp among the rows."""
-    return rows.selectExpr(f"max({STAMP})").first()[0] or NEVER
-
-
-def stamped_after(rows: DataFrame, mark: datetime) -> DataFrame:
-    """The rows written strictly after ``mark``. As a literal, the mark lets Parquet skip older row groups."""
-    return rows.where(F.col(STAMP) > moment(mark))
-
-
-def high_water_mark(version: Version) -> datetime:
-    """The latest stamp in a stored table: noted by the write that made this version, or else looked up."""
+def noted_mark(version: Version) -> datetime | None:
+    """A moment that no stamp in a stored table is later than, if one is known without reading it."""
     if noted := version.notes.get(_MARK):
         return datetime.fromisoformat(noted)
-    return latest_stamp(version.rows()) if version.folders else NEVER
-
+    return None if version.folders else NEVER
 
-def mark_notes(base: Version, mark: datetime, batch: Extent) -> dict[str, Any]:
-    """The notes that must be published with every merge of a batch into ``base``, whose high-water mark is ``mark``."""
-    latest = max(mark, batch.latest).isoformat()
-    # A month's mark need only be no earlier than its rows, so the table's will do where none was noted.
-    by_month = dict.fromkeys(base.folders, mark.isoformat()) | base.notes.get(_MARK_BY_MONTH, {})
-    return {_MARK: latest, _MARK_BY_MONTH: by_month | dict.fromkeys(batch.months, latest)}
 
-
-def written_after(version: Version, mark: datetime) -> DataFrame:
-    """A stored table's rows stamped after ``mark``. Months known to hold none are not opened."""
-    noted = {month: datetime.fromisoformat(latest) for month, latest in version.notes.get(_MARK_BY_MONTH, {}).items()}
-    months = [month for month in version.folders if month not in noted or noted[month] > mark]
-    return stamped_after(version.rows(months), mark)
+def mark_note(mark: datetime) -> dict[str, str]:
+    """The note by which a write makes that moment known."""
+    return {_MARK: mark.isoformat()}
 
 
 def next_stamp(version: Version, wanted: datetime | None = None) -> datetime:
-    """The stamp for a load into the raw table: ``wanted`` or the time in UTC, but later than all before it.
-
-    A build stages only what is newer than it has seen, so a stamp that went backwards would lose rows.
-    """
+    """The stamp for a load into the raw table: ``wanted`` or the time in UTC, but later than all before it."""
     wanted = wanted or datetime.now(UTC).replace(tzinfo=None)
-    return max(wanted, high_water_mark(version) + timedelta(microseconds=1))
+    mark = noted_mark(version) or latest_stamp(version.rows()) or NEVER
+    return max(wanted, mark + timedelta(microseconds=1))

@@ -22,6 +22,8 @@ _LOG_RATE = "ln(games_played_sum / double(turnover_sum))"
 _NORMAL_IQR = 1.349
 # No game is taken to be steadier than this, or a trifle would look enormous beside it.
 _MIN_SPREAD = 0.01
+# A meter that says nothing while the others show play is taken to be this many usual deviations off.
+_SILENT_METER = 5.0
 
 
 def propose_games_played(staged: DataFrame, learn_before: date) -> DataFrame:
@@ -59,13 +61,13 @@ def propose_games_played(staged: DataFrame, learn_before: date) -> DataFrame:
 
 
 def anomaly_scores(staged: DataFrame, min_examples: int = 30, audit_from: float = 4.0) -> DataFrame:
-    """Score every machine-day by how badly its meters fit each other, and rank those worth an audit.
+    """Score every machine-day by how badly its meters fit each other, and rank them all for an audit.
 
     The score is the distance of games and revenue from what the turnover predicts, in the game's own usual
-    deviations, and ``suspect_meter`` names the one that is further off. Medians and quartiles keep the faults
+    deviations, and ``suspect_meter`` names the one that is furthest off. Medians and quartiles keep the faults
     from shaping what counts as usual. A game with fewer than ``min_examples`` rows is held against all
-    games. A missing value adds nothing to the score. Scores from ``audit_from`` up get an ``audit_rank``, 1 for the
-    worst; the rest are within ordinary play and have none.
+    games. A missing value is suspect if another meter shows play. ``audit_rank`` is 1 for the worst, and
+    ``worth_audit`` marks the scores from ``audit_from`` up; the rest are within ordinary play.
     """
     machine_days = _with_game_norms(staged.groupBy(*KEY).agg(*measure_totals()), _game_norms(staged), min_examples)
     games_gap = f"abs({_signed_log('games')} - {_signed_log('expected_games')})"
@@ -74,21 +76,26 @@ def anomaly_scores(staged: DataFrame, min_examples: int = 30, audit_from: float
         machine_days.select("*", *named(expected_games="turnover * exp(rate)", expected_revenue="turnover * hold"))
         .selectExpr(
             "*",
-            f"coalesce({games_gap} / greatest(rate_spread, {_MIN_SPREAD}), 0) AS games_off",
-            f"coalesce({hold_gap} / greatest(hold_spread, {_MIN_SPREAD}), 0) AS revenue_off",
+            f"coalesce({games_gap} / greatest(rate_spread, {_MIN_SPREAD}), {_if_silent('games')}) AS games_off",
+            f"coalesce({hold_gap} / greatest(hold_spread, {_MIN_SPREAD}), {_if_silent('revenue')}) AS revenue_off",
+            f"{_if_silent('turnover')} AS turnover_off",
         )
         .selectExpr(
             *KEY,
             *TOTALS,
             "expected_games",
             "expected_revenue",
-            "hypot(games_off, revenue_off) AS anomaly_score",
-            "CASE WHEN games_off > revenue_off THEN 'games' WHEN revenue_off > 0 THEN 'revenue' END AS suspect_meter",
+            "hypot(hypot(games_off, revenue_off), turnover_off) AS anomaly_score",
+            "CASE WHEN turnover_off > 0 THEN 'turnover' WHEN games_off > revenue_off THEN 'games' "
+            "WHEN revenue_off > 0 THEN 'revenue' END AS suspect_meter",
         )
     )
-    suspect = F.col("anomaly_score") >= audit_from
-    ranked = with_running_total(scored.where(suspect), "audit_rank", F.lit(1), [F.desc("anomaly_score"), *KEY])
-    return ranked.unionByName(scored.where(~suspect), allowMissingColumns=True)
+    ranked = with_running_total(scored, "audit_rank", F.lit(1), [F.desc("anomaly_score"), *KEY])
+    return ranked.withColumn("worth_audit", F.col("anomaly_score") >= audit_from)
+
+
+def _if_silent(meter: str) -> str:
+    return f"IF({meter} IS NULL AND ({' OR '.join(f'{name} != 0' for name in TOTALS)}), {_SILENT_METER}D, 0D)"
 
 
 def _game_norms(staged: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ History is cut into periods that end on the scoring date. At the end of each ear
 then on the floor are examples: those never seen again from the last week of the next period on were removed.
 """
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -23,18 +24,18 @@ _FEATURES = {
     "weakness": "-ln(least(greatest(coalesce(try_divide(turnover / nullif(readings, 0), venue_mean), 1), 0.05), 20))",
     "days_silent": f"double(days_ago - period * {PERIOD_DAYS})",
 }
-# Used while history holds too few removals to learn from: weak machines go first.
-_PRIOR_INTERCEPT, _PRIOR_WEIGHTS = -2.5, (1.0, 0.0)
-_MIN_EXAMPLES = 10
 
 
-def removal_risk(staged: DataFrame, as_of: date) -> DataFrame:
+def removal_risk(staged: DataFrame, as_of: date, periods: int = 4) -> DataFrame:
     """For each machine on the floor just before ``as_of``: its ``risk``, and whether it was in fact ``removed``.
 
     The risk comes from a logistic regression on how weak the machine is within its venue and how long it
     has been silent. Rows from ``as_of`` on decide ``removed`` and have no effect on the risk.
+
+    ``periods`` bounds the examples: they are the machines at the ends of the last ``periods - 1`` earlier periods.
+    Their features cover all history. If all examples had the same fate, every machine gets the same risk.
     """
-    snapshots = materialize(_snapshots(staged, as_of))
+    snapshots = materialize(_snapshots(staged, as_of, periods))
     venues = snapshots.groupBy("venue_code", "period").agg(
         *named(venue_mean="double(sum(turnover)) / nullif(sum(readings), 0)")
     )
@@ -48,7 +49,7 @@ def removal_risk(staged: DataFrame, as_of: date) -> DataFrame:
     return present.where("period = 0").selectExpr(*MACHINE, "removed", f"1 / (1 + exp(-({score}))) AS risk")
 
 
-def _snapshots(staged: DataFrame, as_of: date, periods: int = 4) -> DataFrame:
+def _snapshots(staged: DataFrame, as_of: date, periods: int) -> DataFrame:
     """Per machine and period (0 ends just before ``as_of``): its record up to then, and what became of it."""
     aged = staged.selectExpr("*", f"datediff(DATE '{as_of}', bus_date) - 1 AS days_ago")
     # A row's slot is its period. The oldest takes all earlier rows too, and -1 takes the future.
@@ -74,8 +75,9 @@ def _snapshots(staged: DataFrame, as_of: date, periods: int = 4) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> tuple[float, tuple[float, ...]]:
-    if min(examples.selectExpr("count_if(removed)", "count_if(NOT removed)").first()) < _MIN_EXAMPLES:
-        return _PRIOR_INTERCEPT, _PRIOR_WEIGHTS
+    removed, stayed = examples.selectExpr("count_if(removed)", "count_if(NOT removed)").first()
+    if not (removed and stayed):
+        return math.log((removed + 1) / (stayed + 1)), ()
     labelled = examples.selectExpr(*_FEATURES, "double(removed) AS label")
     features = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled)
     model = LogisticRegression(regParam=0.001).fit(features)

@@ -1,19 +1,19 @@
 """Data-quality checks: declaring them, listing what offends them, and counting failures.
 
 A :class:`RowCheck` is a condition on one row, and all row checks of a table are counted in one scan.
-A :class:`TableCheck` is any function from a table and columns to its offending rows. Callers can
-write their own of either kind and mix them with the built-in ones.
+All checks for :class:`Unique` values share another. A :class:`TableCheck` is any function from a table and
+columns to its offending rows. Callers can write their own and mix them with the built-in ones.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorledger.functions.casts import date_sql
+from floorledger.functions.casts import DATE_FORMATS, date_sql
 from floorledger.functions.expressions import sql_string
 
 PASS = "pass"
@@ -37,6 +37,34 @@ class RowCheck:
         """The failing rows, unchanged."""
         return table.where(self.fails)
 
+    def within(self, scope: str) -> "RowCheck":
+        """The same check on only the rows that meet a SQL condition."""
+        return replace(self, fails=f"({scope}) AND ({self.fails})")
+
+
+@dataclass(frozen=True)
+class Unique:
+    """Fails for each combination of the ``columns`` that occurs twice among the rows that meet ``scope``."""
+
+    name: str
+    columns: tuple[str, ...]
+    scope: str
+    severity: str = ERROR
+
+    @property
+    def column(self) -> str:
+        """The columns as a report lists them."""
+        return ",".join(self.columns)
+
+    def offenders(self, table: DataFrame) -> DataFrame:
+        """The repeated values, with their ``row_count``."""
+        counts = table.where(self.scope).groupBy(*self.columns).agg(F.expr("count(*) AS row_count"))
+        return counts.where("row_count > 1")
+
+    def within(self, scope: str) -> "Unique":
+        """The same check on only the rows that meet a SQL condition."""
+        return replace(self, scope=f"({scope}) AND ({self.scope})")
+
 
 @dataclass(frozen=True)
 class TableCheck:
@@ -52,7 +80,7 @@ class TableCheck:
         return self.find(table, self.column)
 
 
-Check = RowCheck | TableCheck
+Check = RowCheck | Unique | TableCheck
 Bound = int | Decimal | None
 
 
@@ -61,9 +89,9 @@ def not_null(column: str, severity: str = ERROR) -> RowCheck:
     return RowCheck("not_null", column, f"`{column}` IS NULL", severity)
 
 
-def valid_date(column: str, severity: str = ERROR) -> RowCheck:
+def valid_date(column: str, severity: str = ERROR, formats: Sequence[str] = DATE_FORMATS) -> RowCheck:
     """The column's text must spell a calendar date. Null fails."""
-    return RowCheck("valid_date", column, f"{date_sql(f'`{column}`')} IS NULL", severity)
+    return RowCheck("valid_date", column, f"{date_sql(f'`{column}`', formats)} IS NULL", severity)
 
 
 def accepted_range(column: str, minimum: Bound = None, maximum: Bound = None, severity: str = ERROR) -> RowCheck:
@@ -77,14 +105,9 @@ def accepted_range(column: str, minimum: Bound = None, maximum: Bound = None, se
     return RowCheck(name, column, " OR ".join(breaches.values()) or "false", severity)
 
 
-def unique(*columns: str, severity: str = ERROR) -> TableCheck:
+def unique(*columns: str, severity: str = ERROR) -> Unique:
     """No value, or combination of values, may occur twice. Each repeated one is one failure; nulls pass."""
-
-    def repeated(table: DataFrame, _label: str) -> DataFrame:
-        filled = table.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
-        return filled.groupBy(*columns).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
-
-    return TableCheck("unique", ",".join(columns), repeated, severity)
+    return Unique("unique", columns, " AND ".join(f"`{name}` IS NOT NULL" for name in columns), severity)
 
 
 def offending_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -100,27 +123,37 @@ def offending_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``check_name``, ``column_name``, ``severity``, ``failures`` and ``status``."""
-    row_checks, table_checks = by_kind(checks)
-    counts = [check.offenders(table).selectExpr(*_labels(check), "count(*) AS failures") for check in table_checks]
+    row_checks, others = by_kind(checks)
+    own = [check for check in others if not isinstance(check, Unique)]
+    counts = [check.offenders(table).selectExpr(*_labels(check), "count(*) AS failures") for check in own]
+    if uniques := [check for check in others if isinstance(check, Unique)]:
+        counts.append(_count_repeats(table, uniques))
     if row_checks:
-        counts.append(count_failures(table, row_checks))
-    return with_status(reduce(DataFrame.union, counts))
+        counts.append(_count_matches(table, {check: check.fails for check in row_checks}))
+    return reduce(DataFrame.union, counts).selectExpr("*", f"IF(failures = 0, '{PASS}', severity) AS status")
+
+
+def _count_matches(rows: DataFrame, conditions: dict[Check, str]) -> DataFrame:
+    results = [f"struct({', '.join(_labels(check))}, count_if({sql}) AS failures)" for check, sql in conditions.items()]
+    return rows.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")
 
 
-def count_failures(table: DataFrame, checks: Sequence[RowCheck], *by: str) -> DataFrame:
-    """The ``failures`` of each row check, from one scan: over the whole table, or per group of the columns ``by``."""
-    results = [f"struct({', '.join(_labels(check))}, count_if({check.fails}) AS failures)" for check in checks]
-    counted = table.groupBy(*by).agg(F.expr(f"array({', '.join(results)}) AS results"))
-    return counted.selectExpr(*by, "inline(results)")
+def _count_repeats(table: DataFrame, checks: Sequence[Unique]) -> DataFrame:
+    """Each row is offered once for each distinct test, with the other tests' columns blank, to a single aggregate."""
+    tests = list(dict.fromkeys((check.columns, check.scope) for check in checks))
+    used = list(dict.fromkeys(name for check in checks for name in check.columns))
 
+    def offer(number: int, columns: tuple[str, ...], scope: str) -> str:
+        values = ", ".join(f"IF({name in columns}, `{name}`, NULL) AS value_{at}" for at, name in enumerate(used))
+        return f"struct(IF({scope}, {number}, NULL) AS test, {values})"
 
-def with_status(counts: DataFrame) -> DataFrame:
-    """Add each check's ``status``: ``pass`` without failures, or else its severity."""
-    return counts.selectExpr("*", f"IF(failures = 0, '{PASS}', severity) AS status")
+    offers = table.selectExpr(f"inline(array({', '.join(offer(number, *test) for number, test in enumerate(tests))}))")
+    repeats = offers.where("test IS NOT NULL").groupBy(*offers.columns).count().where("count > 1")
+    return _count_matches(repeats, {check: f"test = {tests.index((check.columns, check.scope))}" for check in checks})
 
 
 def by_kind(checks: Sequence[Check]) -> tuple[list[RowCheck], list[TableCheck]]:
-    """Split a suite into its row checks and its table checks."""
+    """Split a suite into its row checks and the others."""
     if not checks or len({(check.name, check.column, check.severity) for check in checks}) < len(checks):
         raise ValueError("A suite needs at least one check, and no two with the same name, column and severity.")
     row_checks = [check for check in checks if isinstance(check, RowCheck)]

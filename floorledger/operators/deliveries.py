@@ -7,11 +7,11 @@ one task. ``delivery`` names the whole-number column that tells deliveries apart
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from floorledger.operators.running import with_running_total
-from floorledger.schema import KEY
+from floorledger.schema import BUSINESS_COLUMNS, KEY
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
@@ -21,6 +21,8 @@ LOADED = "loaded"
 MAX_LISTED_IDS = 2_000
 
 _HAS_NULL_KEY = " OR ".join(f"{name} IS NULL" for name in KEY)
+# A hash passes over nulls, so where they stand is hashed too.
+_ROW_HASH = f"CAST(xxhash64({', '.join(f'{name}, {name} IS NULL' for name in BUSINESS_COLUMNS)}) AS DECIMAL(28))"
 
 
 def key_violations(rows: DataFrame, delivery: str) -> DataFrame:
@@ -32,14 +34,16 @@ def key_violations(rows: DataFrame, delivery: str) -> DataFrame:
     )
 
 
-def key_verdicts(rows: DataFrame, delivery: str) -> DataFrame:
-    """Per delivery with rows: its ``csv_rows`` and ``status``."""
+def key_verdicts(rows: DataFrame, delivery: str, with_digest: bool = False) -> DataFrame:
+    """Per delivery with rows: its ``csv_rows`` and ``status``, and if asked a ``digest`` of its rows in any order."""
     status = (
         f"CASE WHEN bool_or({_HAS_NULL_KEY}) THEN '{NULL_KEY}' "
         f"WHEN max(row_count) > 1 THEN '{REPEATED_KEY}' ELSE '{LOADED}' END AS status"
     )
-    counts = _key_counts(rows, delivery)
-    return counts.groupBy(delivery).agg(F.expr("sum(row_count) AS csv_rows"), F.expr(status))
+    per_key = [F.expr(f"sum({_ROW_HASH}) AS digest")] if with_digest else []
+    per_delivery = [F.expr("xxhash64(sum(digest)) AS digest")] if with_digest else []
+    counts = _key_counts(rows, delivery, *per_key)
+    return counts.groupBy(delivery).agg(F.expr("sum(row_count) AS csv_rows"), F.expr(status), *per_delivery)
 
 
 def without_rejected(rows: DataFrame, verdicts: DataFrame, delivery: str) -> DataFrame:
@@ -90,8 +94,8 @@ def upsert_statistics(
     return totalled.withColumn("total_in_table", F.col("total_in_table") + rows_before)
 
 
-def _key_counts(rows: DataFrame, delivery: str) -> DataFrame:
-    return rows.groupBy(delivery, *KEY).agg(F.expr("count(*) AS row_count"))
+def _key_counts(rows: DataFrame, delivery: str, *more: Column) -> DataFrame:
+    return rows.groupBy(delivery, *KEY).agg(F.expr("count(*) AS row_count"), *more)
 
 
 def _by_key(rows: DataFrame) -> GroupedData:

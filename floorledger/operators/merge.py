@@ -1,8 +1,8 @@
 """Merging incoming rows into stored ones by key.
 
-Stored rows are only ever on the probing side of an anti or semi join against one row per incoming
-key. A small batch is therefore broadcast and the stored rows are not shuffled at all; a backfill
-gets a sort-merge join, in which Spark can split the partition of a key with very many stored copies.
+Stored rows are only ever on the probing side of an anti or semi join against the incoming keys. A batch that
+was measured to be ``small`` is broadcast, and the stored rows are not shuffled at all. A backfill gets a
+sort-merge join against one row per key, in which Spark can split the partition of a key with very many copies.
 """
 
 from collections.abc import Sequence
@@ -22,29 +22,45 @@ class Merge:
     added: DataFrame
     incoming_keys: DataFrame
     displaces: Column
+    is_broadcast: bool = False
 
     @property
     def removed(self) -> DataFrame:
         """The stored rows that give way."""
         return self.stored.join(self.incoming_keys, self.displaces, "left_semi")
 
+    @property
+    def kept(self) -> DataFrame:
+        """The stored rows that stay."""
+        return self.stored.join(self.incoming_keys, self.displaces, "left_anti")
+
     @property
     def result(self) -> DataFrame:
         """The rows after the merge."""
-        return self.stored.join(self.incoming_keys, self.displaces, "left_anti").unionByName(self.added)
+        return self.kept.unionByName(self.added)
 
 
-def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str], unique_keys: bool = False) -> Merge:
+def replace_by_key(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], unique_keys: bool = False, small: bool = False
+) -> Merge:
     """Remove every stored row whose key comes in, and add all incoming rows. Null keys match nothing.
 
     Saying that the incoming rows have ``unique_keys`` saves an aggregation.
     """
     keys = incoming.selectExpr(*_as_other(key))
+    if small:
+        return Merge(stored, incoming, F.broadcast(keys), _matches(key), is_broadcast=True)
     return Merge(stored, incoming, keys if unique_keys else as_lookup(keys.distinct()), _matches(key))
 
 
 def newest_by_key(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], recency: str, keep_ties: bool, rivals: Column
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    recency: str,
+    keep_ties: bool,
+    rivals: Column,
+    small: bool = False,
 ) -> Merge:
     """For each incoming key, keep the rows of either side on which the SQL expression ``recency`` is greatest.
 
@@ -52,12 +68,13 @@ def newest_by_key(
     tie all stay. Without, ``incoming`` has one row per key and wins a tie, so a replay is harmless.
     ``rivals`` is a cheap condition that holds for any stored row that could be newer than an incoming one.
     """
-    newest = as_lookup(incoming.groupBy(*map(F.expr, _as_other(key))).agg(F.expr(f"max({recency}) AS _newest")))
+    lookup = F.broadcast if small else as_lookup
+    newest = lookup(incoming.groupBy(*map(F.expr, _as_other(key))).agg(F.expr(f"max({recency}) AS _newest")))
     newer = stored.where(rivals).join(newest, _matches(key, f"{recency} > _newest"), "left_semi")
     if keep_ties:
         incoming = incoming.join(newest, _matches(key, f"{recency} = _newest"), "left_semi")
-    added = incoming.join(as_lookup(newer.selectExpr(*_as_other(key)).distinct()), _matches(key), "left_anti")
-    return Merge(stored, added, newest, _matches(key, f"{recency} {'<' if keep_ties else '<='} _newest"))
+    added = incoming.join(lookup(newer.selectExpr(*_as_other(key)).distinct()), _matches(key), "left_anti")
+    return Merge(stored, added, newest, _matches(key, f"{recency} {'<' if keep_ties else '<='} _newest"), small)
 
 
 def _as_other(key: Sequence[str]) -> list[str]:

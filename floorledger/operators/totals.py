@@ -1,26 +1,26 @@
-"""Grouped totals that can be kept up to date from the rows added to and removed from their source.
+"""Grouped totals that can be kept up to date from the months of their source that changed.
 
-Sums are exact decimals, so subtracting what a correction replaced and adding what it brought gives
-the same total as a rebuild. Two things cannot be told from a sum: whether the group still has rows,
-and whether it still has values, without which its total is null. Hidden counts record both.
+Sums are exact decimals, so subtracting what a month held and adding what it holds now gives the same total as
+a rebuild. Two things cannot be told from a sum: whether the group still has rows, and whether it still has
+values, without which its total is null. Hidden counts record both.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
-from floorledger.operators.merge import Merge
-from floorledger.schema import MONEY, MONEY_TOTAL, STAGED_TYPES, WHOLE, struct_of
+from floorledger.functions.expressions import named
+from floorledger.schema import MONEY_TOTAL, STAGED_TYPES, STAMP, WHOLE, struct_of
 
 
 @dataclass(frozen=True)
 class Totals:
     """Totals of staged rows per ``grain``.
 
-    ``sums`` and ``distinct_counts`` map each result column to the staged column behind it. What is
-    counted distinctly, and the grain that it is counted in, must be key columns.
+    ``sums`` and ``distinct_counts`` map each result column to the staged column behind it. The business date
+    must be in the grain or be what is counted distinctly, so that such counts add up over months too.
     """
 
     grain: tuple[str, ...]
@@ -29,65 +29,59 @@ class Totals:
 
     @property
     def schema(self) -> StructType:
-        """The columns of :meth:`aggregate`."""
+        """The columns of :meth:`aggregate`, for staged rows of the standard types."""
         return struct_of(
             **{name: STAGED_TYPES[name] for name in self.grain},
-            **{name: MONEY_TOTAL if STAGED_TYPES[source] == MONEY else WHOLE for name, source in self.sums.items()},
-            **dict.fromkeys([*self.distinct_counts, *self._hidden_counts], WHOLE),
+            **{name: _total_type(STAGED_TYPES[source]) for name, source in self.sums.items()},
+            **dict.fromkeys(self._counts, WHOLE),
         )
 
     def aggregate(self, staged: DataFrame) -> DataFrame:
         """The totals from scratch. Sums skip nulls and are null if all values are; counts are exact."""
-        aggregates = [
-            *(f"sum({source}) AS {name}" for name, source in self.sums.items()),
-            *(f"count(DISTINCT {source}) AS {name}" for name, source in self.distinct_counts.items()),
-            *(f"count({source}) AS {name}" for name, source in self._hidden_counts.items()),
-        ]
-        return staged.groupBy(*self.grain).agg(*map(F.expr, aggregates))
+        return staged.groupBy(*self.grain).agg(*named(**self._aggregates(staged)))
 
-    def apply(self, totals: DataFrame, merge: Merge) -> DataFrame:
-        """The totals after a merge into their source, with a flag ``touched``, reading no other history.
+    def changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """By how much each column moves when whole months of rows are replaced, for the groups that this touches.
 
-        Groups that the merge does not touch pass through as they are; a group without rows disappears.
+        A group is touched if a figure moves, or if it gains a newer row that leaves them all as they were.
         """
-        changes = self._changes(merge)
-        changes = changes.toDF(*[f"change_{name}" for name in changes.columns])
-        same_group = F.expr(" AND ".join(f"{name} <=> change_{name}" for name in self.grain))
-
-        def adjusted(name: str) -> str:
-            return f"coalesce({name} + change_{name}, {name}, change_{name})"
-
-        return (
-            totals.join(changes, same_group, "full")
-            .selectExpr(
-                *[f"coalesce({name}, change_{name}) AS {name}" for name in self.grain],
-                *[f"IF({adjusted(f'_{name}_values')} > 0, {adjusted(name)}, NULL) AS {name}" for name in self.sums],
-                *[f"{adjusted(name)} AS {name}" for name in [*self.distinct_counts, *self._hidden_counts]],
-                "change__rows IS NOT NULL AS touched",
+        both = before.selectExpr("*", "false AS is_after").unionByName(after.selectExpr("*", "true AS is_after"))
+        sides = both.groupBy(*self.grain, "is_after").agg(*named(**self._aggregates(after), latest=f"max({STAMP})"))
+        moves = {name: f"sum(IF(is_after, {name}, -{name}))" for name in (*self.sums, *self._counts)}
+        moved = sides.groupBy(*self.grain).agg(*named(**moves, rewritten="min(latest) != max(latest)"))
+        return moved.where(" OR ".join(["rewritten", *(f"{name} != 0" for name in moves)])).drop("rewritten")
+
+    def apply(self, totals: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The groups that ``changes`` leave alone, as they are, and the others adjusted. An emptied one disappears.
+
+        Only the touched groups are shuffled, unless the changes are too many to broadcast.
+        """
+        touched = changes.selectExpr(*[f"{name} AS changed_{name}" for name in self.grain])
+        same_group = F.expr(" AND ".join(f"{name} <=> changed_{name}" for name in self.grain))
+        adjusted = (
+            totals.join(touched, same_group, "left_semi")
+            .select(*changes.columns)
+            .union(changes)
+            .groupBy(*self.grain)
+            .agg(
+                *named(**{name: f"IF(sum(_{name}_values) > 0, sum({name}), NULL)" for name in self.sums}),
+                *named(**{name: f"sum({name})" for name in self._counts}),
             )
-            .where("_rows > 0")
         )
+        return totals.join(touched, same_group, "left_anti"), adjusted.where("_rows > 0")
 
     @property
-    def _hidden_counts(self) -> dict[str, str]:
-        return {"_rows": "1", **{f"_{name}_values": source for name, source in self.sums.items()}}
-
-    def _changes(self, merge: Merge) -> DataFrame:
-        """Per touched group, by how much each of its columns moves."""
-        moves = self._signed(merge.added, "+").union(self._signed(merge.removed, "-"))
-        for name, source in self.distinct_counts.items():
-            # A row is only ever displaced by one of the same key, so key values come but never go.
-            pair = [*self.grain, source]
-            new = merge.added.select(pair).distinct().join(merge.stored.select(pair).distinct(), pair, "left_anti")
-            moves = moves.withColumn(name, F.lit(0)).unionByName(
-                new.selectExpr(*self.grain, f"1 AS {name}"), allowMissingColumns=True
-            )
-        moving = [name for name in moves.columns if name not in self.grain]
-        return moves.groupBy(*self.grain).agg(*[F.expr(f"sum({name}) AS {name}") for name in moving])
-
-    def _signed(self, rows: DataFrame, sign: str) -> DataFrame:
-        return rows.selectExpr(
-            *self.grain,
-            *[f"{sign}{source} AS {name}" for name, source in self.sums.items()],
-            *[f"IF({source} IS NULL, 0, {sign}1) AS {name}" for name, source in self._hidden_counts.items()],
-        )
+    def _counts(self) -> dict[str, str]:
+        return {
+            **{name: f"count(DISTINCT {source})" for name, source in self.distinct_counts.items()},
+            "_rows": "count(1)",
+            **{f"_{name}_values": f"count({source})" for name, source in self.sums.items()},
+        }
+
+    def _aggregates(self, staged: DataFrame) -> dict[str, str]:
+        types = {source: _total_type(staged.schema[source].dataType).simpleString() for source in self.sums.values()}
+        return {name: f"CAST(sum({source}) AS {types[source]})" for name, source in self.sums.items()} | self._counts
+
+
+def _total_type(measure: DataType) -> DataType:
+    return DecimalType(MONEY_TOTAL.precision, measure.scale) if isinstance(measure, DecimalType) else measure

@@ -1,15 +1,12 @@
-"""What the build queries return, in DuckDB's SQL.
-
-A series of builds is stated without a loop: raw after each load follows from the loads alone, that tells
-which builds advance staging, and the latest advance to hold a typed key decides its staged rows.
-"""
+"""What the build queries return, in DuckDB's SQL."""
 
 from floorledger.plans.shared_sql import (
     ACCEPTED_ROWS,
     COLUMNS,
+    IS_PENDING,
     KEY,
-    MARK,
     MART_CHECKS,
+    MART_GRAINS,
     MERGED,
     RAW_CHECKS,
     REJECTED_LOADS,
@@ -19,6 +16,7 @@ from floorledger.plans.shared_sql import (
     date_of,
     judged,
     machine_mart,
+    series_states,
 )
 
 
@@ -54,39 +52,73 @@ def _report(pending: str) -> str:
 def _series(loads: str) -> str:
     return f"""
 WITH builds AS (SELECT DISTINCT load_id AS build FROM {loads} WHERE load_id NOT IN {REJECTED_LOADS}),
-delivered AS MATERIALIZED (FROM {judged(ACCEPTED_ROWS)} WHERE load_id IN (FROM builds)),
-raw AS MATERIALIZED (
-    FROM builds JOIN delivered ON load_id <= build QUALIFY load_id = max(load_id) OVER (PARTITION BY build, {KEY})
-), advances AS (
-    SELECT build, lag(build) OVER (ORDER BY build) AS previous FROM builds
-    WHERE build NOT IN (SELECT build FROM raw WHERE manufacturer IS NULL OR untypable)
-), deltas AS (
-    SELECT build AS advance, {TYPED}, load_id FROM raw JOIN advances USING (build)
-    WHERE previous IS NULL OR load_id > previous
-), staging AS MATERIALIZED (
-    FROM builds JOIN deltas ON advance <= build QUALIFY advance = max(advance) OVER (PARTITION BY build, {KEY})
-), published AS (
-    FROM staging WHERE build = (SELECT max(build) FROM advances
-        WHERE build NOT IN (SELECT build FROM staging WHERE turnover_sum < 0 OR games_played_sum < 0))
-)"""
+delivered AS MATERIALIZED (SELECT *, load_id AS turn FROM {judged(ACCEPTED_ROWS)} WHERE load_id IN (FROM builds)),
+{series_states("turn DESC")},
+published AS (FROM summed WHERE build = (SELECT max(build) FROM builds))"""
+
 
+def _figures(name: str, source: str, rows: str, turnover: str = "sum(turnover_sum)", venue_days: str = "NULL") -> str:
+    return f"""
+    SELECT build, '{name}' AS table_name, {rows} FILTER (bus_date IS NOT NULL) AS row_count,
+        {turnover}::DECIMAL(38,6) AS turnover, ({venue_days})::BIGINT AS venue_days
+    FROM builds LEFT JOIN {source} USING (build) GROUP BY build"""
+
+
+_VENUE_DAYS = "count(DISTINCT (venue_code, bus_date)) FILTER (bus_date IS NOT NULL)"
+_FIGURES = " UNION ALL ".join(
+    [
+        _figures("raw", "raw", "count(*)", turnover="NULL"),
+        _figures("staging", "staging", "count(*)"),
+        *(
+            _figures(mart, "summed", f"count(DISTINCT ({grain}))", venue_days="NULL" if "," in grain else _VENUE_DAYS)
+            for mart, grain in MART_GRAINS.items()
+        ),
+    ]
+)
+# The history has turn 0, and the listed daily loads follow from 1.
+_DAILY_TURNS = f"""
+WITH turns AS (SELECT load_id, row_number() OVER (ORDER BY load_id) AS turn FROM egm_daily_loads),
+given AS (
+    SELECT {COLUMNS}, 0 AS turn FROM egm_history
+    UNION ALL SELECT {COLUMNS}, turn FROM egm_daily_rows JOIN turns USING (load_id)
+), delivered AS MATERIALIZED {judged("given")}"""
 
 BUILD_REPORT = f"""
 WITH builds AS (SELECT 1 AS build), raw AS MATERIALIZED (SELECT 1 AS build, * FROM {judged("egm_raw")}),
 staging AS MATERIALIZED (SELECT 1 AS build, * FROM {MERGED})
-SELECT * EXCLUDE (build) FROM {_report(f"ingested_at > {MARK}")}"""
+SELECT * EXCLUDE (build) FROM {_report(IS_PENDING)}"""
 
 REPORT_PER_LOAD = f"{_series('egm_loads')} SELECT build AS load_id, * EXCLUDE (build) FROM {_report('true')}"
 
+MEASURED_REPORT_PER_DAILY_LOAD = f"""{_DAILY_TURNS},
+builds AS (SELECT 0 AS build UNION ALL SELECT turn FROM turns), {series_states("turn DESC")}
+SELECT load_id, table_name, step, column_name, failures, status, row_count, turnover, venue_days
+FROM {_report("true")} LEFT JOIN turns ON turn = build
+LEFT JOIN (SELECT *, 'model' AS step, 'pass' AS status FROM ({_FIGURES})) USING (build, table_name, step, status)"""
+
+FIGURES_AFTER_EACH_LOAD = f"""{_series("egm_loads")}
+SELECT load_id, table_name, coalesce(row_count, 0) AS row_count, turnover
+FROM (SELECT load_id, (SELECT max(build) FROM builds WHERE build <= load_id) AS build,
+    unnest({["raw", "staging", *MART_GRAINS]}) AS table_name FROM egm_loads)
+LEFT JOIN ({_FIGURES}) USING (build, table_name)"""
+
+DAILY_MART_WITHOUT_SECOND_LOAD = f"""{_DAILY_TURNS},
+raw AS (FROM delivered WHERE turn != 2 QUALIFY turn = max(turn) OVER (PARTITION BY {KEY}))
+{daily_mart(f"(SELECT {TYPED} FROM raw WHERE NOT untypable)")}"""
+
 LAST_PUBLISHED_MACHINE_MART = f"{_series('egm_load_rows')} {machine_mart('published')}"
 
 LAST_PUBLISHED_DAILY_MART = f"{_series('egm_load_rows')} {daily_mart('published')}"
 
 STAGING_AFTER_ALL_LOADS = f"""{_series("egm_load_rows")}
-SELECT {COLUMNS}, load_id FROM staging WHERE build = (SELECT max(build) FROM builds)"""
+SELECT {COLUMNS}, turn AS load_id FROM staging WHERE build = (SELECT max(build) FROM builds)"""
+
+_SOUND = "NOT (manufacturer IS NULL OR untypable OR negative)"
+
+DAILY_MART_AFTER_QUARANTINE = daily_mart(f"(SELECT {TYPED} FROM {judged('egm_raw')} WHERE {_SOUND})")
 
-DAILY_MART_AFTER_QUARANTINE = daily_mart(
-    f"(SELECT {TYPED} FROM {judged('egm_raw')} WHERE NOT (manufacturer IS NULL OR untypable OR negative))"
+DAILY_MART_WITH_DAY_FIRST = daily_mart(
+    f"(SELECT {TYPED} FROM {judged('egm_raw', day_first=True, money='DECIMAL(28,14)')} WHERE {_SOUND})"
 )
 
 RAW_AFTER_PURGE = f"SELECT * FROM egm_raw WHERE {date_of('bus_date')} IS NOT NULL"

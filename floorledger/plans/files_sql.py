@@ -1,7 +1,7 @@
 """What the queries on CSV files return, in DuckDB's SQL."""
 
 from floorledger.functions.csv_text import MISSING_VALUE_TOKENS
-from floorledger.plans.shared_sql import COLUMNS, KEY, NULL_KEY, TYPED, count, judged, venue_mart
+from floorledger.plans.shared_sql import COLUMNS, KEY, NULL_KEY, TYPED, count, judged, series_states, venue_mart
 
 _NAMES = COLUMNS.split(", ")
 _TOKENS = ", ".join(f"'{token}'" for token in MISSING_VALUE_TOKENS)
@@ -54,7 +54,7 @@ WITH tokens AS (
     FROM files
 ), loaded AS (
     FROM records JOIN verdicts USING (file_id) WHERE status = 'loaded'
-), raw AS (
+), latest AS (
     SELECT {COLUMNS}, arrived_at AS ingested_at, file_id FROM loaded
     QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY arrived_at DESC, file_id DESC) = 1
 )"""
@@ -75,9 +75,9 @@ MISSING_VALUE_COUNTS = f"""{_PARSED}
 SELECT name AS column_name, text AS token, count(*) AS field_count, count(DISTINCT file_id) AS file_count
 FROM cells WHERE text IN ({_TOKENS}) GROUP BY ALL"""
 
-RAW_FROM_FILES = f"{_PARSED} SELECT * EXCLUDE (file_id) FROM raw"
+RAW_FROM_FILES = f"{_PARSED} SELECT * EXCLUDE (file_id) FROM latest"
 
-RAW_FROM_FILES_WITH_ORIGIN = f"{_PARSED} SELECT * FROM raw"
+RAW_FROM_FILES_WITH_ORIGIN = f"{_PARSED} SELECT * FROM latest"
 
 FILE_REPORT = f"""{_PARSED}, firsts AS (
     SELECT file_id FROM loaded QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY arrived_at, file_id) = 1
@@ -89,6 +89,19 @@ FROM (SELECT *, (SELECT count(*) FROM firsts WHERE firsts.file_id = verdicts.fil
         THEN (SELECT count(*) FROM records WHERE records.file_id = verdicts.file_id) END AS csv_rows
     FROM verdicts)"""
 
-VENUE_MART_FROM_FILES = f"""{_PARSED}, checked AS {judged("raw")}, staged AS (
+VENUE_MART_FROM_FILES = f"""{_PARSED}, checked AS {judged("latest")}, staged AS (
     SELECT {TYPED} FROM checked WHERE NOT EXISTS (FROM checked WHERE manufacturer IS NULL OR untypable OR negative)
 ) {venue_mart("staged")}"""
+
+RUNS_PER_ARRIVAL_DATE = f"""{_PARSED}, runs AS (
+    SELECT arrived_at::DATE AS run_date, {count("status = 'loaded'")} AS files_loaded,
+        {count("status <> 'loaded'")} AS files_rejected
+    FROM verdicts GROUP BY 1
+), builds AS (SELECT run_date AS build FROM runs),
+delivered AS MATERIALIZED (SELECT *, arrived_at::DATE AS turn FROM {judged("loaded")}),
+{series_states("arrived_at DESC, file_id DESC")}
+SELECT *, (SELECT count(*) FROM raw WHERE build = run_date) AS raw_rows,
+    (SELECT count(*) FROM staging WHERE build = run_date) AS staged_rows, run_date IN (FROM publishes) AS published,
+    (SELECT sum(turnover_sum) FROM summed WHERE build = run_date) AS mart_turnover,
+    files_rejected > 0 OR run_date NOT IN (FROM publishes) AS failed
+FROM runs"""

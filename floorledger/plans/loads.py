@@ -8,7 +8,6 @@ from floorledger.jobs import backfill
 from floorledger.operators import deliveries
 from floorledger.plans.workspace import new_warehouse
 from floorledger.reports import load_history
-from floorledger.sources import catalog
 from floorledger.sources.datasets import read_dataset
 from floorledger.sources.warehouse import RAW
 
@@ -26,10 +25,11 @@ def load_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first backfill: create the raw namespace and table, apply all loads, and read the table by name."""
+    """A first backfill: create the raw namespace and an empty table, apply all loads, and read the table by name."""
     warehouse = new_warehouse(spark)
+    name = warehouse.register(RAW)
     backfill.upsert_loads(warehouse, *_loads(spark, data_dir))
-    return spark.table(catalog.register(warehouse, RAW))
+    return spark.table(name)
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,10 +48,12 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refreshed(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
-    """Store the mart of the staged rows, then adjust it by the pending raw rows."""
+    """Store the staged rows by month and their mart, merge the pending raw rows, and adjust the mart to match."""
     warehouse = new_warehouse(spark, raw_from=data_dir, staging_from=data_dir)
+    warehouse.staging.compact()
     _, change = side_by_side(
         spark, [lambda: mart.rebuild(warehouse), lambda: staging.pending_change(warehouse, set_aside=True)]
     )
-    mart.adjust(warehouse, change.merge)
+    change.publish()
+    mart.adjust(warehouse)
     return mart.read_with_flags(warehouse)

@@ -1,8 +1,9 @@
-"""Reports on the venues, machines and games in ``egm_staged``."""
+"""Reports on the venues, machines and games in ``egm_staged``, and on the years in ``egm_history``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorledger.reports import games, machines, venues
+from floorledger.jobs.staging import split_typable
+from floorledger.reports import games, growth, machines, venues
 from floorledger.sources.datasets import read_dataset
 
 
@@ -36,6 +37,12 @@ def venue_turnover_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return venues.turnover_trend(_staged(spark, data_dir))
 
 
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue against the year before, at the venues and on the days that both years have."""
+    typed, _ = split_typable(read_dataset(spark, data_dir, "egm_history"))
+    return growth.like_for_like_growth(typed)
+
+
 def machine_performance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every machine's hold, and its daily revenue against its venue's average."""
     return machines.performance_index(_staged(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from floorledger.plans.shared_sql import KEY, MACHINE, count
+from floorledger.plans.shared_sql import KEY, MACHINE, count, judged
 
 _OUTLIER = "games_played_sum > 1000000"
 _MONTH = "date_trunc('month', bus_date)::DATE"
@@ -131,3 +131,21 @@ WITH RECURSIVE names AS MATERIALIZED (
 SELECT a.egm_description, a.row_count, first(b.egm_description ORDER BY b.row_count DESC, b.egm_description)
     AS canonical_name, count(*) AS group_size
 FROM names a JOIN reach ON a.form = reach.form JOIN names b ON b.form = reach.other GROUP BY ALL"""
+
+LIKE_FOR_LIKE_GROWTH = f"""
+WITH venue_days AS MATERIALIZED (
+    SELECT venue_code, day, sum(revenue) AS amount FROM {judged("egm_history")}
+    WHERE NOT untypable AND revenue IS NOT NULL GROUP BY ALL
+), days AS (
+    SELECT unnest(generate_series(min(day) + 364, max(day), INTERVAL 1 DAY))::DATE AS day FROM venue_days
+), pairs AS (
+    FROM venue_days
+    FULL JOIN (SELECT venue_code, day + 364 AS day, amount AS earlier FROM venue_days) USING (venue_code, day)
+)
+SELECT date_trunc('month', day)::DATE AS month_start, count(amount + earlier) AS matched_days,
+    coalesce(sum(amount) FILTER (earlier IS NOT NULL), 0) AS matched_revenue,
+    coalesce(sum(earlier) FILTER (amount IS NOT NULL), 0) AS matched_revenue_before,
+    coalesce(sum(amount) FILTER (earlier IS NULL), 0) AS gained_revenue,
+    coalesce(sum(earlier) FILTER (amount IS NULL), 0) AS lost_revenue,
+    CASE WHEN matched_revenue_before > 0 THEN matched_revenue::DOUBLE / matched_revenue_before END AS growth_factor
+FROM days LEFT JOIN pairs USING (day) GROUP BY 1"""

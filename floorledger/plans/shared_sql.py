@@ -20,12 +20,12 @@ def _trimmed(text: str) -> str:
     return f"trim({text}, ' ' || chr(9) || chr(10) || chr(13))"
 
 
-def date_of(text: str) -> str:
+def date_of(text: str, day_first: bool = False) -> str:
     """The date that a text spells, or null."""
     bare = rf"regexp_replace({_trimmed(text)}, '[ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?$', '')"
     cases = " ".join(
         f"WHEN regexp_full_match({bare}, '{shape}') THEN try_strptime({bare}, '{layout}')::DATE"
-        for shape, layout in _DATE_SHAPES.items()
+        for shape, layout in (_DATE_SHAPES | ({r"\d\d?/\d\d?/\d{4}": "%d/%m/%Y"} if day_first else {})).items()
     )
     return f"list_filter([CASE {cases} END], lambda day: day >= DATE '0001-01-01')[1]"
 
@@ -39,7 +39,7 @@ def _number_of(text: str, decimal: str) -> str:
     return f"CASE WHEN {is_number(text)} THEN try_cast({_trimmed(text)} AS {decimal}) END"
 
 
-def judged(table: str) -> str:
+def judged(table: str, day_first: bool = False, money: str = "DECIMAL(28,6)") -> str:
     """Text rows with their typed values (day, turnover, revenue, games) and their faults."""
     return f"""(
     SELECT *,
@@ -49,9 +49,9 @@ def judged(table: str) -> str:
         coalesce(turnover < 0 OR games < 0, false) AS negative,
         coalesce(games > 1000000, false) AS outlier
     FROM (
-        SELECT *, {date_of("bus_date")} AS day,
-            {_number_of("turnover_sum", "DECIMAL(28,6)")} AS turnover,
-            {_number_of("gmp_sum", "DECIMAL(28,6)")} AS revenue,
+        SELECT *, {date_of("bus_date", day_first)} AS day,
+            {_number_of("turnover_sum", money)} AS turnover,
+            {_number_of("gmp_sum", money)} AS revenue,
             try_cast({_number_of("games_played_sum", "DECIMAL(19,0)")} AS BIGINT) AS games
         FROM {table}))"""
 
@@ -66,8 +66,16 @@ TYPED = """day AS bus_date, venue_code, egm_description, manufacturer, fp,
 
 MARK = "(SELECT coalesce(max(ingested_at), TIMESTAMP '1900-01-01') FROM egm_staged)"
 TYPED_RAW = f"(SELECT {TYPED}, ingested_at FROM {judged('egm_raw')} WHERE NOT untypable)"
-DELTA = f"(FROM {TYPED_RAW} WHERE ingested_at > {MARK})"
-MERGED = f"(FROM egm_staged ANTI JOIN {DELTA} USING ({KEY}) UNION ALL FROM {DELTA})"
+IS_PENDING = "coalesce(ingested_at > (SELECT max(ingested_at) FROM egm_staged), true)"
+DELTA = f"(FROM {TYPED_RAW} WHERE {IS_PENDING})"
+
+
+def merged(delta: str) -> str:
+    """Staging after typed rows have replaced those of the same key."""
+    return f"(FROM egm_staged ANTI JOIN {delta} USING ({KEY}) UNION ALL FROM {delta})"
+
+
+MERGED = merged(DELTA)
 
 REJECTED_LOADS = f"(SELECT load_id FROM egm_load_rows GROUP BY load_id, {KEY} HAVING count(*) > 1 OR {NULL_KEY})"
 ACCEPTED_ROWS = f"(FROM egm_load_rows WHERE load_id NOT IN {REJECTED_LOADS})"
@@ -97,6 +105,38 @@ def daily_mart(staged: str) -> str:
     FROM {staged} GROUP BY bus_date"""
 
 
+def series_states(recency: str) -> str:
+    """Given the numbered ``builds`` and the judged rows ``delivered`` in each one's ``turn``: each table at each build.
+
+    This needs no loop. Raw follows from the deliveries alone, the one first by ``recency`` winning a key. That tells
+    which builds advance staging, and the latest advance to hold a typed key decides its staged rows.
+    """
+    return f"""
+raw AS MATERIALIZED (
+    FROM builds JOIN delivered ON turn <= build
+    QUALIFY row_number() OVER (PARTITION BY build, {KEY} ORDER BY {recency}) = 1
+), advances AS (
+    SELECT build, lag(build) OVER (ORDER BY build) AS previous FROM builds
+    WHERE build NOT IN (SELECT build FROM raw WHERE manufacturer IS NULL OR untypable)
+), deltas AS (
+    SELECT build AS advance, {TYPED}, turn FROM raw JOIN advances USING (build)
+    WHERE previous IS NULL OR turn > previous
+), staging AS MATERIALIZED (
+    FROM builds JOIN deltas ON advance <= build QUALIFY advance = max(advance) OVER (PARTITION BY build, {KEY})
+), publishes AS (
+    SELECT build FROM advances
+    WHERE build NOT IN (SELECT build FROM staging WHERE turnover_sum < 0 OR games_played_sum < 0)
+), summed AS (
+    SELECT builds.build, staging.* EXCLUDE (build)
+    FROM builds ASOF JOIN publishes ON builds.build >= publishes.build JOIN staging ON staging.build = publishes.build
+)"""
+
+
+MART_GRAINS = {
+    "venue_turnover": "venue_code",
+    "egm_revenue_by_venue": "venue_code, egm_description, manufacturer",
+    "daily_summary": "bus_date",
+}
 RAW_CHECKS = [*(("not_null", name, f"{name} IS NULL") for name in REQUIRED), ("valid_date", "bus_date", "day IS NULL")]
 STAGING_CHECKS = [
     *(("not_null", name, f"{name} IS NULL") for name in REQUIRED),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floorledger.jobs import staging
+from floorledger.jobs.stamps import NEVER
 from floorledger.plans.workspace import new_warehouse
 from floorledger.reports import raw_quality, reconciliation
 from floorledger.sources.datasets import read_dataset
@@ -49,14 +50,14 @@ def staging_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after the raw rows beyond its high-water mark have replaced those of the same key."""
     warehouse = new_warehouse(spark, raw_from=data_dir, staging_from=data_dir)
-    staging.merge_pending(warehouse, set_aside=True)
+    staging.merge_pending(warehouse, set_aside=True, mark_if_empty=NEVER)
     return warehouse.staging.read()
 
 
 def month_scoped_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staging by business month, merge the new raw rows into it, and tell what happened to each month."""
     warehouse = new_warehouse(spark, raw_from=data_dir, staging_from=data_dir)
-    before = warehouse.staging.replace(warehouse.staging.current().rows()).rows()
+    before = warehouse.staging.compact().rows()
     change = staging.merge_pending(warehouse, set_aside=True)
     return reconciliation.merge_by_month(before, change, warehouse.staging.read())
 

@@ -1,6 +1,6 @@
 """What the staging queries return, in DuckDB's SQL."""
 
-from floorledger.plans.shared_sql import DELTA, KEY, MACHINE, MARK, MERGED, TYPED_RAW, count, date_of, judged
+from floorledger.plans.shared_sql import DELTA, KEY, MACHINE, MARK, TYPED_RAW, count, date_of, judged, merged
 
 
 def _typed_values(column: str, typed: str) -> str:
@@ -33,7 +33,7 @@ PENDING_ROWS = f"SELECT * FROM egm_raw WHERE ingested_at > {MARK}"
 
 STAGING_IN_FULL = f"SELECT * FROM {TYPED_RAW}"
 
-STAGING_AFTER_MERGE = f"SELECT * FROM {MERGED}"
+STAGING_AFTER_MERGE = f"SELECT * FROM {merged(f'(FROM {TYPED_RAW} WHERE ingested_at > {MARK})')}"
 
 MERGE_BY_MONTH = f"""
 WITH delta AS {DELTA}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from floorledger.jobs.marts import DAILY_SUMMARY
+from floorledger.jobs.watch import run_history
 from floorledger.plans.workspace import new_warehouse
 from floorledger.schema import DELIVERY, STAMPED_COLUMNS
 from floorledger.sources.datasets import stream_dataset
@@ -25,6 +26,14 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.current().rows().selectExpr(*STAMPED_COLUMNS, f"{DELIVERY} AS file_id")
 
 
+def watched_folder_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day on which CSV files arrived, what its unattended run loaded and published, and whether it failed."""
+    warehouse = new_warehouse(spark)
+    # Not paced: the table's files do not follow the days, and a day must not be cut between batches.
+    _catch_up(ingest.run_file_stream, warehouse, stream_dataset(spark, data_dir, "egm_csv_files"))
+    return run_history(warehouse)
+
+
 def stream_load_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart as last published, when each arriving load is ingested and built unattended."""
     warehouse = new_warehouse(spark)

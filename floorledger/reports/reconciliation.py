@@ -5,8 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorledger.functions.expressions import named
 from floorledger.functions.casts import TYPED_SQL, moment
+from floorledger.functions.expressions import named
 from floorledger.functions.faults import is_untypable
 from floorledger.jobs.marts import MARTS
 from floorledger.jobs.staging import StagingChange
@@ -31,7 +31,7 @@ from floorledger.sources.warehouse import STAGED_MONTH, Warehouse
 
 def pending_rows(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """The raw rows that the next build has to stage, whatever their business date."""
-    return stamped_after(raw, latest_stamp(staged))
+    return stamped_after(raw, latest_stamp(staged) or NEVER)
 
 
 def high_water_marks(raw: DataFrame, staged: DataFrame) -> DataFrame:
@@ -50,8 +50,9 @@ def unstaged_rows(raw: DataFrame, staged: DataFrame) -> DataFrame:
 
     No incremental build will look at them again. ``problem`` is ``untypable``, ``missing`` or ``differs``.
     """
+    mark = latest_stamp(staged)
     behind = materialize(
-        raw.where(F.col(STAMP) <= moment(latest_stamp(staged))).select(
+        raw.where(F.col(STAMP) <= moment(mark) if mark else F.lit(False)).select(
             F.struct(*KEY, STAMP).alias("raw_row"),
             is_untypable().alias("untypable"),
             *named(**{f"raw_{name}": TYPED_SQL.get(name, name) for name in BUSINESS_COLUMNS}),

@@ -34,9 +34,10 @@ MEASURES = ("turnover_sum", "gmp_sum", "games_played_sum")
 REQUIRED_VALUES = tuple(name for name in BUSINESS_COLUMNS if name not in MEASURES)
 CORRECTABLE = tuple(name for name in BUSINESS_COLUMNS if name not in KEY)
 
-# When a row was last written, and by which file or load.
+# When a row was last written, by which file or load, and in which write to the raw table.
 STAMP = "ingested_at"
 DELIVERY = "_delivery_id"
+WRITE = "_write_no"
 STAMPED_COLUMNS = (*BUSINESS_COLUMNS, STAMP)
 
 # More games than one machine can play in a day: such a count points to a faulty meter.

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task holds rows of few months, so it writes them side by side and need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A series of builds repeats more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python line behind every column expression makes plans ten times slower to build.

@@ -1,9 +1,8 @@
-"""Giving tables and views names in Spark's catalog, so that plain SQL can read them."""
+"""Publishing tables and views of one's own beside the standard ones, so that plain SQL can read them."""
 
 from pyspark.sql import DataFrame
 
-from floorledger.functions.expressions import sql_string
-from floorledger.sources.table import Table
+from floorledger.sources.names import create_namespace
 from floorledger.sources.warehouse import TableSpec, Warehouse
 
 
@@ -21,31 +20,13 @@ def create_appendable_table(warehouse: Warehouse, layer: str, name: str, rows: D
     return table
 
 
-def register(warehouse: Warehouse, spec: TableSpec) -> str:
-    """Point the name ``<namespace>.<table>`` at the table's current version, and return that name.
-
-    Readers of the name move from one whole version to the next when it is registered again.
-    """
-    return create_view(warehouse, spec.layer, spec.name, _scan_sql(warehouse.table(spec)))
-
-
 def publish_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame) -> str:
     """Create or replace a table with a query's result, all at once, and return its full name."""
     spec = TableSpec(layer, name, rows.schema)
     warehouse.table(spec).replace(rows)
-    return register(warehouse, spec)
-
-
-def _scan_sql(table: Table) -> str:
-    folders, columns = list(table.current().folders.values()), table.visible_columns
-    if not folders:
-        nulls = [f"CAST(NULL AS {table.schema[name].dataType.simpleString()}) AS `{name}`" for name in columns]
-        return f"SELECT {', '.join(nulls)} LIMIT 0"
-    names = ", ".join(f"`{name}`" for name in columns)
-    return " UNION ALL ".join(f"SELECT {names} FROM parquet.`{folder}`" for folder in folders)
+    return warehouse.name_of(spec)
 
 
 def _qualified(warehouse: Warehouse, layer: str, name: str) -> str:
-    namespace = warehouse.namespace(layer)
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {sql_string(warehouse.folder(layer))}")
-    return f"`{namespace}`.`{name}`"
+    create_namespace(warehouse.spark, warehouse.namespace(layer), warehouse.folder(layer))
+    return f"`{warehouse.namespace(layer)}`.`{name}`"

@@ -2,6 +2,9 @@
 
 The functions take a DataFrame with one row per file: its ``content``, and any columns that identify
 it, which are carried along. No type is inferred.
+
+A file may also come as several pieces that each start with its header. ``records_before`` then says how many
+records precede each piece, and is null for the first, which speaks for the file. The results are the same.
 """
 
 from collections.abc import Sequence
@@ -16,13 +19,17 @@ from floorledger.schema import BUSINESS_COLUMNS
 
 MALFORMED = "malformed"
 MISSING_COLUMNS = "missing_columns"
+# The verdict on a file without content: Spark does not open names that start with an underscore or a dot.
+HIDDEN_NAME = "hidden_name"
+
+RECORDS_BEFORE = "records_before"
 
 _VERDICT = ("problem", "missing_columns")
 
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Per file, the required names that its header lacks and the others that it has. Case matters."""
-    return _with_names(files).selectExpr(
+    return _with_names(_first_pieces(files)).selectExpr(
         *_identity(files),
         "missing_columns = '' AS header_ok",
         "missing_columns",
@@ -32,7 +39,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 def header_spellings(files: DataFrame) -> DataFrame:
     """Every way in which a column name is written, what it is trimmed to, and how many headers use it."""
-    headers = files.groupBy(csv_text.first_record(F.col("content")).alias("header")).count()
+    headers = _first_pieces(files).groupBy(csv_text.first_record(F.col("content")).alias("header")).count()
     header = F.col("header")
     pairs = F.arrays_zip(
         csv_text.fields(header).alias("header_text"), csv_text.header_names(header).alias("column_name")
@@ -44,25 +51,29 @@ def header_spellings(files: DataFrame) -> DataFrame:
     )
 
 
-def scan(files: DataFrame, missing_values: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
+def scan(files: DataFrame, missing_values: Sequence[str] = MISSING_VALUE_TOKENS, judge: bool = True) -> DataFrame:
     """One pass over the files that yields both their records and the verdict on each.
 
     Every file gives a row with ``record_no`` 0, whose ``problem`` and ``missing_columns`` say why it cannot
     be read, if so. Readable files also give their records, numbered from 1, as the eight business columns.
     ``missing_values`` become null; a field that a short record lacks counts as empty.
+    Files that are known to be readable need not be judged again.
     """
     per_file = [*_identity(files), *_VERDICT]
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in BUSINESS_COLUMNS)
     # Rows are cut short here rather than filtered: a filter would be pushed down and parse headers again.
-    split = _with_problem(_on_all_cores(files)).select(
+    split = _with_problem(_on_all_cores(files), judge).select(
         *per_file,
+        F.expr(f"{RECORDS_BEFORE if RECORDS_BEFORE in files.columns else 'bigint(NULL)'} AS {RECORDS_BEFORE}"),
         F.expr(f"array({places}) AS places"),
         F.when(F.isnull("problem"), csv_text.records(F.col("content"))).otherwise(F.array(F.lit(""))).alias("records"),
     )
-    numbered = split.select(*per_file, "places", F.posexplode_outer("records").alias("record_no", "record"))
+    numbered = split.select(
+        *per_file, RECORDS_BEFORE, "places", F.posexplode_outer("records").alias("record_no", "record")
+    ).where(f"record_no > 0 OR {RECORDS_BEFORE} IS NULL")
     texts = numbered.withColumn("fields", csv_text.fields(F.col("record"))).selectExpr(
         *per_file,
-        "CAST(record_no AS BIGINT) AS record_no",
+        f"record_no + coalesce({RECORDS_BEFORE}, 0) AS record_no",
         *[f"coalesce(get(fields, places[{place}]), '') AS {name}" for place, name in enumerate(BUSINESS_COLUMNS)],
     )
     if not missing_values:
@@ -78,12 +89,14 @@ def records_of(scanned: DataFrame) -> DataFrame:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that give no records because they are malformed or lack a column, with their ``problem``."""
-    return _with_problem(files).select(*_identity(files), "problem").where("problem IS NOT NULL")
+    judged = _with_problem(_on_all_cores(_first_pieces(files)))
+    # Generated rather than selected, or the filter would be pushed down and judge each file a second time.
+    return judged.selectExpr(*_identity(files), "explode(array(problem)) AS problem").where("problem IS NOT NULL")
 
 
 def missing_value_counts(files: DataFrame, missing_values: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
     """How many fields, in how many files, each missing-value token fills in each column."""
-    texts = records_of(scan(files.select("file_id", "content"), missing_values=()))
+    texts = records_of(scan(by_id(files), missing_values=()))
     return (
         texts.unpivot("file_id", list(BUSINESS_COLUMNS), "column_name", "token")
         .where(F.col("token").isin(*missing_values))
@@ -92,14 +105,24 @@ def missing_value_counts(files: DataFrame, missing_values: Sequence[str] = MISSI
     )
 
 
+def by_id(files: DataFrame) -> DataFrame:
+    """The files with nothing but ``file_id`` to identify them."""
+    return files.drop(*(name for name in _identity(files) if name != "file_id"))
+
+
 def _identity(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name != "content"]
+    return [name for name in files.columns if name not in ("content", RECORDS_BEFORE)]
+
+
+def _first_pieces(files: DataFrame) -> DataFrame:
+    return files.where(f"{RECORDS_BEFORE} IS NULL") if RECORDS_BEFORE in files.columns else files
 
 
 def _on_all_cores(files: DataFrame) -> DataFrame:
     """Parsing is slow per stored byte. An input too small to occupy the cores is cheap to deal out first."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if 2 * files.rdd.getNumPartitions() <= cores else files
+    piece = [name for name in files.columns if name != "content"]
+    return files.repartition(cores, *piece) if 2 * files.rdd.getNumPartitions() <= cores else files
 
 
 def _sql_list(texts: Sequence[str]) -> str:
@@ -112,7 +135,10 @@ def _with_names(files: DataFrame) -> DataFrame:
     return headed.withColumn("names", csv_text.header_names(F.col("header"))).selectExpr("*", missing)
 
 
-def _with_problem(files: DataFrame) -> DataFrame:
-    malformed = ~csv_text.is_well_formed(F.col("content"), F.size("names"))
-    problem = F.when(malformed, MALFORMED).when(F.col("missing_columns") != "", MISSING_COLUMNS)
-    return _with_names(files).withColumn("problem", problem)
+def _with_problem(files: DataFrame, judge: bool = True) -> DataFrame:
+    problem = (
+        F.when(F.isnull("content"), HIDDEN_NAME)
+        .when(~csv_text.is_well_formed(F.col("content"), F.size("names")), MALFORMED)
+        .when(F.col("missing_columns") != "", MISSING_COLUMNS)
+    )
+    return _with_names(files).withColumn("problem", problem if judge else F.expr("string(NULL)"))

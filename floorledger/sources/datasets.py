@@ -14,6 +14,12 @@ SCHEMAS = {
         rule_id=WHOLE, column_name=TEXT, check_name=TEXT, min_value=MONEY, max_value=MONEY, severity=TEXT
     ),
 }
+# A second network: three years of raw rows, and the daily deliveries that follow them.
+SCHEMAS |= {
+    "egm_history": SCHEMAS["egm_raw"],
+    "egm_daily_loads": SCHEMAS["egm_loads"],
+    "egm_daily_rows": SCHEMAS["egm_load_rows"],
+}
 
 
 def dataset_path(data_dir: str, name: str) -> str:

@@ -1,68 +1,114 @@
 """Turning CSV files on a file system into rows of ``file_id``, ``file_name``, ``arrived_at`` and ``content``.
 
 An ordinary file becomes one row. A large or compressed file is cut, between records, into pieces that
-each start with its header and share its ``file_id``, so no task ever holds all of it.
+each start with its header and share its ``file_id``, so no task ever holds all of it. ``csv_files`` reads both
+alike. The id is a hash of the path, the modification time and the length, so a file that is replaced gets a new one.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorledger.functions import csv_text
-from floorledger.schema import TEXT, struct_of
+from floorledger.operators.running import with_running_total
+from floorledger.schema import MOMENT, TEXT, WHOLE, struct_of
 from floorledger.session import local_table
-from floorledger.sources.filesystem import FileSystem
+from floorledger.sources.csv_files import RECORDS_BEFORE
+from floorledger.sources.filesystem import FileSystem, ListedFile
 from floorledger.sources.scratch import materialize
 
 MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 LINES_PER_PIECE = 20_000
+# A folder is worked through this many names at a time.
+FILES_PER_BATCH = 10_000
 
-_FILE = ("file_name", "arrived_at")
+_LISTING = struct_of(path=TEXT, file_name=TEXT, arrived_at=MOMENT, length=WHOLE)
+_FILE = ("file_name", "arrived_at", "length")
+_FILE_ID = f"xxhash64({', '.join(_FILE)}) AS file_id"
 _FILE_SQL = (
     "_metadata.file_path AS file_name",
     "TIMESTAMP_NTZ '1970-01-01' + unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND AS arrived_at",
+    "_metadata.file_size AS length",
 )
 _CHUNK = ["file_name", "block", "chunk"]
+_HIDDEN = re.compile(r"/[_.][^/]*\Z|\._COPYING_\Z")
+_CSV = re.compile(r"\.csv(\.gz|\.bz2)?\Z", re.IGNORECASE)
 
 
-def read_drop(spark: SparkSession, path: str) -> DataFrame:
-    """The file at ``path``, or the files of a folder or glob. Arrival is the modification time, in UTC."""
+def read_drop(
+    spark: SparkSession,
+    path: str,
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
+    lines_per_piece: int = LINES_PER_PIECE,
+) -> DataFrame:
+    """The file at ``path``, or the files of a folder or glob. Arrival is the modification time, in UTC.
+
+    Spark cannot open a name that starts with an underscore or a dot. Such a file is passed over, unless it ends
+    in ``.csv``: that one comes without content, to be rejected.
+    """
+    batches = []
+    for batch in batched(_listed(spark, path), FILES_PER_BATCH):
+        files = _read(spark, batch, max_whole_bytes, lines_per_piece)
+        # A scan holds its list of files, so a long listing is read batch by batch and let go.
+        batches.append(materialize(files) if len(batch) == FILES_PER_BATCH else files)
+    return reduce(DataFrame.union, batches) if batches else _read(spark, [])
+
+
+def unknown_files(spark: SparkSession, path: str, known: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`read_drop` for the files whose ``file_id`` is not in ``known``: in batches, the oldest first."""
+    listings = [local_table(spark, [], _LISTING)]
+    for batch in batched(_listed(spark, path), FILES_PER_BATCH):
+        listings.append(materialize(local_table(spark, batch, _LISTING).coalesce(1)))
+    new = reduce(DataFrame.union, listings).selectExpr("*", _FILE_ID).join(known, "file_id", "left_anti")
+    queue = materialize(with_running_total(new, "place", F.lit(1), ["arrived_at", "file_name"]))
+    for done in range(0, queue.count(), FILES_PER_BATCH):
+        batch = queue.where(F.col("place").between(done + 1, done + FILES_PER_BATCH)).select(*_LISTING.names)
+        yield _read(spark, [ListedFile(*row) for row in batch.collect()])
+
+
+def _listed(spark: SparkSession, path: str) -> Iterator[ListedFile]:
     path = str(path)
     files = FileSystem(spark, path)
-    for candidate in (literal_path(path), path):
-        if files.exists(candidate):
-            return read_files(spark, [candidate])
+    for pattern in (_literal(path), path):
+        if files.exists(pattern):
+            return (file for file in files.files_at(pattern) if _CSV.search(file.path) or not _HIDDEN.search(file.path))
     raise FileNotFoundError(f"No CSV file at {path}")
 
 
-def literal_path(path: str) -> str:
+def _literal(path: str) -> str:
     """Escape a path so that Spark does not read its brackets and stars as a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def read_files(
+def _paths(files: Iterable[ListedFile]) -> list[str]:
+    return [_literal(file.path) for file in files]
+
+
+def _read(
     spark: SparkSession,
-    paths: Sequence[str],
+    listed: Sequence[ListedFile],
     max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
     lines_per_piece: int = LINES_PER_PIECE,
 ) -> DataFrame:
-    """Like :func:`read_drop`, for several paths that are known to exist."""
-    listing = spark.read.format("binaryFile").load(list(paths))
-    needs_cutting = F.expr(rf"length > {max_whole_bytes} OR path RLIKE r'\.(gz|bz2)\z'")
-    listed, large = listing.agg(F.count("*"), F.collect_list(F.when(needs_cutting, F.col("path")))).first()
-
-    files = listing.where(~needs_cutting).selectExpr(*_FILE_SQL, "CAST(content AS STRING) AS content")
+    unopened, whole, large = [], [], []
+    for file in listed:
+        if (hidden := _HIDDEN.search(file.path)) or not file.length:
+            unopened.append((*file[1:], None if hidden else ""))
+        else:
+            (large if file.length > max_whole_bytes or file.path.endswith((".gz", ".bz2")) else whole).append(file)
+
+    files = local_table(spark, unopened, struct_of(file_name=TEXT, arrived_at=MOMENT, length=WHOLE, content=TEXT))
+    if whole:
+        contents = spark.read.format("binaryFile").load(_paths(whole))
+        files = files.union(contents.selectExpr(*_FILE_SQL, "CAST(content AS STRING)"))
     if large:
-        files = files.unionByName(_pieces(spark, [literal_path(path) for path in large], lines_per_piece))
-    if len(names := listing.inputFiles()) > listed:
-        # Spark lists empty files but gives no row for them. They are still to be reported.
-        known = local_table(spark, [(name,) for name in names], struct_of(file_name=TEXT))
-        known = known.selectExpr("regexp_replace(file_name, ':///', ':/') AS file_name")
-        empty = known.join(listing.selectExpr(*_FILE_SQL), "file_name", "left_anti")
-        files = files.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
-    return files.selectExpr("xxhash64(file_name, arrived_at) AS file_id", *_FILE, "content")
+        pieces = _settled(_with_headers(_pieces(spark, _paths(large), lines_per_piece)))
+        files = files.unionByName(pieces, allowMissingColumns=True)
+    return files.selectExpr(_FILE_ID, "*").drop("length")
 
 
 def _pieces(spark: SparkSession, paths: list[str], lines_per_piece: int) -> DataFrame:
@@ -73,20 +119,42 @@ def _pieces(spark: SparkSession, paths: list[str], lines_per_piece: int) -> Data
         .selectExpr(*_FILE_SQL, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS line", "value")
         .withColumn("chunk", F.expr(f"line DIV {lines_per_piece}"))
     )
-    pieces = materialize(
+    # The reader has taken off a leading byte order mark. An empty first line keeps any other from passing for one.
+    content = r"concat('\n', array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')) AS content"
+    return materialize(
         lines.join(materialize(_chunk_borders(lines)), _CHUNK)
         .groupBy(*_FILE, F.expr("IF(line <= last_line_of_open_record, open_piece, piece) AS piece"))
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n') AS content"))
-        .withColumn("first_record", csv_text.first_record(F.col("content")))
+        .agg(F.expr(content))
     )
-    headers = (
-        pieces.where("first_record != ''")
-        .groupBy("file_name")
-        .agg(F.expr("min(piece) AS header_piece"), F.expr("min_by(first_record, piece) AS header"))
+
+
+def _with_headers(pieces: DataFrame) -> DataFrame:
+    """Start each file at its first piece that is not blank, and repeat the header in front of the later ones."""
+    content = F.col("content")
+    start = F.struct(~content.rlike(r"[^ \t\r\n]"), "piece", csv_text.first_record(content).alias("header"))
+    starts = materialize(pieces.groupBy("file_name").agg(F.min(start).alias("start")))
+    headed = r"IF(piece = start.piece, content, concat('\n', start.header, content)) AS content"
+    return pieces.join(starts, "file_name").where("piece >= start.piece").selectExpr(*_FILE, "piece", headed)
+
+
+def _settled(pieces: DataFrame) -> DataFrame:
+    """Count the records before each piece. Of a malformed file, keep only the first piece that shows the fault."""
+    content = F.col("content")
+    width = F.size(csv_text.header_names(csv_text.first_record(content)))
+    judged = pieces.select(
+        "file_name",
+        "piece",
+        (F.size(csv_text.records(content)) - 1).alias("records"),
+        F.when(~csv_text.is_well_formed(content, width), F.col("piece")).alias("faulty"),
     )
-    return pieces.join(materialize(headers), "file_name", "left").selectExpr(
-        *_FILE, r"IF(piece != header_piece, concat(header, '\n', content), content) AS content"
+    in_file = Window.partitionBy("file_name")
+    earlier = in_file.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    kept = materialize(
+        judged.withColumn("faulty", F.min("faulty").over(in_file))
+        .where("faulty IS NULL OR piece = faulty")
+        .select("file_name", "piece", F.sum("records").over(earlier).alias(RECORDS_BEFORE))
     )
+    return pieces.join(kept, ["file_name", "piece"]).drop("piece")
 
 
 def _chunk_borders(lines: DataFrame) -> DataFrame:

@@ -3,10 +3,21 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class ListedFile(NamedTuple):
+    """A file's path, the same as a URI, when it was last changed (in UTC), and its length."""
+
+    path: str
+    uri: str
+    changed_at: datetime
+    length: int
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``. PySpark offers it only through the JVM gateway."""
 
@@ -26,6 +37,29 @@ class FileSystem:
         """The names of a folder's entries."""
         return [status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder))]
 
+    def files_at(self, pattern: str) -> Iterator[ListedFile]:
+        """The files that match a glob or lie in a folder that does. Unlike Spark, this hides no name.
+
+        Like Spark, it goes down only into folders that are named as partitions, ``name=value``.
+        """
+        for status in self._hadoop.globStatus(self._path(pattern)) or ():
+            yield from self._files_of(status)
+
+    def _files_of(self, status) -> Iterator[ListedFile]:
+        if status.isFile():
+            path = status.getPath().toString()
+            changed_at = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+            yield ListedFile(path, self._path(path).toUri().toString(), changed_at, status.getLen())
+            return
+        entries = self._hadoop.listStatusIterator(status.getPath())
+        while entries.hasNext():
+            if (entry := entries.next()).isFile() or "=" in entry.getPath().getName():
+                yield from self._files_of(entry)
+
+    def create_folder(self, path: str) -> None:
+        """Create a folder unless it exists."""
+        self._hadoop.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         """The contents of a small file."""
         stream = self._hadoop.open(self._path(path))
@@ -50,7 +84,7 @@ class FileSystem:
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Create a folder with a new name under ``parent``, and remove that folder when the block ends."""
         own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
-        self._hadoop.mkdirs(self._path(own_folder))
+        self.create_folder(own_folder)
         try:
             yield own_folder
         finally:

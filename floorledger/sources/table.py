@@ -7,13 +7,15 @@ a fresh folder, and a write is published by adding a numbered manifest that list
     <table>/versions/7/manifest.json
 
 Readers follow the highest manifest and never see a failed or unfinished write. Large tables are split
-into parts, one per business month, and a new version shares the parts that it did not touch.
+into parts, such as business months, and a new version shares the parts that it did not touch.
 Nothing here deletes a file; :meth:`Table.superseded_folders` tells a retention job what it may remove.
 """
 
 from __future__ import annotations
 
 import json
+import random
+import time
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
@@ -26,6 +28,11 @@ from pyspark.sql.types import StructType
 from floorledger.session import local_table
 from floorledger.sources.filesystem import FileSystem
 
+# A row's part. A table whose parts are costly to work out has this among its columns, and so works them out once.
+PART = "_part"
+# A log with more entries than this has all but its latest few folded into one.
+MAX_LOG_ENTRIES, KEPT_LOG_ENTRIES = 32, 8
+
 # The part of a table that has not been split: it may hold rows of any month.
 _UNSPLIT = "*"
 
@@ -47,12 +54,20 @@ class ConcurrentWrite(Exception):
 class Table:
     """A stored table. ``part_sql`` is a SQL expression that names the part each row belongs to."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, part_sql: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        part_sql: str | None = None,
+        on_publish: Callable[[], object] = lambda: None,
+    ):
         self.spark = spark
         self.schema = schema
-        self._files = FileSystem(spark, path)
-        self.path = self._files.absolute(path)
+        self.files = FileSystem(spark, path)
+        self.path = self.files.absolute(path)
         self._part_sql = part_sql
+        self._on_publish = on_publish
         self._last_seen = Version(self)
 
     @property
@@ -66,7 +81,7 @@ class Table:
         # Numbers have no gaps, so doubling and halving a step finds the last without listing them all.
         number, step = version.number, 1
         while step:
-            if self._files.exists(self._manifest_path(number + step)):
+            if self.files.exists(self._manifest_path(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
@@ -82,109 +97,142 @@ class Table:
         """The published rows. The result stays the same when the table changes afterwards."""
         return self.current().rows().select(*self.visible_columns)
 
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        """The rows with their part as the column ``PART``, worked out only where they do not carry it."""
+        carried = PART in rows.columns
+        return rows.withColumn(PART, F.expr(f"coalesce({PART}, {self._part_sql})" if carried else self._part_sql))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle each part into as many tasks as its size calls for, so that the number of files follows the data."""
+        return self.with_part(rows).hint("rebalance", PART) if self._part_sql else rows.hint("rebalance")
+
+    def write(self, rows: DataFrame, gather: bool = True) -> Version:
+        """Write rows to new folders that no version uses yet. Bookkeeping columns that they lack are null.
+
+        Each task writes a file for each part that it holds. Turn ``gather`` off if that makes few files anyway.
+        """
+        folder = f"{self.path}/data/{uuid.uuid4().hex[:12]}"
+        if self._part_sql:
+            rows = self.gathered(rows) if gather else self.with_part(rows)
+        given = {*rows.columns, *self.visible_columns}
+        columns = [
+            f"`{name}`" if name in given else f"CAST(NULL AS {self.schema[name].dataType.simpleString()}) AS {name}"
+            for name in self.schema.names
+        ]
+        schema = StructType([(rows.schema if name in given else self.schema)[name] for name in self.schema.names])
+        if not self._part_sql:
+            rows.selectExpr(*columns).write.parquet(folder)
+            return Version(self, folders={_UNSPLIT: folder}, own_schema=schema)
+        rows.selectExpr(*columns, f"{PART} AS part").write.partitionBy("part").parquet(folder)
+        return Version(self, folders=self._parts_in(folder), own_schema=schema)
+
     def adopt(self, path: str) -> Version:
         """Start the table as a copy of existing Parquet data, without moving a byte.
 
         The files are only ever read. The first change writes the table out in its own layout.
         """
         folders = {_UNSPLIT: FileSystem(self.spark, path).absolute(path)}
-        return self.publish(Version(self, self.current().number + 1, folders))
+        return self.publish(Version(self, self.current().number).followed_by(folders))
 
-    def replace(self, rows: DataFrame, **notes: Any) -> Version:
-        """Publish ``rows`` as the whole table, with ``notes`` in place of all earlier ones."""
-        return self.publish(Version(self, self.current().number + 1, self._write(rows), notes))
+    def replace(self, rows: DataFrame, gather: bool = True, **notes: Any) -> Version:
+        """Publish ``rows``, with their types, as the whole table, and ``notes`` in place of all earlier ones."""
+        number, written = self.current().number, self.write(rows, gather)
+        return self.publish(Version(self, number, own_schema=written.schema).followed_by(written.folders, **notes))
 
-    def draft(self, base: Version, parts: Collection[str], rows: DataFrame, **notes: Any) -> Version:
+    def draft(
+        self, base: Version, parts: Collection[str], rows: DataFrame, gather: bool = True, **notes: Any
+    ) -> Version:
         """Write, but do not publish, the version that has ``rows`` in place of ``base.rows(parts)``.
 
         The files of other parts are left alone. ``notes`` become visible in the same step as the rows,
         so they can record progress exactly.
         """
-        replaced = base.folders_of(parts)
-        untouched = {part: folder for part, folder in base.folders.items() if part not in replaced}
-        written = self._write(rows)
-        if strays := written.keys() & untouched.keys():
+        untouched, written = base.without(parts), self.write(rows, gather).folders
+        if strays := written.keys() & untouched.folders.keys():
             raise ValueError(f"Rows for {sorted(strays)} lie outside the parts being rewritten.")
-        return Version(self, base.number + 1, untouched | written, base.notes | notes)
+        return untouched.followed_by(written, **notes)
 
     def publish(self, draft: Version) -> Version:
         """Claim the draft's number by renaming a folder, which only one writer can win."""
         writer = f"draft-{uuid.uuid4().hex}"
-        folders = {part: folder.removeprefix(f"{self.path}/") for part, folder in draft.folders.items()}
-        manifest = json.dumps({"writer": writer, "folders": folders, "notes": draft.notes}, indent=1)
-        self._files.create_text(self._manifest_path(writer), manifest)
-        self._files.rename(f"{self.path}/versions/{writer}", f"{self.path}/versions/{draft.number}")
-        if self._files.read_text(self._manifest_path(draft.number)) != manifest:
+        contents = {"folders": draft.portable_folders, "written_in": draft.written_in, "notes": draft.notes}
+        manifest = json.dumps({"writer": writer, **contents, "schema": draft.schema.jsonValue()}, indent=1)
+        self.files.create_text(self._manifest_path(writer), manifest)
+        self.files.rename(f"{self.path}/versions/{writer}", f"{self.path}/versions/{draft.number}")
+        if self.files.read_text(self._manifest_path(draft.number)) != manifest:
             raise ConcurrentWrite(f"Version {draft.number} of {self.path} was published by another writer.")
         self._last_seen = draft
+        self._on_publish()
         return draft
 
-    def publish_retrying(self, make_draft: Callable[[Version], Version], first: Version | None = None) -> Version:
-        """Publish ``first`` or a draft made from the current version, and make it anew after each lost race.
+    def publish_retrying(self, make_draft: Callable[[Version], Version]) -> Version:
+        """Publish a draft made from the current version, and make it anew after each lost race.
 
-        A lost race means that another writer finished, so the writers as a whole always advance.
+        A lost race means that another writer finished, so the writers as a whole always advance. Losers wait
+        for a random share of the time they have lost so far, or they would all race each other again.
         """
+        started = time.monotonic()
         while True:
             try:
-                return self.publish(first or make_draft(self.current()))
+                return self.publish(make_draft(self.current()))
             except ConcurrentWrite:
-                first = None
+                time.sleep(random.random() * (time.monotonic() - started))
 
-    def rewrite(self, base: Version, parts: Collection[str], rows: DataFrame, **notes: Any) -> Version:
+    def rewrite(
+        self, base: Version, parts: Collection[str], rows: DataFrame, gather: bool = True, **notes: Any
+    ) -> Version:
         """Make a :meth:`draft` and publish it."""
-        return self.publish(self.draft(base, parts, rows, **notes))
+        return self.publish(self.draft(base, parts, rows, gather, **notes))
 
     def compact(self) -> Version:
-        """Write the same rows afresh in few, evenly sized files.
-
-        A backfill leaves a small file per task in every month, and a log a folder per entry. Ordinary
-        writes spare themselves the shuffle that prevents this; Spark splits a large month across tasks.
-        """
+        """Write the same rows afresh in few, evenly sized files. Each small merge adds a file to its months."""
         base = self.current()
-        if self._part_sql is None:
-            rows = base.rows().hint("rebalance")
-        else:
-            rows = base.rows().withColumn("part", F.expr(self._part_sql)).hint("rebalance", "part")
-        return self.rewrite(base, base.folders, rows)
+        return self.rewrite(base, base.folders, self.gathered(base.rows()), gather=False)
 
     def put(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add rows to a log and return them as stored. Putting a name again replaces it, so retries are safe."""
-        entry = Version(self, folders={name: self._write(rows)[_UNSPLIT]})
-        self.publish_retrying(
-            lambda base: Version(self, base.number + 1, base.folders | entry.folders, base.notes | notes)
-        )
+        """Add rows to a log and return them as stored. Putting a recent name again replaces it, so retries are safe."""
+        entry = self.write(rows)
+        self.enter({name: entry.folders[_UNSPLIT]}, **notes)
         return entry.rows()
 
+    def enter(self, entries: dict[str, str], **notes: Any) -> None:
+        """Add written folders to a log, by name."""
+
+        def make_draft(base: Version) -> Version:
+            if len(base.folders) < MAX_LOG_ENTRIES:
+                return base.followed_by(entries, **notes)
+            older = [name for name in list(base.folders)[:-KEPT_LOG_ENTRIES] if name not in entries]
+            folded = self.write(self.gathered(base.rows(older)), gather=False).folders
+            archive = {f"before-{base.number}-{part}": folder for part, folder in folded.items()}
+            return base.without(base.folders).followed_by(archive | base.without(older).folders | entries, **notes)
+
+        self.publish_retrying(make_draft)
+
+    def located(self, portable_folders: dict[str, str]) -> dict[str, str]:
+        """The full paths of folders as :attr:`Version.portable_folders` names them."""
+        return {
+            part: f"{self.path}/{folder}" if folder.startswith("data/") else folder
+            for part, folder in portable_folders.items()
+        }
+
     def superseded_folders(self) -> list[str]:
         """The table's own data folders that the current version does not use. Ask while nothing writes."""
         data = f"{self.path}/data"
-        if not (self.exists() and self._files.exists(data)):
+        if not (self.exists() and self.files.exists(data)):
             return []
-        writes = [f"{data}/{name}" for name in self._files.names(data)]
+        writes = [f"{data}/{name}" for name in self.files.names(data)]
         folders = {folder for write in writes for folder in self._parts_in(write).values() or [write]}
         return sorted(folders - set(self.current().folders.values()))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names)
-        if self._part_sql is None:
-            rows.write.parquet(folder)
-            return {_UNSPLIT: folder}
-        rows.withColumn("part", F.expr(self._part_sql)).write.partitionBy("part").parquet(folder)
-        return self._parts_in(folder)
-
     def _parts_in(self, folder: str) -> dict[str, str]:
-        names = [name for name in self._files.names(folder) if name.startswith("part=")]
+        names = [name for name in self.files.names(folder) if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 
     def _load(self, number: int) -> Version:
-        """Manifests name the table's own folders relative to it, so that it can be moved, and adopted ones in full."""
-        manifest = json.loads(self._files.read_text(self._manifest_path(number)))
-        folders = {
-            part: f"{self.path}/{folder}" if folder.startswith("data/") else folder
-            for part, folder in manifest["folders"].items()
-        }
-        return Version(self, number, folders, manifest["notes"])
+        manifest = json.loads(self.files.read_text(self._manifest_path(number)))
+        schema = StructType.fromJson(manifest["schema"]) if "schema" in manifest else None
+        folders = self.located(manifest["folders"])
+        return Version(self, number, folders, manifest["notes"], manifest.get("written_in", {}), schema)
 
     def _manifest_path(self, version: int | str) -> str:
         return f"{self.path}/versions/{version}/manifest.json"
@@ -192,12 +240,29 @@ class Table:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder of each part, and the notes that came with it."""
+    """One state of a table: the folder of each part, the number of the write that made it, and the notes."""
 
     table: Table
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    written_in: dict[str, int] = field(default_factory=dict)
+    own_schema: StructType | None = None
+
+    @property
+    def schema(self) -> StructType:
+        """The table's columns, with the types that they were last written in full with."""
+        return self.own_schema or self.table.schema
+
+    @property
+    def is_split(self) -> bool:
+        """Whether each folder holds one part only."""
+        return _UNSPLIT not in self.folders
+
+    @property
+    def portable_folders(self) -> dict[str, str]:
+        """The table's own folders relative to it, so that it can be moved, and adopted ones in full."""
+        return {part: folder.removeprefix(f"{self.table.path}/") for part, folder in self.folders.items()}
 
     def folders_of(self, parts: Collection[str] | None) -> dict[str, str]:
         """The folders that may hold rows of ``parts``; all of them for ``None``."""
@@ -207,6 +272,17 @@ class Version:
 
     def rows(self, parts: Collection[str] | None = None) -> DataFrame:
         """All columns of the rows in those folders. The files of other parts are not even listed."""
-        spark, schema = self.table.spark, self.table.schema
-        folders = self.folders_of(parts).values()
-        return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema)
+        spark, folders = self.table.spark, self.folders_of(parts).values()
+        return spark.read.schema(self.schema).parquet(*folders) if folders else local_table(spark, [], self.schema)
+
+    def without(self, parts: Collection[str]) -> Version:
+        """The same version, less the folders that may hold rows of ``parts``."""
+        dropped = self.folders_of(parts)
+        folders = {part: folder for part, folder in self.folders.items() if part not in dropped}
+        return Version(self.table, self.number, folders, self.notes, self.written_in, self.own_schema)
+
+    def followed_by(self, folders: dict[str, str], **notes: Any) -> Version:
+        """The next version, unpublished, with these folders and notes added or put in place of the same names."""
+        number = self.number + 1
+        written_in = {part: self.written_in.get(part, 0) for part in self.folders} | dict.fromkeys(folders, number)
+        return Version(self.table, number, self.folders | folders, self.notes | notes, written_in, self.own_schema)

@@ -1,17 +1,22 @@
 """The stored tables of one installation: a folder per namespace, and in it a folder per table."""
 
+from collections.abc import Collection
 from dataclasses import astuple, dataclass, fields
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from floorledger.functions.casts import TYPED_SQL
-from floorledger.schema import DELIVERY, RAW_TYPES, STAGED_TYPES, WHOLE, struct_of
+from floorledger.schema import DATE, DELIVERY, RAW_TYPES, STAGED_TYPES, WHOLE, WRITE, struct_of
 from floorledger.sources.filesystem import FileSystem
-from floorledger.sources.table import Table, part_name
+from floorledger.sources.names import point_name_at
+from floorledger.sources.table import PART, Table, part_name
 
 # The part of the raw table that holds the rows with an invalid date.
 UNDATED = part_name(None)
+# The note in which a summary lists the folders of staging that it adds up. It needs them for its next adjustment.
+SUMMED_FOLDERS = "summed_folders"
 
 
 def month_sql(date: str) -> str:
@@ -19,6 +24,12 @@ def month_sql(date: str) -> str:
     return f"trunc({date}, 'month')"
 
 
+def in_months(months: Collection[str]) -> str:
+    """SQL for whether a raw row lies in one of these parts."""
+    tests = [f"{PART} IS NULL" if month == UNDATED else f"{PART} = DATE '{month}'" for month in months]
+    return f"({' OR '.join(tests)})"
+
+
 # The date belongs to the key, so a row never moves between months.
 RAW_MONTH = month_sql(TYPED_SQL["bus_date"])
 STAGED_MONTH = month_sql("bus_date")
@@ -53,7 +64,7 @@ class TableSpec:
     part_sql: str | None = None
 
 
-RAW = TableSpec("raw", "machine_days", struct_of(**RAW_TYPES, **{DELIVERY: WHOLE}), RAW_MONTH)
+RAW = TableSpec("raw", "machine_days", struct_of(**RAW_TYPES, **{DELIVERY: WHOLE, WRITE: WHOLE, PART: DATE}), RAW_MONTH)
 STAGING = TableSpec("staging", "machine_days", struct_of(**STAGED_TYPES, **{DELIVERY: WHOLE}), STAGED_MONTH)
 
 
@@ -61,6 +72,7 @@ class Warehouse:
     """The tables under ``root``. Nothing is created until a job first writes.
 
     All state is in the files, so a new object on the same root carries on where another stopped.
+    Each write points the table's name in Spark's catalog at the new rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespaces: Namespaces = Namespaces()):
@@ -92,14 +104,26 @@ class Warehouse:
         """The table that ``spec`` describes. Each job declares the tables that it owns."""
         path = f"{self.folder(spec.layer)}/{spec.name}"
         if path not in self._tables or self._tables[path].schema != spec.schema:
-            self._tables[path] = Table(self.spark, path, spec.schema, spec.part_sql)
+            on_publish = partial(self.register, spec) if spec.schema else lambda: None
+            self._tables[path] = Table(self.spark, path, spec.schema, spec.part_sql, on_publish)
         return self._tables[path]
 
+    def name_of(self, spec: TableSpec) -> str:
+        """The name by which SQL reads a table."""
+        return f"`{self.namespace(spec.layer)}`.`{spec.name}`"
+
+    def register(self, spec: TableSpec) -> str:
+        """Enter that name in the catalog and return it, for a table that this application has not written yet."""
+        return point_name_at(self.table(spec), self.namespace(spec.layer), spec.name)
+
     def superseded_folders(self) -> list[str]:
-        """The data folders, of every table there is, that no current version uses. Ask while nothing writes."""
+        """The data folders, of every table there is, that no current version needs. Ask while nothing writes."""
         namespaces = filter(self._files.exists, {self.folder(layer.name) for layer in fields(Namespaces)})
         paths = [f"{folder}/{name}" for folder in namespaces for name in self._files.names(folder)]
-        return sorted(folder for path in paths for folder in Table(self.spark, path, StructType()).superseded_folders())
+        tables = [Table(self.spark, path, StructType()) for path in paths]
+        summed = [self.staging.located(table.current().notes.get(SUMMED_FOLDERS, {})) for table in tables]
+        needed = {folder for folders in summed for folder in folders.values()}
+        return sorted({folder for table in tables for folder in table.superseded_folders()} - needed)
 
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream saves its progress: beside the tables, so that the two are kept or lost together."""

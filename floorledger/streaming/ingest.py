@@ -1,17 +1,21 @@
 """Ingesting files and loads as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from floorledger.jobs.build import build
-from floorledger.jobs.file_ingest import ingest_files, ingest_now
-from floorledger.jobs.runs import Builder, run_loads
-from floorledger.sources.drop_folder import literal_path, read_files
+from floorledger.functions.expressions import named
+from floorledger.jobs.build import Builder, build
+from floorledger.jobs.file_ingest import ingest_files, load_validated, validate_files
+from floorledger.jobs.runs import LoadOutcome, each_load
+from floorledger.jobs.watch import WATCH_LOG, FileRun, log_run
+from floorledger.operators.deliveries import LOADED
 from floorledger.sources.warehouse import Warehouse
 from floorledger.streaming.batches import Batch, start_stream
 
-# Bounds the paths that are collected for one micro-batch; further files wait for the next.
-MAX_FILES_PER_BATCH = 10_000
+_ARRIVAL_DATE = "CAST(arrived_at AS DATE)"
+_LAST_RUN = "last_streamed_run"
 
 
 def ingest_file_stream(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -22,40 +26,51 @@ def ingest_file_stream(warehouse: Warehouse, files: DataFrame, every: str | None
     return start_stream(warehouse, "files", files, lambda batch: ingest_files(warehouse, batch.rows, batch.name), every)
 
 
-def watch_drop_folder(
-    warehouse: Warehouse, folder: str, every: str | None = None, builder: Builder = build
+def run_file_stream(
+    warehouse: Warehouse,
+    files: DataFrame,
+    every: str | None = None,
+    builder: Builder = build,
+    on_run: Callable[[FileRun], object] = lambda run: None,
 ) -> StreamingQuery:
-    """Ingest the CSV files that appear in a folder and build after each batch of them.
+    """From a stream of files to the marts: for each day on which files of a batch arrived, ingest them and build.
 
-    Move finished files into the folder under new names: a path is read once. Rejected files and blocked
-    builds are recorded in the audit tables and do not stop the watch, since the cure is the next file.
+    Each run goes to the watch log and then to ``on_run``, where a scheduler learns whether it failed. A failed run
+    does not stop the stream, and a batch that is repeated skips its finished runs.
     """
 
-    def ingest_and_build(batch: Batch) -> None:
-        if paths := [literal_path(row.path) for row in batch.rows.collect()]:
-            ingest_now(warehouse, read_files(warehouse.spark, paths), run_name=batch.name)
-            builder(warehouse).save_offending_rows(warehouse)
+    def run_each_day(batch: Batch) -> None:
+        last_batch, last_day = warehouse.table(WATCH_LOG).current().notes.get(_LAST_RUN, (None, None))
+        validated = validate_files(warehouse, batch.rows)
+        if last_batch == batch.name:
+            validated = validated.only(f"{_ARRIVAL_DATE} > DATE '{last_day}'")
+        counts = named(loaded=f"count_if(status = '{LOADED}')", rejected=f"count_if(status != '{LOADED}')")
+        days = validated.verdicts.groupBy(*named(day=_ARRIVAL_DATE)).agg(*counts).collect()
+        for day, loaded, rejected in sorted(days):
+            name = f"{batch.name}-{day}"
+            load_validated(warehouse, validated.only(f"{_ARRIVAL_DATE} = DATE '{day}'"), run_name=name)
+            run = FileRun(loaded, rejected, builder(warehouse))
+            log_run(warehouse, run, name, day, **{_LAST_RUN: [batch.name, str(day)]})
+            on_run(run)
 
-    listing = (
-        warehouse.spark.readStream.format("binaryFile")
-        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-        # By default, Spark ignores files that are a week older than the newest it has seen.
-        .option("maxFileAge", "36500d")
-        .load(str(folder))
-    )
-    return start_stream(warehouse, "drop_folder", listing.select("path"), ingest_and_build, every)
+    return start_stream(warehouse, "file_runs", files, run_each_day, every)
 
 
 def run_load_stream(
-    warehouse: Warehouse, load_rows: DataFrame, every: str | None = None, builder: Builder = build
+    warehouse: Warehouse,
+    load_rows: DataFrame,
+    every: str | None = None,
+    builder: Builder = build,
+    on_load: Callable[[LoadOutcome], object] = lambda outcome: None,
 ) -> StreamingQuery:
-    """Ingest and build each arriving load, logging its outcome. Loads must arrive whole and in ``load_id`` order.
+    """Ingest and build each arriving load. Its outcome goes to the run log and then to ``on_load``.
 
-    A batch may hold any number of them. If it is repeated, the run log tells which are finished.
+    A batch may hold any number of loads. If it is repeated, the run log tells which are finished. Loads should
+    arrive whole and in ``load_id`` order; rows that do not are kept aside with the outcome ``late``.
     """
 
     def run_each(batch: Batch) -> None:
-        run_loads(warehouse, batch.rows, builder=builder)
+        for outcome in each_load(warehouse, batch.rows, builder=builder):
+            on_load(outcome)
 
     return start_stream(warehouse, "loads", load_rows, run_each, every)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorledger.jobs.marts import Mart, refresh_all
-from floorledger.jobs.staging import SET_ASIDE, StagingChange, merge_newest, split_typable
-from floorledger.jobs.stamps import NEVER, high_water_mark, stamped_after
+from floorledger.jobs.staging import SET_ASIDE, merge_newest, split_typable, typing_of
+from floorledger.jobs.stamps import latest_stamp, stamped_after
 from floorledger.schema import DELIVERY, WHOLE
 from floorledger.sources.warehouse import Warehouse
 from floorledger.streaming.batches import Batch, start_stream
@@ -27,17 +27,21 @@ def stage_stream(
     """
 
     def handle(batch: Batch) -> None:
-        change = None if batch.is_in(warehouse.staging) else _stage(warehouse, batch)
-        refresh_all(warehouse, change, marts)
+        if not batch.is_in(warehouse.staging):
+            _stage(warehouse, batch)
+        refresh_all(warehouse, marts)
 
     if DELIVERY not in raw_rows.columns:
         raw_rows = raw_rows.withColumn(DELIVERY, F.lit(None).cast(WHOLE))
     return start_stream(warehouse, "staging", raw_rows, handle, every)
 
 
-def _stage(warehouse: Warehouse, batch: Batch) -> StagingChange:
+def _stage(warehouse: Warehouse, batch: Batch) -> None:
     staging = warehouse.staging.current()
-    started_at = datetime.fromisoformat(staging.notes.get(_STARTED_AT) or high_water_mark(staging).isoformat())
-    typed, untypable = split_typable(batch.rows if started_at == NEVER else stamped_after(batch.rows, started_at))
+    noted = staging.notes.get(_STARTED_AT)
+    if noted is None:
+        noted = str(latest_stamp(staging.rows()) or "")
+    rows = stamped_after(batch.rows, datetime.fromisoformat(noted) if noted else None)
+    typed, untypable = split_typable(rows, typing_of(warehouse))
     warehouse.table(SET_ASIDE).put(batch.name, untypable)
-    return merge_newest(warehouse, typed, **batch.note, **{_STARTED_AT: started_at.isoformat()})
+    merge_newest(warehouse, typed, **batch.note, **{_STARTED_AT: noted})

@@ -49,6 +49,10 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "egm_loads": [(number, "x.csv", datetime(2024, 5, 24 - number)) for number in range(-1, 9)],
         "egm_csv_files": _files(dice),
         "egm_check_rules": _rules(),
+        "egm_history": _history(dice),
+        # The first load is stamped before the history, two tie, and the last has no rows.
+        "egm_daily_loads": [(number, "x.csv", datetime(2024, 3 + number // 2, 1)) for number in range(1, 6)],
+        "egm_daily_rows": _daily_rows(dice),
     }
 
 
@@ -121,6 +125,22 @@ def _load_rows(dice: random.Random) -> list[tuple]:
     return [(number, *row) for number, extra in extras.items() for row in _text_rows(dice, 60) + extra]
 
 
+def _history(dice: random.Random) -> list[tuple]:
+    # A year before two of the usual days, so that some days have a counterpart and some have none.
+    days = ("2023-04-02", "3/2/2023")
+    last_year = [(day, venue, "Reef", "Acme", "1", "3", "2", "1") for day in days for venue in VENUES]
+    return [(*row, LAST_STAGED) for row in _text_rows(dice, 150) + last_year[1:]]
+
+
+def _daily_rows(dice: random.Random) -> list[tuple]:
+    turnovers = {1: "-1", 2: "abc", 3: "5", 4: "6"}
+    return [
+        (number, *row)
+        for number, turnover in turnovers.items()
+        for row in [*_text_rows(dice, 25), ("2024-05-02", "V5", "Reef", MAKERS[number % 3], "1", turnover, "1", "1")]
+    ]
+
+
 def _files(dice: random.Random) -> list[tuple]:
     def encode(text: str | None) -> str:
         text = dice.choice(["", "NA", "null"]) if text is None else text

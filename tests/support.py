@@ -54,6 +54,11 @@ def staged_row(day=date(2024, 1, 1), game="Comet", turnover=100, revenue=10, pla
     return day, "V1", game, "Acme", "1", Decimal(turnover), Decimal(revenue), played, datetime(2024, 4, 1)
 
 
+def text_row(day="2024-01-01", venue="V1", turnover="1", maker="Acme") -> tuple:
+    """A delivered row of one machine position."""
+    return day, venue, "Comet", maker, "1", turnover, "1", "1"
+
+
 def drop(folder: Path, name: str, text: str) -> str:
     """Write a file and return its path."""
     folder.mkdir(exist_ok=True)
@@ -76,6 +81,14 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def spoil_month(warehouse, month: str) -> None:
+    """Corrupt a month of raw and staging on purpose, so that any read of it fails."""
+    paths = list(Path(warehouse.root).glob(f"*/machine_days/data/*/part={month}/*.parquet"))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not parquet")
+
+
 @contextmanager
 def crash_before_publishing(table: Table, after: int = 0):
     """Let ``after`` writes to the table through, and crash in the next with its files written but unpublished."""

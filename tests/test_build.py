@@ -3,10 +3,10 @@
 import shutil
 from datetime import date
 from decimal import Decimal
-from functools import partial
 
 import pytest
 
+from floorledger.functions.casts import Typing
 from floorledger.jobs import repair, staging
 from floorledger.jobs.build import OFFENDING_ROWS, build
 from floorledger.jobs.file_ingest import FILE_LOG, ingest_csv
@@ -17,7 +17,16 @@ from floorledger.operators.checks import unique
 from floorledger.plans.workspace import new_warehouse
 from floorledger.schema import KEY
 from floorledger.sources.warehouse import Warehouse
-from tests.support import FIRST_DELIVERY, HEADER, SECOND_DELIVERY, Crash, bag, crash_before_publishing, drop
+from tests.support import (
+    FIRST_DELIVERY,
+    HEADER,
+    SECOND_DELIVERY,
+    Crash,
+    bag,
+    crash_before_publishing,
+    drop,
+    spoil_month,
+)
 
 GOLD = 'Gold, "Deluxe"'
 NEW_ROW = "2025-01-09,V1,Comet,Acme,01,1,1,1\n"
@@ -129,9 +138,10 @@ def test_an_error_skips_later_stages_and_keeps_their_tables(built, deliver, line
 def test_a_total_that_overflows_fails_its_mart_but_not_the_others(built, deliver):
     before = bag(DAILY_SUMMARY.read(built))
     deliver(built, "".join(f"2025-01-09,{venue},Comet,Acme,01,1,1,{2**62}\n" for venue in ("V7", "V8")))
-    models = {step.table_name: step.status for step in build(built).steps if step.step == "model"}
+    steps = build(built).steps
 
-    assert [models[mart.name] for mart in MARTS] == ["pass", "pass", "error"]
+    statuses = [[step.status for step in steps if step.table_name == mart.name] for mart in MARTS]
+    assert statuses == [["pass"] * 3, ["pass"] * 3, ["error", "skip", "skip"]]
     assert bag(DAILY_SUMMARY.read(built)) == before
 
 
@@ -144,7 +154,7 @@ def test_bad_text_fails_a_full_refresh_and_keeps_the_old_table(built, deliver):
 
 def test_a_callers_check_gates_the_build_and_its_offenders_are_saved(built, deliver):
     deliver(built, NEW_ROW + NEW_ROW.replace("2025-01-09", "2025-1-9"))
-    report = build(built, Gates(staging=[*STAGING_CHECKS, unique(*KEY)]), incremental=True)
+    report = build(built, Gates(staging=[*STAGING_CHECKS, unique(*KEY)]))
     report.save_offending_rows(built)
 
     (offender,) = built.table(OFFENDING_ROWS).read().collect()
@@ -161,25 +171,55 @@ def test_incremental_builds_agree_with_full_ones(spark, built, deliver, tmp_path
     ):
         for warehouse in (built, twin):
             deliver(warehouse, lines)
-        assert build(twin, incremental=True).steps == build(built).steps
+        assert build(twin).steps == build(built, incremental=False).steps
         assert published(twin) == published(built)
 
 
-def test_an_incremental_build_does_not_read_untouched_months(warehouse, deliver, tmp_path):
-    build_incrementally = partial(build, warehouse, incremental=True)
+def test_a_build_opens_no_untouched_month_even_after_a_blocked_one(warehouse, deliver):
     deliver(warehouse, "2024-11-01,V1,Comet,Acme,01,1,1,2000000\n" + NEW_ROW)
-    build_incrementally()
-    # Corrupted on purpose: any read of November would fail.
-    for path in (tmp_path / "warehouse").glob("*/machine_days/data/*/part=2024-11-01/*.parquet"):
-        path.write_bytes(b"not parquet")
+    build(warehouse)
+    spoil_month(warehouse, "2024-11-01")
+
+    deliver(warehouse, "2025-01-10,V1,Comet,Acme,01,1,1,1\n2025-02-01,V1,Comet,Acme,01,-1,1,1")
+    blocked = build(warehouse)
+    blocked.save_offending_rows(warehouse)
+    assert (blocked.ok, warehouse.table(OFFENDING_ROWS).read().count()) == (False, 1)
+    assert not [folder for folder in warehouse.superseded_folders() if "/staging/" in folder]
+
+    deliver(warehouse, "2025-02-01,V1,Comet,Acme,01,4,1,1")
+    assert build(warehouse).tally == {"pass": 23, "warn": 1, "error": 0, "skip": 0}
+    assert bag(VENUE_TURNOVER.read(warehouse)) == bag([("V1", 7, 2000003, 4)])
+
+
+def test_an_adjustment_rewrites_only_the_touched_parts_and_a_second_build_nothing(built, deliver):
+    tables = [built.table(mart.spec) for mart in MARTS]
+    before = [table.current().folders for table in tables]
+    deliver(built, "2024-12-31,V1,Comet,Acme,01,40.00,4.00,40")
+    build(built)
 
-    deliver(warehouse, NEW_ROW.replace("01-09", "01-10"))
-    assert build_incrementally().tally == {"pass": 23, "warn": 1, "error": 0, "skip": 0}
-    assert bag(VENUE_TURNOVER.read(warehouse)) == bag([("V1", 3, 2000002, 3)])
+    after = [table.current() for table in (*tables, built.staging)]
+    for mart, folders, version in zip(MARTS, before, after):
+        assert len(folders) > 1 and len(folders.items() - version.folders.items()) == 1
+        assert mart.read_with_flags(built).where("refreshed").count() == 1
+    assert build(built).ok and [version.table.current() for version in after] == after
 
 
-def test_pending_rows_are_sought_only_in_the_months_written_since_even_after_a_restore(built, deliver):
-    built.raw.replace(built.raw.current().rows())
+def test_a_warehouse_keeps_its_date_formats_and_money_scale_for_later_builds(spark, built, deliver):
+    fine = Decimal("0.00000000000001")
+    deliver(built, f"27/4/2025,V4,Comet,Acme,01,{fine:f},1,1")
+    assert not build(built).ok
+    assert build(built, typing=Typing(["yyyy-M-d", "d/M/yyyy"], 20, 14)).ok
+
+    reopened = Warehouse(spark, built.root)
+    deliver(reopened, f"4/5/2025,V4,Comet,Acme,01,{fine:f},1,1")
+    assert build(reopened).ok and repair.purge_invalid_dates(reopened).isEmpty()
+    assert ("V4", 2 * fine, 2, 2) in bag(spark.table("marts.venue_turnover"))
+    assert (date(2025, 5, 4), fine, 1, 1, 1) in bag(DAILY_SUMMARY.read(reopened))
+
+
+def test_pending_rows_are_sought_only_in_the_months_written_since_even_after_compacting(built, deliver):
+    built.raw.compact()
+    assert staging.merge_pending(built) is None
     deliver(built, NEW_ROW)
     pending = staging.pending_change(built).merge.added
     assert pending.count() == 1 and all("part=2025-01-01" in name for name in pending.inputFiles())

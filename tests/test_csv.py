@@ -2,14 +2,14 @@
 
 import gzip
 import random
-from collections import defaultdict
 
 import pytest
 
+from floorledger.jobs.file_ingest import read_records
 from floorledger.schema import BUSINESS_COLUMNS, TEXT, WHOLE, struct_of
 from floorledger.session import local_table
-from floorledger.sources import csv_files
-from floorledger.sources.drop_folder import read_drop, read_files
+from floorledger.sources import csv_files, drop_folder
+from floorledger.sources.drop_folder import read_drop
 from tests import by_hand
 from tests.support import HEADER, bag, drop
 
@@ -61,26 +61,44 @@ def test_headers_are_trimmed_and_compared_by_case(spark):
 
 
 @pytest.mark.parametrize("lines_per_piece", [1, 4])
-def test_files_cut_into_pieces_give_the_same_records(spark, tmp_path, lines_per_piece):
-    contents = {f"{number}.csv": text for number, text in enumerate(noise(seed=4, count=120, longest=60)) if text}
-    for name, text in contents.items():
-        drop(tmp_path, name, text)
+def test_files_cut_into_pieces_read_exactly_as_whole_ones(spark, warehouse, tmp_path, lines_per_piece):
+    sound = HEADER + '1,NA,"two\nlines"\n\n' * 9
+    texts = [*noise(seed=4, count=80, longest=60), sound, sound + "," * 8, f'"{sound}', " \n" * 9, f"\n\ufeff{sound}"]
+    for number, text in enumerate(texts):
+        drop(tmp_path / "drop", str(number), text)
     small_blocks = spark.newSession()
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "128")
-
-    pieces = read_files(small_blocks, [str(tmp_path)], max_whole_bytes=0, lines_per_piece=lines_per_piece)
+    pieces = read_drop(small_blocks, tmp_path / "drop", max_whole_bytes=0, lines_per_piece=lines_per_piece)
     small_blocks.conf.unset("spark.sql.files.maxPartitionBytes")
-    problems, records = defaultdict(set), defaultdict(list)
-    for row in csv_files.scan(pieces).collect():
-        name = row.file_name.rpartition("/")[2]
-        problems[name] |= {row.problem} - {None}
-        records[name] += [row[-8:]] * (row.record_no > 0)
-
-    assert pieces.count() > 2 * len(contents)
-    for name, text in contents.items():
-        problem, rows = by_hand.read_csv(text)
-        assert min(problems[name], default=None) == problem, repr(text)
-        assert problem or bag(records[name]) == bag(rows), repr(text)
+    whole = read_drop(spark, tmp_path / "drop")
+
+    assert pieces.count() > whole.count() == len(texts)
+    scanned = csv_files.scan(pieces).selectExpr("int(split_part(file_name, '/', -1))", "record_no", *BUSINESS_COLUMNS)
+    expected = enumerate(map(by_hand.read_csv, texts))
+    assert bag(scanned.where("record_no > 0")) == bag(
+        (number, place, *row) for number, (_, rows) in expected for place, row in enumerate(rows, 1)
+    )
+    for read in (
+        csv_files.unreadable_files,
+        csv_files.check_headers,
+        csv_files.header_spellings,
+        csv_files.missing_value_counts,
+        lambda files: read_records(warehouse, files),
+    ):
+        assert bag(read(pieces)) == bag(read(whole))
+
+
+def test_the_pieces_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    pieces = read_drop(spark, drop(tmp_path, "large.csv", HEADER + "1\n" * 40), max_whole_bytes=0, lines_per_piece=2)
+    assert csv_files.scan(pieces.coalesce(1)).selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_a_long_listing_is_read_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(drop_folder, "FILES_PER_BATCH", 2)
+    for number in range(5):
+        drop(tmp_path, f"{number}.csv", f"{HEADER}{number}")
+    records = csv_files.records_of(csv_files.scan(read_drop(spark, tmp_path)))
+    assert sorted(row.bus_date for row in records.collect()) == list("01234")
 
 
 def test_a_folder_may_hold_empty_compressed_undecodable_and_oddly_named_files(spark, tmp_path):

@@ -198,14 +198,23 @@ def test_removal_risk_beats_weakness_alone_without_seeing_the_future(spark, larg
     assert bag(blind.drop("removed")) == bag(found.drop("removed"))
 
 
-def test_every_machine_day_gets_a_score_and_the_worst_get_ranks(spark, data_dir):
+def test_removal_risk_is_learned_from_a_single_removal(spark):
+    # Here it is the strongest machine that left, so a fixed rule against weak ones would get the order wrong.
+    turnovers = {"weak": 10, "middling": 100, "strong": 300, "strongest": 900}
+    rows = [staged_row(date(2024, 1, 28), game, turnover) for game, turnover in turnovers.items()]
+    rows += [staged_row(date(2024, 2, 28), game, turnovers[game]) for game in list(turnovers)[:3]]
+    found = removal.removal_risk(frame(spark, "egm_staged", rows), HOLDOUT_START).orderBy("risk").collect()
+    assert [row.egm_description for row in found] == ["weak", "middling", "strong"]
+
+
+def test_every_machine_day_gets_a_score_and_a_rank(spark, data_dir):
     found = estimates.meter_anomaly_scores(spark, data_dir).collect()
     keys = duck(data_dir, "SELECT DISTINCT bus_date, venue_code, egm_description, fp FROM egm_staged").fetchall()
     assert bag(row[:4] for row in found) == bag(keys)
     assert all(0 <= row.anomaly_score < math.inf for row in found)
 
-    ranked = sorted((row.audit_rank, row.anomaly_score) for row in found if row.audit_rank)
-    assert ranked == list(enumerate(sorted((row.anomaly_score for row in found), reverse=True), 1))[: len(ranked)]
+    ranked = sorted((row.audit_rank, row.anomaly_score) for row in found)
+    assert ranked == list(enumerate(sorted((row.anomaly_score for row in found), reverse=True), 1))
 
 
 def test_meter_faults_within_the_fixed_bounds_rank_first(spark):
@@ -215,11 +224,16 @@ def test_meter_faults_within_the_fixed_bounds_rank_first(spark):
             turnover = dice.randrange(500, 5_000)
             figures = int(turnover * dice.uniform(0, 0.2)), int(turnover * rate * dice.uniform(0.9, 1.1))
             rows.append(staged_row(date(2023, 1, 1) + timedelta(offset), game, turnover, *figures))
-    # Faults made up for the test: another game's count, and more revenue than turnover.
+    # Faults made up for the test: another game's count, more revenue than turnover, and no count at all.
     rows += [staged_row(game="Reef", turnover=1_000, revenue=100, played=2_000)]
     rows += [staged_row(game="Comet", turnover=1_000, revenue=1_100, played=2_000)]
+    rows += [staged_row(date(2024, 1, 2), turnover=1_000, revenue=100, played=None)]
 
-    audited = meters.anomaly_scores(frame(spark, "egm_staged", rows)).where("audit_rank IS NOT NULL")
+    audited = meters.anomaly_scores(frame(spark, "egm_staged", rows)).where("worth_audit")
     assert bag(audited.select("bus_date", "egm_description", "suspect_meter")) == bag(
-        [(date(2024, 1, 1), "Reef", "games"), (date(2024, 1, 1), "Comet", "revenue")]
+        [
+            (date(2024, 1, 1), "Reef", "games"),
+            (date(2024, 1, 1), "Comet", "revenue"),
+            (date(2024, 1, 2), "Comet", "games"),
+        ]
     )

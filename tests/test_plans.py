@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
@@ -26,7 +27,7 @@ from floorledger.plans import (
     tables_sql,
 )
 from tests import awkward_data, by_hand
-from tests.support import bag, duck, plan_of
+from tests.support import bag, duck, plan_of, text_row
 
 STATED = {
     files.required_columns: files_sql.HEADER_VERDICTS,
@@ -67,6 +68,10 @@ STATED = {
     builds.gated_build: builds_sql.BUILD_REPORT,
     builds.load_and_build: builds_sql.REPORT_PER_LOAD,
     builds.load_and_build_marts: builds_sql.LAST_PUBLISHED_MACHINE_MART,
+    builds.incremental_gated_build: builds_sql.MEASURED_REPORT_PER_DAILY_LOAD,
+    builds.live_table_names: builds_sql.FIGURES_AFTER_EACH_LOAD,
+    builds.build_with_settings: builds_sql.DAILY_MART_WITH_DAY_FIRST,
+    builds.withdraw_load: builds_sql.DAILY_MART_WITHOUT_SECOND_LOAD,
     builds.resume_after_stop: builds_sql.STAGING_AFTER_ALL_LOADS,
     builds.quarantined_build: builds_sql.DAILY_MART_AFTER_QUARANTINE,
     builds.purge_invalid_dates: builds_sql.RAW_AFTER_PURGE,
@@ -93,6 +98,7 @@ STATED = {
     reports.outlier_impact: reports_sql.OUTLIER_IMPACT,
     reports.revenue_rollup: reports_sql.REVENUE_ROLLUP,
     reports.venue_turnover_trend: reports_sql.TURNOVER_TREND,
+    reports.like_for_like_growth: reports_sql.LIKE_FOR_LIKE_GROWTH,
     reports.machine_performance_index: reports_sql.PERFORMANCE_INDEX,
     reports.position_game_spells: reports_sql.GAME_SPELLS,
     reports.idle_machine_streaks: reports_sql.IDLE_STREAKS,
@@ -101,6 +107,7 @@ STATED = {
     reports.manufacturer_conflicts: reports_sql.MAKER_CONFLICTS,
     reports.game_name_groups: reports_sql.NAME_GROUPS,
     streams.stream_file_ingest: files_sql.RAW_FROM_FILES_WITH_ORIGIN,
+    streams.watched_folder_runs: files_sql.RUNS_PER_ARRIVAL_DATE,
     streams.stream_load_and_build: builds_sql.LAST_PUBLISHED_DAILY_MART,
     streams.stream_staging: streams_sql.NEWEST_STAGED_ROWS,
     streams.stream_daily_summary: streams_sql.LIVE_DAILY_MART,
@@ -128,7 +135,7 @@ def results(spark, data_dir, request):
         return result, result.collect()
 
     selected = {item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec")}
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {query: pool.submit(run, query) for query in STATED if query in selected}
     pool.shutdown(cancel_futures=True)
 
@@ -159,3 +166,10 @@ def test_a_build_onto_existing_staging_matches_its_sql_however_far_it_gets(spark
     report = builds.gated_build(spark, data_dir)
     assert report.where("status = 'skip'").count() == skipped
     assert bag(report) == bag(duck(data_dir, builds_sql.BUILD_REPORT).fetchall())
+
+
+def test_empty_staging_is_not_taken_for_one_stamped_in_1900(spark, tmp_path):
+    data_dir = awkward_data.write(tmp_path, {"egm_raw": [(*text_row(), datetime(1899, 12, 31))]})
+    queries = (marts.incremental_daily_summary, staging.month_scoped_merge, staging.raw_staging_reconciliation)
+    assert [query(spark, data_dir).count() for query in queries] == [1, 1, 0]
+    assert staging.incremental_merge(spark, data_dir).count() == 0

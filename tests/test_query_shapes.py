@@ -1,14 +1,18 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from datetime import datetime
+from unittest.mock import patch
 
-from floorledger.jobs.quality import STAGING_CHECKS
+from floorledger.jobs.quality import STAGING_CHECKS, run_declared_rules
+from floorledger.jobs.raw_table import upsert_series
 from floorledger.operators.checks import run_checks
 from floorledger.operators.merge import replace_by_key
 from floorledger.plans import quality, reports, staging, tables
-from floorledger.schema import KEY
+from floorledger.schema import DELIVERY, KEY, STAMPED_COLUMNS
 from floorledger.sources.datasets import read_dataset
-from tests.support import plan_of
+from floorledger.sources.table import Table
+from tests.support import bag, frame, plan_of, staged_row, text_row
 
 
 def nodes(rows, name: str) -> int:
@@ -32,6 +36,32 @@ def test_all_row_checks_share_one_scan_of_only_their_columns(spark, sample_dir):
     assert "gmp_sum" not in plan_of(report)
 
 
+def test_the_scans_of_a_suite_do_not_grow_with_its_rules(spark, awkward_dir):
+    kinds = [(column, kind, None, None, None) for column in STAMPED_COLUMNS for kind in ("unique", "not_null")]
+    rules = frame(spark, "egm_check_rules", [(number, *rule) for number, rule in enumerate(kinds)])
+    assert nodes(run_declared_rules(read_dataset(spark, awkward_dir, "egm_staged"), rules), "Scan") == 2
+    assert nodes(quality.custom_check_padding(spark, awkward_dir), "Scan") == 1
+
+
+def test_a_suite_may_have_any_number_of_rules(spark):
+    rules = [(bound, "games_played_sum", "accepted_range", bound, None, None) for bound in range(1_001)]
+    report = run_declared_rules(frame(spark, "egm_staged", [staged_row()]), frame(spark, "egm_check_rules", rules))
+    assert bag(report.select("rule_id", "failures")) == bag((bound, int(bound > 50)) for bound in range(1_001))
+
+
+def test_a_small_upsert_neither_sorts_nor_shuffles_the_stored_rows(spark, warehouse):
+    rows = frame(spark, "egm_raw", [(*text_row(), datetime(2024, 1, 2))]).selectExpr("*", f"1L AS {DELIVERY}")
+    upsert_series(warehouse, rows)
+    with patch.object(Table, "write", autospec=True, side_effect=Table.write) as write:
+        upsert_series(warehouse, rows)
+
+    tree = plan_of(write.call_args.args[1]).partition("\n\n")[0]
+    stored_branch = [line for line in tree.splitlines() if line.lstrip().startswith(":")]
+    assert "+- Union" in tree.splitlines()[2] and "BroadcastHashJoin LeftAnti" in "".join(stored_branch)
+    assert not re.search(" Exchange| Sort", "".join(stored_branch))
+    assert write.call_args.args[2] is False
+
+
 def test_a_small_batch_is_merged_without_a_shuffle_and_a_large_one_without_a_broadcast(spark, sample_dir):
     session = spark.newSession()
     raw = read_dataset(session, sample_dir, "egm_raw")

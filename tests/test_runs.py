@@ -2,12 +2,13 @@
 
 import pytest
 
+from floorledger.jobs import runs
 from floorledger.jobs.marts import DAILY_SUMMARY
-from floorledger.jobs.runs import RUN_LOG, run_loads
+from floorledger.jobs.runs import LATE_ROWS, RUN_LOG, run_loads
 from floorledger.schema import BUSINESS_COLUMNS, DELIVERY
 from floorledger.sources.warehouse import RAW, STAGING, Warehouse
 from tests import awkward_data, by_hand
-from tests.support import Crash, bag, crash_before_publishing, frame
+from tests.support import Crash, bag, crash_before_publishing, frame, text_row
 
 # Loads 2 and 4 respell a date, so the staged rows show whether each load had exactly one build of its own.
 LOAD_ROWS = [
@@ -50,10 +51,23 @@ def test_a_restart_after_a_crash_in_the_second_load_loses_and_doubles_nothing(sp
     assert_ends_as_by_hand(restarted, LOAD_ROWS)
 
 
-def test_a_stop_leaves_the_load_in_raw_for_the_restart_to_stage(spark, warehouse):
+def test_a_stop_leaves_the_load_in_raw_for_the_restart_to_stage_page_by_page(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runs, "LOADS_PER_PAGE", 2)
     load_rows = frame(spark, "egm_load_rows", LOAD_ROWS)
     assert run_loads(warehouse, load_rows, stop_before_build=lambda load_id: True) == []
     assert (warehouse.raw.read().count(), warehouse.staging.exists()) == (2, False)
 
     run_loads(Warehouse(spark, warehouse.root), load_rows)
     assert_ends_as_by_hand(warehouse, LOAD_ROWS)
+
+
+def test_a_late_load_and_the_rest_of_a_split_one_are_kept_aside_and_signalled(spark, warehouse):
+    first_half, second_half, earlier = (5, *text_row()), (5, *text_row(venue="V2")), (3, *text_row(turnover="9"))
+    run_loads(warehouse, frame(spark, "egm_load_rows", [first_half]))
+    stragglers = frame(spark, "egm_load_rows", [second_half, earlier])
+
+    outcomes = run_loads(warehouse, stragglers)
+    assert [(load.load_id, load.outcome, load.ok) for load in outcomes] == [(3, "late", False), (5, "late", False)]
+    assert run_loads(warehouse, stragglers) == []
+    assert bag(warehouse.table(LATE_ROWS).read()) == bag([second_half, earlier])
+    assert bag(warehouse.raw.read().drop("ingested_at")) == bag([text_row()])

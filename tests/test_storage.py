@@ -10,7 +10,7 @@ from floorledger.schema import TEXT, WHOLE, struct_of
 from floorledger.session import local_table, side_by_side
 from floorledger.sources import catalog, jdbc, scratch
 from floorledger.sources.jdbc import Database
-from floorledger.sources.table import ConcurrentWrite, Table, Version
+from floorledger.sources.table import MAX_LOG_ENTRIES, ConcurrentWrite, Table, Version
 from floorledger.sources.warehouse import RAW, Namespaces, Warehouse
 from tests.support import bag
 
@@ -92,8 +92,11 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path, rows
     assert {path: path.read_bytes() for path in source.iterdir()} == files
 
 
-def test_compacting_merges_small_files_and_keeps_rows_and_notes(spark, table):
-    table.replace(spark.range(0, 40, numPartitions=10).selectExpr("string(id % 2) AS shelf", "id AS amount"), note="x")
+def test_files_follow_the_data_rather_than_the_tasks_and_compacting_keeps_rows_and_notes(spark, table):
+    scattered = spark.range(0, 40, numPartitions=10).selectExpr("string(id % 2) AS shelf", "id AS amount")
+    assert len(table.replace(scattered).rows().inputFiles()) == 2
+
+    table.replace(scattered, gather=False, note="x")
     before = table.read()
     assert table.compact().notes == {"note": "x"}
     assert (len(before.inputFiles()), len(table.read().inputFiles())) == (20, 2)
@@ -107,6 +110,14 @@ def test_putting_a_log_entry_again_replaces_it(spark, tmp_path, rows):
     assert bag(log.read()) == bag([("x", 3), ("y", 2)])
 
 
+def test_a_long_log_folds_its_older_entries_and_loses_none(spark, tmp_path, rows):
+    log, amounts = Table(spark, str(tmp_path / "log"), SCHEMA), range(MAX_LOG_ENTRIES + 2)
+    for amount in (*amounts, amounts[-3]):
+        log.put(str(amount), rows(("a", amount)))
+    assert len(log.current().folders) < MAX_LOG_ENTRIES / 2
+    assert bag(log.read()) == bag(("a", amount) for amount in amounts)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING)).as_uri()
     assert all(name.startswith(shared) for name in scratch.materialize(spark.range(9)).inputFiles())
@@ -131,7 +142,7 @@ def test_a_cluster_gets_no_machine_local_stand_ins(spark, monkeypatch):
 
 def test_tables_are_named_in_the_callers_namespace(spark, tmp_path, rows):
     warehouse = Warehouse(spark, tmp_path / "the team's folder", Namespaces(raw="landing", marts="board"))
-    catalog.register(warehouse, RAW)
+    warehouse.register(RAW)
     assert spark.table("landing.machine_days").dtypes == warehouse.raw.read().dtypes
 
     catalog.publish_table(warehouse, "marts", "stock", rows(("a", 1)))
@@ -149,11 +160,35 @@ def test_a_database_table_is_replaced_and_keeps_text_exactly(spark, rows, monkey
     database = Database.from_environment()
     values = [(None, 1), ("", None), (" 007 ", 2**40), (" 007 ", 2**40), ("\U0001f3b2\r\n'" * 20_000, 3)]
 
-    database.replace_table("stock", rows(("old", 0)))
-    database.replace_table("stock", rows(*values))
+    database.replace_tables({"stock": rows(("old", 0))}, sliced=True)
+    database.replace_tables({"stock": rows(*values)}, sliced=True)
     assert bag(database.read_table(spark, "stock")) == bag(values)
 
 
+@pytest.mark.parametrize("fails_while", ["writing", "swapping"])
+def test_a_failed_export_keeps_all_old_tables_and_leaves_no_work_table(spark, rows, fails_while):
+    database = Database({"url": f"jdbc:derby:memory:fails_while_{fails_while};create=true"})
+    database.replace_tables({"stock": rows(("old", 1)), "sales": rows(("old", 2))})
+    sales = rows(("new", 4))
+    if fails_while == "writing":
+        sales = spark.range(2).selectExpr("'new' AS shelf", "IF(id = 0, id, raise_error('x')) AS amount")
+    else:
+        # A table on which a view depends cannot be dropped.
+        with database._transaction(spark) as execute:
+            execute("CREATE VIEW sales_view AS SELECT * FROM sales")
+
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION|SALES_VIEW"):
+        database.replace_tables({"stock": rows(("new", 3)), "sales": sales})
+    assert database.table_names(spark) - {"sales_view"} == {"stock", "sales"}
+    assert [database.read_table(spark, name).first() for name in ("stock", "sales")] == [("old", 1), ("old", 2)]
+
+
+def test_the_environment_sets_the_number_of_connections(monkeypatch):
+    monkeypatch.setenv(jdbc.ENVIRONMENT["url"], "jdbc:derby:memory:x")
+    monkeypatch.setenv(jdbc.CONNECTIONS_VARIABLE, "20")
+    assert Database.from_environment().connections == 20
+
+
 def test_connection_settings_stay_out_of_logs():
     # The password is made up for the test.
     assert "not-a-secret" not in repr(Database({"url": "jdbc:derby:memory:x", "password": "not-a-secret"}))

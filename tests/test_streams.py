@@ -8,18 +8,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from floorledger.jobs.file_ingest import FILE_LOG
-from floorledger.jobs.marts import DAILY_SUMMARY, MARTS, VENUE_TURNOVER
+from floorledger.jobs.marts import DAILY_SUMMARY, MARTS
 from floorledger.jobs.runs import RUN_LOG
 from floorledger.jobs.staging import SET_ASIDE
+from floorledger.jobs.watch import WATCH_LOG, run_history
 from floorledger.plans import builds_sql, files_sql, streams_sql
 from floorledger.plans import streams as ready_made
 from floorledger.plans.shared_sql import judged
+from floorledger.schema import DELIVERY, STAMPED_COLUMNS
 from floorledger.sources.datasets import dataset_path, stream_dataset
 from floorledger.sources.warehouse import Warehouse
 from floorledger.streaming import batches, ingest, monitors
 from floorledger.streaming.staging import stage_stream
 from tests import awkward_data
-from tests.support import FIRST_DELIVERY, HEADER, SECOND_DELIVERY, Crash, bag, crash_before_publishing, drop, duck
+from tests.support import Crash, bag, crash_before_publishing, duck
 
 
 @pytest.fixture
@@ -65,7 +67,8 @@ def run_with_restarts(spark, warehouse):
 
 def test_file_stream(warehouse, arrivals, run_with_restarts, expected):
     run_with_restarts(ingest.ingest_file_stream, arrivals("egm_csv_files"))
-    assert bag(warehouse.raw.current().rows()) == expected(files_sql.RAW_FROM_FILES_WITH_ORIGIN)
+    raw = warehouse.raw.current().rows().select(*STAMPED_COLUMNS, DELIVERY)
+    assert bag(raw) == expected(files_sql.RAW_FROM_FILES_WITH_ORIGIN)
     log = warehouse.table(FILE_LOG).read()
     assert bag(log.select("file_id", "status")) == expected(f"SELECT file_id, status FROM ({files_sql.FILE_REPORT})")
 
@@ -123,14 +126,13 @@ def test_a_stream_that_lost_its_progress_refuses_to_count_again(warehouse, arriv
         monitors.total_venue_weeks(warehouse, next(streams)).awaitTermination()
 
 
-def test_a_watched_folder_is_loaded_once_and_built(warehouse, tmp_path):
-    folder = tmp_path / "drop"
-    drop(folder, "day 1 [a].csv", FIRST_DELIVERY)
-    ingest.watch_drop_folder(warehouse, folder).awaitTermination()
-    drop(folder, "day 2.csv", SECOND_DELIVERY)
-    drop(folder, "cut short.csv", HEADER + '"')
-    ingest.watch_drop_folder(warehouse, folder).awaitTermination()
+def test_daily_runs_resume_in_the_middle_of_a_batch_and_signal_each_outcome(spark, warehouse, awkward_dir, expected):
+    files, signalled = stream_dataset(spark, awkward_dir, "egm_csv_files"), []
+    with crash_before_publishing(warehouse.table(WATCH_LOG), after=1), pytest.raises(StreamingQueryException):
+        ingest.run_file_stream(warehouse, files, on_run=signalled.append).awaitTermination()
+    ingest.run_file_stream(Warehouse(spark, warehouse.root), files, on_run=signalled.append).awaitTermination()
 
-    assert bag(warehouse.table(FILE_LOG).read().select("status")) == {("loaded",): 2, ("malformed",): 1}
-    games = VENUE_TURNOVER.read(warehouse).select("venue_code", "total_games_played")
-    assert dict(games.collect()) == {"V1": 353, "V2": 1000400, "V3": None}
+    history = run_history(warehouse).orderBy("run_date").collect()
+    assert bag(history) == expected(files_sql.RUNS_PER_ARRIVAL_DATE)
+    assert [run.ok for run in signalled] == [not row.failed for row in history]
+    assert bag(warehouse.table(FILE_LOG).read().select("file_id")) == expected("SELECT file_id FROM egm_csv_files")
