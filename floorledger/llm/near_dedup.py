@@ -14,13 +14,15 @@ its size.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorledger.functions.expressions import named
 from floorledger.llm.columns import WHITE_SPACE, batch_udf
 from floorledger.llm.lookups import stored_lookup
 from floorledger.llm.minhash import MinHash, Tile
@@ -86,31 +88,48 @@ def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
     Keys that no other node has are the rarest of all, so they use up the prefix without being kept.
     """
-    weight = (F.col("n_shingles") + minhash.coordinates).alias("weight")
-    postings = nodes.select("node", weight, F.explode("signature").alias("key"))
-    lists = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
-    shared = (
-        postings.join(stored_lookup(lists), "key")
-        .groupBy("node")
-        .agg(
-            F.max("weight").alias("weight"),
-            F.sum("length").alias("centrality"),
-            F.sort_array(F.collect_set(F.struct("length", "key"))).alias("lists"),
-        )
+    shared = _shared_postings(nodes.select("node", "signature"))
+    sorted_lists = shared.groupBy("node").agg(
+        F.sum("length").alias("centrality"), F.sort_array(F.collect_set(F.struct("length", "key"))).alias("lists")
     )
     prefix_length = F.array_size("lists") - minhash.min_collisions + 1
     keys = F.slice("lists.key", 1, prefix_length).alias("keys")
-    return shared.where(prefix_length > 0).select("node", "weight", "centrality", keys)
+    weights = nodes.groupBy("node").agg((F.max("n_shingles") + minhash.coordinates).alias("weight"))
+    return sorted_lists.where(prefix_length > 0).select("node", "centrality", keys).join(weights, "node")
+
+
+def _shared_postings(nodes: DataFrame) -> DataFrame:
+    """The ``key``, ``node`` and list ``length`` of each posting on a list of several, from one shuffle of the keys.
+
+    A batch of signatures sends only the first posting of each key, with a count, so even a key that a third of all
+    nodes have arrives as few rows. The batch's other postings, which are rare, are joined with the lengths afterwards.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["signature"].flatten().to_numpy()
+            _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+            sent = np.zeros(len(keys), np.int32)
+            sent[firsts] = counts
+            owners = np.repeat(batch["node"].to_numpy(), batch["signature"].value_lengths().to_numpy())
+            yield pa.record_batch({"key": keys, "node": owners, "count": sent})
+
+    postings = nodes.mapInArrow(tally, "key long, node long, count int")
+    length = F.sum("count").over(Window.partitionBy("key"))
+    lists = materialize(postings.where("count > 0").withColumn("length", length).where("length > 1"))
+    lengths = as_lookup(lists.where("count > 1").select("key", "length").distinct())
+    return lists.drop("count").union(postings.where("count = 0").select("key", "node").join(lengths, "key"))
 
 
 def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
-    """One row per ``leader``, with its ``centrality``, and ``node`` on any list that it leads."""
+    """One row per ``leader`` and ``node`` on any list that it leads, with that node's most central leader, ``best``."""
     postings = prefixes.select("node", "weight", "centrality", F.explode("keys").alias("key"))
     lists = postings.groupBy("key").agg(
         F.max(F.struct("centrality", F.col("node").alias("leader"))).alias("head"), F.count("*").alias("length")
     )
-    led = postings.drop("centrality").join(as_lookup(lists.where("length > 1")), "key")
-    return led.select("head.*", "node", "weight").distinct()
+    led = postings.join(as_lookup(lists.where("length > 1")), "key")
+    heads = led.groupBy("node", "weight").agg(F.collect_set("head").alias("heads"))
+    return heads.selectExpr("node", "weight", "array_max(heads).leader AS best", "explode(heads.leader) AS leader")
 
 
 def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
@@ -121,19 +140,26 @@ def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _with_best_leaders(members: DataFrame) -> DataFrame:
     """Each node in the neighbourhood of its best leader only, where that leader alone probes."""
-    best = members.groupBy("node", "weight").agg(F.max(F.struct("centrality", "leader"))["leader"].alias("leader"))
-    leaders = members.where("node = leader").drop("centrality")
-    return best.where("node != leader").unionByName(leaders).selectExpr("*", "node AS group", "node = leader AS probe")
+    return members.where("leader IN (best, node)").selectExpr("*", "node AS group", "node = leader AS probe")
 
 
 def _with_strays(members: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The members with their groups, where those outside their neighbourhood's heaviest group probe."""
+    """The members with their groups, where those outside their neighbourhood's heaviest group probe.
+
+    A neighbourhood whose members all have the same best leader lies within that leader's, and is left to it.
+    """
     grouped = members.join(anchors, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    weights = grouped.groupBy("leader", "group").agg(F.sum("weight").alias("weight"))
-    unsettled = weights.groupBy("leader").agg(
-        F.max(F.struct("weight", "group"))["group"].alias("heaviest"), F.count("*").alias("groups")
+    unsettled = (
+        grouped.groupBy("leader", "group")
+        .agg(*named(weight="sum(weight)", lowest="min(best)", highest="max(best)"))
+        .groupBy("leader")
+        .agg(
+            *named(heaviest="max(struct(weight, group)).group", groups="count(*)"),
+            *named(lowest="min(lowest)", highest="max(highest)"),
+        )
+        .where("groups > 1 AND (lowest < highest OR lowest = leader)")
     )
-    strays = grouped.join(as_lookup(unsettled.where("groups > 1")), "leader")
+    strays = grouped.join(as_lookup(unsettled), "leader")
     return materialize(strays.selectExpr("leader", "node", "weight", "group", "group != heaviest AS probe"))
 
 
