@@ -101,8 +101,9 @@ def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 def _shared_postings(nodes: DataFrame) -> DataFrame:
     """The ``key``, ``node`` and list ``length`` of each posting on a list of several, from one shuffle of the keys.
 
-    A batch of signatures sends only the first posting of each key, with a count, so even a key that a third of all
-    nodes have arrives as few rows. The batch's other postings, which are rare, are joined with the lengths afterwards.
+    Of a batch of signatures, only the first posting of each key goes to that key's task, with a count. So even a key
+    that a third of all nodes have arrives as few rows. The other postings are rare; they scatter, and are joined
+    with the lengths afterwards.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +115,13 @@ def _shared_postings(nodes: DataFrame) -> DataFrame:
             owners = np.repeat(batch["node"].to_numpy(), batch["signature"].value_lengths().to_numpy())
             yield pa.record_batch({"key": keys, "node": owners, "count": sent})
 
-    postings = nodes.mapInArrow(tally, "key long, node long, count int")
-    length = F.sum("count").over(Window.partitionBy("key"))
-    lists = materialize(postings.where("count > 0").withColumn("length", length).where("length > 1"))
-    lengths = as_lookup(lists.where("count > 1").select("key", "length").distinct())
-    return lists.drop("count").union(postings.where("count = 0").select("key", "node").join(lengths, "key"))
+    # Sorted, so that a task that is run again makes the same batches.
+    postings = nodes.sortWithinPartitions("node").mapInArrow(tally, "key long, node long, count int")
+    length = F.sum("count").over(Window.partitionBy("key", F.expr("IF(count = 0, node, NULL)")))
+    shared = materialize(postings.withColumn("length", length).where("length != 1"))
+    lengths = as_lookup(shared.where("count > 1").select("key", "length").distinct())
+    scattered = shared.where("count = 0").select("key", "node")
+    return shared.where("count > 0").drop("count").union(scattered.join(lengths, "key"))
 
 
 def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
