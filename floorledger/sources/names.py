@@ -43,6 +43,9 @@ def point_name_at(table: Table, namespace: str, name: str) -> str:
 
 
 def _columns_of(spark: SparkSession, full_name: str) -> list[tuple[str, str]]:
+    """The columns under a name that another application entered. Only an external table may be taken over."""
+    if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+        raise ValueError(f"{full_name} belongs to someone else; give the warehouse other namespaces.")
     return [(row.col_name, row.data_type) for row in spark.sql(f"DESCRIBE TABLE {full_name}").collect()]
 
 

@@ -150,6 +150,14 @@ def test_tables_are_named_in_the_callers_namespace(spark, tmp_path, rows):
     assert bag(spark.table("board.stock")) == bag([(2,)])
 
 
+def test_someone_elses_table_of_the_same_name_is_left_alone(spark, tmp_path, rows):
+    spark.sql("CREATE DATABASE taken")
+    rows(("theirs", 1)).write.saveAsTable("taken.machine_days")
+    with pytest.raises(ValueError, match="someone else"):
+        Warehouse(spark, tmp_path, Namespaces(raw="taken")).register(RAW)
+    assert bag(spark.table("taken.machine_days")) == bag([("theirs", 1)])
+
+
 def test_raw_cannot_be_given_the_namespace_of_staging():
     with pytest.raises(ValueError, match="different namespaces"):
         Namespaces(raw="staging")
