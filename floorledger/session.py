@@ -25,6 +25,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python line behind every column expression makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A daily build is hundreds of small tasks, each of which would otherwise clear a memory page of 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # No session adds code of its own, and looking for some slows the compiling of every plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -22,9 +22,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "3",
-            # Thousands of tiny jobs run here; these spare each some bookkeeping.
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
