@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from floorledger.functions.casts import Typing
 from floorledger.jobs import staging
 from floorledger.jobs.figures import FIGURE_TYPES, Figures, figures_of
-from floorledger.jobs.marts import MARTS, ChecksFailed, Mart
+from floorledger.jobs.marts import MARTS, ChecksFailed, Mart, SharedSubtotals
 from floorledger.jobs.quality import Failures, Gates, count_stored
 from floorledger.operators.checks import ERROR, LABELS, PASS, WARN, Check, offending_rows
 from floorledger.schema import TEXT, WHOLE, struct_of
@@ -208,14 +208,15 @@ class _Build:
 
     def publish(self, marts: Sequence[Mart]) -> None:
         """Write and check each mart in a chain of its own, side by side."""
-        reports = side_by_side(self.warehouse.spark, [partial(self._publish, mart) for mart in marts])
+        shared = SharedSubtotals()
+        reports = side_by_side(self.warehouse.spark, [partial(self._publish, mart, shared) for mart in marts])
         self.report.steps += [report.steps[0] for report in reports]
         for report in reports:
             self.report.steps += report.steps[1:]
             self.report.failed_checks |= report.failed_checks
 
-    def _publish(self, mart: Mart) -> BuildReport:
+    def _publish(self, mart: Mart, shared: SharedSubtotals) -> BuildReport:
         chain = _Build(self.warehouse, incremental=False, blocked=self.blocked)
-        chain.write(mart.name, partial(mart.refresh if self.incremental else mart.rebuild, self.warehouse))
+        chain.write(mart.name, partial(mart.refresh if self.incremental else mart.rebuild, self.warehouse, shared))
         chain.check(mart.name, self.warehouse.table(mart.spec).current(), mart.checks)
         return chain.report

@@ -1,5 +1,6 @@
 """The three marts: what they hold, how they are checked, and how they are published."""
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorledger.operators.checks import ERROR, Check, not_null, run_checks, unique
-from floorledger.operators.totals import Totals
+from floorledger.operators.totals import VENUE_DAYS, Totals
 from floorledger.schema import WHOLE
 from floorledger.session import side_by_side
 from floorledger.sources.scratch import materialize
@@ -25,6 +26,23 @@ class ChecksFailed(Exception):
     """A check of severity ``error`` found offending rows, or a model could not be built."""
 
 
+class SharedSubtotals:
+    """Lets the marts that are rebuilt together share one scan of staging, by way of its totals per venue and day."""
+
+    def __init__(self) -> None:
+        self._lock = threading.Lock()
+        self._by_version: dict[int, DataFrame] = {}
+
+    def totals_of(self, staging: Version, totals: Totals) -> DataFrame:
+        """What ``totals.aggregate`` gives for this version of staging."""
+        if {*totals.grain, *totals.distinct_counts.values()} != set(VENUE_DAYS.grain):
+            return totals.aggregate(staging.rows())
+        with self._lock:
+            if staging.number not in self._by_version:
+                self._by_version[staging.number] = materialize(VENUE_DAYS.aggregate(staging.rows()))
+        return totals.roll_up(self._by_version[staging.number])
+
+
 @dataclass(frozen=True)
 class Mart:
     """A published summary of staging, stored in the parts that ``part_sql`` names."""
@@ -48,13 +66,13 @@ class Mart:
         mart = warehouse.table(self.spec).current()
         return mart.rows().selectExpr(*mart.table.visible_columns, f"{_ADJUSTED_IN} <=> {mart.number} AS refreshed")
 
-    def rebuild(self, warehouse: Warehouse) -> Version:
+    def rebuild(self, warehouse: Warehouse, shared: SharedSubtotals | None = None) -> Version:
         """Replace the mart with the totals of all of staging."""
         staging = warehouse.staging.current()
-        rows = self.totals.aggregate(staging.rows())
+        rows = shared.totals_of(staging, self.totals) if shared else self.totals.aggregate(staging.rows())
         return warehouse.table(self.spec).replace(rows, gather=False, **{SUMMED_FOLDERS: staging.portable_folders})
 
-    def refresh(self, warehouse: Warehouse) -> Version:
+    def refresh(self, warehouse: Warehouse, shared: SharedSubtotals | None = None) -> Version:
         """Bring the mart up to staging, however many merges, blocked builds or crashes lie between them.
 
         It is adjusted if any month of staging is as it was. If none is, a rebuild reads no more.
@@ -66,7 +84,7 @@ class Mart:
         outdated = set(summed.values()) - set(staging.folders.values())
         if len(outdated) < len(summed) and all(map(warehouse.staging.files.exists, outdated)):
             return self.adjust(warehouse)
-        return self.rebuild(warehouse)
+        return self.rebuild(warehouse, shared)
 
     def adjust(self, warehouse: Warehouse) -> Version:
         """Change only the groups that differ in the months of staging rewritten since, and only their parts."""
@@ -135,4 +153,5 @@ MARTS = (VENUE_TURNOVER, EGM_REVENUE_BY_VENUE, DAILY_SUMMARY)
 
 def refresh_all(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
     """Refresh several marts side by side, without gates."""
-    side_by_side(warehouse.spark, [partial(mart.refresh, warehouse) for mart in marts])
+    shared = SharedSubtotals()
+    side_by_side(warehouse.spark, [partial(mart.refresh, warehouse, shared) for mart in marts])

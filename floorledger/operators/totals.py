@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType
 
 from floorledger.functions.expressions import named
-from floorledger.schema import MONEY_TOTAL, STAGED_TYPES, STAMP, WHOLE, struct_of
+from floorledger.schema import MEASURES, MONEY_TOTAL, STAGED_TYPES, STAMP, WHOLE, struct_of
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,15 @@ class Totals:
         """The totals from scratch. Sums skip nulls and are null if all values are; counts are exact."""
         return staged.groupBy(*self.grain).agg(*named(**self._aggregates(staged)))
 
+    def roll_up(self, subtotals: DataFrame) -> DataFrame:
+        """The same totals from those of :data:`VENUE_DAYS`, if grain and distinct counts concern only venue and day."""
+        return subtotals.groupBy(*self.grain).agg(
+            *named(**{name: f"sum({source})" for name, source in self.sums.items()}),
+            *named(**{name: f"count({source})" for name, source in self.distinct_counts.items()}),
+            *named(_rows="sum(_rows)"),
+            *named(**{f"_{name}_values": f"sum(_{source}_values)" for name, source in self.sums.items()}),
+        )
+
     def changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
         """By how much each column moves when whole months of rows are replaced, for the groups that this touches.
 
@@ -83,5 +92,8 @@ class Totals:
         return {name: f"CAST(sum({source}) AS {types[source]})" for name, source in self.sums.items()} | self._counts
 
 
+VENUE_DAYS = Totals(("venue_code", "bus_date"), dict(zip(MEASURES, MEASURES)), {})
+
+
 def _total_type(measure: DataType) -> DataType:
     return DecimalType(MONEY_TOTAL.precision, measure.scale) if isinstance(measure, DecimalType) else measure
