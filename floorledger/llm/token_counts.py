@@ -8,8 +8,10 @@ import base64
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from floorledger.llm.token_tree import PRE_TOKEN, TokenTree
 from floorledger.llm.vocabularies import read_vocabulary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
+# The encoder's own pattern matching overflows its stack on a million blanks in a row.
+_LONGEST_SPLIT_BY_ENCODER = 100_000
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 
 
@@ -85,8 +89,17 @@ class TokenCounter:
     def _counting_function(self) -> Callable[[str], int]:
         pairs = map(bytes.split, self.rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        encoding = tiktoken.Encoding("counter", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-        return lambda text: len(encoding.encode_ordinary(text))
+
+        @cache
+        def encoder(pattern: str) -> Callable[[str], list[int]]:
+            return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+        def count(text: str) -> int:
+            if len(text) <= _LONGEST_SPLIT_BY_ENCODER:
+                return len(encoder(PRE_TOKEN)(text))
+            return sum(len(encoder("(?s).+")(pre_token)) for pre_token in regex.findall(PRE_TOKEN, text))
+
+        return count
 
 
 def with_edits(indexed: DataFrame, edits: DataFrame) -> DataFrame:

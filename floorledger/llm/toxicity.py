@@ -112,7 +112,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> list[tuple]:
         return [model.score(text) for text in texts.to_pylist()]
 
-    scored = batch_udf("score double, threshold_lang string", lambda: score)(F.col("text"))
+    scored = batch_udf("score double, threshold_lang string", lambda: score)(F.make_valid_utf8("text"))
     return docs.select("doc_id", scored.alias("s")).selectExpr(
         "doc_id", "s.score", "CAST(s.score >= 0.5 AS INT) AS predicted", "s.threshold_lang"
     )

@@ -57,3 +57,9 @@ def test_a_stored_index_takes_a_table_of_edits_at_their_cost_alone(spark, count)
         (doc_id, text, count(text)) for doc_id, _, text in cases
     )
     assert max(row.chars_encoded for row in edited) < 2_000 and set(CLASHING) < edited[0].asDict().keys()
+
+
+def test_a_million_blanks_in_a_row_are_counted(spark, count):
+    texts = ["a" + " \n\x1c" * 2 + "\n " * 60_000 + "b", "a" + "\t" * 1_200_000 + "b"]
+    found = TokenCounter.load().index(documents(spark, enumerate(texts))).select("n_tokens").collect()
+    assert found == [(count(texts[0]),), (1_200_002,)]
