@@ -2,10 +2,7 @@
 
 import os
 import re
-from array import array
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from floorledger.llm.columns import BatchFunction, batch_udf
-from floorledger.llm.viterbi import Piece, StreamingViterbi, highest_total, merge_order
+from floorledger.llm.columns import batch_udf
+from floorledger.llm.memo import PairMemo
+from floorledger.llm.viterbi import STREAMS_AT_ONCE, StreamingViterbi
 from floorledger.llm.vocabularies import read_vocabulary
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
-# The format's sign for a space, its text for an unknown id, and what it charges for an unknown character.
-SPACE, UNKNOWN_TEXT, UNKNOWN_PENALTY = "▁", " ⁇ ", 10.0
-_WORD = re.compile(f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
-_CACHED_WORDS, _LONGEST_CACHED_WORD = 1 << 18, 32
+# The format's sign for a space, and its text for an unknown id.
+SPACE, UNKNOWN_TEXT = "▁", " ⁇ "
+# No text holds a surrogate, so these can stand for the bytes of characters that the vocabulary lacks.
+_BYTE_SIGNS = [chr(0xD800 + byte) for byte in range(256)]
 
 
 @dataclass(frozen=True)
@@ -47,7 +45,8 @@ class PieceCodec:
         its bytes, or the unknown id if the model has none. Each row is encoded on its own, whatever its
         ``doc_id``. Other columns pass through, unless one is named ``ids``.
         """
-        return docs.withColumn("ids", batch_udf("array<int>", self._encoder)(F.col("text")))
+        encoded = batch_udf("array<int>", lambda: _Encoder(self.model_file))
+        return docs.withColumn("ids", encoded(F.make_valid_utf8("text")))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Return every row with the text of its ``ids`` as ``decoded``, which replaces a column of that name.
@@ -56,50 +55,7 @@ class PieceCodec:
         space comes back as a space. Null gives null. An id that is null or outside the vocabulary reads as
         unknown, control ids give no text, and bytes that are not UTF-8 give U+FFFD.
         """
-        return encoded.withColumn("decoded", batch_udf("string", self._decoder)(F.col("ids")))
-
-    def _encoder(self) -> BatchFunction:
-        model = SentencePieceProcessor(model_proto=self.model_file)
-        special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        pieces = {
-            (text := model.id_to_piece(number)): Piece(text, (number,), model.get_score(number))
-            for number in range(len(model))
-            if not any(test(number) for test in special)
-        }
-        # Merge ranks are whole numbers, which log-probabilities are not.
-        by_merges = all(piece.score.is_integer() for piece in pieces.values())
-        search = StreamingViterbi(pieces, _fallback(model, pieces), merge_order(pieces) if by_merges else highest_total)
-        # If no piece runs on into the next word, all paths meet between words, and a word's ids can be reused.
-        words_of = (lambda text: [text]) if any(SPACE in text.lstrip(SPACE) for text in pieces) else _WORD.findall
-
-        def packed(word: str) -> bytes:
-            return array("i", search.ids(word)).tobytes()
-
-        remembered = lru_cache(_CACHED_WORDS)(packed)
-
-        def encode(text: str) -> np.ndarray:
-            words = words_of(model.normalize(text))
-            parts = [remembered(word) if len(word) <= _LONGEST_CACHED_WORD else packed(word) for word in words]
-            ids = np.frombuffer(b"".join(parts), np.int32)
-            unknown = ids == model.unk_id()
-            return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1])) if unknown.any() else ids
-
-        return lambda texts: [None if text is None else encode(text) for text in texts.to_pylist()]
-
-    def _decoder(self) -> BatchFunction:
-        model = SentencePieceProcessor(model_proto=self.model_file)
-        surfaces = pa.array([_surface(model, number) for number in range(len(model))], pa.binary())
-        added_space = " " if model.normalize("a").startswith(SPACE) else ""
-
-        def decode(lists: pa.ListArray) -> list[str | None]:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            known = np.where((ids >= 0) & (ids < len(surfaces)), ids, model.unk_id())
-            ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
-            parts = pa.ListArray.from_arrays(ends, surfaces.take(known), mask=lists.is_null())
-            texts = pc.binary_join(parts, b"").to_pylist()
-            return [None if text is None else text.decode(errors="replace").removeprefix(added_space) for text in texts]
-
-        return decode
+        return encoded.withColumn("decoded", batch_udf("string", lambda: _Decoder(self.model_file))(F.col("ids")))
 
 
 def encode_and_verify(docs: DataFrame, codec: PieceCodec) -> DataFrame:
@@ -115,11 +71,88 @@ def encode_and_verify(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     )
 
 
-def _fallback(model: SentencePieceProcessor, pieces: dict[str, Piece]) -> Callable[[str], Piece]:
-    # A model without byte pieces answers each of these names with its unknown id.
-    byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-    score = min(piece.score for piece in pieces.values()) - UNKNOWN_PENALTY
-    return lambda character: Piece(character, tuple(byte_ids[byte] for byte in character.encode()), score)
+class _Encoder:
+    """Encodes batches of texts within one task.
+
+    Between two characters that no piece holds side by side, all paths meet. The stretches between such places,
+    mostly words, are therefore streams of their own, and each distinct one in a batch is searched once.
+    """
+
+    def __init__(self, model_file: bytes):
+        self._model = model = SentencePieceProcessor(model_proto=model_file)
+        numbers = list(range(len(model)))
+        special = zip(*(test(numbers) for test in (model.is_byte, model.is_control, model.is_unknown, model.is_unused)))
+        numbers = [number for number, kinds in enumerate(special) if not any(kinds)]
+        ids = dict(zip(model.id_to_piece(numbers), numbers))
+        scores = dict(zip(ids, model.get_score(numbers)))
+        self._unknown = re.compile(f"[^{re.escape(''.join(text for text in ids if len(text) == 1))}]+")
+
+        # A model without byte pieces answers each of these names with its unknown id.
+        ids |= {sign: model.piece_to_id(f"<0x{byte:02X}>") for byte, sign in enumerate(_BYTE_SIGNS)}
+        # Merge ranks are whole numbers, which log-probabilities are not.
+        by_merges = all(score.is_integer() for score in scores.values())
+        self._search = StreamingViterbi(scores | dict.fromkeys(_BYTE_SIGNS, 0.0), by_merges)
+        self._ids = np.array([ids.get(text, -1) for text in self._search.texts], np.int32)
+        pairs = {text[-2:] for text in self._search.texts}
+        self._side_by_side = PairMemo(lambda first, second: chr(first) + chr(second) in pairs, 18)
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray | None]:
+        normalised = [self._model.normalize(text or "") for text in texts.to_pylist()]
+        normalised = [self._unknown.sub(_as_byte_signs, text) for text in normalised]
+        codes = np.frombuffer("".join(normalised).encode("utf-32-le", "surrogatepass"), np.int32)
+        text_ends = np.cumsum([len(text) for text in normalised])
+        cuts = self._cuts(codes, text_ends)
+        buffers = [None, pa.py_buffer(cuts * codes.itemsize), pa.py_buffer(codes)]
+        distinct = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        encoded = self._searched(distinct.dictionary).take(distinct.indices)
+        by_text = np.split(encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[cuts.searchsorted(text_ends)])
+        return [self._joined_unknowns(ids) if text.is_valid else None for text, ids in zip(texts, by_text)]
+
+    def _cuts(self, codes: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
+        is_cut = np.ones(len(codes) + 1, bool)
+        for start in range(1, len(codes), STREAMS_AT_ONCE):
+            end = min(start + STREAMS_AT_ONCE, len(codes))
+            is_cut[start:end] = self._side_by_side(codes[start - 1 : end - 1], codes[start:end]) == 0
+        is_cut[text_ends] = True
+        return np.flatnonzero(is_cut)
+
+    def _searched(self, stretches: pa.Array) -> pa.LargeListArray:
+        ends = np.cumsum(pc.binary_length(stretches).to_numpy()) // 4
+        codes = np.frombuffer(stretches.buffers()[2] or b"", np.int32, ends[-1] if len(ends) else 0)
+        ending_at = np.zeros(len(codes), np.int32)
+        for positions, pieces in self._search.commits(codes, ends):
+            ending_at[positions] = pieces
+        piece_ends = np.flatnonzero(ending_at)
+        offsets = np.append(0, piece_ends.searchsorted(ends))
+        return pa.LargeListArray.from_arrays(offsets, self._ids[ending_at[piece_ends]])
+
+    def _joined_unknowns(self, ids: np.ndarray) -> np.ndarray:
+        unknown = ids == self._model.unk_id()
+        return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1])) if unknown.any() else ids
+
+
+class _Decoder:
+    """Decodes batches of id lists within one task."""
+
+    def __init__(self, model_file: bytes):
+        model = SentencePieceProcessor(model_proto=model_file)
+        self._surfaces = pa.array([_surface(model, number) for number in range(len(model))], pa.binary())
+        self._unknown_id = model.unk_id()
+        self._added_space = b" " if model.normalize("a").startswith(SPACE) else b""
+
+    def __call__(self, lists: pa.ListArray) -> list[str | None]:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
+        ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+        parts = pa.ListArray.from_arrays(ends, self._surfaces.take(known), mask=lists.is_null())
+        return [
+            None if text is None else text.removeprefix(self._added_space).decode(errors="replace")
+            for text in pc.binary_join(parts, b"").to_pylist()
+        ]
+
+
+def _as_byte_signs(characters: re.Match) -> str:
+    return "".join(_BYTE_SIGNS[byte] for byte in characters[0].encode())
 
 
 def _surface(model: SentencePieceProcessor, number: int) -> bytes:

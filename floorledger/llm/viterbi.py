@@ -1,107 +1,179 @@
-"""Cutting a stream of characters into pieces by a Viterbi search that commits as it goes.
+"""Cutting streams of characters into pieces by a Viterbi search that commits as it goes.
 
 Each boundary between characters gets one backpointer: the last piece of the best path to it. A piece that is not
 complete yet began less than the longest piece's length ago, so only paths to those last boundaries survive. Once
-they all run through one boundary, nothing before it can change; its ids are committed and the window moves on.
+they all run through one boundary, nothing before it can change; its pieces are committed and the window moves on.
+Many streams advance in step, one per column of the window. A rare long one would be left to pay for NumPy's calls
+on its own, so it takes the same steps in plain Python.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
+import math
+from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import pairwise
-from typing import NamedTuple
 
-_CACHE_ENTRIES = 1 << 17
+import numpy as np
 
+from floorledger.llm.memo import PairMemo
 
-class Piece(NamedTuple):
-    """A vocabulary entry, or a character that the vocabulary lacks with the ids that stand in for it."""
+STREAMS_AT_ONCE = 1 << 16
+LONG_STREAM = 256
+# The surviving paths of a stream are the bits of one 64-bit number.
+_MAX_PIECE_LENGTH = 61
 
-    text: str
-    ids: tuple[int, ...]
-    score: float
-
-
-# A boundary is the last piece of the best path to it, and that path's score.
-Boundary = tuple[Piece, float]
-Choice = Callable[[Sequence[Piece], list[Boundary]], Boundary]
-
-
-def highest_total(endings: Sequence[Piece], window: list[Boundary]) -> Boundary:
-    """The choice of a unigram model: the path whose scores add up highest, and of equal ones the longest piece."""
-    return max(((piece, window[-len(piece.text)][1] + piece.score) for piece in endings), key=lambda path: path[1])
 
+class StreamingViterbi:
+    """Searches the paths through the pieces that ``scores`` lists. Every character read must be one of them.
 
-def merge_order(pieces: Mapping[str, Piece]) -> Choice:
-    """The choice of a BPE model, whose scores order merges and do not add up.
+    The scores of a unigram model add up along a path, and of equal paths the one with the longer last piece wins.
+    Those of a BPE model, ``by_merges``, only order the merges. A path is what merging gives exactly if each two
+    neighbours on it, merged on their own, come out as those two: the first merge to cross one of its boundaries
+    would cross it between those two as well. So there a step from piece to piece is free or impossible.
 
-    A path is what merging gives exactly if each two neighbours on it, merged on their own, come out as those two:
-    the first merge to cross a boundary of the path would cross it between those two as well. So a step from one
-    piece to the next costs nothing or is impossible, and one path reaches each boundary.
+    ``texts`` lists all pieces and their beginnings, shortest first; results are positions in that list.
     """
-    scores = {text: piece.score for text, piece in pieces.items()}
 
-    @lru_cache(_CACHE_ENTRIES)
-    def may_follow(left: str, right: str) -> bool:
-        parts = [*left, *right]
-        while merges := [(scores[a + b], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
-            at = -max(merges)[1]
+    def __init__(self, scores: Mapping[str, float], by_merges: bool):
+        self.texts = sorted({piece[:end] for piece in scores for end in range(len(piece) + 1)}, key=len)
+        self.longest = len(self.texts[-1])
+        if self.longest > _MAX_PIECE_LENGTH:
+            raise ValueError(f"Pieces may have up to {_MAX_PIECE_LENGTH} characters.")
+        self._numbers = {text: number for number, text in enumerate(self.texts)}
+        self._lengths = np.array([len(text) for text in self.texts])
+        self._scores = np.array([scores.get(text, -np.inf) for text in self.texts])
+        self._next_shorter = np.array([self._longest_end(text[1:], scores) for text in self.texts], np.int32)
+        self._last_piece = np.where(self._scores > -np.inf, np.arange(len(self.texts)), self._next_shorter)
+        self._by_merges, self._merges = by_merges, _Merges(scores)
+        self._advance, self._may_follow = PairMemo(self._tail_after, 19), PairMemo(self._stay_apart, 21)
+
+    def commits(self, codes: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Search the streams that lie end to end in ``codes``. Yields where pieces end, and which, once settled."""
+        lengths = np.diff(ends, prepend=0)
+        long, short = np.split(np.argsort(-lengths, kind="stable"), [np.count_nonzero(lengths >= LONG_STREAM)])
+        for stream in long:
+            yield from self._search_alone(codes, ends[stream] - lengths[stream], ends[stream])
+        for first in range(0, len(short), STREAMS_AT_ONCE):
+            streams = short[first : first + STREAMS_AT_ONCE]
+            yield from self._search(codes, ends[streams] - lengths[streams], lengths[streams])
+
+    def _search(self, codes: np.ndarray, starts: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """``starts`` and ``left`` say where each stream's window begins, and how many characters follow from there."""
+        pieces, totals = np.zeros((1, len(starts)), np.int32), np.zeros((1, len(starts)))
+        tails = np.zeros(len(starts), np.int32)
+        while len(starts):
+            known = len(pieces)
+            room = (0, min(self.longest, left[0] + 1 - known)), (0, 0)
+            pieces, totals = np.pad(pieces, room), np.pad(totals, room, constant_values=-np.inf)
+            for boundary in range(known, len(pieces)):
+                running = np.count_nonzero(left >= boundary)
+                tails[:running] = self._advance(tails[:running], codes[starts[:running] + boundary - 1])
+                self._relax(pieces, totals, boundary, self._last_piece[tails[:running]])
+
+            running = np.count_nonzero(left >= len(pieces))
+            settled = yield from self._trace_back(pieces, starts, left, tails[:running])
+            pieces, totals = pieces[settled:, :running], totals[settled:, :running]
+            starts, left = starts[:running] + settled, left[:running] - settled
+
+    def _relax(self, pieces: np.ndarray, totals: np.ndarray, boundary: int, tried: np.ndarray) -> None:
+        """Try the pieces that end at the boundary, longest first. No score is positive, so a total of 0 is final."""
+        streams = np.arange(len(tried))
+        while len(streams):
+            before = boundary - self._lengths[tried], streams
+            if self._by_merges:
+                total = np.where(self._may_follow(pieces[before], tried), 0.0, -np.inf)
+            else:
+                total = totals[before] + self._scores[tried]
+            better = total > totals[boundary][streams]
+            pieces[boundary][streams[better]], totals[boundary][streams[better]] = tried[better], total[better]
+            tried = self._next_shorter[tried]
+            going_on = (tried > 0) & (total < 0)
+            streams, tried = streams[going_on], tried[going_on]
+
+    def _trace_back(self, pieces: np.ndarray, starts: np.ndarray, left: np.ndarray, tails: np.ndarray) -> Iterator:
+        """Follow all surviving paths back, and yield the pieces from where a stream has only one.
+
+        Bit ``n`` of a stream's ``heads`` is a path that stands ``n`` boundaries back. ``tails`` belong to the
+        streams that go on; the boundary up to which they are all settled is returned.
+        """
+        heads, settled = np.zeros((2, len(starts)), np.int64)
+        heads[: len(tails)] = (2 << self._lengths[tails]) - 1
+        for boundary in range(len(pieces) - 1, 0, -1):
+            begun = heads[: np.count_nonzero(left >= boundary)]
+            begun[begun == 0] = 1
+            met = np.flatnonzero(begun == 1)
+            yield starts[met] + boundary - 1, pieces[boundary][met]
+            settled[met] = np.maximum(settled[met], boundary)
+            begun[:] = (begun | (begun & 1) << self._lengths[pieces[boundary, : len(begun)]]) >> 1
+        return settled[: len(tails)].min(initial=len(pieces))
+
+    def _search_alone(self, codes: np.ndarray, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        window, tail = [(0, 0.0)], 0
+        for block in range(start, end, self.longest):
+            for code in codes[block : min(block + self.longest, end)].tolist():
+                tail = self._advance.one(tail, code)
+                window.append(self._best_step(window, self._last_piece.item(tail)))
+            heads, met = (2 << len(self.texts[tail])) - 1 if block + self.longest < end else 1, []
+            for boundary in range(len(window) - 1, 0, -1):
+                met += [boundary] * (heads == 1)
+                heads = (heads | (heads & 1) << len(self.texts[window[boundary][0]])) >> 1
+            if met:
+                yield np.array(met) + start - 1, np.array([window[boundary][0] for boundary in met])
+                window, start = window[met[0] :], start + met[0]
+
+    def _best_step(self, window: list[tuple[int, float]], tried: int) -> tuple[int, float]:
+        best = 0, -math.inf
+        while tried and best[1] < 0:
+            piece, total = window[-len(self.texts[tried])]
+            if self._by_merges:
+                total = 0.0 if self._may_follow.one(piece, tried) else -math.inf
+            else:
+                total += self._scores.item(tried)
+            best, tried = (tried, total) if total > best[1] else best, self._next_shorter.item(tried)
+        return best
+
+    def _tail_after(self, tail: int, code: int) -> int:
+        """The longest end of what has been read that is, or may grow into, a piece."""
+        return self._longest_end(self.texts[tail] + chr(code), self._numbers)
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        return self._merges.stay_apart(self.texts[left], self.texts[right])
+
+    def _longest_end(self, text: str, among: Mapping[str, float]) -> int:
+        while text and text not in among:
+            text = text[1:]
+        return self._numbers[text]
+
+
+class _Merges:
+    """How BPE builds each piece from its characters: the best-scored merge first, and of equal ones the leftmost."""
+
+    def __init__(self, scores: Mapping[str, float]):
+        self._scores = scores
+        self._stages = cache(self._stages_of)
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether the two pieces come about side by side before any merge joins parts of both."""
+        lefts, rights = self._stages(left), self._stages(right)
+        if not left or not rights:
+            return bool(rights)
+        at_left = at_right = 0
+        while True:
+            (_, last, left_merge), (first, _, right_merge) = lefts[at_left], rights[at_right]
+            across = self._scores.get(last + first, -math.inf)
+            if left_merge < across >= right_merge:
+                return False
+            if left_merge < right_merge:
+                at_right += 1
+            elif left_merge > -math.inf:
+                at_left += 1
+            else:
+                return True
+
+    def _stages_of(self, piece: str) -> list[tuple[str, str, float]]:
+        """The first and last part at each stage, and the next merge's score; empty if merges never give the piece."""
+        parts, stages, scores = list(piece), [], self._scores
+        while merges := {at: scores[a + b] for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores}:
+            at = max(merges, key=merges.get)
+            stages.append((parts[0], parts[-1], merges[at]))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
-
-    def choose(endings: Sequence[Piece], window: list[Boundary]) -> Boundary:
-        for piece in endings[:-1]:
-            if may_follow(window[-len(piece.text)][0].text, piece.text):
-                return piece, 0.0
-        return endings[-1], 0.0
-
-    return choose
-
-
-class StreamingViterbi:
-    """Searches the paths through ``pieces``. ``fallback`` makes a piece of a character that is none."""
-
-    def __init__(self, pieces: Mapping[str, Piece], fallback: Callable[[str], Piece], choose: Choice):
-        self._pieces, self._fallback, self._choose = pieces, fallback, choose
-        self._beginnings = {text[:end] for text in pieces for end in range(1, len(text))}
-        self._longest = max(map(len, pieces), default=1)
-        self._read = lru_cache(_CACHE_ENTRIES)(self._endings_of)
-
-    def ids(self, characters: Iterable[str]) -> Iterator[int]:
-        """The ids of the best path, each yielded soon after the characters that settle it."""
-        window: list[Boundary] = [(Piece("", (), 0.0), 0.0)]
-        unfinished, next_look = "", self._longest
-        read, choose = self._read, self._choose
-        for character in characters:
-            endings, unfinished = read(unfinished + character)
-            window.append(choose(endings, window))
-            if len(window) > next_look:
-                settled = _meeting_point(window, survivors=len(unfinished) + 1)
-                yield from _ids_up_to(window, settled)
-                del window[:settled]
-                next_look = len(window) + self._longest
-        yield from _ids_up_to(window, len(window) - 1)
-
-    def _endings_of(self, tail: str) -> tuple[tuple[Piece, ...], str]:
-        """The pieces that end the tail, longest first, and its longest end that may yet grow into a piece."""
-        ends = [tail[start:] for start in range(len(tail))]
-        longer = [self._pieces[end] for end in ends[:-1] if end in self._pieces]
-        single = self._pieces.get(tail[-1]) or self._fallback(tail[-1])
-        return (*longer, single), next((end for end in ends if end in self._beginnings), "")
-
-
-def _meeting_point(window: list[Boundary], survivors: int) -> int:
-    """The last boundary that the paths to the last ``survivors`` boundaries all run through."""
-    heads = set(range(len(window) - survivors, len(window)))
-    while len(heads) > 1:
-        heads.remove(latest := max(heads))
-        heads.add(latest - len(window[latest][0].text))
-    return heads.pop()
-
-
-def _ids_up_to(window: list[Boundary], boundary: int) -> list[int]:
-    ids: list[int] = []
-    while boundary:
-        piece = window[boundary][0]
-        ids += piece.ids[::-1]
-        boundary -= len(piece.text)
-    return ids[::-1]
+        return [*stages, (piece, piece, -math.inf)] if parts == [piece] else []
