@@ -4,13 +4,15 @@ from collections.abc import Callable, Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SLICE_BYTES = 1 << 20
+# By default Spark sends up to 64 MB at once, which it and the Python worker each hold several times over.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * SLICE_BYTES // 2
 
 BatchFunction = Callable[[pa.Array], Sequence]
 
@@ -35,8 +37,11 @@ def batch_udf(result_type: str, prepare: Callable[[], BatchFunction]) -> Callabl
     """A column function that runs Python on Arrow batches.
 
     ``prepare`` is called once per task. The function that it returns gets slices of at most ``SLICE_BYTES``, or
-    a single larger value, so its memory does not depend on the session's batch size.
+    a single larger value. If the session leaves ``BATCH_SETTING`` unset, this sets it.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -1,5 +1,6 @@
 """Encoding whole texts as SentencePiece ids, and decoding them again."""
 
+import operator
 import os
 import re
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from floorledger.llm.columns import batch_udf
+from floorledger.llm.columns import BatchFunction, batch_udf
 from floorledger.llm.memo import PairMemo
 from floorledger.llm.viterbi import STREAMS_AT_ONCE, StreamingViterbi
 from floorledger.llm.vocabularies import read_vocabulary
@@ -61,13 +62,22 @@ class PieceCodec:
 def encode_and_verify(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``ids``, ``n_tokens``, and whether decoding is ``lossless``.
 
-    A null text has null ids, no tokens, and is lossless.
+    Both directions run in one Python worker. A null text has null ids, no tokens, and is lossless.
     """
-    return codec.decode(codec.encode(docs.select("doc_id", "text"))).select(
-        "doc_id",
-        "ids",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
+
+    def prepare() -> BatchFunction:
+        encode, decode = _Encoder(codec.model_file), _Decoder(codec.model_file)
+
+        def there_and_back(texts: pa.Array) -> list[tuple]:
+            ids = encode(texts)
+            decoded = decode(pa.array(ids, pa.list_(pa.int32())))
+            return list(zip(ids, map(operator.eq, decoded, texts.to_pylist())))
+
+        return there_and_back
+
+    verified = batch_udf("ids array<int>, lossless boolean", prepare)(F.make_valid_utf8("text"))
+    return docs.select("doc_id", verified.alias("pieces")).selectExpr(
+        "doc_id", "pieces.ids", "bigint(coalesce(array_size(pieces.ids), 0)) AS n_tokens", "pieces.lossless"
     )
 
 
