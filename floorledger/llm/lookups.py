@@ -11,13 +11,17 @@ DEFAULT_BROADCAST_BYTES = 16 << 20
 
 
 def stored_lookup(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` and mark them for a broadcast only if their uncompressed size is within ``BROADCAST_SETTING``.
+    """Compute ``rows`` once, into the shared folder, and make a :func:`measured_lookup` of them."""
+    return measured_lookup(materialize(rows))
+
+
+def measured_lookup(stored: DataFrame) -> DataFrame:
+    """Mark stored rows for a broadcast only if their uncompressed size is within ``BROADCAST_SETTING``.
 
     Knowing this before the join starts spares the other side, often the whole corpus, its shuffle. A larger
     lookup gives the same result through a shuffled join, whose hot keys Spark can split.
     """
-    stored = materialize(rows)
-    allowed = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    allowed = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = stored.select(F.struct("*").alias("row")).agg(F.sum(_bytes(F.col("row"), stored.schema))).first()[0]
     return F.broadcast(stored) if (size or 0) <= allowed else stored
 

@@ -5,30 +5,18 @@ neighbours, as far as quotas allow (Ugander and Backstrom, 2013). Unlinked docum
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorledger.llm.lookups import stored_lookup
+from floorledger.functions.expressions import named
+from floorledger.llm.lookups import measured_lookup, stored_lookup
 from floorledger.operators.running import with_running_total
 from floorledger.operators.skew import as_lookup
 from floorledger.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class _Capacities:
-    rows: int
-    shards: int
-
-    def of(self, shard: int) -> int:
-        return (self.rows + self.shards - 1 - shard) // self.shards
-
-    def of_column(self, shard: str) -> Column:
-        return F.expr(f"({self.rows + self.shards - 1}L - {shard}) DIV {self.shards}")
-
-
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_passes: int = 5) -> DataFrame:
     """Return every row of ``docs`` with a ``shard`` from 0 and a ``slot``, which counts from 0 within the shard.
 
@@ -47,14 +35,15 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_passes: in
             F.col("doc_id").alias("node"), F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("row")
         )
     )
-    capacities = _Capacities(rows.count(), shards)
+    share, remainder = divmod(rows.count(), shards)
+    capacities = [share + (shard < remainder) for shard in range(shards)]
     edges = materialize(_edges(links, rows))
     placement = materialize(_dealt_out(edges, shards))
     for _ in range(max_passes):
         moves = _moves(edges, placement, capacities)
         if moves is None:
             break
-        moved = placement.join(moves, "node", "left")
+        moved = placement.join(stored_lookup(moves), "node", "left")
         placement = materialize(moved.select("node", "degree", F.coalesce("target", "shard").alias("shard")))
     return _filled_up(rows, placement, capacities)
 
@@ -98,76 +87,85 @@ def _dealt_out(edges: DataFrame, shards: int) -> DataFrame:
     return _ranked(nodes, F.desc("degree"), F.xxhash64("node"), "node").select("node", "degree", shard)
 
 
-def _moves(edges: DataFrame, placement: DataFrame, capacities: _Capacities) -> DataFrame | None:
-    """The ``target`` of each ``node`` that moves in this pass, or None if no node has anywhere better to go."""
-    loads = placement.groupBy(F.col("shard").alias("target")).count()
-    room = loads.select("target", (capacities.of_column("target") - F.col("count")).alias("room"))
+def _loads(placement: DataFrame, shards: int) -> list[int]:
+    """The number of linked documents in each shard."""
+    counted = dict(placement.groupBy("shard").count().coalesce(1).collect())
+    return [counted.get(shard, 0) for shard in range(shards)]
+
+
+def _moves(edges: DataFrame, placement: DataFrame, capacities: list[int]) -> DataFrame | None:
+    """The ``target`` of each ``node`` that moves in this pass, or None if no node can go anywhere better."""
     wishes = materialize(_wishes(edges, placement))
     if wishes.isEmpty():
         return None
-    open_routes = _quotas(wishes.groupBy("shard", "target").agg(F.count("*").alias("wanted")), room).where("quota > 0")
-    wishes = materialize(wishes.join(stored_lookup(open_routes), ["shard", "target"], "left_semi"))
-    if wishes.isEmpty():
+    loads = _loads(placement, len(capacities))
+    room = _longs(capacity - load for capacity, load in zip(capacities, loads))[F.col("target")]
+    movers = materialize(_unopposed(wishes, edges, room))
+    quotas = materialize(_quotas(movers, room))
+    wanted, allowed = quotas.selectExpr("sum(wanted)", "sum(quota)").first()
+    if not allowed:
         return None
-
-    queue = materialize(_ranked(_unopposed(wishes, edges), "shard", "target", F.desc("gain"), "node"))
-    routes = queue.groupBy("shard", "target").agg(F.count("*").alias("wanted"), F.min("rank").alias("first"))
-    granted = queue.join(stored_lookup(_quotas(routes, room)), ["shard", "target"]).where("rank < first + quota")
-    return granted.select("node", "target")
+    if allowed < wanted:
+        queue = _ranked(movers, "shard", "target", F.desc("gain"), "node")
+        movers = queue.join(measured_lookup(quotas), ["shard", "target"]).where("rank < ahead + quota")
+    return movers.select("node", "target")
 
 
 def _wishes(edges: DataFrame, placement: DataFrame) -> DataFrame:
     """The nodes that have more neighbours in some ``target`` than in their own ``shard``, and that ``gain``."""
+    placement = measured_lookup(placement)
     neighbours = placement.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
     votes = edges.join(neighbours, "neighbour").groupBy("node", "target").agg(F.count("*").alias("votes"))
+    best = "max(struct(votes, xxhash64(node, target), target))"
     return (
         votes.join(placement, "node")
         .groupBy("node", "degree", "shard")
-        .agg(
-            F.max(F.struct("votes", F.xxhash64("node", "target"), "target")).alias("best"),
-            F.sum(F.expr("if(target = shard, votes, 0)")).alias("at_home"),
-        )
+        .agg(*named(best=best, at_home="sum(IF(target = shard, votes, 0))"))
         .selectExpr("node", "degree", "shard", "best.target", "best.votes - at_home AS gain")
         .where("gain > 0")
     )
 
 
-def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Of two neighbours that both wish to move, the one with more links waits, or they would pass each other."""
-    turns = wishes.select("node", F.struct("degree", F.xxhash64("node"), "node").alias("turn"))
+def _unopposed(wishes: DataFrame, edges: DataFrame, room: Column) -> DataFrame:
+    """Of two neighbours that both wish to move, one waits, or they would pass each other.
+
+    That is the one whose target is full, or else the one with more links.
+    """
+    turn = F.struct(room == 0, "degree", F.xxhash64("node"), "node")
+    turns = measured_lookup(wishes.select("node", turn.alias("turn")))
     rivals = edges.join(turns, "node").join(turns.toDF("neighbour", "rival_turn"), "neighbour")
     return wishes.join(rivals.where("rival_turn < turn").select("node").distinct(), "node", "left_anti")
 
 
-def _quotas(routes: DataFrame, room: DataFrame) -> DataFrame:
-    """How many of the ``wanted`` moves from ``shard`` to ``target`` may happen.
+def _quotas(movers: DataFrame, room: Column) -> DataFrame:
+    """Per route from ``shard`` to ``target``: the moves ``wanted``, their ``quota``, and those on routes ``ahead``.
 
-    Opposite moves cancel out and are always allowed. The others share the target's room. There is one row per
-    pair of shards, so neither window sees more rows than there are shards.
+    Opposite moves cancel out and are always allowed. The others share the target's room. There is at most one
+    row per pair of shards, however large the corpus, so a single task works out all quotas.
     """
+    routes = movers.groupBy("shard", "target").agg(F.count("*").alias("wanted")).coalesce(1)
     both_ways = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
     swaps = F.when(F.count("*").over(both_ways) == 2, F.min("wanted").over(both_ways)).otherwise(0)
     extra = F.col("wanted") - F.col("swaps")
     taken = F.sum(extra).over(Window.partitionBy("target").orderBy("shard")) - extra
-    quota = F.col("swaps") + F.greatest(F.least(extra, F.col("room") - taken), F.lit(0))
-    return routes.withColumn("swaps", swaps).join(room, "target").select(*routes.columns, quota.alias("quota"))
+    quota = F.col("swaps") + F.greatest(F.least(extra, room - taken), F.lit(0))
+    ahead = F.sum("wanted").over(Window.orderBy("shard", "target")) - F.col("wanted")
+    return routes.withColumn("swaps", swaps).select(*routes.columns, quota.alias("quota"), ahead.alias("ahead"))
 
 
-def _filled_up(rows: DataFrame, placement: DataFrame, capacities: _Capacities) -> DataFrame:
+def _filled_up(rows: DataFrame, placement: DataFrame, capacities: list[int]) -> DataFrame:
     """Number all rows, the linked ones first and by shard, and cut that order into stretches of slots.
 
     Stretch ``s`` holds the linked rows of shard ``s``, and stretch ``shards + s`` the rows that fill it up.
     """
-    shards = range(capacities.shards)
-    counted = dict(placement.groupBy("shard").count().collect())
-    loads = [counted.get(shard, 0) for shard in shards]
-    lengths = loads + [capacities.of(shard) - loads[shard] for shard in shards]
+    loads = _loads(placement, len(capacities))
+    lengths = loads + [capacity - load for capacity, load in zip(capacities, loads)]
     starts, first_slots = _longs(accumulate(lengths[:-1], initial=0)), _longs([0] * len(loads) + loads)
 
     rank, stretch = F.col("rank"), F.col("stretch")
     halves = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(lengths).bit_length()))))
     found = F.aggregate(halves, F.lit(0), lambda at, by: F.when(F.get(starts, at + by) <= rank, at + by).otherwise(at))
-    ranked = _ranked(rows.join(placement, "node", "left"), F.asc_nulls_last("shard"), "node", "serial")
+    ranked = _ranked(rows.join(measured_lookup(placement), "node", "left"), F.asc_nulls_last("shard"), "node", "serial")
     return ranked.withColumn("stretch", found).select(
         "row.*", (stretch % len(loads)).alias("shard"), (first_slots[stretch] + rank - starts[stretch]).alias("slot")
     )
