@@ -17,7 +17,7 @@ from floorledger.sources.table import Version, parts_of
 from floorledger.sources.warehouse import STAGED_MONTH, SUMMED_FOLDERS, TableSpec, Warehouse
 
 # The marts that have no date are split by venue, so that a few venues' corrections leave the other files alone.
-VENUE_BUCKET = "pmod(xxhash64(venue_code), 8)"
+VENUE_BUCKET = "pmod(xxhash64(venue_code), 4)"
 
 _ADJUSTED_IN = "_adjusted_in"
 

@@ -3,6 +3,7 @@
 import threading
 from collections import defaultdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from floorledger.functions.expressions import sql_string
@@ -29,21 +30,29 @@ def point_name_at(table: Table, namespace: str, name: str) -> str:
         version = table.current()
         columns = [(column, version.schema[column].dataType.simpleString()) for column in table.visible_columns]
         location = sql_string(_location(version))
-        exists = spark.catalog.tableExists(full_name)
-        if exists and columns == (_declared.get(key) or _columns_of(spark, full_name)):
-            spark.sql(f"ALTER TABLE {full_name} SET LOCATION {location}")
-        else:
-            if exists:
-                spark.sql(f"DROP TABLE {full_name}")
+        if columns != (_declared.get(key) or _columns_of(spark, full_name)) or not _moved(spark, full_name, location):
             create_namespace(spark, namespace, table.path.rpartition("/")[0])
+            if _columns_of(spark, full_name):
+                spark.sql(f"DROP TABLE {full_name}")
             listed = ", ".join(f"`{column}` {data_type}" for column, data_type in columns)
             spark.sql(f"CREATE TABLE {full_name} ({listed}) USING parquet LOCATION {location}")
         _declared[key] = columns
     return full_name
 
 
+def _moved(spark: SparkSession, full_name: str, location: str) -> bool:
+    """Point a name elsewhere, unless someone has dropped it."""
+    try:
+        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {location}")
+    except AnalysisException:
+        return False
+    return True
+
+
 def _columns_of(spark: SparkSession, full_name: str) -> list[tuple[str, str]]:
-    """The columns under a name that another application entered. Only an external table may be taken over."""
+    """The columns under a name; none if it is free. Only an external table may be taken over."""
+    if not spark.catalog.tableExists(full_name):
+        return []
     if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
         raise ValueError(f"{full_name} belongs to someone else; give the warehouse other namespaces.")
     return [(row.col_name, row.data_type) for row in spark.sql(f"DESCRIBE TABLE {full_name}").collect()]
