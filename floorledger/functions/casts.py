@@ -53,7 +53,8 @@ def date_sql(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
     """SQL for the date that the SQL expression ``text`` spells, or null. A trailing time is ignored.
 
     All formats are alternatives of one pattern, which rewrites the text as year-month-day: the
-    groups of the alternatives that did not match are empty. ISO dates, the usual case, skip that.
+    groups of the alternatives that did not match are empty. ISO dates, the usual case, skip that, and so are
+    read whatever the formats are.
     """
     alternatives, captured = [], []
     for date_format in formats:
@@ -66,9 +67,8 @@ def date_sql(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
     )
     numbers = ", ".join(f"'{name}', '{number}'" for number, name in enumerate(MONTH_NAMES, 1))
     named_month = f"try_element_at(map('', '', {numbers}), lower(regexp_extract({text}, '[A-Za-z]{{3}}', 0)))"
-    shortcut = f"WHEN {text} RLIKE r'{ISO_DATE}' THEN {text}" if formats[0] in ("yyyy-M-d", "yyyy-MM-dd") else ""
     return (
-        f"try_cast(CASE {shortcut} WHEN {text} RLIKE r'{spelling}' "
+        f"try_cast(CASE WHEN {text} RLIKE r'{ISO_DATE}' THEN {text} WHEN {text} RLIKE r'{spelling}' "
         f"THEN regexp_replace({text}, r'{spelling}', concat('{year}-', {named_month}, '{month}-{day}')) END AS DATE)"
     )
 
