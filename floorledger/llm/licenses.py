@@ -12,6 +12,7 @@ from floorledger.llm.license_templates import default_templates
 WORD = r"[\p{L}\p{N}]+"
 # A line without a word, such as an empty line of a comment block, ends a paragraph.
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+SENTENCE_BREAK = r"[.!?|]\s"
 # Who holds the copyright, up to the end of that sentence, says nothing about the terms.
 COPYRIGHT_HOLDER = r"copyright +(?:\(c\)|©|\d{4})[^\n.]*+"
 
@@ -19,13 +20,16 @@ COPYRIGHT_HOLDER = r"copyright +(?:\(c\)|©|\d{4})[^\n.]*+"
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, the best ``license_id`` and its ``dice``, and all ``matches``.
+    """One row per row of ``docs``: ``doc_id``, the main ``license_id`` and its ``dice``, and all ``matches``.
 
-    Each line, each paragraph and the whole text is compared with the ``templates``, which are pairs of a licence
-    and a wording. Case, punctuation, the spelling of "licence" and the copyright holder are ignored. A passage
-    matches its closest template if the Dice coefficient of their bigram sets is at least ``min_dice``.
-    ``matches`` lists the ``dice``, the number of ``shared`` bigrams, the ``license_id``, the ``unit`` and its
-    ``ordinal`` from 0, best first. Ties go to the longer match, then to the later identifier.
+    Each sentence of a line, each line, each paragraph and the whole text is compared with the ``templates``, which
+    are pairs of a licence and a wording. Case, punctuation, the spelling of "licence" and the copyright holder are
+    ignored. A passage matches its closest template if the Dice coefficient of their bigram sets is at least
+    ``min_dice``. ``matches`` lists the ``dice``, the number of ``shared`` bigrams, the ``license_id``, the ``unit``
+    and its ``ordinal`` from 0 (for a sentence, that of its line), closest first.
+
+    The main licence is that of the match with the most shared bigrams, so a reworded licence text outweighs the
+    "All rights reserved" above it. Ties go to the closer match, then to the later identifier.
 
     A null or empty text, or one without a match, has a null licence and no matches. A template of fewer than two
     words matches nothing. Each row is scanned on its own, whatever its ``doc_id``. Other columns are ignored.
@@ -35,8 +39,8 @@ def scan_licenses(
     known = _compiled(docs.sparkSession, default_templates() if templates is None else templates)
     passages = docs.select("doc_id", _normalised().alias("text")).select("doc_id", _passages().alias("passages"))
     scanned = passages.select("doc_id", _matches(F.col("passages"), known, min_dice).alias("matches"))
-    best = F.get("matches", 0)
-    return scanned.select("doc_id", best["license_id"].alias("license_id"), best["dice"].alias("dice"), "matches")
+    main = F.expr("array_max(transform(matches, found -> struct(found.shared AS shared, found AS found))).found")
+    return scanned.select("doc_id", main["license_id"].alias("license_id"), main["dice"].alias("dice"), "matches")
 
 
 def _normalised() -> Column:
@@ -77,6 +81,18 @@ def _passages() -> Column:
         F.filter(numbered("paragraph", F.split(text, PARAGRAPH_BREAK)), lambda passage: passage["text"].contains("\n")),
         F.filter(numbered("document", F.array(text)), lambda passage: passage["text"].rlike(PARAGRAPH_BREAK)),
     )
+    return _with_bigrams(passages)
+
+
+def _sentences(line: Column) -> Column:
+    """The sentences that say less than their whole line, as passages."""
+    blank = F.struct(F.lit("sentence").alias("unit"), line["ordinal"].alias("ordinal"))
+    sentences = F.transform(F.split(line["text"], SENTENCE_BREAK), lambda text: blank.withField("text", text))
+    whole = F.array_size(line["bigrams"])
+    return F.filter(_with_bigrams(sentences), lambda sentence: F.array_size(sentence["bigrams"]) < whole)
+
+
+def _with_bigrams(passages: Column) -> Column:
     worded = F.transform(passages, lambda passage: passage.withField("words", _words(passage["text"])))
     return F.transform(worded, lambda passage: passage.withField("bigrams", _bigrams(passage["words"])))
 
@@ -95,8 +111,15 @@ def _matches(passages: Column, known: list[dict], min_dice: float) -> Column:
         candidates = F.filter(templates, lambda template: within_size_bounds(passage, template["bigrams"]))
         return F.array_max(F.transform(candidates, lambda template: _compared(passage, template)))
 
+    def with_sentences(passage: Column) -> Column:
+        sentences = F.when(passage["unit"] == "line", F.transform(_sentences(passage), with_known))
+        return F.concat(F.array(passage), sentences.otherwise(F.array()))
+
+    # A line without a known bigram has no sentence with one, so few lines need to be split.
+    familiar = F.filter(F.transform(passages, with_known), lambda passage: F.array_size(passage["known"]) > 0)
+    refined = F.flatten(F.transform(familiar, with_sentences))
     # No template can do better than one made of exactly the passage's known bigrams.
-    hopeful = F.filter(F.transform(passages, with_known), lambda passage: within_size_bounds(passage, passage["known"]))
+    hopeful = F.filter(refined, lambda passage: within_size_bounds(passage, passage["known"]))
     return F.sort_array(F.filter(F.transform(hopeful, closest), lambda match: match["dice"] >= min_dice), asc=False)
 
 

@@ -30,6 +30,28 @@ def test_notices_headers_and_full_texts_are_told_apart(spark):
     assert bag(scanned.select("doc_id", "license_id")) == bag([*expected, expected[0], (None, cases[0][0])])
 
 
+def test_a_notice_is_found_in_running_text_and_only_once_on_a_line_of_its_own(spark):
+    filler = prose(random.Random(3), 200)
+    rows = [
+        (1, f"{filler}\n{filler}. Licensed under the Apache License, Version 2.0. {filler}"),
+        (2, "Home | Contact | All rights reserved | Made-up Ltd"),
+        (3, "Copyright 2020 Made-up Ltd. All rights reserved."),
+        (4, f"{filler}. They were released under the bridge. {filler}"),
+    ]
+    found = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "inline(matches)")
+    assert bag(found.select("doc_id", "license_id", "unit", "ordinal")) == bag(
+        [(1, "Apache-2.0", "sentence", 1), (2, ALL_RIGHTS_RESERVED, "sentence", 0), (3, ALL_RIGHTS_RESERVED, "line", 0)]
+    )
+
+
+def test_a_reworded_licence_text_outweighs_an_exact_short_notice(spark):
+    terms = TEXTS["BSD-3-Clause"].replace("COPYRIGHT HOLDER", "MAKER")
+    text = f"Copyright (c) 2020 Made-up Ltd. All rights reserved.\n{terms}"
+    (row,) = scan_licenses(documents(spark, [(1, text)])).collect()
+    assert (row.license_id, row.matches[0].license_id) == ("BSD-3-Clause", ALL_RIGHTS_RESERVED)
+    assert 0.9 < row.dice < 1
+
+
 def test_size_bounds_lose_no_match(spark):
     dice = random.Random(2)
 
