@@ -40,11 +40,13 @@ def mark_contamination(
     found = occurrences.groupBy("document").agg(
         F.sort_array(F.collect_set("span")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
-    rows = docs.drop(*ADDED_COLUMNS).select(document_key(), F.struct("*").alias("row"))
+    # Counted ahead of the join, so that a caller who leaves the texts out does not have them shuffled for it.
+    n_words = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("n_words")
+    rows = docs.drop(*ADDED_COLUMNS).select(document_key(), F.struct("*").alias("row"), n_words)
     hit_words = F.array_distinct(F.flatten(F.transform("spans", _positions)))
     marked = rows.join(stored_lookup(found), "document", "left").select(
         "row.*",
-        F.regexp_count(F.coalesce("row.text", F.lit("")), F.lit(WORD)).cast("long").alias("n_words"),
+        "n_words",
         F.coalesce(F.array_size(hit_words), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),

@@ -5,7 +5,7 @@ import re
 
 from floorledger.llm.decontamination import ADDED_COLUMNS, mark_contamination
 from tests.llm.support import documents, prose, table
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
@@ -33,7 +33,8 @@ def test_every_occurrence_of_every_window_is_found_and_nothing_else(shuffling):
     items += [(20 + length, " ".join(dice.choices("ab", k=length))) for length in (4, 5, 6, 12, 13, 14, 40)]
     texts = [" ".join(dice.choices("ab", k=dice.randrange(60))) for _ in range(150)]
     texts += [question.upper().replace(" ", "_,\n"), answer[:-4], "An orphan-item.", "ÉCLAIR", "éclair"]
-    texts += [f"{answer} {'x ' * 247}", f"{'x ' * 248} {answer}", f"{'x ' * 40_000} {question}", "", "...", None]
+    just_clean = f"{'x ' * 248} {answer}"
+    texts += [f"{answer} {'x ' * 247}", just_clean, f"{'x ' * 40_000} {question}", "", "...", None]
     rows = [*enumerate(texts), (0, texts[0]), (1, answer), (None, answer)]
 
     marked = mark_contamination(documents(shuffling, rows), table(shuffling, "item_id long, text string", items * 2))
@@ -42,9 +43,17 @@ def test_every_occurrence_of_every_window_is_found_and_nothing_else(shuffling):
     assert bag((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in found) == bag(
         (doc_id, *searched(text, items)) for doc_id, text in rows
     )
-    assert [row.spans for row in found if row.doc_id == len(texts) - 2] == [[(248, 13)]]
+    assert [row.spans for row in found if row.text == just_clean] == [[(248, 13)]]
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
     marked = mark_contamination(documents(spark, [(1, "a b")]), table(spark, "item_id long, text string", []))
     assert marked.select(*ADDED_COLUMNS).collect() == [(2, 0, [], [], False)]
+
+
+def test_a_report_does_not_shuffle_the_texts_to_meet_their_findings(shuffling, tmp_path):
+    documents(shuffling, [(1, "a b"), (2, "c")]).write.parquet(str(tmp_path / "docs"))
+    docs = shuffling.read.parquet(str(tmp_path / "docs"))
+    marked = mark_contamination(docs, table(shuffling, "item_id long, text string", [(7, "a b")]))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(marked.select("doc_id", *ADDED_COLUMNS)))
+    assert len(shuffled) == 2 and not re.search(r"\b(text|row)#", " ".join(shuffled))
