@@ -56,6 +56,16 @@ def find_exact_duplicates(docs: DataFrame, fan_in: int = 8) -> DataFrame:
     )
 
 
+def drop_exact_duplicates(docs: DataFrame, fan_in: int = 8) -> DataFrame:
+    """``docs``, with all their columns, less the ids of which ``find_exact_duplicates`` keeps no row.
+
+    So every text survives, even where rows with different texts share a ``doc_id``. Rows without one all stay.
+    """
+    verdicts = find_exact_duplicates(docs, fan_in).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    dropped = stored_lookup(verdicts.where("NOT kept").select("doc_id"))
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+
 def tree_merge(digests: DataFrame, fan_in: int) -> DataFrame:
     """Reduce rows of ``leaf``, ``fingerprint``, ``characters`` and ``doc_id`` to one per fingerprint."""
     leaves = (digests.agg(F.max("leaf")).first()[0] or 0) + 1

@@ -6,7 +6,7 @@ from hashlib import sha256
 
 import pytest
 
-from floorledger.llm.exact_dedup import find_exact_duplicates, tree_merge
+from floorledger.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, tree_merge
 from tests.llm.support import documents, table
 from tests.support import bag, plan_of
 
@@ -31,6 +31,15 @@ def test_the_longest_spelling_and_then_the_smallest_id_stays(shuffling, fan_in):
     assert bag(found) == bag([*expected, (None, None, 1, True, sha256(b"z").hexdigest())])
 
 
+def test_dropping_copies_loses_no_text_and_no_column(spark):
+    kept = [(2, "a  b"), (3, ""), (5, "ab"), (5, "its own"), (None, "ab")]
+    docs = documents(spark, [*kept, (1, "a b"), (4, None)])
+    remaining = drop_exact_duplicates(docs)
+    assert remaining.columns == docs.columns
+    assert bag(remaining.select("doc_id", "text")) == bag(kept)
+    assert drop_exact_duplicates(documents(spark, [])).isEmpty()
+
+
 def test_levels_grow_with_the_logarithm_of_the_leaves_and_none_merges_on_the_digest_alone(spark):
     # A collision made up for the test: one digest with two witnesses.
     one, other = bytes(43) + b"\1", bytes(44)
