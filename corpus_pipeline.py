@@ -3,8 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the five columns of ``documents`` and drop any others. An empty table gives an empty table. Rows with a
 null or repeated ``doc_id`` are carried along, each on its own.
+
+As a job, ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR`` keeps each stage's result and can be restarted.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +18,9 @@ from floorledger.llm.language_id import fit_language_model, keep_identified
 from floorledger.llm.line_dedup import drop_repeated_lines
 from floorledger.llm.near_dedup import drop_near_duplicates
 from floorledger.llm.pieces import PieceCodec, encode_and_verify
+from floorledger.llm.stages import funnel, run_stages
 from floorledger.llm.tables import DOCUMENT_COLUMNS, read_benchmark, read_documents
+from floorledger.session import get_session
 from floorledger.sources.scratch import materialize
 
 
@@ -64,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that are not finished yet, and print how much each one kept."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it for training.")
+    parser.add_argument("data_dir", help="the folder that holds the tables documents and benchmark")
+    parser.add_argument("out_dir", help="the folder for the stages' results; name it again to resume")
+    folders = parser.parse_args(arguments)
+    funnel(run_stages(get_session(), STAGES, folders.data_dir, folders.out_dir)).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
