@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorledger.llm.columns import ascii_lower, document_key, text_or_empty
-from floorledger.llm.lookups import stored_lookup
+from floorledger.llm.lookups import join_sparse, stored_lookup
 from floorledger.sources.scratch import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -35,24 +35,44 @@ def mark_contamination(
     not listed, and a repeated id is listed once. Each row is judged by its own text, whether its ``doc_id`` is
     null, repeated or unique. Other columns pass through, unless they are named like an added one.
     """
-    windows = stored_lookup(_windows(benchmark, window_words))
-    occurrences = _verified(docs, _candidates(docs, windows), windows)
-    found = occurrences.groupBy("document").agg(
-        F.sort_array(F.collect_set("span")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
+    found = _findings(docs, benchmark, window_words).drop("n_words")
     # Counted ahead of the join, so that a caller who leaves the texts out does not have them shuffled for it.
     n_words = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("n_words")
     rows = docs.drop(*ADDED_COLUMNS).select(document_key(), F.struct("*").alias("row"), n_words)
-    hit_words = F.array_distinct(F.flatten(F.transform("spans", _positions)))
     marked = rows.join(stored_lookup(found), "document", "left").select(
         "row.*",
         "n_words",
-        F.coalesce(F.array_size(hit_words), F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
+    return marked.withColumn("contaminated", _contaminated(min_percent))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5) -> DataFrame:
+    """The rows of ``docs`` that ``mark_contamination`` finds clean, with all their columns, whatever their names.
+
+    This is cheaper than filtering the marked rows, because only documents with an occurrence are judged.
+    """
+    contaminated = _findings(docs, benchmark, window_words).where(_contaminated(min_percent)).select("document")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    return join_sparse(rows, contaminated, "document", "left_anti").select("row.*")
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Per ``document`` in which a window occurs: its ``n_words``, ``spans``, ``item_ids`` and ``n_hit``."""
+    windows = stored_lookup(_windows(benchmark, window_words))
+    occurrences = _verified(docs, _candidates(docs, windows), windows)
+    found = occurrences.groupBy("document", "n_words").agg(
+        F.sort_array(F.collect_set("span")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    )
+    hit_words = F.array_distinct(F.flatten(F.transform("spans", _positions)))
+    return found.withColumn("n_hit", F.array_size(hit_words).cast("long"))
+
+
+def _contaminated(min_percent: int) -> Column:
     n_hit = F.col("n_hit")
-    return marked.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
+    return (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
 
 
 def _words() -> Column:
@@ -96,9 +116,9 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
     postings = materialize(_postings(docs, window_shingles))
     start = F.col("position") - F.col("offset")
     return (
-        postings.join(stored_lookup(_prefixes(window_shingles, postings)), "shingle")
+        join_sparse(postings, _prefixes(window_shingles, postings), "shingle")
         .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
-        .groupBy("document")
+        .groupBy("document", F.col("n_words").cast("long").alias("n_words"))
         .agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("spans"))
     )
 
@@ -112,11 +132,9 @@ def _postings(docs: DataFrame, window_shingles: DataFrame) -> DataFrame:
         F.array_size("words").alias("n_words"),
         F.concat(*(_shingles(F.col("words"), width) for width in widths)).alias("shingles"),
     )
-    return (
-        shingled.select("document", "n_words", F.posexplode_outer("shingles").alias("place", "shingle"))
-        .join(stored_lookup(window_shingles.select("shingle").distinct()), "shingle")
-        .select("document", "n_words", (F.col("place") % F.col("n_words")).alias("position"), "shingle")
-    )
+    everywhere = shingled.select("document", "n_words", F.posexplode_outer("shingles").alias("place", "shingle"))
+    known = join_sparse(everywhere, window_shingles.select("shingle").distinct(), "shingle")
+    return known.select("document", "n_words", (F.col("place") % F.col("n_words")).alias("position"), "shingle")
 
 
 def _prefixes(window_shingles: DataFrame, postings: DataFrame) -> DataFrame:
@@ -136,6 +154,6 @@ def _verified(docs: DataFrame, candidates: DataFrame, windows: DataFrame) -> Dat
     def excerpt(span: Column) -> Column:
         return F.struct(span.alias("span"), _phrase(F.col("words"), _positions(span)).alias("phrase"))
 
-    suspects = docs.select(document_key(), "text").join(stored_lookup(candidates), "document")
-    worded = suspects.select("document", "spans", _words())
-    return worded.select("document", F.inline_outer(F.transform("spans", excerpt))).join(windows, "phrase")
+    suspects = join_sparse(docs.select(document_key(), "text"), candidates, "document")
+    worded = suspects.select("document", "n_words", "spans", _words())
+    return worded.select("document", "n_words", F.inline_outer(F.transform("spans", excerpt))).join(windows, "phrase")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorledger.llm.columns import WHITE_SPACE, text_or_empty
-from floorledger.llm.lookups import stored_lookup
+from floorledger.llm.lookups import join_sparse, stored_lookup
 from floorledger.sources.scratch import materialize
 
 # The SHA-256 of a text, then a witness that is independent of it: the text's XXH64 and its length.
@@ -62,8 +62,7 @@ def drop_exact_duplicates(docs: DataFrame, fan_in: int = 8) -> DataFrame:
     So every text survives, even where rows with different texts share a ``doc_id``. Rows without one all stay.
     """
     verdicts = find_exact_duplicates(docs, fan_in).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    dropped = stored_lookup(verdicts.where("NOT kept").select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return join_sparse(docs, verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def tree_merge(digests: DataFrame, fan_in: int) -> DataFrame:

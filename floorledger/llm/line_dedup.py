@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorledger.llm.columns import WHITE_SPACE, ascii_lower, document_key, text_or_empty
-from floorledger.llm.lookups import stored_lookup
+from floorledger.llm.lookups import join_sparse, stored_lookup
 from floorledger.sources.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: in
         .where(F.col("documents") >= min_documents)
     )
     drops = (
-        lines.join(stored_lookup(repeated), "line_hash")
+        join_sparse(lines, repeated, "line_hash")
         .where(~F.col("document.doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("document")
         .agg(F.collect_set("position").alias("dropped"))

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from floorledger.llm.bloom import BloomFilter
 from floorledger.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.floorledger.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
+FILTER_SETTING = "spark.floorledger.llm.maxFilterBytes"
+DEFAULT_FILTER_BYTES = 64 << 20
 
 
 def stored_lookup(rows: DataFrame) -> DataFrame:
@@ -21,9 +24,36 @@ def measured_lookup(stored: DataFrame) -> DataFrame:
     Knowing this before the join starts spares the other side, often the whole corpus, its shuffle. A larger
     lookup gives the same result through a shuffled join, whose hot keys Spark can split.
     """
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+
+
+def join_sparse(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join many ``rows`` with a ``lookup`` that few of them match: ``inner``, ``left_semi`` or ``left_anti``.
+
+    The lookup is stored, and broadcast if it is small. Of a larger one, a Bloom filter within ``FILTER_SETTING``
+    is broadcast instead, and only the rows that pass it are shuffled; an anti join then reads ``rows`` twice.
+    With too many keys even for that, all rows are shuffled. The result is the same each way.
+    """
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"A {how!r} join cannot be filtered.")
+    stored = materialize(lookup)
+    # A join by name would move the key ahead of the other columns.
+    same_key = key if how == "inner" else rows[key] == stored[key]
+    if _fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), same_key, how)
+    max_bytes = int(stored.sparkSession.conf.get(FILTER_SETTING, str(DEFAULT_FILTER_BYTES)))
+    bloom = BloomFilter.of(stored.select(key), stored.count(), max_bytes)
+    if bloom is None:
+        return rows.join(stored, same_key, how)
+    likely, strangers = bloom.split(rows, rows[key].try_cast(stored.schema[key].dataType))
+    joined = likely.join(stored, same_key, how)
+    return joined.union(strangers) if how == "left_anti" else joined
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
     allowed = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = stored.select(F.struct("*").alias("row")).agg(F.sum(_bytes(F.col("row"), stored.schema))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= allowed else stored
+    return (size or 0) <= allowed
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

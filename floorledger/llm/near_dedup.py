@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from floorledger.functions.expressions import named
 from floorledger.llm.columns import WHITE_SPACE, batch_udf
-from floorledger.llm.lookups import stored_lookup
+from floorledger.llm.lookups import join_sparse, stored_lookup
 from floorledger.llm.minhash import MinHash, Tile
 from floorledger.operators.components import connected_components
 from floorledger.operators.skew import as_lookup, shuffle_partitions
@@ -61,8 +61,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """``docs``, with all their columns, less the ids that ``find_near_duplicates`` does not keep."""
-    dropped = stored_lookup(find_near_duplicates(docs, minhash).where("NOT kept").select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    dropped = find_near_duplicates(docs, minhash).where("NOT kept").select("doc_id")
+    return join_sparse(docs, dropped, "doc_id", "left_anti")
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -137,7 +137,7 @@ def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
 
 def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    wanted = texts.join(stored_lookup(members.select("node").distinct()), "node", "left_semi")
+    wanted = join_sparse(texts, members.select("node").distinct(), "node", "left_semi")
     return wanted.where(F.col("text").rlike(f"[^{WHITE_SPACE}]")).distinct()
 
 

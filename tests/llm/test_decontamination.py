@@ -3,7 +3,7 @@
 import random
 import re
 
-from floorledger.llm.decontamination import ADDED_COLUMNS, mark_contamination
+from floorledger.llm.decontamination import ADDED_COLUMNS, drop_contaminated, mark_contamination
 from tests.llm.support import documents, prose, table
 from tests.support import bag, plan_of
 
@@ -46,6 +46,17 @@ def test_every_occurrence_of_every_window_is_found_and_nothing_else(shuffling):
     assert [row.spans for row in found if row.text == just_clean] == [[(248, 13)]]
 
 
+def test_dropping_judges_each_row_by_its_own_text_and_keeps_every_column(shuffling):
+    answer = " ".join(f"n{number}" for number in range(13))
+    benchmark = table(shuffling, "item_id long, text string", [(1, answer)])
+    clean = [(1, f"{'x ' * 248} {answer}"), *[(2, "its own")] * 2, (None, "n0 n1"), (3, ""), (4, None), (None, None)]
+    docs = documents(shuffling, [*clean, (5, f"{'x ' * 247} {answer}"), *[(2, answer)] * 2, (None, answer)])
+
+    remaining = drop_contaminated(docs, benchmark)
+    assert remaining.columns == docs.columns
+    assert bag(remaining.select("doc_id", "text")) == bag(clean)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     marked = mark_contamination(documents(spark, [(1, "a b")]), table(spark, "item_id long, text string", []))
     assert marked.select(*ADDED_COLUMNS).collect() == [(2, 0, [], [], False)]
