@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from floorledger.llm.byte_gru import ByteGru, cut_into_windows
 from floorledger.llm.columns import batch_udf
 from floorledger.llm.training import Adam, training_sample
+from floorledger.sources.scratch import materialize
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -57,11 +58,12 @@ def fit_language_model(
     """Train on a sample of at most ``max_rows`` rows and ``max_bytes`` of text, with ``lang`` as the label.
 
     Rows without an id, a text or a language are left out; if that is all of them, the model knows no language.
-    Each step takes random windows, drawing a language by the square root of its share so that rare ones are
-    learned too. The defaults suit a handful of languages; raise ``hidden`` and ``steps`` for more.
+    The sample favours rare languages, and each step takes random windows of it, drawing a language by the square
+    root of its share there. The defaults suit a handful of languages; raise ``hidden`` and ``steps`` for more.
     """
-    rows = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    sample = training_sample(rows, rows.select("doc_id"), max_rows, max_bytes)
+    rows = labelled.select("doc_id", "text", "lang")
+    usable = materialize(rows.where("text != ''").drop("text"))
+    sample = training_sample(rows, usable, "lang", max_rows, max_bytes)
     texts = [row.text.encode() for row in sample]
     languages, labels, counts = np.unique([row.lang for row in sample], return_inverse=True, return_counts=True)
     random = np.random.default_rng(seed)

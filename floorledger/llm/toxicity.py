@@ -1,6 +1,6 @@
 """Scoring whole texts for toxicity with a convolutional network and a threshold for each language."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -80,11 +80,12 @@ def fit_toxicity_model(
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). The ``lang`` of ``docs`` only teaches the model to recognise
     languages, and may be null. Near copies within the sample count once. One text in five takes no part in the gradient
-    steps and sets the thresholds instead. Rows without an id, a text or a label are left out; if that is all of
+    steps and sets the thresholds instead. The sample favours the rarer class, so for the thresholds each class is
+    weighed back to its share of all labels. Rows without an id, a text or a label are left out; if that is all of
     them, every text gets the same low score.
     """
-    judged = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).where("toxic IS NOT NULL")
-    sample = training_sample(docs.select("doc_id", "text", "lang"), judged, max_rows, max_bytes)
+    judged = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic"))
+    sample = training_sample(docs.select("doc_id", "text", "lang"), judged, "toxic", max_rows, max_bytes)
     examples = list(_without_copies(sample))
     profiles = StemProfiles.counted(examples)
     texts, classes = [example.hashed for example in examples], np.array([example.toxic for example in examples], int)
@@ -94,10 +95,10 @@ def fit_toxicity_model(
     network = untrained_cnn(texts, classes, widths, size, random)
     train_cnn(network, [texts[place] for place in learned], classes[learned], steps, random)
 
-    outcomes = defaultdict(list)
-    for example in examples[::_CALIBRATE_ONE_IN]:
-        outcomes[profiles.guess(example.hashed)].append((network.logit(example.hashed), example.toxic))
-    thresholds = {language: calibrated_threshold(*np.array(pairs).T) for language, pairs in outcomes.items()}
+    outcomes, weights = defaultdict(list), _class_weights(sample)
+    for hashed, toxic, _ in examples[::_CALIBRATE_ONE_IN]:
+        outcomes[profiles.guess(hashed)].append((network.logit(hashed), toxic, weights[toxic]))
+    thresholds = {language: calibrated_threshold(*np.array(found).T) for language, found in outcomes.items()}
     return ToxicityModel(network, profiles, thresholds)
 
 
@@ -118,16 +119,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def calibrated_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the fewest errors, counted softly so that it keeps its distance from both classes.
+def calibrated_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1.0) -> float:
+    """The threshold with the least weight of errors, counted softly so that it keeps its distance from both classes.
 
     A slight pull towards 0 decides where the examples do not.
     """
     tried = np.linspace(-10, 10, 201)
-    errors = sigmoid((tried[:, None] - logits) * (2 * labels - 1) * 2).sum(axis=1)
+    errors = (weights * sigmoid((tried[:, None] - logits) * (2 * labels - 1) * 2)).sum(axis=1)
     return float(tried[np.argmin(errors + 0.1 * tried**2)])
 
 
+def _class_weights(sample: Sequence[Row]) -> dict[bool, float]:
+    """Each class's share of all labels, divided by its share of the sample."""
+    drawn, labelled = Counter(row.toxic for row in sample), {row.toxic: row.class_rows for row in sample}
+    return {toxic: rows / sum(labelled.values()) * len(sample) / drawn[toxic] for toxic, rows in labelled.items()}
+
+
 def _without_copies(sample: Sequence[Row]) -> Iterator[Example]:
     """Skip a text if most of a sketch of its word trigrams was seen under the same label.
 

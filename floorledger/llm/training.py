@@ -6,23 +6,31 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from floorledger.llm.lookups import stored_lookup
 from floorledger.sources.scratch import materialize
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> list[Row]:
-    """Collect at most ``max_rows`` distinct rows of ``docs`` with their ``labels``, and ``max_bytes`` of ``text``.
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int) -> list[Row]:
+    """Collect at most ``max_rows`` distinct rows of ``docs`` with their ``label``, and ``max_bytes`` of ``text``.
 
-    Labels are drawn in the order of a hash of ``doc_id``, so the sample is uniform and does not depend on how the
-    tables are partitioned. Only the drawn ones are broadcast to find their texts. Texts are never cut: one that
-    does not fit is passed over. Rows without an id or a text are left out. Select the columns that you need first.
+    ``labels`` holds ``doc_id`` and ``label``. Its classes are counted in full, as ``class_rows``, and share the
+    sample by the square roots of those counts, so that a class of one row in 10,000 gets a place in 100. Within a
+    class, rows are drawn by a hash of ``doc_id``, so the sample does not depend on how the tables are partitioned.
+
+    Only the drawn labels are broadcast to find their texts. Texts are never cut: one that does not fit is passed
+    over. Rows without an id, a text or a label are left out. Select the columns that you need first.
     """
-    drawn = labels.where("doc_id IS NOT NULL").distinct().withColumn("draw", F.xxhash64("doc_id"))
-    drawn = materialize(drawn.orderBy("draw", *labels.columns).limit(max_rows))
-    pool = docs.where(F.octet_length("text") > 0).join(F.broadcast(drawn), "doc_id")
+    labels = labels.select("doc_id", label).dropna()
+    classes = stored_lookup(labels.groupBy(label).agg(F.count("*").alias("class_rows")))
+    drawn = labels.distinct().join(classes, label).withColumn("draw", F.xxhash64("doc_id"))
+    drawn = drawn.withColumn("turn", (F.col("draw") / 2.0**64 + 0.5) * F.sqrt("class_rows"))
+    drawn = materialize(drawn.orderBy("turn", "doc_id", label).limit(max_rows))
+    shared_columns = [name for name in labels.columns if name in docs.columns]
+    pool = docs.where(F.octet_length("text") > 0).join(F.broadcast(drawn), shared_columns)
     pool = materialize(pool.withColumn("version", F.xxhash64(*pool.columns)).distinct())
 
     chosen, room = [], max_bytes
-    sizes = pool.select("draw", "version", F.octet_length("text")).orderBy("draw", "version").limit(max_rows)
+    sizes = pool.select("turn", "version", F.octet_length("text")).orderBy("turn", "version").limit(max_rows)
     for _, version, size in sizes.collect():
         if size <= room:
             chosen.append(version)

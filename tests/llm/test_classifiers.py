@@ -11,6 +11,7 @@ from floorledger.llm.byte_gru import PADDING, ByteGru, cut_into_windows
 from floorledger.llm.language_id import fit_language_model, identify_languages, keep_identified
 from floorledger.llm.text_cnn import TextCnn, hashed_words, untrained_cnn
 from floorledger.llm.toxicity import calibrated_threshold, fit_toxicity_model, score_toxicity
+from floorledger.llm.training import training_sample
 from tests.llm.support import documents, prose, table
 from tests.support import bag
 
@@ -108,6 +109,30 @@ def test_a_threshold_moves_to_the_gap_between_the_classes():
     assert calibrated_threshold(np.array([-9.0]), np.array([0])) == 0
 
 
+def test_a_threshold_gives_way_to_the_class_that_weighs_more():
+    labels = np.arange(2_000) % 2
+    logits = np.random.default_rng(1).normal(2.0 * labels - 1)
+    assert calibrated_threshold(logits, labels, np.where(labels, 0.1, 1.9)) > calibrated_threshold(logits, labels) + 1
+
+
+def test_classes_share_the_sample_by_the_roots_of_their_sizes_however_the_rows_are_partitioned(spark, shuffling):
+    def sample(session, partitions):
+        rows = session.range(0, 40_400, 1, partitions).selectExpr("id AS doc_id", "'x' AS text", "id < 400 AS rare")
+        return training_sample(rows, rows, "rare", max_rows=1_100, max_bytes=1 << 20)
+
+    drawn = sample(spark, 1)
+    assert len(drawn) == 1_100 and drawn == sample(shuffling, 5)
+    assert {(row.rare, row.class_rows) for row in drawn} == {(True, 400), (False, 40_000)}
+    assert sum(row.rare for row in drawn) == pytest.approx(100, abs=25)
+
+
+def test_a_language_of_one_document_in_two_thousand_is_learned_from_a_small_sample(spark):
+    languages = ["cc" if doc_id % 2_000 == 7 else "aa" for doc_id in range(20_000)]
+    rows = [(doc_id, says(language, 12, doc_id), language, 0) for doc_id, language in enumerate(languages)]
+    model = fit_language_model(table(spark, LABELLED, rows), max_rows=200, steps=40)
+    assert [found[0] for found in model.predict([says("aa", 9).encode(), says("cc", 9).encode()])] == ["aa", "cc"]
+
+
 def test_the_sample_keeps_its_bounds_and_an_empty_one_gives_defined_models(spark, labelled):
     assert len(fit_language_model(labelled, max_rows=1, steps=1).languages) == 1
     docs = documents(spark, [(1, "text"), (2, "123")])
