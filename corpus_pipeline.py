@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorledger.llm.decontamination import mark_contamination
+from floorledger.llm.decontamination import drop_contaminated
 from floorledger.llm.language_id import fit_language_model, keep_identified
 from floorledger.llm.line_dedup import drop_repeated_lines
 from floorledger.llm.near_dedup import drop_near_duplicates
@@ -47,8 +47,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more repeats ``benchmark``. Texts without words stay."""
-    marked = mark_contamination(docs.select(*DOCUMENT_COLUMNS), read_benchmark(spark, sf_dir))
-    return marked.where("NOT contaminated").select(*DOCUMENT_COLUMNS)
+    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_benchmark(spark, sf_dir))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
