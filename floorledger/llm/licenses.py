@@ -1,7 +1,7 @@
 """Recognising licences by the Dice coefficient of word bigrams. DataFrame functions only, in one scan."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ SENTENCE_BREAK = r"[.!?|]\s"
 # Who holds the copyright, up to the end of that sentence, says nothing about the terms.
 COPYRIGHT_HOLDER = r"copyright +(?:\(c\)|©|\d{4})[^\n.]*+"
 
+_TEMPLATE = "license_id string, bigrams array<long>"
+_OPEN_RUN = "first int, ordinal int, bigrams array<long>, earlier_size int"
+_RUN_MATCH = "dice double, shared int, license_id string, template int, first int, last int, ordinal int"
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8
@@ -28,6 +32,11 @@ def scan_licenses(
     ``min_dice``. ``matches`` lists the ``dice``, the number of ``shared`` bigrams, the ``license_id``, the ``unit``
     and its ``ordinal`` from 0 (for a sentence, that of its line), closest first.
 
+    Every run of consecutive sentences and lines is compared too, across paragraphs, so a licence text or a wrapped
+    notice is found in a text of any length. Its ``unit`` is ``run`` and its ``ordinal`` that of its first line. A run
+    is listed unless it repeats one of the matches above, or overlaps a closer run that has the same template or
+    shares at least as many bigrams.
+
     The main licence is that of the match with the most shared bigrams, so a reworded licence text outweighs the
     "All rights reserved" above it. Ties go to the closer match, then to the later identifier.
 
@@ -37,8 +46,8 @@ def scan_licenses(
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
     known = _compiled(docs.sparkSession, default_templates() if templates is None else templates)
-    passages = docs.select("doc_id", _normalised().alias("text")).select("doc_id", _passages().alias("passages"))
-    scanned = passages.select("doc_id", _matches(F.col("passages"), known, min_dice).alias("matches"))
+    texts = docs.select("doc_id", _normalised().alias("text"))
+    scanned = texts.select("doc_id", _matches(_passages(), known, min_dice).alias("matches"))
     main = F.expr("array_max(transform(matches, found -> struct(found.shared AS shared, found AS found))).found")
     return scanned.select("doc_id", main["license_id"].alias("license_id"), main["dice"].alias("dice"), "matches")
 
@@ -60,6 +69,11 @@ def _literal(records: list[dict], fields: str) -> Column:
     return F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often ``use`` refers to it."""
+    return F.transform(F.array(value), lambda worked_out: use(worked_out))[0]
+
+
 def _compiled(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
     """The caller's templates as bigram sets, made by the very expressions that the documents go through."""
     given = _literal([{"license_id": name, "text": text} for name, text in templates], "license_id string, text string")
@@ -98,7 +112,7 @@ def _with_bigrams(passages: Column) -> Column:
 
 
 def _matches(passages: Column, known: list[dict], min_dice: float) -> Column:
-    templates = _literal(known, "license_id string, bigrams array<long>")
+    templates = _literal(known, _TEMPLATE)
     vocabulary = sorted({bigram for template in known for bigram in template["bigrams"]})
 
     def with_known(passage: Column) -> Column:
@@ -115,12 +129,133 @@ def _matches(passages: Column, known: list[dict], min_dice: float) -> Column:
         sentences = F.when(passage["unit"] == "line", F.transform(_sentences(passage), with_known))
         return F.concat(F.array(passage), sentences.otherwise(F.array()))
 
+    def of_passages(familiar: Column) -> Column:
+        refined = F.flatten(F.transform(familiar, with_sentences))
+        # No template can do better than one made of exactly the passage's known bigrams.
+        hopeful = F.filter(refined, lambda passage: within_size_bounds(passage, passage["known"]))
+        return F.filter(F.transform(hopeful, closest), lambda match: match["dice"] >= min_dice)
+
+    def with_runs(familiar: Column) -> Column:
+        # One of the passages is the whole text, so these include the bigrams that span a break.
+        present = F.array_distinct(F.flatten(familiar["known"]))
+        runs = _once(_within_reach(templates, present, min_dice), lambda reachable: _run_matches(reachable, min_dice))
+        found = _once(of_passages(familiar), lambda listed: F.concat(listed, _unlisted(_best_runs(runs), listed)))
+        return F.when(F.array_size(familiar) > 0, found).otherwise(F.array())
+
     # A line without a known bigram has no sentence with one, so few lines need to be split.
     familiar = F.filter(F.transform(passages, with_known), lambda passage: F.array_size(passage["known"]) > 0)
-    refined = F.flatten(F.transform(familiar, with_sentences))
-    # No template can do better than one made of exactly the passage's known bigrams.
-    hopeful = F.filter(refined, lambda passage: within_size_bounds(passage, passage["known"]))
-    return F.sort_array(F.filter(F.transform(hopeful, closest), lambda match: match["dice"] >= min_dice), asc=False)
+    return F.sort_array(_once(familiar, with_runs), asc=False)
+
+
+def _within_reach(templates: Column, present: Column, min_dice: float) -> Column:
+    """The templates that would match a passage made of exactly those of their bigrams that are ``present``."""
+
+    def reaches(bigrams: Column, held: Column) -> Column:
+        shared = F.array_size(F.array_intersect(bigrams, held))
+        return _once(shared, lambda count: 2 * count / (count + F.array_size(bigrams)) >= min_dice)
+
+    return _once(present, lambda held: F.filter(templates, lambda template: reaches(template["bigrams"], held)))
+
+
+def _pieces() -> Column:
+    """The text cut at every sentence and line break. A piece's ``joint`` is the bigram that spans the cut before it."""
+
+    def of_line(line: Column, ordinal: Column) -> Column:
+        sentences = F.split(line, SENTENCE_BREAK)
+        return F.transform(sentences, lambda text: F.struct(ordinal.alias("ordinal"), text.alias("text")))
+
+    def joined(pieces: Column) -> Column:
+        def with_joint(piece: Column, at: Column) -> Column:
+            joint = F.xxhash64(F.element_at(F.get(pieces, at - 1)["words"], -1), piece["words"][0])
+            return piece.withField("at", at).withField("joint", joint)
+
+        return F.transform(pieces, with_joint)
+
+    pieces = _with_bigrams(F.flatten(F.transform(F.split("text", "\n"), of_line)))
+    return _once(F.filter(pieces, lambda piece: F.array_size(piece["words"]) > 0), joined)
+
+
+def _run_matches(templates: Column, min_dice: float) -> Column:
+    """The runs of pieces that match a template, found in one pass that extends all open runs by each piece in turn.
+
+    A run is closed once it has too many bigrams for every template. It holds all bigrams of the runs that began
+    after it, so it is also closed when it is no larger than the next. Thus the templates' sizes bound the number
+    of open runs, however long or repetitive the text.
+    """
+
+    def size(passage: Column) -> Column:
+        return F.array_size(passage["bigrams"])
+
+    def extended(runs: Column, piece: Column) -> Column:
+        def run_of(first: Column, ordinal: Column, bigrams: Column, earlier_size: Column) -> Column:
+            return F.struct(first, ordinal, bigrams, earlier_size).cast(f"struct<{_OPEN_RUN}>")
+
+        def longer(run: Column) -> Column:
+            bigrams = F.array_union(run["bigrams"], F.array_append(piece["bigrams"], piece["joint"]))
+            return run_of(run["first"], run["ordinal"], bigrams, size(run))
+
+        begun = run_of(piece["at"], piece["ordinal"], piece["bigrams"], F.lit(0))
+        return F.concat(F.transform(runs, longer), F.array(begun))
+
+    def still_open(runs: Column) -> Column:
+        def fits(run: Column) -> Column:
+            return F.exists(templates, lambda template: _dice(size(template), run, template["bigrams"]) >= min_dice)
+
+        return F.filter(runs, lambda run, at: ~size(run).eqNullSafe(size(F.get(runs, at + 1))) & fits(run))
+
+    def closest(run: Column, last: Column) -> Column:
+        def compared(template: Column, number: Column) -> Column:
+            def match(shared: Column) -> Column:
+                figures = _dice(shared, run, template["bigrams"]), shared, template["license_id"], number
+                return F.struct(*figures, run["first"], last, run["ordinal"]).cast(f"struct<{_RUN_MATCH}>")
+
+            in_bounds = _dice(F.least(size(run), size(template)), run, template["bigrams"]) >= min_dice
+            return F.when(in_bounds, _once(F.array_size(F.array_intersect(template["bigrams"], run["bigrams"])), match))
+
+        return F.array_max(F.transform(templates, compared))
+
+    def step(state: Column, piece: Column) -> Column:
+        def with_matches(runs: Column) -> Column:
+            grown = F.filter(runs, lambda run: size(run) > run["earlier_size"])
+            compared = F.transform(grown, lambda run: closest(run, piece["at"]))
+            found = F.concat(state["found"], F.filter(compared, lambda match: match["dice"] >= min_dice))
+            return F.struct(runs.alias("open"), found.alias("found"))
+
+        return _once(_once(extended(state["open"], piece), still_open), with_matches)
+
+    start = F.struct(_literal([], _OPEN_RUN).alias("open"), _literal([], _RUN_MATCH).alias("found"))
+    pieces = F.when(F.array_size(templates) > 0, _pieces()).otherwise(F.array())
+    return F.aggregate(pieces, start, step, lambda state: state["found"])
+
+
+def _best_runs(runs: Column) -> Column:
+    """The runs, closest first, less those that only add to or take from one that is already kept."""
+
+    def keep(kept: Column, run: Column) -> Column:
+        def outdoes(other: Column) -> Column:
+            overlaps = (other["first"] <= run["last"]) & (run["first"] <= other["last"])
+            return overlaps & ((other["template"] == run["template"]) | (other["shared"] >= run["shared"]))
+
+        return F.when(F.exists(kept, outdoes), kept).otherwise(F.concat(F.array(run), kept))
+
+    return F.aggregate(F.sort_array(runs, asc=False), _literal([], _RUN_MATCH), keep)
+
+
+def _unlisted(runs: Column, listed: Column) -> Column:
+    """The runs as matches, less those that are ``listed`` as a sentence, a line, a paragraph or the whole text."""
+
+    def repeats(run: Column, match: Column) -> Column:
+        so_far = F.array_join(F.slice(F.split("text", "\n"), 1, run["ordinal"] + 1), "\n")
+        paragraph = F.when(match["unit"] == "paragraph", F.regexp_count(so_far, F.lit(PARAGRAPH_BREAK)))
+        same_place = (match["unit"] == "document") | (match["ordinal"] == paragraph.otherwise(run["ordinal"]))
+        same_figures = (match["dice"] == run["dice"]) & (match["shared"] == run["shared"])
+        return same_figures & (match["license_id"] == run["license_id"]) & same_place
+
+    def as_match(run: Column) -> Column:
+        figures = [run[name].alias(name) for name in ("dice", "shared", "license_id")]
+        return F.struct(*figures, F.lit("run").alias("unit"), run["ordinal"].alias("ordinal"))
+
+    return F.transform(F.filter(runs, lambda run: ~F.exists(listed, lambda match: repeats(run, match))), as_match)
 
 
 def _compared(passage: Column, template: Column) -> Column:

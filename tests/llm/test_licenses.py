@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from floorledger.llm.license_templates import ALL_RIGHTS_RESERVED, TEXTS, default_templates
 from floorledger.llm.licenses import scan_licenses
@@ -52,6 +52,52 @@ def test_a_reworded_licence_text_outweighs_an_exact_short_notice(spark):
     assert 0.9 < row.dice < 1
 
 
+def test_licence_texts_and_wrapped_notices_are_found_once_inside_a_long_text(spark):
+    dice = random.Random(4)
+    filler = "\n".join(prose(dice, 12) for _ in range(100))
+    # A made-up source file with a licence header.
+    header = "".join(f"# {line}\n" for line in TEXTS["BSD-3-Clause"].splitlines())
+    rows = [
+        (1, f"{filler}\n{TEXTS['BSD-2-Clause']}\n{filler}"),
+        (2, f"# Copyright (c) 2020 Made-up Ltd. All rights reserved.\n{header}\n{filler}"),
+        (3, f"{filler}. Licensed under the Apache\nLicense, Version 2.0. {filler}"),
+        (4, f"{filler}. {' '.join(TEXTS['BSD-3-Clause'].split())} {prose(dice, 1_000)}"),
+        (5, f"{filler}\n\nReleased under\nthe MIT License\n\n{filler}. Released under the\nMIT License. {filler}"),
+    ]
+    scanned = scan_licenses(documents(spark, rows)).collect()
+    assert [row.license_id for row in scanned] == ["BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "BSD-3-Clause", "MIT"]
+    assert [[(match.dice, match.unit, match.ordinal) for match in row.matches] for row in scanned] == [
+        [(1, "run", 101)],
+        [(1, "run", 2), (1, "line", 0)],
+        [(1, "run", 99)],
+        [(1, "run", 99)],
+        [(1, "run", 203), (1, "paragraph", 1)],
+    ]
+
+
+def test_the_closest_of_all_runs_is_found_however_many_lines_it_spans(spark):
+    dice = random.Random(5)
+
+    def bigrams(lines):
+        return set(pairwise(" ".join(lines).split()))
+
+    def words(most):
+        return " ".join(dice.choices("abcdef", k=dice.randrange(most)))
+
+    templates = [(f"T{number}", f"a b {words(20)}") for number in range(10)] + [("long", "u v w w x y z")]
+    texts = [[words(5) for _ in range(12)] for _ in range(150)] + [["u v", *["w"] * 200, "x y", "z"]]
+    sets, expected = [(name, bigrams([wording])) for name, wording in templates], []
+    for lines in texts:
+        runs = {frozenset(bigrams(lines[first:end])) for first, end in combinations(range(len(lines) + 1), 2)}
+        best = max((2 * len(a & b) / (len(a) + len(b)), len(a & b), name) for a in runs for name, b in sets)
+        expected.append([best] * (best[0] >= 0.6))
+
+    docs = documents(spark, enumerate("".join(line + dice.choice(("\n", ". ", "\n\n")) for line in t) for t in texts))
+    scanned = scan_licenses(docs, templates, min_dice=0.6).collect()
+    assert [[match[:3] for match in row.matches[:1]] for row in scanned] == expected
+    assert 30 < sum(map(len, expected)) < len(texts)
+
+
 def test_size_bounds_lose_no_match(spark):
     dice = random.Random(2)
 
