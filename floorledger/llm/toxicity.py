@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from floorledger.llm.columns import batch_udf
+from floorledger.llm.lookups import join_sparse
 from floorledger.llm.text_cnn import TextCnn, hashed_words, train_cnn, untrained_cnn
 from floorledger.llm.training import sigmoid, training_sample
 
 _PROFILE_BUCKETS = 1 << 14
 _CALIBRATE_ONE_IN = 5
+# Bins are finer than the thresholds tried, and reach so far beyond them that a more distant logit counts the same.
+_LOGIT_BIN, _MAX_LOGIT = 0.05, 20.0
 
 
 class Example(NamedTuple):
@@ -24,6 +27,7 @@ class Example(NamedTuple):
     hashed: np.ndarray
     toxic: bool
     lang: str | None
+    text_hash: int
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,7 @@ class StemProfiles:
         """Count the stems of the texts whose language is given."""
         languages = sorted({example.lang for example in examples} - {None})
         counts = np.full((_PROFILE_BUCKETS, len(languages)), 0.1)
-        for hashed, _, language in examples:
+        for hashed, _, language, _ in examples:
             if language is not None:
                 np.add.at(counts[:, languages.index(language)], hashed[1] % _PROFILE_BUCKETS, 1)
         return cls(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
@@ -79,13 +83,17 @@ def fit_toxicity_model(
     """Train on a sample of at most ``max_rows`` rows and ``max_bytes`` of text.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). The ``lang`` of ``docs`` only teaches the model to recognise
-    languages, and may be null. Near copies within the sample count once. One text in five takes no part in the gradient
-    steps and sets the thresholds instead. The sample favours the rarer class, so for the thresholds each class is
-    weighed back to its share of all labels. Rows without an id, a text or a label are left out; if that is all of
-    them, every text gets the same low score.
+    languages, and may be null. Near copies within the sample count once.
+
+    The thresholds come from all labelled rows, in the sample or not, whose text took no part in the gradient steps.
+    One sampled text in five is kept from those steps, so that some remain if the sample holds every label. The sample
+    favours the rarer class, so each class of the remaining rows is weighed back to its share of all labels.
+
+    Rows without an id, a text or a label are left out; if that is all of them, every text gets the same low score.
     """
-    judged = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic"))
-    sample = training_sample(docs.select("doc_id", "text", "lang"), judged, "toxic", max_rows, max_bytes)
+    judged = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
+    docs = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("text_hash"))
+    sample = training_sample(docs, judged, "toxic", max_rows, max_bytes)
     examples = list(_without_copies(sample))
     profiles = StemProfiles.counted(examples)
     texts, classes = [example.hashed for example in examples], np.array([example.toxic for example in examples], int)
@@ -95,9 +103,10 @@ def fit_toxicity_model(
     network = untrained_cnn(texts, classes, widths, size, random)
     train_cnn(network, [texts[place] for place in learned], classes[learned], steps, random)
 
-    outcomes, weights = defaultdict(list), _class_weights(sample)
-    for hashed, toxic, _ in examples[::_CALIBRATE_ONE_IN]:
-        outcomes[profiles.guess(hashed)].append((network.logit(hashed), toxic, weights[toxic]))
+    counts = _logit_counts(docs, judged, [examples[place].text_hash for place in learned], network, profiles)
+    outcomes, weights = defaultdict(list), _class_weights(judged, counts)
+    for language, toxic, logit, rows in counts:
+        outcomes[language].append((logit, toxic, rows * weights[toxic]))
     thresholds = {language: calibrated_threshold(*np.array(found).T) for language, found in outcomes.items()}
     return ToxicityModel(network, profiles, thresholds)
 
@@ -129,10 +138,35 @@ def calibrated_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.nda
     return float(tried[np.argmin(errors + 0.1 * tried**2)])
 
 
-def _class_weights(sample: Sequence[Row]) -> dict[bool, float]:
-    """Each class's share of all labels, divided by its share of the sample."""
-    drawn, labelled = Counter(row.toxic for row in sample), {row.toxic: row.class_rows for row in sample}
-    return {toxic: rows / sum(labelled.values()) * len(sample) / drawn[toxic] for toxic, rows in labelled.items()}
+def _logit_counts(
+    docs: DataFrame, judged: DataFrame, learned_hashes: Sequence[int], network: TextCnn, profiles: StemProfiles
+) -> list[Row]:
+    """The labelled ``rows`` whose text was not learned from, by guessed ``language``, ``toxic`` and binned ``logit``.
+
+    Spark scores and counts them, so what is collected is bounded by the languages and bins, not by the labels.
+    """
+
+    def judge(texts: pa.Array) -> list[tuple]:
+        return [(profiles.guess(hashed), network.logit(hashed)) for hashed in map(hashed_words, texts.to_pylist())]
+
+    unseen = docs.where(F.octet_length("text") > 0)
+    if learned_hashes:
+        unseen = unseen.where(f"text_hash NOT IN ({', '.join(map(str, learned_hashes))})")
+    outcome = batch_udf("language string, logit double", lambda: judge)(F.make_valid_utf8("text"))
+    labelled = join_sparse(unseen.select("doc_id", "text"), judged.distinct(), "doc_id")
+    scored = labelled.select("toxic", outcome.alias("outcome"))
+    bounded = F.greatest(F.least("outcome.logit", F.lit(_MAX_LOGIT)), F.lit(-_MAX_LOGIT))
+    binned = (F.rint(bounded / _LOGIT_BIN) * _LOGIT_BIN).alias("logit")
+    counts = scored.groupBy("outcome.language", "toxic", binned).agg(F.count("*").alias("rows"))
+    return sorted(counts.collect(), key=lambda row: (row.toxic, row.logit))
+
+
+def _class_weights(judged: DataFrame, counts: Sequence[Row]) -> dict[bool, float]:
+    """Each class's share of all labels, divided by its share of the counted rows."""
+    labelled, counted = dict(judged.groupBy("toxic").count().collect()), Counter()
+    for row in counts:
+        counted[row.toxic] += row.rows
+    return {toxic: labelled[toxic] / sum(labelled.values()) * counted.total() / rows for toxic, rows in counted.items()}
 
 
 def _without_copies(sample: Sequence[Row]) -> Iterator[Example]:
@@ -146,5 +180,5 @@ def _without_copies(sample: Sequence[Row]) -> Iterator[Example]:
         trigrams = (hashed[0, :-2] * np.uint32(0x9E3779B1) + hashed[0, 1:-1]) * np.uint32(0x9E3779B1) + hashed[0, 2:]
         sketch = {(row.toxic, trigram) for trigram in np.unique(trigrams)[:16].tolist()}
         if 2 * len(sketch & seen) <= len(sketch):
-            yield Example(hashed, row.toxic, row.lang)
+            yield Example(hashed, row.toxic, row.lang, row.text_hash)
         seen |= sketch

@@ -6,7 +6,7 @@ from dataclasses import astuple
 import numpy as np
 import pytest
 
-from floorledger.llm import text_cnn
+from floorledger.llm import text_cnn, toxicity
 from floorledger.llm.byte_gru import PADDING, ByteGru, cut_into_windows
 from floorledger.llm.language_id import fit_language_model, identify_languages, keep_identified
 from floorledger.llm.text_cnn import TextCnn, hashed_words, untrained_cnn
@@ -103,6 +103,32 @@ def test_one_insult_is_found_anywhere_in_a_text_under_its_own_languages_threshol
     assert all(0 <= row.score <= 1 for row in found) and model.thresholds.keys() == SYLLABLES.keys()
 
 
+def test_thresholds_rest_on_every_label_that_was_not_learned_from(spark, shuffling, monkeypatch):
+    rows, learned, weighed = [], [], []
+    for doc_id in range(3_000):
+        language, toxic = "cc" if doc_id % 30 == 0 else "aa", int(doc_id % 7 == 0)
+        rows.append((doc_id, f"{says(language, 30, doc_id)} {INSULTS[language] * toxic}", language, toxic))
+
+    def train(network, texts, *rest):
+        learned.append(len(texts))
+        text_cnn.train_cnn(network, texts, *rest)
+
+    def calibrate(logits, labels, weights):
+        weighed.append(weights.sum())
+        return calibrated_threshold(logits, labels, weights)
+
+    def thresholds(session):
+        labelled = table(session, LABELLED, rows)
+        return fit_toxicity_model(labelled, labelled.union(labelled), max_rows=150, steps=20).thresholds
+
+    monkeypatch.setattr(toxicity, "train_cnn", train)
+    monkeypatch.setattr(toxicity, "calibrated_threshold", calibrate)
+    found = thresholds(spark)
+    assert sum(weighed) == pytest.approx(len(rows) - learned[0])
+    assert found.keys() == {"aa", "cc"} and 85 < min(weighed) < 105
+    assert thresholds(shuffling) == found
+
+
 def test_a_threshold_moves_to_the_gap_between_the_classes():
     labels = np.arange(400) % 2
     assert calibrated_threshold(1 + 4.0 * labels, labels) == pytest.approx(3, abs=0.2)
