@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from floorledger.jobs.marts import MARTS
-from floorledger.jobs.part_totals import exact_sum, totals_by_part
+from floorledger.jobs.part_totals import totals_by_part
 from floorledger.schema import MONEY_TOTAL, WHOLE
 from floorledger.session import side_by_side
 from floorledger.sources.warehouse import RAW, STAGING, TableSpec, Warehouse
@@ -55,4 +55,4 @@ def _total(money: str | None) -> str:
 def _measure(warehouse: Warehouse, name: str, spec: TableSpec, turnover: str | None, days: str | None) -> Figures:
     aggregates = ["count(*)", _total(turnover), f"sum({days or 'NULL'})"]
     rows, amounts, pairs = totals_by_part(warehouse, name, warehouse.table(spec).current(), aggregates)
-    return Figures(int(sum(rows.values())), exact_sum(amounts.values()), int(sum(pairs.values())) if days else None)
+    return Figures(int(rows.value or 0), amounts.value, int(pairs.value or 0) if days else None)

@@ -1,43 +1,69 @@
 """Counts and sums over a stored table that read only the parts written since they were last taken.
 
 A folder never changes once it is published, and counts and sums add up over folders. So each folder's figures
-are kept, as the notes of a ledger among the audit tables. There is one entry per month and aggregate.
+are kept in an audit table, one row per folder and aggregate, and those of the current folders are summed.
 """
 
-from collections.abc import Iterable, Sequence
-from decimal import MAX_PREC, Decimal, localcontext
+from collections.abc import Sequence
+from decimal import Decimal
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from floorledger.schema import MONEY_TOTAL, TEXT, struct_of
+from floorledger.session import local_table
 from floorledger.sources.table import PART, Version, part_name
 from floorledger.sources.warehouse import TableSpec, Warehouse
 
+_PART_TOTALS = struct_of(folder=TEXT, aggregate=TEXT, value=MONEY_TOTAL)
+_FOLDERS = struct_of(part=TEXT, folder=TEXT)
 
-def totals_by_part(
-    warehouse: Warehouse, name: str, version: Version, aggregates: Sequence[str]
-) -> list[dict[str, Decimal]]:
-    """For each SQL aggregate, its value in each part of the table called ``name``. Null values are left out."""
-    ledger = warehouse.table(TableSpec("audit", f"{name}_part_totals", StructType()))
-    noted, folders = ledger.current().notes, version.portable_folders
-    known = {part: noted.get(folder, {}) for part, folder in folders.items()}
-    if unread := [part for part, values in known.items() if not values.keys() >= set(aggregates)]:
-        for part, values in _measured(version, unread, aggregates).items():
-            known[part] = known[part] | dict(zip(aggregates, values))
-        entries = {folders[part]: values for part, values in known.items()}
-        ledger.publish_retrying(lambda base: Version(ledger, base.number + 1, notes=entries))
-    return [{part: Decimal(values[sql]) for part, values in known.items() if values.get(sql)} for sql in aggregates]
-
-
-def exact_sum(values: Iterable[Decimal]) -> Decimal | None:
-    """The sum without any rounding; ``None`` for no values."""
-    with localcontext(prec=MAX_PREC):
-        return sum(listed) if (listed := list(values)) else None
-
-
-def _measured(version: Version, parts: list[str], aggregates: Sequence[str]) -> dict[str, list[str | None]]:
-    as_texts = F.expr(f"array({', '.join(f'string({sql})' for sql in aggregates)})")
-    if not version.is_split:
-        return {parts[0]: version.rows().agg(as_texts).first()[0]}
-    rows = version.table.with_part(version.rows(parts))
-    return {part_name(part): values for part, values in rows.groupBy(PART).agg(as_texts).collect()}
+
+class Total(NamedTuple):
+    """An aggregate over a whole table, ``None`` if no part has a value, and the parts in which it is not zero."""
+
+    value: Decimal | None = None
+    parts: Sequence[str] = ()
+
+
+def totals_by_part(warehouse: Warehouse, name: str, version: Version, aggregates: Sequence[str]) -> list[Total]:
+    """The total of each SQL aggregate, a count or a sum, over the parts of the table called ``name``."""
+    if not (folders := version.portable_folders):
+        return [Total() for _ in aggregates]
+    ledger = warehouse.table(TableSpec("audit", f"{name}_part_totals", _PART_TOTALS))
+    current, wanted = local_table(warehouse.spark, list(folders.items()), _FOLDERS), sorted(set(aggregates))
+    stored = ledger.current()
+    sums = _summed(stored.rows(), current) if stored.folders else {}
+    if unread := [part for part in folders if not all(sql in sums and part in sums[sql].measured for sql in wanted)]:
+        renewed = F.col("folder").isin([folders[part] for part in unread]) & F.col("aggregate").isin(wanted)
+        kept = stored.rows().where(F.col("folder").isin(*folders.values()) & ~renewed)
+        written = ledger.write(kept.unionByName(_measured(version, unread, wanted)).coalesce(1))
+        ledger.publish_retrying(lambda base: Version(ledger, base.number).followed_by(written.folders))
+        sums = _summed(written.rows(), current)
+    return [Total(sums[sql].value, sorted(sums[sql].parts)) if sql in sums else Total() for sql in aggregates]
+
+
+def _summed(totals: DataFrame, current: DataFrame) -> dict[str, Row]:
+    """By aggregate: its ``value`` over the current folders, the ``parts`` that add to it, and all ``measured`` ones."""
+    # The calendar bounds the folders, so these few rows are not worth a shuffle.
+    by_aggregate = totals.coalesce(1).join(F.broadcast(current), "folder").groupBy("aggregate")
+    sums = by_aggregate.agg(
+        F.sum("value").alias("value"),
+        F.collect_list(F.when(F.col("value") != 0, F.col("part"))).alias("parts"),
+        F.collect_list("part").alias("measured"),
+    )
+    return {row.aggregate: row for row in sums.collect()}
+
+
+def _measured(version: Version, parts: list[str], aggregates: Sequence[str]) -> DataFrame:
+    folders = {part: F.lit(version.portable_folders[part]) for part in parts}
+    pairs = [column for sql in aggregates for column in (F.lit(sql), F.expr(sql).cast(MONEY_TOTAL))]
+    figures = F.create_map(*pairs).alias("figures")
+    if version.is_split:
+        rows = version.table.with_part(version.rows(parts)).groupBy(PART).agg(figures)
+        by_part = F.map_from_arrays(F.lit(parts), F.array(*folders.values()))
+        folder = by_part[F.coalesce(F.col(PART).cast(TEXT), F.lit(part_name(None)))]
+    else:
+        rows, folder = version.rows().agg(figures), folders[parts[0]]
+    return rows.select(folder.alias("folder"), F.explode("figures").alias("aggregate", "value"))

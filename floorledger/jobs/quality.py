@@ -89,8 +89,8 @@ def count_stored(
     found: dict[Check, Failures] = {}
     if by_month:
         counts = totals_by_part(warehouse, name, version, [f"count_if({check.fails})" for check in by_month])
-        for check, by_part in zip(by_month, counts):
-            found[check] = Failures(check, int(sum(by_part.values())), [part for part in by_part if by_part[part]])
+        for check, total in zip(by_month, counts):
+            found[check] = Failures(check, int(total.value or 0), total.parts)
     if whole:
         totals = {row[:3]: row.failures for row in run_checks(version.rows(), whole).collect()}
         for check in whole:

@@ -104,8 +104,7 @@ class Warehouse:
         """The table that ``spec`` describes. Each job declares the tables that it owns."""
         path = f"{self.folder(spec.layer)}/{spec.name}"
         if path not in self._tables or self._tables[path].schema != spec.schema:
-            on_publish = partial(self.register, spec) if spec.schema else lambda: None
-            self._tables[path] = Table(self.spark, path, spec.schema, spec.part_sql, on_publish)
+            self._tables[path] = Table(self.spark, path, spec.schema, spec.part_sql, partial(self.register, spec))
         return self._tables[path]
 
     def name_of(self, spec: TableSpec) -> str:
