@@ -1,57 +1,5 @@
-"""A Bloom filter of bounded size that is built and probed by DataFrame functions alone.
+"""The Bloom filter behind sparse joins, which the corpus operators share with the rest of the library."""
 
-All bits of a key lie in one 64-bit word, so a probe is one hash and one lookup (Putze, Sanders and Singler, 2007).
-"""
+from floorledger.operators.bloom import BLOCK_BYTES, BLOCK_WORDS, BloomFilter
 
-import math
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-BLOCK_WORDS = 512
-BLOCK_BYTES = 8 * BLOCK_WORDS
-_BITS_SET = 4
-# Keys per word: at the first load, one stranger in 200 passes; at the second, about every other one.
-_WANTED_LOAD, _HIGHEST_LOAD = 4, 32
-
-
-@dataclass(frozen=True)
-class BloomFilter:
-    """``n_words`` words of bits, as rows of a ``block`` number and its ``words``."""
-
-    blocks: DataFrame
-    n_words: int
-
-    @classmethod
-    def of(cls, keys: DataFrame, n_keys: int, max_bytes: int) -> "BloomFilter | None":
-        """A filter of at most ``max_bytes`` over the one column of ``keys``, or None if it would be too full to help."""
-        n_words = BLOCK_WORDS * min(math.ceil(n_keys / _WANTED_LOAD / BLOCK_WORDS), max_bytes // BLOCK_BYTES)
-        if not 0 < n_keys <= _HIGHEST_LOAD * n_words:
-            return None
-        word, bits = _place(keys[0], n_words)
-        blank = keys.sparkSession.range(n_words).selectExpr("id AS word", "0L AS bits")
-        words = blank.union(keys.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-        in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]
-        return cls(words.groupBy(_block(F.col("word")).alias("block")).agg(in_order.alias("words")), n_words)
-
-    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows whose ``key``, of the filter's type, may be in it, and all the others. Neither is shuffled."""
-        word, bits = _place(key, self.n_words)
-        stored = F.get(self.blocks["words"], (word % BLOCK_WORDS).cast("int"))
-        passes = (self.blocks["block"] == _block(word)) & (stored.bitwiseAND(bits) == bits)
-        blocks = F.broadcast(self.blocks)
-        return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
-
-
-def _place(key: Column, n_words: int) -> tuple[Column, Column]:
-    """The number of a key's word, and its bits in that word. They come from different parts of one hash."""
-    draw = F.xxhash64(key)
-    positions = (F.shiftright(draw, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_SET))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions)
-    return F.shiftrightunsigned(draw, 6 * _BITS_SET) % n_words, reduce(lambda one, other: one.bitwiseOR(other), bits)
-
-
-def _block(word: Column) -> Column:
-    return F.call_function("div", word, F.lit(BLOCK_WORDS))
+__all__ = ["BLOCK_BYTES", "BLOCK_WORDS", "BloomFilter"]
