@@ -23,6 +23,7 @@ BATCH = [text_row(venue="V0", turnover="7"), text_row(venue="W0")]
 MERGING_QUERIES = [
     "load_and_build",
     "stream_load_and_build",
+    "load_and_build_marts",
 ]
 
 
