@@ -24,6 +24,7 @@ MERGING_QUERIES = [
     "load_and_build",
     "stream_load_and_build",
     "load_and_build_marts",
+    "live_table_names",
 ]
 
 
