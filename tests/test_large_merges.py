@@ -25,6 +25,7 @@ MERGING_QUERIES = [
     "stream_load_and_build",
     "load_and_build_marts",
     "live_table_names",
+    "resume_after_stop",
 ]
 
 
