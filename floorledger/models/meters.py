@@ -3,6 +3,7 @@
 Each game has a typical stake and a typical hold, so turnover predicts both games played and revenue.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from floorledger.functions.expressions import TOTALS, measure_totals, named
 from floorledger.functions.names import folded
-from floorledger.operators.running import with_running_total
+from floorledger.operators.bloom import sift
+from floorledger.operators.running import ranked
 from floorledger.operators.skew import as_lookup
 from floorledger.schema import KEY, MAX_PLAUSIBLE_GAMES
 from floorledger.sources.scratch import materialize
@@ -69,10 +71,27 @@ def anomaly_scores(staged: DataFrame, min_examples: int = 30, audit_from: float
     games. A missing value is suspect if another meter shows play. ``audit_rank`` is 1 for the worst, and
     ``worth_audit`` marks the scores from ``audit_from`` up; the rest are within ordinary play.
     """
-    machine_days = _with_game_norms(staged.groupBy(*KEY).agg(*measure_totals()), _game_norms(staged), min_examples)
+    with_norms = _norms_lookup(_game_norms(staged), min_examples)
+    readings = [*KEY, *TOTALS]
+    # What follows from the readings takes more room than they do, so it is worked out again once they are ranked.
+    scores = _scored(with_norms(_machine_days(staged))).select(*readings, "anomaly_score")
+    in_order = ranked(scores, "audit_rank", [F.desc("anomaly_score"), *KEY], readings)
+    return _scored(with_norms(in_order), "audit_rank").withColumn("worth_audit", F.col("anomaly_score") >= audit_from)
+
+
+def _machine_days(staged: DataFrame) -> DataFrame:
+    """The totals per key. Only rows whose key may repeat are shuffled; of the others, just a hash is."""
+    hashed = staged.withColumn("_key_hash", F.xxhash64(*KEY))
+    repeated = materialize(hashed.groupBy("_key_hash").count().where("count > 1").select("_key_hash"))
+    shared, alone = sift(hashed, repeated, repeated.count())
+    return shared.groupBy(*KEY).agg(*measure_totals()).union(alone.select(*KEY, *named(**TOTALS)))
+
+
+def _scored(machine_days: DataFrame, *carried: str) -> DataFrame:
+    """Hold machine-days against the norms that they come with. The columns ``carried`` are passed on."""
     games_gap = f"abs({_signed_log('games')} - {_signed_log('expected_games')})"
     hold_gap = "abs(revenue - expected_revenue) / greatest(abs(turnover), 1)"
-    scored = materialize(
+    return (
         machine_days.select("*", *named(expected_games="turnover * exp(rate)", expected_revenue="turnover * hold"))
         .selectExpr(
             "*",
@@ -88,10 +107,9 @@ def anomaly_scores(staged: DataFrame, min_examples: int = 30, audit_from: float
             "hypot(hypot(games_off, revenue_off), turnover_off) AS anomaly_score",
             "CASE WHEN turnover_off > 0 THEN 'turnover' WHEN games_off > revenue_off THEN 'games' "
             "WHEN revenue_off > 0 THEN 'revenue' END AS suspect_meter",
+            *carried,
         )
     )
-    ranked = with_running_total(scored, "audit_rank", F.lit(1), [F.desc("anomaly_score"), *KEY])
-    return ranked.withColumn("worth_audit", F.col("anomaly_score") >= audit_from)
 
 
 def _if_silent(meter: str) -> str:
@@ -115,15 +133,15 @@ def _game_norms(staged: DataFrame) -> DataFrame:
     )
 
 
-def _with_game_norms(rows: DataFrame, norms: DataFrame, min_examples: int) -> DataFrame:
-    """Give each row its game's norms, or the median game's if its own has too few examples."""
+def _norms_lookup(norms: DataFrame, min_examples: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives each row its game's norms, or the median game's if its own has too few examples."""
     known = f"examples >= {min_examples}"
     medians = [
         f"coalesce(percentile_approx({name}, 0.5) FILTER (WHERE {known}), percentile_approx({name}, 0.5), 0) AS {name}"
         for name in ("rate", "rate_spread", "hold", "hold_spread")
     ]
     median_game = norms.selectExpr(*medians).first().asDict()
-    return rows.join(norms.where(known), "egm_description", "left").fillna(median_game)
+    return lambda rows: rows.join(norms.where(known), "egm_description", "left").fillna(median_game)
 
 
 def _signed_log(value: str) -> str:

@@ -1,4 +1,4 @@
-"""Running totals over a whole table, without the single task that an unpartitioned window needs."""
+"""Running totals and ranks over a whole table, without the single task that an unpartitioned window needs."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -23,3 +23,18 @@ def with_running_total(rows: DataFrame, name: str, value: Column, order: Sequenc
     start = F.expr(f"array({', '.join(f'{total}L' for total in starts)})[_range]")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.withColumn(name, start + F.sum(value).over(so_far)).drop("_range")
+
+
+def ranked(rows: DataFrame, name: str, order: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of each row, and as ``name`` its place in ``order``, from 1 and without gaps.
+
+    Unlike a running total this needs no window, and so only one shuffle: each range is numbered by the task that
+    sorts it. One row per range is collected.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_number")
+    ranged = materialize(in_order.select(*columns, *numbers))
+    ranges = {row[0]: row[1:] for row in ranged.groupBy("_range").agg(F.count("*"), F.min("_number")).collect()}
+    sizes, firsts = zip(*(ranges.get(number, (0, 0)) for number in range(max(ranges, default=0) + 1)))
+    shifts = ", ".join(f"{start - first}L" for start, first in zip(accumulate(sizes, initial=1), firsts))
+    return ranged.select(*columns, F.expr(f"_number + array({shifts})[_range]").alias(name))
