@@ -26,6 +26,7 @@ MERGING_QUERIES = [
     "load_and_build_marts",
     "live_table_names",
     "resume_after_stop",
+    "month_scoped_merge",
 ]
 
 
