@@ -27,6 +27,7 @@ MERGING_QUERIES = [
     "live_table_names",
     "resume_after_stop",
     "month_scoped_merge",
+    "stream_daily_summary",
 ]
 
 
@@ -97,3 +98,14 @@ def test_months_are_written_without_a_sort_unless_the_session_asks_for_one(spark
     session.conf.set(open_writers, "0")
     Warehouse(session, tmp_path)
     assert session.conf.get(open_writers) == "0"
+
+
+@pytest.mark.parametrize("keep_ties", [True, False])
+def test_the_newest_rows_also_win_behind_a_filter(spark, keep_ties):
+    stored = spark.range(600).selectExpr("nullif(id DIV 2, 7) AS name", "id % 3 AS amount")
+    incoming = spark.range(250, 350).selectExpr("id AS name", "id % 4 AS amount")
+    arguments = stored, incoming, ["name"], "amount", keep_ties, stored.amount >= 0
+
+    plain, filtered = merge.newest_by_key(*arguments), merge.newest_by_key(*arguments, n_rows=100)
+    assert bag(filtered.result) == bag(plain.result)
+    assert filtered.stored.count() == 100
