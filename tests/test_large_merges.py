@@ -28,6 +28,7 @@ MERGING_QUERIES = [
     "resume_after_stop",
     "month_scoped_merge",
     "stream_daily_summary",
+    "incremental_egm_revenue",
 ]
 
 
