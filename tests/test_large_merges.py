@@ -29,6 +29,7 @@ MERGING_QUERIES = [
     "month_scoped_merge",
     "stream_daily_summary",
     "incremental_egm_revenue",
+    "incremental_daily_summary",
 ]
 
 
