@@ -31,6 +31,7 @@ MERGING_QUERIES = [
     "incremental_egm_revenue",
     "incremental_daily_summary",
     "incremental_merge",
+    "incremental_venue_turnover",
 ]
 
 
