@@ -11,6 +11,7 @@ from floorledger.functions.faults import is_untypable
 from floorledger.jobs.marts import MARTS
 from floorledger.jobs.staging import StagingChange
 from floorledger.jobs.stamps import NEVER, latest_stamp, stamped_after
+from floorledger.operators.bloom import sift
 from floorledger.schema import (
     BUSINESS_COLUMNS,
     CORRECTABLE,
@@ -58,9 +59,11 @@ def unstaged_rows(raw: DataFrame, staged: DataFrame) -> DataFrame:
             *named(**{f"raw_{name}": TYPED_SQL.get(name, name) for name in BUSINESS_COLUMNS}),
         )
     )
+    # Staging may hold a far longer history than raw, which need not be shuffled to find that it matches nothing.
+    likely, _ = sift(staged, behind.selectExpr(*[f"raw_{name} AS {name}" for name in KEY]), behind.count())
     # An inner join, unlike an outer one, can broadcast the raw rows or split a much-repeated staged key.
     agrees = " AND ".join(f"{name} <=> raw_{name}" for name in CORRECTABLE)
-    matches = staged.join(behind, F.expr(" AND ".join(f"{name} = raw_{name}" for name in KEY)))
+    matches = likely.join(behind, F.expr(" AND ".join(f"{name} = raw_{name}" for name in KEY)))
     evidence = matches.selectExpr("raw_row", "untypable", f"{agrees} AS agrees").union(
         behind.selectExpr("raw_row", "untypable", "NULL")
     )
